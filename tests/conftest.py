@@ -1,10 +1,14 @@
 """Two sessions on one local Spark: an ordinary one, and one that treats tiny data as if it were huge."""
 
+from contextlib import contextmanager
+from itertools import count
+
 import pytest
 from pyspark.sql import SparkSession
 
 from tillwatch import limits
 from tillwatch.session import build_session
+from tillwatch.sources.folders import Location
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -17,6 +21,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.log.level": "ERROR",
     }
     return build_session("local[*]", settings)
@@ -33,3 +38,23 @@ def cramped(spark) -> SparkSession:
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     return session
+
+
+@pytest.fixture
+def stop_after(monkeypatch):
+    """A block in which a job dies after some table writes, with the files of the next one already on disk."""
+
+    @contextmanager
+    def stopping(writes: int):
+        commit, attempts = Location.touch, count()
+
+        def touch(marker: Location) -> None:
+            if next(attempts) >= writes:
+                raise InterruptedError("stopped by the test")
+            commit(marker)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Location, "touch", touch)
+            yield
+
+    return stopping

@@ -15,9 +15,11 @@ _QUERIES_AT_ONCE = 6
 
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, DataFolder]:
-    awkward = tmp_path_factory.mktemp("awkward")
-    write_awkward_data(awkward)
-    return {"sample": DataFolder(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"), "awkward": DataFolder(awkward)}
+    paths = {case: tmp_path_factory.mktemp(case) for case in ("awkward", "empty")}
+    write_awkward_data(paths["awkward"])
+    write_awkward_data(paths["empty"], size=0)
+    paths["sample"] = Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return {case: DataFolder(path) for case, path in paths.items()}
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -33,7 +35,7 @@ def data(folders, case) -> DataFolder:
 @pytest.fixture(scope="session")
 def running(request, folders, spark, cramped):
     """The queries of all selected tests, started together, because one small query leaves most cores idle."""
-    sessions = {"sample": spark, "awkward": cramped}
+    sessions = {"sample": spark, "awkward": cramped, "empty": spark}
 
     def run(query, case) -> pa.Table:
         return query(sessions[case], folders[case].path).toArrow()

@@ -135,15 +135,7 @@ def test_co_located_users(result, data):
 @pytest.mark.parametrize("query", [hotspots.failure_clusters])
 def test_failure_clusters(result, data):
     ids, points = [row.transaction_id for row in failures(data)], list(map(brute.point, failures(data)))
-    near = brute.distances(points, points) <= 5000
-    core = near.sum(axis=1) > 2
-    clusters = brute.components(np.flatnonzero(core), np.argwhere(near & core & core[:, None]))
-    names = {member: min(ids[other] for other in cluster) for member, cluster in clusters.items()}
-    expected = [
-        (own, bool(core[at]), min((names[other] for other in np.flatnonzero(near[at] & core)), default=None))
-        for at, own in enumerate(ids)
-    ]
-    assert_same_rows(result, expected)
+    assert_same_rows(result, brute.density_clusters(ids, points, 5000, min_neighbours=2))
 
 
 @pytest.mark.parametrize("query", [hotspots.area_activity])

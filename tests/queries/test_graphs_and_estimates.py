@@ -17,18 +17,11 @@ def values_by(rows, key: str, value: str) -> dict[str, set]:
     return {name: {getattr(row, value) for row in members} for name, members in groups.items()}
 
 
-def one_edit_apart(a: str, b: str) -> bool:
-    short, long = sorted((a, b), key=len)
-    if len(short) == len(long):
-        return sum(x != y for x, y in zip(a, b)) == 1
-    return any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
-
-
 @pytest.mark.parametrize("query", [identities.similar_emails])
 def test_similar_emails(result, data):
     phones = values_by(data.stored, "email", "phone_number")
     sharing = [(a, b, len(phones[a] & phones[b])) for a, b in combinations(sorted(phones), 2) if phones[a] & phones[b]]
-    assert_same_rows(result, [pair for pair in sharing if one_edit_apart(*pair[:2])])
+    assert_same_rows(result, [pair for pair in sharing if brute.one_edit_apart(*pair[:2])])
 
 
 @pytest.mark.parametrize("query", [identities.identity_rings])
@@ -36,7 +29,9 @@ def test_identity_rings(result, data):
     contacts = {(row.email, row.phone_number) for row in data.stored}
     emails, phones = map(set, zip(*contacts))
     rings = brute.components(emails | phones, contacts)
-    assert_same_rows(result, [(e, min(rings[e] & emails), len(rings[e] & emails), len(rings[e] & phones)) for e in emails])
+    members = {email: rings[email] & emails for email in emails}
+    expected = [(email, min(ring), len(ring), len(rings[email] & phones)) for email, ring in members.items()]
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("query", [identities.risk_propagation])

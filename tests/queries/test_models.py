@@ -47,7 +47,8 @@ class TestFraudScores:
 @pytest.mark.parametrize("query", [models.failure_model])
 class TestFailureModel:
     def test_every_later_finished_payment_is_scored_once(self, result, data):
-        assert sorted(result["transaction_id"].to_pylist()) == sorted(row.transaction_id for row in finished(data, True))
+        later = [row.transaction_id for row in finished(data, later=True)]
+        assert sorted(result["transaction_id"].to_pylist()) == sorted(later)
         assert all(0 < probability < 1 for _, probability in rows_of(result))
 
     @on_sample

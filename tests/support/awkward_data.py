@@ -32,7 +32,7 @@ _ODD_PLACES = [
     (None, None), (12, None), (None, 77), (0, 0), (0, 180), (0, -180), (90, 10), (90, -70), (-90, 0), (95, 190),
     (200, 540), (15, 437), (-999.999999, 999.999999), (0.75, 2.25), (3.75, -2.25), (-0.3, -0.3), (12, 75), (21, 81),
 ]
-_ODD_AGENTS = [None, "", " ", "Desk 1 ", "DESK  1", "desk\t1", 'The "Till", Ltd', "Two\nLines", "a\\", "Žofia", "𝒜gent"]
+_ODD_AGENTS = [None, "", " ", "Desk 1 ", "DESK  1", "desk\t1", 'The "Till", Ltd', "Two\nLines", "a\\", "Žofia", "𝒜"]
 _ODD_STATUSES = [None, "", "Pending", "success", "FAILED", "Success ", " failed"]
 _ODD_AMOUNTS = [None, "0", "-12.50", "9999999999.99"]
 _ODD_EMAILS = ["ab@x.example", "aab@x.example", "ba@x.example", "áb@x.example", "𝒶b@x.example", "ab@x.exampl"]
@@ -129,6 +129,7 @@ class _Maker:
         files = [[self._record() for _ in range(self.size // 3)], []]
         files += [[self._record() for _ in range(self.size // 40)] + [ending] for ending in endings]
         files += [files[-1], files[-1][::-1], [line + "\r" for line in files[-1]], [], files[2]]
+        files += [[*files[3], *files[0][:40], *files[3]], ["T13,bare\nline feed" + sound[1:]]]
         headers = [",".join(_STORED), "\ufeffId,Agent\r", '"two\nlines"', "", 'open "quote']
         for number, records in enumerate(files):
             file_id = (number - 3) * 10 ** (number % 4) * 7 + number
@@ -167,7 +168,8 @@ class _Maker:
     def _staged(self, faulty: bool) -> dict:
         pick, row = self.random, self._payment()
         email, phone = row["email"], row["phone_number"]
-        identifier = _transaction_id(self._skewed(3 * self.size, pick.randrange(self.size * 3 // 4, self.size * 3 // 2)))
+        partly_stored = pick.randrange(self.size * 3 // 4, self.size * 3 // 2)
+        identifier = _transaction_id(self._skewed(3 * self.size, partly_stored))
         row |= {
             "transaction_id": None if faulty and pick.random() < 0.1 else identifier,
             "email": self._skewed(email, f" {email.upper()} ", _BAD_EMAILS),

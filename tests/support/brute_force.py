@@ -44,7 +44,8 @@ def distances(these: list[tuple[float, float]], those: list[tuple[float, float]]
 
 def histories(rows: Iterable) -> dict[str, tuple[list, np.ndarray, np.ndarray]]:
     """Each user's located, timed rows in order, their distances, and which row is strictly earlier than which."""
-    timed = sorted((row for row in located(rows) if row.created_at), key=lambda row: (row.created_at, row.transaction_id))
+    timed = [row for row in located(rows) if row.created_at]
+    timed.sort(key=lambda row: (row.created_at, row.transaction_id))
     result = {}
     for email, own in grouped(timed, lambda row: row.email).items():
         points, times = [point(row) for row in own], np.array([row.created_at for row in own], "datetime64[us]")
@@ -67,3 +68,23 @@ def components(nodes: Iterable[Hashable], edges: Iterable[tuple]) -> dict[Hashab
             larger |= smaller
             sets.update(dict.fromkeys(smaller, larger))
     return sets
+
+
+def density_clusters(ids: list, points, meters: float, min_neighbours: int) -> list[tuple]:
+    """Each id, whether it is core, and the smallest core id of its cluster or of one next to it."""
+    near = distances(points, points) <= meters
+    core = near.sum(axis=1) > min_neighbours
+    clusters = components(np.flatnonzero(core), np.argwhere(near & core & core[:, None]))
+    names = {member: min(ids[other] for other in cluster) for member, cluster in clusters.items()}
+    return [
+        (own, bool(core[at]), min((names[other] for other in np.flatnonzero(near[at] & core)), default=None))
+        for at, own in enumerate(ids)
+    ]
+
+
+def one_edit_apart(a: str, b: str) -> bool:
+    """Whether inserting or replacing one character turns one text into the other."""
+    short, long = sorted((a, b), key=len)
+    if len(short) == len(long):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    return any(long[:at] + long[at + 1 :] == short for at in range(len(long)))

@@ -25,6 +25,17 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected)
 
 
+def column(rows: DataFrame, name: str) -> list:
+    """The values of one column, sorted."""
+    return sorted(rows.select(name).toArrow()[0].to_pylist())
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run a DataFrame and return the physical plan that it ended with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _near(value, tolerance: float):
     return pytest.approx(value, abs=tolerance, rel=1e-12) if isinstance(value, float) else value
 

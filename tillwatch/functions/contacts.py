@@ -14,19 +14,23 @@ _WORD = r"\p{L}\p{Nd}_"
 EMAIL_PATTERN = rf"\A[{_WORD}.-]+@[{_WORD}.-]+\.[{_WORD}]+\z"
 
 
-def normalize_phone(raw: Column) -> Column:
-    """The ten national digits, or null.
+def national_digits(raw: Column) -> Column:
+    """The digits of a phone without its prefix.
 
     The untrimmed text alone decides whether a prefix is expected, so ten bare digits that start
     with the country code are too short. After a prefix, surplus digits such as an extension are cut.
     """
     international = raw.startswith(COUNTRY_CODE) | raw.startswith(f"+{COUNTRY_CODE}")
     digits = F.regexp_replace(raw, "[^0-9]+", "")
-    national = (
+    return (
         F.when(international, F.substring(digits, len(COUNTRY_CODE) + 1, PHONE_DIGITS))
         .when(raw.startswith(TRUNK_PREFIX), F.substring(digits, len(TRUNK_PREFIX) + 1, PHONE_DIGITS))
         .otherwise(digits)
     )
+
+
+def complete_phone(national: Column) -> Column:
+    """The normal form of a phone: its `national_digits` if there are exactly ten, else null."""
     return F.when(F.length(national) == PHONE_DIGITS, national)
 
 

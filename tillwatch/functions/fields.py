@@ -12,20 +12,24 @@ from pyspark.sql.types import DecimalType
 
 QUOTE = '"'
 
-# A CSV field is quoted, with inner quotes doubled, or holds neither quotes nor commas.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+# A CSV field is quoted, with inner quotes doubled, or holds no quote, comma or line feed.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_SELF_CONTAINED = r'\A(?:[^"\n]++|"[^"]*+")*+\z'
 
-
-def is_record(line: Column, field_count: int) -> Column:
-    """Whether a line is valid UTF-8 and holds exactly `field_count` well-formed fields."""
-    return F.is_valid_utf8(line) & line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{field_count - 1}}}\z")
+_MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_PLAIN_NUMBER = rf"\A *+{_MANTISSA} *+\z"
+_SCIENTIFIC_NUMBER = rf"\A *+{_MANTISSA}[eE][+-]?[0-9]++ *+\z"
 
 
 def split_record(line: Column) -> Column:
-    """The fields of a well-formed record, still in their quotes."""
+    """The fields of a record, still in their quotes. Null if its quoting or its UTF-8 is broken."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(line.contains(QUOTE), quoted_fields).otherwise(F.split(line, ","))
+    return (
+        F.when(~F.is_valid_utf8(line), None)
+        .when(~line.contains(QUOTE) & ~line.contains("\n"), F.split(line, ","))
+        .when(line.rlike(_RECORD), quoted_fields)
+    )
 
 
 def unquote(field: Column) -> Column:
@@ -35,10 +39,16 @@ def unquote(field: Column) -> Column:
 
 
 def has_odd_quotes(line: Column) -> Column:
-    """Whether a physical line opens a quoted field that it does not close, or the other way round."""
+    """Whether a physical line opens a quoted field that it does not close, or the reverse."""
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(QUOTE)))) % 2 == 1
 
 
+def self_contained(line: Column) -> Column:
+    """A record that reads back as exactly one. If it has an open quote or a bare line feed, it is quoted whole."""
+    quoted = F.concat(F.lit(QUOTE), F.replace(line, F.lit(QUOTE), F.lit(QUOTE * 2)), F.lit(QUOTE))
+    return F.when(line.rlike(_SELF_CONTAINED), line).otherwise(quoted)
+
+
 def without_carriage_return(line: Column) -> Column:
     """A line without the final carriage return of a Windows line end."""
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
@@ -51,7 +61,7 @@ def to_decimal(text: Column, decimal: DecimalType) -> Column:
     value = F.when(magnitude < 10.0 ** -(decimal.scale + 1), F.lit(0).cast(decimal)).when(
         magnitude < 10.0**decimal.precision, text.try_cast(decimal)
     )
-    return F.when(text.rlike(_NUMBER), value)
+    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(decimal)).when(text.rlike(_SCIENTIFIC_NUMBER), value)
 
 
 def fit_width(text: Column, width: int) -> Column:

@@ -14,29 +14,28 @@ from pyspark.sql import functions as F
 from tillwatch.functions.coordinates import point, unit_vector
 from tillwatch.functions.geodesy import EQUATOR_RADIUS
 from tillwatch.functions.payments import failed
+from tillwatch.models.features import at_night, payment_size
 from tillwatch.operators.ordered import OrderedGroups
 from tillwatch.scratch import checkpoint
 
 _TYPICAL_SHARE = 0.95
 # Shares are taken over this many more rows than the user has, so that one row makes no habit.
 _PRIOR_ROWS = 4
-_NIGHT_ENDS = 6
 # Added to every variance, so that a habit which typical users all share does not divide by zero.
 _LEAST_VARIANCE = 1e-3
 
 
 def user_profiles(transactions: DataFrame) -> DataFrame:
     """Each user's `transaction_count` and a struct of numeric `habits`, from a single aggregation."""
-    size = F.log1p(F.greatest(F.col("amount").cast("double"), F.lit(0.0)))
     scatter = F.sqrt(sum(F.var_pop(axis) for axis in unit_vector(*point()).values())) * (EQUATOR_RADIUS / 1000)
     rows = F.count("*") + _PRIOR_ROWS
     habits = {
         "volume": F.log(F.count("*")),
         "places": F.log1p(F.zeroifnull(scatter)),
-        "night_hours": F.count_if(F.hour("created_at") < _NIGHT_ENDS) / rows,
+        "night_hours": F.count_if(at_night()) / rows,
         "failures": F.count_if(failed()) / rows,
-        "usual_amount": F.avg(size),
-        "largest_amount": F.max(size),
+        "usual_amount": F.avg(payment_size()),
+        "largest_amount": F.max(payment_size()),
     }
     profile = F.struct(*[value.alias(name) for name, value in habits.items()])
     return transactions.groupBy("email").agg(F.count("*").alias("transaction_count"), profile.alias("habits"))

@@ -23,6 +23,16 @@ _NIGHT_ENDS = 6
 _PRIOR_PAYMENTS = 6
 
 
+def payment_size() -> Column:
+    """The amount on a logarithmic scale, 0 if it is missing or not positive."""
+    return F.log1p(F.greatest(F.col("amount").cast("double"), F.lit(0.0)))
+
+
+def at_night() -> Column:
+    """Whether the payment was made between midnight and dawn."""
+    return F.hour("created_at") < _NIGHT_ENDS
+
+
 def payment_features(transactions: DataFrame) -> DataFrame:
     """`transaction_id`, `created_at`, `status` and a struct of numeric `features` for each timed transaction."""
     rows = transactions.where(F.col("created_at").isNotNull()).select(
@@ -33,7 +43,7 @@ def payment_features(transactions: DataFrame) -> DataFrame:
         "phone_number",
         "agent_name",
         *map_cell(),
-        F.log1p(F.greatest(F.col("amount").cast("double"), F.lit(0.0))).alias("size"),
+        payment_size().alias("size"),
         (~has_location()).alias("unlocated"),
     )
     for keys, sums in _histories().items():
@@ -43,9 +53,10 @@ def payment_features(transactions: DataFrame) -> DataFrame:
 
 
 def _histories() -> dict[tuple[str, ...], dict[str, Trailing]]:
-    """Sums over earlier transactions, by the columns that these share with the payment."""
+    """Sums over earlier transactions, by the columns that these share with the payment. Later ones use earlier ones."""
     one = F.lit(1)
     failure, finished = F.when(failed(), 1).otherwise(0), F.when(failed() | succeeded(), 1).otherwise(0)
+    first_of_user = (F.col("user_rows") == 0).cast("int")
     return {
         ("email",): {
             "user_rows": Trailing(one),
@@ -56,7 +67,7 @@ def _histories() -> dict[tuple[str, ...], dict[str, Trailing]]:
             "user_failures_just_now": Trailing(failure, _MOMENTS),
         },
         ("email", "grid_lat", "grid_lon"): {"visits": Trailing(one), "visits_today": Trailing(one, _DAY)},
-        ("phone_number",): {"phone_rows": Trailing(one), "phone_newcomers": Trailing((F.col("user_rows") == 0).cast("int"))},
+        ("phone_number",): {"phone_rows": Trailing(one), "phone_newcomers": Trailing(first_of_user)},
         ("agent_name",): {
             "agent_finished": Trailing(finished),
             "agent_failures": Trailing(failure),
@@ -72,12 +83,19 @@ def _features() -> dict[str, Column]:
     def failure_share(failures: str, rows: str) -> Column:
         return F.log((F.col(failures) + 1) / (F.col(rows) + _PRIOR_PAYMENTS))
 
-    counts = ("user_rows", "user_rows_today", "user_rows_just_now", "user_failures_just_now", "phone_newcomers", "agent_failures_lately")
+    counts = (
+        "user_rows",
+        "user_rows_today",
+        "user_rows_just_now",
+        "user_failures_just_now",
+        "phone_newcomers",
+        "agent_failures_lately",
+    )
     return {
         "size": size,
         "no_amount": size == 0,
         "size_above_usual": F.zeroifnull(size - F.try_divide("user_sizes", "user_rows")),
-        "night": F.hour("created_at") < _NIGHT_ENDS,
+        "night": at_night(),
         "unlocated": F.col("unlocated"),
         "established_user": established,
         "new_place": established & (F.col("visits") == F.col("visits_today")),

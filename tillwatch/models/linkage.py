@@ -8,7 +8,7 @@ agree is estimated by expectation maximisation. Sharing a phone alone links nobo
 import logging
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.coordinates import has_location, map_cell
@@ -34,24 +34,28 @@ def resolve_identities(transactions: DataFrame, min_probability: float = 0.9) ->
     proposed = _spelled_alike(users).withColumn("proposed", F.lit(True))
     pairs = _with_agreement(proposed.unionByName(_strangers(users).withColumn("proposed", F.lit(False))), transactions)
     probability = F.lit(_match_probabilities(pairs).tolist())[F.col("agreement")]
-    links = pairs.where("proposed").withColumn("probability", probability).where(F.col("probability") >= min_probability)
+    links = pairs.where(F.col("proposed") & (probability >= min_probability)).withColumn("probability", probability)
 
     ends = links.select(F.explode(F.array("a", "b")).alias("email"), "probability")
     strongest = ends.groupBy("email").agg(F.max("probability").alias("match_probability"))
     members = with_component(users, "email", links.select("a", "b"))
     people = members.groupBy("component").agg(
-        F.min_by("email", F.struct(-F.col("rows"), "email")).alias("person_id"),
+        _busiest_email().alias("person_id"),
         F.count("*").alias("person_emails"),
         F.sum("rows").alias("person_transactions"),
     )
     return lookup_join(members, people, ["component"]).join(strongest, "email", "left").drop("rows", "component")
 
 
+def _busiest_email() -> Column:
+    return F.min_by("email", F.struct(-F.col("rows"), "email"))
+
+
 def _spelled_alike(users: DataFrame) -> DataFrame:
     """Pairs one slip of the keyboard apart, or with the same mailbox name but for separators and domain."""
     texts = users.select(F.lit(0).alias("group"), F.col("email").alias("text"))
     named = users.withColumn("mailbox", F.translate(F.substring_index("email", "@", 1), "._-", ""))
-    busiest = named.groupBy("mailbox").agg(F.min_by("email", F.struct(-F.col("rows"), "email")).alias("main"), F.count("*").alias("n"))
+    busiest = named.groupBy("mailbox").agg(_busiest_email().alias("main"), F.count("*").alias("n"))
     namesakes = lookup_join(named, busiest.where(F.col("n") > 1), ["mailbox"]).where(F.col("email") != F.col("main"))
     slips = one_edit_pairs(texts).union(one_swap_pairs(texts)).drop("group")
     return slips.union(namesakes.select(F.least("email", "main"), F.greatest("email", "main"))).distinct()

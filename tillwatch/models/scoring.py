@@ -31,7 +31,7 @@ class Scored(NamedTuple):
 def fraud_labels(reviews: DataFrame) -> DataFrame:
     """Each judged transaction's latest verdict as `label`, 1 for fraud."""
     latest = F.max_by("is_fraud", F.struct("reviewed_at", "review_id"))
-    return reviews.where(F.col("is_fraud").isNotNull()).groupBy("transaction_id").agg(latest.cast("double").alias("label"))
+    return reviews.dropna(subset="is_fraud").groupBy("transaction_id").agg(latest.cast("double").alias("label"))
 
 
 def fraud_scores(transactions: DataFrame, reviews: DataFrame, cut: datetime, model_path: str) -> Scored:
@@ -53,8 +53,10 @@ def failure_probabilities(transactions: DataFrame, cut: datetime, model_path: st
     def log_loss(probability: Column) -> Column:
         return F.avg(-F.log(F.when(F.col("label") == 1, probability).otherwise(1 - probability)))
 
-    losses = log_loss(F.col("score")).alias("log_loss"), log_loss(_open_interval(F.lit(usual))).alias("constant_log_loss")
-    quality = scored.agg(*losses).first().asDict()
+    losses = scored.agg(
+        log_loss(F.col("score")).alias("log_loss"), log_loss(_open_interval(F.lit(usual))).alias("constant_log_loss")
+    )
+    quality = losses.first().asDict()
     log.info("Failure model on later transactions: %s", quality)
     return Scored(scored.select("transaction_id", F.col("score").alias("failure_probability")), quality)
 

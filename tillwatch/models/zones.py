@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
 from tillwatch.functions.coordinates import direction, snap, unit_vector
+from tillwatch.operators.filters import computed_once
 from tillwatch.plans.reports import located
 from tillwatch.schema import record
 from tillwatch.scratch import checkpoint
@@ -20,6 +22,8 @@ ZONES = 20
 _AXES = ("x", "y", "z")
 _TRAINING_CELL_DEGREES = 0.05
 _SETTLED_RADIANS = math.radians(0.05)
+# As a cosine distance, a move of half that angle.
+_FIT_TOLERANCE = 1 - math.cos(_SETTLED_RADIANS / 2)
 # Points closer than a millimetre, such as longitudes 180 and -180, are one point.
 _SAME_POINT_SQUARED = 1e-20
 
@@ -38,16 +42,14 @@ def learn_zones(transactions: DataFrame, zones: Table, count: int = ZONES) -> No
     lat, lon = F.col("lat"), F.col("lon")
     places = located(transactions).groupBy(lat, lon).agg(F.count("*").alias("weight"))
     places = checkpoint(places.withColumns(unit_vector(lat, lon)))
-    cells = checkpoint(places.groupBy(snap(lat, _TRAINING_CELL_DEGREES), snap(lon, _TRAINING_CELL_DEGREES)).agg(*_sums()))
-    if cells.isEmpty():
+    if places.isEmpty():
         zones.replace(zones.read().limit(0))
         return
 
-    trainer = KMeans(k=count, distanceMeasure="cosine", weightCol="weight", seed=0, tol=_SETTLED_RADIANS / 2, maxIter=100)
-    centres = np.array(trainer.fit(cells.withColumn("features", array_to_vector(F.array(*_AXES)))).clusterCenters())
-    numbered = zones.spark.range(1, numPartitions=1).select(F.posexplode(F.lit(_settle(places, centres, count).tolist())))
-    zone_lat, zone_lon = direction(*[F.col("col")[axis] for axis in range(len(_AXES))])
-    zones.replace(numbered.select(F.col("pos").alias("zone"), zone_lat.alias("zone_lat"), zone_lon.alias("zone_lon")))
+    centres = _settle(places, _fit_on_cells(places, count), count)
+    vectors = zones.spark.createDataFrame(pa.table({"zone": range(len(centres)), **dict(zip(_AXES, centres.T))}))
+    zone_lat, zone_lon = direction(*map(F.col, _AXES))
+    zones.replace(vectors.withColumns({"zone_lat": zone_lat, "zone_lon": zone_lon}))
 
 
 def assign_zones(transactions: DataFrame, zones: Table) -> DataFrame:
@@ -55,8 +57,16 @@ def assign_zones(transactions: DataFrame, zones: Table) -> DataFrame:
     saved = zones.read()
     centres = saved.orderBy("zone").select(*unit_vector(F.col("zone_lat"), F.col("zone_lon")).values()).collect()
     rows = located(transactions).withColumns(unit_vector(F.col("lat"), F.col("lon")))
+    assigned = _with_nearest(rows, np.array(centres))
     # The table holds one row per zone.
-    return _with_nearest(rows, np.array(centres)).join(F.broadcast(saved), "zone").select("transaction_id", *saved.columns)
+    return assigned.join(F.broadcast(saved), "zone").select("transaction_id", *saved.columns)
+
+
+def _fit_on_cells(places: DataFrame, count: int) -> np.ndarray:
+    cell = [snap(F.col(axis), _TRAINING_CELL_DEGREES) for axis in ("lat", "lon")]
+    cells = places.groupBy(*cell).agg(*_sums()).select("weight", array_to_vector(F.array(*_AXES)).alias("features"))
+    trainer = KMeans(k=count, distanceMeasure="cosine", weightCol="weight", seed=0, tol=_FIT_TOLERANCE, maxIter=100)
+    return np.array(trainer.fit(checkpoint(cells)).clusterCenters())
 
 
 def _settle(places: DataFrame, centres: np.ndarray, count: int) -> np.ndarray:
@@ -77,10 +87,15 @@ def _settle(places: DataFrame, centres: np.ndarray, count: int) -> np.ndarray:
 
 def _with_nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the nearest centre's number as `zone`, and the `squared` distance to it."""
-    distances = [" + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(_AXES, centre)) for centre in centres.tolist()]
-    measured = points.withColumn("distances", F.array(*map(F.expr, distances)).cast("array<double>"))
-    squared = F.array_min("distances")
-    return measured.withColumns({"squared": squared, "zone": (F.array_position("distances", squared) - 1).cast("int")})
+
+    def squared_distance(centre: list[float]) -> Column:
+        offsets = [F.col(axis) - value for axis, value in zip(_AXES, centre)]
+        return sum(offset * offset for offset in offsets)
+
+    distances = F.array(*map(squared_distance, centres.tolist())).cast("array<double>")
+    measured = points.withColumn("distances", distances).withColumn("squared", F.array_min("distances"))
+    zone = F.array_position("distances", F.col("squared")) - 1
+    return computed_once(measured.withColumn("zone", zone.cast("int")), "zone", "squared")
 
 
 def _sums() -> list[Column]:

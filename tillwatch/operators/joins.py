@@ -74,8 +74,9 @@ class HotGroups:
         return self._salted(partners, lambda pieces: F.explode(F.sequence(F.lit(0), pieces - 1)))
 
     def join(self, rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """`join_on`, salted. `keys` must include the keys of the groups."""
-        return join_on(self.spread(rows), self.copied(partners), [*keys, *self.salt], how).drop(*self.salt)
+        """`join_on`, salted and never broadcast on a mere estimate. `keys` must include those of the groups."""
+        joined = join_on(self.spread(rows), self.copied(partners).hint("merge"), [*keys, *self.salt], how)
+        return joined.drop(*self.salt)
 
     def _salted(self, side: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
         if not self:

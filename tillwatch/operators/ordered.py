@@ -44,7 +44,7 @@ class OrderedGroups:
     @classmethod
     def around(cls, hot: HotGroups, rows: DataFrame, order: Sequence[str], like: DataFrame) -> "OrderedGroups":
         """As `of`, for a caller who has found the hot groups already."""
-        return cls(rows.withColumn(_SLICE, _slice_number(like, hot, order)) if hot else rows, order, hot)
+        return cls(_sliced(rows, like, hot, order) if hot else rows, order, hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -118,24 +118,26 @@ class OrderedGroups:
         return replace(self, sliced=combined.drop(*carried.values()))
 
 
-def _slice_number(rows: DataFrame, hot: HotGroups, order: Sequence[str]) -> Column:
-    """A number that never falls along a hot group's order, and is 0 in other groups.
+def _sliced(rows: DataFrame, like: DataFrame, hot: HotGroups, order: Sequence[str]) -> DataFrame:
+    """Add a slice number that never falls along a hot group's order, and is 0 in other groups.
 
     The cut points become a literal, so every task and every retry cuts alike. Their number is
     bounded by the limit on pieces, whatever the size of the data.
     """
     position = F.struct(F.xxhash64(*hot.keys).alias("_hash"), *order)
     every = min(_SAMPLED_ROWS_PER_SLICE, hot.piece_rows)
-    sample = rows.where(hot.holds_row()).select(position.alias("position")).sample(every / hot.piece_rows, seed=0)
+    sample = like.where(hot.holds_row()).sample(every / hot.piece_rows, seed=0).select(position.alias("position"))
     chosen = sample.agg(F.filter(F.sort_array(F.collect_list("position")), lambda _, i: i % every == 0).alias("cuts"))
     as_json, count = chosen.select(F.to_json("cuts", _JSON_OPTIONS), F.size("cuts")).first()
     cuts = F.from_json(F.lit(as_json), chosen.schema["cuts"].dataType, _JSON_OPTIONS)
 
-    def binary_search(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
-
-    strides = F.lit([1 << bit for bit in reversed(range(max(count.bit_length(), 1)))])
-    return F.when(hot.holds_row(), F.aggregate(strides, F.lit(0), binary_search)).otherwise(0)
+    # A binary search for the number of cuts passed, unrolled so that it stays in generated code.
+    passed = F.col(_SLICE)
+    rows = rows.withColumns({"_position": F.when(hot.holds_row(), position), _SLICE: F.lit(0)})
+    for stride in (1 << bit for bit in reversed(range(count.bit_length()))):
+        beyond = F.col("_position") >= F.get(cuts, passed + (stride - 1))
+        rows = rows.withColumn(_SLICE, passed + F.when(beyond, stride).otherwise(0))
+    return rows.drop("_position")
 
 
 def _lag(value: Column, window: WindowSpec) -> Column:

@@ -11,7 +11,8 @@ def first_per_key(
 ) -> DataFrame:
     """The whole row that sorts first in each group, nulls first, and optionally the size of the group."""
     others = [name for name in rows.columns if name not in keys]
-    chosen = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), F.struct(*order)).alias("_row"), F.count("*").alias("_n"))
+    first = F.min_by(F.struct(*others), F.struct(*order))
+    chosen = rows.groupBy(*keys).agg(first.alias("_row"), F.count("*").alias("_n"))
     return chosen.select(*keys, "_row.*", *([F.col("_n").alias(count_as)] if count_as else []))
 
 

@@ -14,7 +14,8 @@ def merge_sessions(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> Dat
 
     A single event is a span and so is a session, which lets late events join sessions built earlier.
     """
-    totals = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in spans.drop(*keys, "started_at", "ended_at").schema]
+    measures = spans.drop(*keys, "started_at", "ended_at").schema
+    totals = [F.sum(measure.name).cast(measure.dataType).alias(measure.name) for measure in measures]
     ended = F.max("ended_at").alias("ended_at")
     distinct_starts = spans.groupBy(*keys, "started_at").agg(ended, *totals)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.filters import computed_once
 from tillwatch.operators.joins import HotGroups, Lookup, lookup_join
 from tillwatch.operators.ordered import OrderedGroups
 from tillwatch.scratch import checkpoint
@@ -11,6 +12,7 @@ from tillwatch.scratch import checkpoint
 _SKETCH_BITS = 12
 # A row with a common signature meets many partners, so such signatures are salted early.
 _SIGNATURE_COST = 25
+_SEGMENTS = 5
 
 
 def one_edit_pairs(texts: DataFrame) -> DataFrame:
@@ -20,14 +22,15 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     texts share one exactly if they are one edit apart, so every joined pair is a result.
     """
     text, at = F.col("text"), F.col("at")
-    wildcards = texts.select("*", F.explode(F.sequence(F.lit(0), F.length(text))).alias("at"))
+    wildcards = _possible_edits(texts)
     covering = wildcards.where(at < F.length(text)).select(
         "group", "at", F.overlay(text, F.lit(""), at + 1, 1).alias("rest"), "text"
     )
     inserting = wildcards.select("group", "at", text.alias("rest"), "text")
     partners = covering.union(inserting).withColumnRenamed("text", "other")
-    matches = covering.join(partners, ["group", "at", "rest"]).where(text != F.col("other"))
-    return matches.select("group", F.least("text", "other").alias("a"), F.greatest("text", "other").alias("b")).distinct()
+    matches = covering.join(partners.hint("merge"), ["group", "at", "rest"]).where(text != F.col("other"))
+    pairs = matches.select("group", F.least("text", "other").alias("a"), F.greatest("text", "other").alias("b"))
+    return pairs.distinct()
 
 
 def one_swap_pairs(texts: DataFrame) -> DataFrame:
@@ -58,7 +61,27 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFra
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _SKETCH_BITS + 1))
     margin = F.when(F.col("size_a") + F.col("size_b") > 2**_SKETCH_BITS, 0.04).otherwise(1e-9)
-    return pairs.withColumn("similarity", shared / either).where(F.col("similarity") >= threshold - margin).select("a", "b", "similarity")
+    measured = computed_once(pairs.withColumn("similarity", shared / either), "similarity")
+    return measured.where(F.col("similarity") >= threshold - margin).select("a", "b", "similarity")
+
+
+def _possible_edits(texts: DataFrame) -> DataFrame:
+    """Each text with the positions `at` of those segments outside which it agrees with some other text.
+
+    This clears most texts with a handful of signatures instead of two per character. Segments are
+    cut by the shorter text's length, so each text also signs as the longer of a pair.
+    """
+    text, length, segment = F.col("text"), F.col("length"), F.col("segment")
+    head, tail = (length * segment / _SEGMENTS).cast("int"), length - (length * (segment + 1) / _SEGMENTS).cast("int")
+    signed = (
+        texts.withColumn("length", F.explode(F.array(F.length(text), F.length(text) - 1)))
+        .withColumn("segment", F.explode(F.lit(list(range(_SEGMENTS)))))
+        .withColumn("signature", F.xxhash64("group", length, segment, F.left(text, head), F.right(text, tail)))
+    )
+    shared = signed.groupBy("signature").count().where(F.col("count") > 1).drop("count")
+    suspects = lookup_join(signed, shared, ["signature"], "left_semi")
+    positions = suspects.select("group", "text", F.explode(F.sequence(head, length - tail)).alias("at"))
+    return checkpoint(positions.distinct())
 
 
 def _prefix_candidates(members: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:

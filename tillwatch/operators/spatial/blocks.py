@@ -101,8 +101,7 @@ class BlockTree:
         for side in ("left", "right"):
             keys = ["group", f"{side}_node"]
             blocks = self.blocks.withColumnsRenamed({"node": f"{side}_node", "points": f"{side}_points"})
-            # Blocks are far wider than Spark estimates, so it must not choose to broadcast them.
-            tiles = HotGroups.find(pairs, keys, _BLOCK_PAIR_COST).join(tiles, blocks.hint("merge"), keys)
+            tiles = HotGroups.find(pairs, keys, _BLOCK_PAIR_COST).join(tiles, blocks, keys)
         return tiles
 
 

@@ -1,10 +1,12 @@
 """Different parties seen close together in both place and time."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions import geodesy
 from tillwatch.functions.times import epoch_micros, micros
 from tillwatch.operators.joins import HotGroups
 from tillwatch.operators.spatial.grid import Grid, within
@@ -42,8 +44,17 @@ def encounters(sightings: DataFrame, meters: float, gap: timedelta) -> DataFrame
     )
 
     crowded = HotGroups.find(guests, _BUCKET, _SIGHTING_COST)
-    introduced = crowded.join(guests, hosts.select(*_BUCKET, "b").distinct(), _BUCKET).where(F.col("a") < F.col("b"))
     guest, host = F.col("guest"), F.col("host")
+    height = math.degrees((meters + geodesy.SLACK_METERS) / geodesy.SMALLEST_RADIUS)
+    parties = hosts.groupBy(*_BUCKET, "b").agg(
+        (F.min(host.moment) - micros(gap)).alias("opens"),
+        (F.max(host.moment) + micros(gap)).alias("closes"),
+        (F.min(host.lat) - height).alias("south"),
+        (F.max(host.lat) + height).alias("north"),
+    )
+    in_reach = guest.moment.between(F.col("opens"), F.col("closes")) & guest.lat.between(F.col("south"), F.col("north"))
+    introduced = crowded.join(guests, parties, _BUCKET).where((F.col("a") < F.col("b")) & in_reach)
+    introduced = introduced.select(*guests.columns, "b")
     timely = crowded.join(introduced, hosts, [*_BUCKET, "b"]).where(F.abs(guest.moment - host.moment) <= micros(gap))
     return (
         within(timely, (guest.lat, guest.lon, host.lat, host.lon), F.lit(meters))

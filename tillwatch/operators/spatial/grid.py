@@ -33,7 +33,8 @@ class Grid:
         height = F.degrees(angle)
         clear_of_poles = F.abs(lat) + height < 90 - 1e-6
         width = F.when(clear_of_poles, F.degrees(F.asin(F.sin(angle) / F.cos(F.radians(lat))))).otherwise(180)
-        bands = F.sequence(self._band(F.greatest(lat - height, F.lit(-90))), self._band(F.least(lat + height, F.lit(90))))
+        south, north = F.greatest(lat - height, F.lit(-90)), F.least(lat + height, F.lit(90))
+        bands = F.sequence(self._band(south), self._band(north))
 
         band, columns, west = F.col("_band"), F.col("_columns"), F.col("_west")
         east = F.least(self._column(lon + F.col("_width"), columns), west + columns - 1)

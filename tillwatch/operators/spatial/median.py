@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions import geodesy
 from tillwatch.functions.coordinates import direction, unit_vector
 from tillwatch.limits import BLOCK_PLACES
-from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.joins import Lookup, lookup_join
 from tillwatch.scratch import checkpoint
 
 _AXES = ("x", "y", "z")
@@ -33,7 +33,7 @@ def geometric_medians(rows: DataFrame) -> DataFrame:
     """
     places = checkpoint(rows.groupBy("group", "lat", "lon").agg(F.count("*").alias("weight")))
     points = F.sort_array(F.collect_list(F.struct(*_AXES, "weight")))
-    packed = _summarised(places).groupBy("group").agg(points.alias("points"))
+    packed = _summarised(places, rows).groupBy("group").agg(points.alias("points"))
     solved = packed.select("group", F.arrow_udf(_solve, "x double, y double, z double")("points").alias("median"))
     median_lat, median_lon = direction(*[F.col("median")[axis] for axis in _AXES])
     medians = solved.select("group", median_lat.alias("median_lat"), median_lon.alias("median_lon"))
@@ -44,24 +44,22 @@ def geometric_medians(rows: DataFrame) -> DataFrame:
     return measured.groupBy(*medians.columns).agg(F.sum("weight").alias("weight"), mean.alias("mean_meters"))
 
 
-def _summarised(places: DataFrame) -> DataFrame:
+def _summarised(places: DataFrame, rows: DataFrame) -> DataFrame:
     """Weighted vectors that stand for each group, boundedly many however large the group.
 
     A large group's places are merged in cells that grow with their distance from a rough centre
     (Har-Peled and Mazumdar, "On coresets for k-means and k-median clustering", 2004). There are 25
     doublings from the innermost ring to the whole globe, with some thousands of cells in each.
     """
-    vectors = places.withColumns(unit_vector(F.col("lat"), F.col("lon"))).select("group", *_AXES, "weight")
-    rough = F.struct(*[F.percentile_approx(axis, 0.5, 100).alias(axis) for axis in _AXES])
-    sizes = places.groupBy("group").agg(F.count("*").alias("places"), F.avg("weight").alias("usual_weight"))
-    large = checkpoint(sizes.where(F.col("places") > BLOCK_PLACES.of(places)).drop("places"))
-    if large.isEmpty():
+    vector = unit_vector(F.col("lat"), F.col("lon"))
+    vectors = places.withColumns(vector).select("group", *_AXES, "weight")
+    large = Lookup(places.groupBy("group").count().where(F.col("count") > BLOCK_PLACES.of(places)))
+    if not large.size_bytes:
         return vectors
 
-    # The percentile takes no weights, so a heavy place votes several times.
-    votes = F.explode(F.sequence(F.lit(1), F.ceil(F.col("weight") / F.col("usual_weight") * 4)))
-    voters = lookup_join(vectors, large, ["group"]).withColumn("vote", votes)
-    centred = lookup_join(vectors, voters.groupBy("group").agg(rough.alias("rough")), ["group"], "left")
+    rough = F.struct(*[F.percentile_approx(value, 0.5, 100).alias(axis) for axis, value in vector.items()])
+    centres = large.attach(rows, ["group"], "left_semi").groupBy("group").agg(rough.alias("rough"))
+    centred = lookup_join(vectors, centres, ["group"], "left")
     offsets = [F.col(axis) - F.col("rough")[axis] for axis in _AXES]
     ring = F.floor(F.log2(F.greatest(F.sqrt(sum(offset * offset for offset in offsets)), F.lit(_INNERMOST_RADIANS))))
     cell = [F.floor(offset / F.pow(2, ring - _CELL_OCTAVES)) for offset in offsets]

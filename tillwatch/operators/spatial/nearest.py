@@ -45,7 +45,7 @@ def nearest_places(probes: DataFrame, places: DataFrame, limit: int = 1, ties: S
     # Probes of a group that fits one block skip the tree.
     frontier = roots.withColumn("alone", F.lit(True)).unionByName(frontier.withColumn("alone", F.lit(False)))
     keys = ["group", "node", "alone"]
-    reached = HotGroups.find(frontier, keys, fanout).join(frontier, blocks.select(*keys, "points").hint("merge"), keys)
+    reached = HotGroups.find(frontier, keys, fanout).join(frontier, blocks.select(*keys, "points"), keys)
     place = F.col("place")
     candidates = reached.select(*identity, "reach", F.explode("points").alias("place")).where(counts(place.first))
     measured = _measured(candidates, place, F.lit(0)).drop("reach")

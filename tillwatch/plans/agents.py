@@ -29,8 +29,9 @@ def weekly_ranking(transactions: DataFrame, limit: int = AGENT_LIMIT) -> DataFra
         .groupBy(week_of(F.col("created_at")).alias("week_start"), _AGENT)
         .agg(F.sum("amount").alias("total_transaction_amount"))
     )
-    totals = checkpoint(totals.withColumns({"shortfall": -F.col("total_transaction_amount"), "unnamed": F.isnull(_AGENT)}))
-    ranked = OrderedGroups.of(totals, ["week_start"], ["shortfall", "unnamed", _AGENT]).running_sum(position=F.lit(1)).rows
+    order = {"shortfall": -F.col("total_transaction_amount"), "unnamed": F.isnull(_AGENT)}
+    weeks = OrderedGroups.of(checkpoint(totals.withColumns(order)), ["week_start"], [*order, _AGENT])
+    ranked = weeks.running_sum(position=F.lit(1)).rows
     position = F.col("position").cast("int")
     week_before = Window.partitionBy(_AGENT).orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     previous = F.min(position).over(week_before).alias("previous_position")
@@ -48,11 +49,12 @@ def rolling_totals(transactions: DataFrame) -> DataFrame:
     calendar = Window.partitionBy(_AGENT).orderBy("day_number")
 
     def until(days_ago: int) -> Column:
-        return F.coalesce(F.sum("day_amount").over(calendar.rangeBetween(Window.unboundedPreceding, -days_ago)), F.lit(0))
+        frame = calendar.rangeBetween(Window.unboundedPreceding, -days_ago)
+        return F.coalesce(F.sum("day_amount").over(frame), F.lit(0))
 
     spans = {"week_amount": 7, "year_amount": YEAR.days}
-    numbered = daily.withColumn("day_number", F.unix_date("day"))
-    return numbered.withColumns({name: (until(0) - until(days)).cast(TOTAL) for name, days in spans.items()}).drop("day_number")
+    rolling = {name: (until(0) - until(days)).cast(TOTAL) for name, days in spans.items()}
+    return daily.withColumn("day_number", F.unix_date("day")).withColumns(rolling).drop("day_number")
 
 
 def scorecard(transactions: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -76,7 +78,8 @@ def scorecard(transactions: DataFrame, as_of: datetime | None = None) -> DataFra
     failing_cells = transactions.where(failed() & has_location()).select(_AGENT, *map_cell()).distinct()
     in_hotspots = lookup_join(failing_cells, hotspot_cells(transactions), ["grid_lat", "grid_lon"], "left_semi")
     scored = join_on(activity, in_hotspots.groupBy(_AGENT).count(), [_AGENT], "left")
-    return scored.select(*activity.drop("year_amount").columns, F.zeroifnull("count").alias("hotspot_count"), "year_amount")
+    hotspot_count = F.zeroifnull("count").alias("hotspot_count")
+    return scored.select(*activity.drop("year_amount").columns, hotspot_count, "year_amount")
 
 
 def amount_outliers(transactions: DataFrame, spreads: int = 3) -> DataFrame:
@@ -92,12 +95,18 @@ def amount_outliers(transactions: DataFrame, spreads: int = 3) -> DataFrame:
     def quartile(quarters: int) -> Column:
         return F.min(F.when(F.col("up_to") * 4 >= F.col("size") * quarters, F.col("amount")))
 
-    quartiles = lookup_join(cumulative, sizes, [_AGENT]).groupBy(_AGENT).agg(quartile(1).alias("lower_quartile"), quartile(3).alias("upper_quartile"))
+    quartiles = (
+        lookup_join(cumulative, sizes, [_AGENT])
+        .groupBy(_AGENT)
+        .agg(quartile(1).alias("lower_quartile"), quartile(3).alias("upper_quartile"))
+    )
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
     return lookup_join(payments, quartiles, [_AGENT]).where(F.col("amount") > upper + (upper - lower) * spreads)
 
 
-def amount_quantiles(transactions: DataFrame, quantiles: Mapping[str, float] = QUANTILES, accuracy: int = 1000) -> DataFrame:
+def amount_quantiles(
+    transactions: DataFrame, quantiles: Mapping[str, float] = QUANTILES, accuracy: int = 1000
+) -> DataFrame:
     """Quantiles of each agent's successful amounts: real amounts whose rank is off by about 1 / `accuracy` at most."""
     cents = F.percentile_approx((F.col("amount") * 100).cast("long"), list(quantiles.values()), accuracy)
     estimates = [(cents[at].cast("decimal(12,0)") / 100).cast(AMOUNT).alias(name) for at, name in enumerate(quantiles)]

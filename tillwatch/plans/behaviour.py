@@ -62,8 +62,13 @@ def double_charges(transactions: DataFrame, within: timedelta = timedelta(second
     charges = _timed(transactions).where(succeeded() & (F.col("amount") > 0)).select(*_SEQUENCE, *same)
     paired = OrderedGroups.of(charges, same, _SEQUENCE).previous(before=F.struct(*_SEQUENCE)).rows
     gap = micros_between(F.col("before.created_at"), F.col("created_at"))
-    repeats = paired.select("transaction_id", F.col("before.transaction_id").alias("previous_id"), "email", "amount", gap.alias("gap_micros"))
-    return repeats.where(F.col("gap_micros") <= micros(within))
+    return paired.where(gap <= micros(within)).select(
+        "transaction_id",
+        F.col("before.transaction_id").alias("previous_id"),
+        "email",
+        "amount",
+        gap.alias("gap_micros"),
+    )
 
 
 def failed_retries(transactions: DataFrame, within: timedelta) -> DataFrame:

@@ -64,8 +64,8 @@ def hotspot_agents(transactions: DataFrame, threshold: int = FAILURE_THRESHOLD,
     by_agent = transactions.where(failed()).groupBy(*map_cell(), "agent_name").agg(F.count("*").alias("failed_count"))
     leaders = top_per_key(by_agent, _CELL, [F.desc("failed_count"), F.asc_nulls_last("agent_name")], limit)
     totals = by_agent.groupBy(*_CELL).agg(F.sum("failed_count").alias("total")).where(F.col("total") > threshold)
-    share = F.col("failed_count") / F.col("total")
-    return join_on(leaders, totals, _CELL).select(*_CELL, "position", "agent_name", "failed_count", share.alias("failure_share"))
+    share = (F.col("failed_count") / F.col("total")).alias("failure_share")
+    return join_on(leaders, totals, _CELL).select(*_CELL, "position", "agent_name", "failed_count", share)
 
 
 def regions(transactions: DataFrame, threshold: int = FAILURE_THRESHOLD) -> DataFrame:
@@ -79,7 +79,8 @@ def regions(transactions: DataFrame, threshold: int = FAILURE_THRESHOLD) -> Data
     # The globe has fewer than 30,000 cells, which bounds everything below.
     cells = checkpoint(hotspot_cells(transactions, threshold).dropna().withColumn("node", node(0, 0)))
     ahead = F.explode(F.array(node(0, 1), node(1, -1), node(1, 0), node(1, 1)))
-    touching = cells.select(F.col("node").alias("a"), ahead.alias("b")).join(cells.select(F.col("node").alias("b")), "b", "left_semi")
+    neighbours = cells.select(F.col("node").alias("a"), ahead.alias("b"))
+    touching = neighbours.join(cells.select(F.col("node").alias("b")), "b", "left_semi")
     region = Window.partitionBy("component")
     first = F.min(F.struct(*_CELL)).over(region)
     return with_component(cells, "node", touching).select(
@@ -91,7 +92,9 @@ def regions(transactions: DataFrame, threshold: int = FAILURE_THRESHOLD) -> Data
     )
 
 
-def failure_clusters(transactions: DataFrame, meters: float = FAR_METERS, min_neighbours: int = FAILURE_THRESHOLD) -> DataFrame:
+def failure_clusters(
+    transactions: DataFrame, meters: float = FAR_METERS, min_neighbours: int = FAILURE_THRESHOLD
+) -> DataFrame:
     """Cluster located failures by density, which finds trouble spots of any shape."""
     failures = located(transactions.where(failed())).select("transaction_id", "lat", "lon")
     return density_clusters(failures, "transaction_id", meters, min_neighbours).drop("lat", "lon")
@@ -99,7 +102,8 @@ def failure_clusters(transactions: DataFrame, meters: float = FAR_METERS, min_ne
 
 def area_activity(transactions: DataFrame, areas: DataFrame) -> DataFrame:
     """The transactions, failures, users and successful amount inside each watched circle, 0 where there are none."""
-    circles = located(areas).select("area_id", F.col("lat").alias("centre_lat"), F.col("lon").alias("centre_lon"), "radius_meters")
+    circles = located(areas.select("area_id", "lat", "lon", "radius_meters"))
+    circles = circles.withColumnsRenamed({"lat": "centre_lat", "lon": "centre_lon"})
     inside = circle_join(located(transactions).select("lat", "lon", "email", "status", "amount"), circles, _AREA_GRID)
     totals = inside.groupBy("area_id").agg(
         F.count("*").alias("transaction_count"),
@@ -116,7 +120,6 @@ def nearest_failures(transactions: DataFrame, areas: DataFrame, limit: int = 10)
     failures = located(transactions.where(failed())).select("lat", "lon", "transaction_id")
     # Failures at one place are equally near, so no more than `limit` of them can be wanted.
     failures = top_per_key(failures, ["lat", "lon"], ["transaction_id"], limit).drop("position")
-    nearest = nearest_places(
-        located(areas).select(everywhere, "area_id", "lat", "lon"), checkpoint(failures.select(everywhere, "*")), limit, ["transaction_id"]
-    )
+    probes = located(areas).select(everywhere, "area_id", "lat", "lon")
+    nearest = nearest_places(probes, checkpoint(failures.select(everywhere, "*")), limit, ties=["transaction_id"])
     return nearest.select("area_id", "position", "place.transaction_id", F.col("meters").alias("distance_meters"))

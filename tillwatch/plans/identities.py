@@ -29,7 +29,8 @@ def shared_phones(transactions: DataFrame) -> DataFrame:
 def similar_emails(transactions: DataFrame) -> DataFrame:
     """Pairs of emails one keystroke apart, with the number of phones that both used, at least one."""
     contacts = _contacts(transactions)
-    on_shared_phone = lookup_join(contacts, _phone_holders(contacts).where("shared").select(_PHONE), [_PHONE], "left_semi")
+    shared = _phone_holders(contacts).where("shared").select(_PHONE)
+    on_shared_phone = lookup_join(contacts, shared, [_PHONE], "left_semi")
     pairs = one_edit_pairs(on_shared_phone.withColumnsRenamed({_PHONE: "group", "email": "text"}))
     return pairs.groupBy("a", "b").count().toDF("email_a", "email_b", "shared_phones")
 
@@ -39,7 +40,7 @@ def rings(transactions: DataFrame) -> DataFrame:
     contacts = _contacts(transactions)
     holders = checkpoint(_phone_holders(contacts))
     # Linking a phone's users to its holder connects them with one edge each instead of one per pair.
-    links = lookup_join(contacts, holders.where("shared"), [_PHONE]).select(F.col("email").alias("a"), F.col("holder").alias("b"))
+    links = lookup_join(contacts, holders.where("shared"), [_PHONE]).select("email", "holder").toDF("a", "b")
 
     # Each phone counts for its holder alone, so phones can be summed over a ring.
     held = holders.select(F.col("holder").alias("email"), F.lit(1).alias("phones"))
@@ -63,7 +64,9 @@ def spread_risk(transactions: DataFrame, reviews: DataFrame, steps: int = 20, da
 
     neighbours = F.explode(F.array(node("phone", _PHONE), node("agent", "agent_name")))
     links = transactions.select("email", neighbours.alias("right")).where(F.col("right.node").isNotNull()).distinct()
-    edges = lookup_join(links, seeds, ["email"], "left").select(node("email", "email").alias("left"), "right", F.zeroifnull("seed").alias("seed"))
+    edges = lookup_join(links, seeds, ["email"], "left").select(
+        node("email", "email").alias("left"), "right", F.zeroifnull("seed").alias("seed")
+    )
     return propagate(edges, steps, damping).select("node.*", F.col("score").alias("risk"))
 
 

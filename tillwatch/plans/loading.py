@@ -9,8 +9,10 @@ and `error`, which names the first fault and is null for a load that went throug
 
 import logging
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from tillwatch.plans.validation import check_records, check_staged
 from tillwatch.schema import FIELDS, TEXT, record
 from tillwatch.scratch import cached, checkpoint
 from tillwatch.sources.database import DatabaseTable
-from tillwatch.sources.deliveries import DeliveryFolder, assemble_records
+from tillwatch.sources.deliveries import DeliveryFolder, assembled_records
 from tillwatch.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -33,6 +35,17 @@ _ID = "transaction_id"
 _LOGGED_ERRORS = 20
 
 
+class _Layout(NamedTuple):
+    """The column that names a row's load, and the columns that put all rows in order."""
+
+    load: str
+    order: Sequence[str]
+
+
+_BY_DELIVERY = _Layout("delivery", ["delivery", "line_no"])
+_BY_LOAD_ID = _Layout("load_id", ["row_id"])
+
+
 def load_csv(source: DeliveryFolder, table: Table) -> DataFrame:
     """Load every delivery of a folder, creating the table if need be. Returns the account by `delivery`."""
     return load_lines(source.read_lines(), table)
@@ -40,22 +53,24 @@ def load_csv(source: DeliveryFolder, table: Table) -> DataFrame:
 
 def load_lines(lines: DataFrame, table: Table, label: str | None = None) -> DataFrame:
     """Load the lines of whole deliveries, as a `DeliveryFolder` reads them. Returns the account by `delivery`."""
-    return _load(check_records(assemble_records(lines)), table, "delivery", ["delivery", "line_no"], label)
+    with assembled_records(lines) as records:
+        return _load_table(check_records(records), _BY_DELIVERY, table, label)
 
 
 def load_staged(staged: DataFrame, table: Table) -> DataFrame:
     """Load staged rows in `row_id` order. Returns the account by `load_id`."""
-    return _load(check_staged(staged), table, "load_id", ["row_id"], None)
+    return _load_table(check_staged(staged), _BY_LOAD_ID, table, None)
+
+
+def load_csv_into_database(source: DeliveryFolder, table: DatabaseTable) -> int:
+    """`load_csv` for a database table, in one transaction. Returns the number of rows inserted."""
+    with assembled_records(source.read_lines()) as records:
+        return _load_database(check_records(records), _BY_DELIVERY, table)
 
 
 def load_staged_into_database(staged: DataFrame, table: DatabaseTable) -> int:
     """`load_staged` for a database table, in one transaction. Returns the number of rows inserted."""
-    with cached(_needed(check_staged(staged), "load_id", ["row_id"])) as checked:
-        verdicts = Lookup(_verdicts(checked, "load_id", "row_id"))
-        inserted = table.create().insert_new(_first_accepted(checked, verdicts, "load_id", ["row_id"]))
-    _log_failures(verdicts.rows, "load_id")
-    log.info("Inserted %d rows into database table %s", inserted, table.name)
-    return inserted
+    return _load_database(check_staged(staged), _BY_LOAD_ID, table)
 
 
 def reconciled(account: DataFrame) -> DataFrame:
@@ -88,7 +103,7 @@ def unloaded_rows(staged: DataFrame, stored: DataFrame) -> DataFrame:
     `stored` may be the table from before or after the load.
     """
     checked = checkpoint(check_staged(staged).select("row_id", "load_id", _ID, "valid", "fault"))
-    judged = lookup_join(checked, _verdicts(checked, "load_id", "row_id"), ["load_id"])
+    judged = lookup_join(checked, _verdicts(checked, _BY_LOAD_ID), ["load_id"])
     ids = judged.groupBy(_ID).agg(F.bool_or(F.col("valid") & F.col("error").isNull()).alias("loaded"))
     missing = not_stored(ids.where(~F.col("loaded")), stored, among=checked)
     cause = F.when(F.col("valid"), "load_failed").otherwise("invalid")
@@ -136,44 +151,51 @@ class ResumableLoad:
 
     def record(self, account: DataFrame) -> None:
         """Mark stored deliveries as done, crediting each with its rows whichever run wrote them."""
-        rows = self.table.extended(source=TEXT).read()
+        rows = self.table.with_provenance().read()
         self.ledger.append(ledger_entries(_credited(account.drop("inserted_rows"), rows, "delivery")))
 
 
-def _load(checked: DataFrame, table: Table, load: str, order: Sequence[str], label: str | None) -> DataFrame:
-    with cached(_needed(checked, load, order)) as checked:
-        verdicts = Lookup(_verdicts(checked, load, order[-1]))
-        new = not_stored(_first_accepted(checked, verdicts, load, order), table.create().read(), among=checked)
-        written = table.extended(source=TEXT).append(new.withColumn("source", F.col(load)), label)
-    account = checkpoint(_credited(verdicts.rows, written, load))
-    _log_failures(account, load)
+def _load_table(checked: DataFrame, layout: _Layout, table: Table, label: str | None) -> DataFrame:
+    with _staging(checked, layout) as checked:
+        verdicts = checkpoint(_verdicts(checked, layout))
+        new = not_stored(_first_accepted(checked, verdicts, layout), table.create().read(), among=checked)
+        written = table.with_provenance().append(new.withColumn("source", F.col(layout.load)), label)
+    account = checkpoint(_credited(verdicts, written, layout.load))
     totals = account.agg(F.zeroifnull(F.sum("inserted_rows")), F.count("error"), F.count("*")).first()
     log.info("Inserted %d rows; %d of %d loads failed", *totals)
     return account
 
 
-def _needed(checked: DataFrame, load: str, order: Sequence[str]) -> DataFrame:
-    return checked.select(*dict.fromkeys([load, *order]), *FIELDS, "valid", "fault")
+def _load_database(checked: DataFrame, layout: _Layout, table: DatabaseTable) -> int:
+    with _staging(checked, layout) as checked:
+        inserted = table.create().insert_new(_first_accepted(checked, _verdicts(checked, layout), layout))
+    log.info("Inserted %d rows into database table %s", inserted, table.name)
+    return inserted
+
 
+def _staging(checked: DataFrame, layout: _Layout) -> AbstractContextManager[DataFrame]:
+    """Hold the checked rows from the pass that judges them to the pass that writes them."""
+    return cached(checked.select(*dict.fromkeys([layout.load, *layout.order]), *FIELDS, "valid", "fault"))
 
-def _verdicts(checked: DataFrame, load: str, position: str) -> DataFrame:
+
+def _verdicts(checked: DataFrame, layout: _Layout) -> DataFrame:
+    position = layout.order[-1]
     first_fault = F.min(F.when(F.col("fault").isNotNull(), F.struct(position, "fault")))
     error = F.concat(first_fault.fault, F.lit(f" at {position} "), first_fault[position].cast("string"))
     counts = F.count("valid").alias("records"), F.count_if("valid").alias("valid_records")
-    return checked.groupBy(load).agg(*counts, error.alias("error"))
+    return checked.groupBy(layout.load).agg(*counts, error.alias("error"))
 
 
-def _first_accepted(checked: DataFrame, verdicts: Lookup, load: str, order: Sequence[str]) -> DataFrame:
-    valid = checked.where("valid").drop("valid", "fault")
-    return first_per_key(verdicts.attach(valid, [load]).where(F.col("error").isNull()).select(*valid.columns), [_ID], order)
+def _first_accepted(checked: DataFrame, verdicts: DataFrame, layout: _Layout) -> DataFrame:
+    """The first valid row of each id among the loads that did not fail. The first few failures are logged."""
+    failures = Lookup(verdicts.select(layout.load, "error").dropna())
+    for name, error in failures.rows.orderBy(layout.load).take(_LOGGED_ERRORS):
+        log.warning("Load %s stores nothing: %s", name, error)
+    accepted = failures.attach(checked.where("valid").drop("valid", "fault"), [layout.load], "left_anti")
+    return first_per_key(accepted, [_ID], layout.order)
 
 
 def _credited(verdicts: DataFrame, written: DataFrame, load: str) -> DataFrame:
     counts = written.groupBy("source").agg(F.count("*").alias("inserted_rows"))
     joined = verdicts.join(counts, F.col(load).cast("string") == F.col("source"), "left")
     return joined.drop("source").fillna({"inserted_rows": 0})
-
-
-def _log_failures(verdicts: DataFrame, load: str) -> None:
-    for name, error in verdicts.select(load, "error").dropna().orderBy(load).take(_LOGGED_ERRORS):
-        log.warning("Load %s stored nothing: %s", name, error)

@@ -43,9 +43,11 @@ def audit_ids(tables: Mapping[str, DataFrame], stored: str) -> DataFrame:
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: its nulls, exact distinct values, commonest value's count and range of text lengths."""
     value, count = F.col("value"), F.col("count")
-    length = F.when(F.col("column_name").isin([name for name in columns if rows.schema[name].dataType == TEXT]), F.length(value))
+    text_columns = [name for name in columns if rows.schema[name].dataType == TEXT]
+    length = F.when(F.col("column_name").isin(text_columns), F.length(value))
     histogram = _values(rows, columns).groupBy("column_name", value).count()
-    even_if_empty = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))), F.lit(None), F.lit(0))
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    even_if_empty = one_row.select(F.explode(F.lit(list(columns))), F.lit(None), F.lit(0))
     return (
         histogram.union(even_if_empty)
         .groupBy("column_name")
@@ -71,13 +73,15 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float = 0.002)
     candidates = summary.toDF(*columns).unpivot([], list(columns), "column_name", "values")
     candidates = candidates.select("column_name", F.explode("values").alias("value")).dropna()
     keys = ["column_name", "value"]
-    counted = lookup_join(_values(rows, columns), candidates, keys, "left_semi").groupBy(*keys).agg(F.count("*").alias("approx_count"))
+    occurrences = lookup_join(_values(rows, columns), candidates, keys, "left_semi")
+    counted = occurrences.groupBy(*keys).agg(F.count("*").alias("approx_count"))
     return counted.where(F.col("approx_count") > share * rows.count())
 
 
 def value_problems(transactions: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """One row per stored transaction and `problem`: a value that passes validation but distorts the reports."""
-    agent, amount, status, created, lat, lon = map(F.col, ("agent_name", "amount", "status", "created_at", "lat", "lon"))
+    agent, amount, status = F.col("agent_name"), F.col("amount"), F.col("status")
+    created, lat, lon = F.col("created_at"), F.col("lat"), F.col("lon")
     problems = {
         "missing_agent": agent.isNull() | (agent == ""),
         "missing_amount": amount.isNull(),
@@ -110,30 +114,44 @@ def arrival_lateness(staged: DataFrame) -> DataFrame:
 def resent_files(lines: DataFrame) -> DataFrame:
     """For each archived file, how many of its records an earlier file held, and which one it is a `copy_of`.
 
-    Records are compared by SHA-256. A file's fingerprint combines its records' digests with their
-    positions in a way that can be aggregated in pieces, so no file is gathered in one place.
+    Records are compared by the SHA-256 of their raw text.
     """
     digest = F.unhex(F.sha2(without_carriage_return(F.col("line")), 256))
     records = checkpoint(lines.where(~is_header()).select("file_id", "line_no", digest.alias("digest")))
+    files = checkpoint(_file_fingerprints(records))
+    originals = files.groupBy("records", "fingerprint").agg(F.min("file_id").alias("original"))
+    return (
+        lines.select("file_id")
+        .distinct()
+        .join(lookup_join(files, originals, ["records", "fingerprint"]), "file_id", "left")
+        .join(_unseen_records(records), "file_id", "left")
+        .select(
+            "file_id",
+            F.zeroifnull("records").alias("records"),
+            (F.zeroifnull("records") - F.zeroifnull("unseen")).alias("seen_records"),
+            F.when(F.col("original") < F.col("file_id"), F.col("original")).alias("copy_of"),
+        )
+    )
+
 
-    debuts = records.groupBy("digest", "file_id").count().groupBy("digest").agg(
-        F.min("file_id").alias("file_id"), F.min_by("count", "file_id").alias("count")
+def _unseen_records(records: DataFrame) -> DataFrame:
+    """How many of each file's records no earlier file held. Counting these needs no join on the text."""
+    debuts = (
+        records.groupBy("digest", "file_id")
+        .count()
+        .groupBy("digest")
+        .agg(F.min("file_id").alias("file_id"), F.min_by("count", "file_id").alias("count"))
     )
-    unseen = debuts.groupBy("file_id").agg(F.sum("count").alias("unseen"))
+    return debuts.groupBy("file_id").agg(F.sum("count").alias("unseen"))
 
+
+def _file_fingerprints(records: DataFrame) -> DataFrame:
+    """180 bits that depend on a file's records and their order, yet can be aggregated in any order."""
     numbered = OrderedGroups.of(records, ["file_id"], ["line_no"]).running_sum(position=F.lit(1)).rows
-    placed = numbered.withColumn("hex", F.sha2(F.concat("digest", F.col("position").cast("string").cast("binary")), 256))
+    position = F.col("position").cast("string").cast("binary")
+    placed = numbered.withColumn("hex", F.sha2(F.concat("digest", position), 256))
     words = [F.bit_xor(F.conv(F.substring("hex", start, 15), 16, 10).cast("long")) for start in (1, 16, 31)]
-    files = checkpoint(placed.groupBy("file_id").agg(F.count("*").alias("records"), F.array(*words).alias("fingerprint")))
-    originals = files.groupBy("records", "fingerprint").agg(F.min("file_id").alias("original"))
-    described = lookup_join(files, originals, ["records", "fingerprint"]).join(unseen, "file_id", "left")
-
-    return lines.select("file_id").distinct().join(described, "file_id", "left").select(
-        "file_id",
-        F.zeroifnull("records").alias("records"),
-        (F.zeroifnull("records") - F.zeroifnull("unseen")).alias("seen_records"),
-        F.when(F.col("original") < F.col("file_id"), F.col("original")).alias("copy_of"),
-    )
+    return placed.groupBy("file_id").agg(F.count("*").alias("records"), F.array(*words).alias("fingerprint"))
 
 
 def _values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

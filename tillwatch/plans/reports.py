@@ -52,9 +52,12 @@ def hotspot_cells(transactions: DataFrame, threshold: int = FAILURE_THRESHOLD, s
     return counts.where(F.col("failed_transaction_count") > threshold)
 
 
-def failure_hotspots(transactions: DataFrame, threshold: int = FAILURE_THRESHOLD, size: float = CELL_DEGREES) -> DataFrame:
+def failure_hotspots(
+    transactions: DataFrame, threshold: int = FAILURE_THRESHOLD, size: float = CELL_DEGREES
+) -> DataFrame:
     """Map cells with more than `threshold` failures, largest count first. Failures without a location form one cell."""
-    return hotspot_cells(transactions, threshold, size).orderBy(*_ranking("failed_transaction_count", "grid_lat", "grid_lon"))
+    cells = hotspot_cells(transactions, threshold, size)
+    return cells.orderBy(*_ranking("failed_transaction_count", "grid_lat", "grid_lon"))
 
 
 def counts_for_year(as_of: datetime | None = None, period: timedelta = YEAR) -> Column:
@@ -91,21 +94,14 @@ class FraudReports:
 
     def in_full(self, transactions: DataFrame) -> DataFrame:
         """Every row of every report, named in `report`."""
-        return _stacked([rows.select(F.lit(name).alias("report"), "*") for name, rows in self._each(transactions).items()])
+        return _stacked(self._each(transactions))
 
     def summary(self, transactions: DataFrame, preview_rows: int = PREVIEW_ROWS) -> DataFrame:
         """The leading rows of each report by `position`, with its full size in `report_rows`. All top agents show."""
-        previews = []
-        for name, rows in self._each(transactions).items():
-            rows = checkpoint(rows)
-            size = rows.count()
-            log.info("Report %s has %d rows", name, size)
-            *identity, measure = rows.columns
-            ranking = _ranking(measure, *identity)
-            leading = rows.orderBy(*ranking).limit(self.agent_limit if name == "top_agents" else preview_rows)
-            position = F.row_number().over(Window.orderBy(*ranking))
-            heading = F.lit(name).alias("report"), position.alias("position"), F.lit(size).cast("long").alias("report_rows")
-            previews.append(leading.select(*heading, "*"))
+        previews = {
+            name: _preview(name, rows, self.agent_limit if name == "top_agents" else preview_rows)
+            for name, rows in self._each(transactions).items()
+        }
         return _stacked(previews)
 
     def _each(self, transactions: DataFrame) -> dict[str, DataFrame]:
@@ -120,5 +116,17 @@ def _ranking(measure: str, *identity: str) -> list[Column]:
     return [F.desc_nulls_first(measure), *map(F.asc_nulls_last, identity)]
 
 
-def _stacked(reports: list[DataFrame]) -> DataFrame:
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), reports)
+def _preview(name: str, report: DataFrame, limit: int) -> DataFrame:
+    """The first rows of a report whose last column is its measure. Only those rows meet in one task."""
+    report = checkpoint(report)
+    size = report.count()
+    log.info("Report %s has %d rows", name, size)
+    *identity, measure = report.columns
+    ranking = _ranking(measure, *identity)
+    position = F.row_number().over(Window.orderBy(*ranking)).alias("position")
+    return report.orderBy(*ranking).limit(limit).select(position, F.lit(size).cast("long").alias("report_rows"), "*")
+
+
+def _stacked(reports: dict[str, DataFrame]) -> DataFrame:
+    named = [rows.select(F.lit(name).alias("report"), "*") for name, rows in reports.items()]
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)

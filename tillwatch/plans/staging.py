@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import fields
+from tillwatch.operators.filters import computed_once
 from tillwatch.schema import FIELDS, STAGED, TEXT_WIDTHS
 
 
@@ -17,28 +18,30 @@ def split_fields(records: DataFrame) -> DataFrame:
 
     All fields of a malformed record are null.
     """
-    line = F.col("line")
-    return (
-        records.withColumn("line", fields.without_carriage_return(line))
-        .withColumn("_fields", F.when(fields.is_record(line, len(FIELDS)), fields.split_record(line)))
-        .withColumn("malformed", F.col("_fields").isNull())
-        .withColumns({name: fields.unquote(F.col("_fields")[at]) for at, name in enumerate(FIELDS)})
-        .drop("line", "_fields")
+    parts = F.col("_parts")
+    split = (
+        records.withColumn("line", fields.without_carriage_return(F.col("line")))
+        .withColumn("_parts", fields.split_record(F.col("line")))
+        .withColumn("_parts", F.when(F.array_size(parts) == len(FIELDS), parts))
     )
+    named = {name: fields.unquote(parts[at]) for at, name in enumerate(FIELDS)}
+    return computed_once(split, "_parts").withColumns({"malformed": parts.isNull(), **named}).drop("line", "_parts")
 
 
 def coerce_fields(rows: DataFrame) -> DataFrame:
     """Give the ten text fields their staged types. One that does not fit becomes null and is named in `bad_columns`."""
-    typed = {
-        f"_typed_{name}": fields.fit_width(F.col(name), TEXT_WIDTHS[name])
-        if name in TEXT_WIDTHS
-        else fields.to_decimal(F.col(name), STAGED[name].dataType)
-        for name in FIELDS
-    }
-    lost = {name: F.col(name).isNotNull() & F.col(result).isNull() for name, result in zip(FIELDS, typed)}
-    return (
-        rows.withColumns(typed)
+    typed = {name: f"_typed_{name}" for name in FIELDS}
+    lost = {name: F.col(name).isNotNull() & F.col(typed[name]).isNull() for name in FIELDS}
+    coerced = (
+        rows.withColumns({typed[name]: _coerced(name) for name in FIELDS})
         .withColumn("bad_columns", fields.names_where(lost))
-        .withColumns({name: F.col(result) for name, result in zip(FIELDS, typed)})
-        .drop(*typed)
+        .withColumns({name: F.col(typed[name]) for name in FIELDS})
+        .drop(*typed.values())
     )
+    return computed_once(coerced, "bad_columns")
+
+
+def _coerced(name: str) -> Column:
+    if name in TEXT_WIDTHS:
+        return fields.fit_width(F.col(name), TEXT_WIDTHS[name])
+    return fields.to_decimal(F.col(name), STAGED[name].dataType)

@@ -40,11 +40,12 @@ def user_sketch_table(spark: SparkSession, path: str) -> Table:
 
 def user_sketches(transactions: DataFrame) -> DataFrame:
     """For each map cell and month, the row count and a summary of its `users` that is bounded and mergeable."""
+    # Sketches ignore empty text, so they are fed a hash.
+    users = F.hll_sketch_agg(F.xxhash64("email"), _SKETCH_BITS)
     return (
         transactions.where(has_location() & F.col("created_at").isNotNull())
         .groupBy(*map_cell(), month_of(F.col("created_at")).alias("month"))
-        # Sketches ignore empty text, so they are fed a hash.
-        .agg(F.count("*").alias("transaction_count"), F.hll_sketch_agg(F.xxhash64("email"), _SKETCH_BITS).alias("users"))
+        .agg(F.count("*").alias("transaction_count"), users.alias("users"))
     )
 
 

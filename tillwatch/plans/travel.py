@@ -85,7 +85,8 @@ def far_pair_counts(transactions: DataFrame, far_meters: float = FAR_METERS) ->
         return F.shiftright(n * (n - 1), 1)
 
     simultaneous = lookup_join(sightings, ties.where("scattered"), ["group", "time"], "left_semi")
-    far = count_far_pairs(scoped(sightings, F.lit(None).cast(TIME)).union(scoped(simultaneous, F.col("time"))), far_meters)
+    scopes = scoped(sightings, F.lit(None).cast(TIME)).union(scoped(simultaneous, F.col("time")))
+    far = count_far_pairs(scopes, far_meters)
     sign = F.when(F.col("group.instant").isNull(), 1).otherwise(-1)
     terms = (
         sightings.groupBy(_email())
@@ -99,12 +100,13 @@ def far_pair_counts(transactions: DataFrame, far_meters: float = FAR_METERS) ->
 
 def hops(transactions: DataFrame) -> DataFrame:
     """Each located transaction with the time and distance from the same user's previous one."""
-    return _steps(transactions).select(
-        "transaction_id", _email(), "previous_id", "elapsed_micros", geodesy.distance_meters(*_step_ends()).alias("distance_meters")
-    )
+    distance = geodesy.distance_meters(*_step_ends()).alias("distance_meters")
+    return _steps(transactions).select("transaction_id", _email(), "previous_id", "elapsed_micros", distance)
 
 
-def impossible_travel(transactions: DataFrame, far_meters: float = FAR_METERS, kmh: float = IMPOSSIBLE_KMH) -> DataFrame:
+def impossible_travel(
+    transactions: DataFrame, far_meters: float = FAR_METERS, kmh: float = IMPOSSIBLE_KMH
+) -> DataFrame:
     """Hops of more than `far_meters` at more than `kmh`. Equal times are too fast and have no speed."""
 
     def speed(meters: Column) -> Column:
@@ -130,13 +132,15 @@ def unknown_locations(transactions: DataFrame, far_meters: float = FAR_METERS) -
     """
     sightings = user_sightings(transactions, "transaction_id")
     places = checkpoint(distinct_places(sightings))
-    celled = places.select("group", "lat", "lon", "first", Grid.within(far_meters).cell(F.col("lat"), F.col("lon")).alias("cell"))
-    arrivals = celled.groupBy("group", "cell").agg(F.min("first").alias("first"))
-    probes = lookup_join(celled, arrivals, arrivals.columns, "left_semi").drop("cell").withColumnRenamed("first", "before")
+    cell = Grid.within(far_meters).cell(F.col("lat"), F.col("lon"))
+    visits = places.select("group", "lat", "lon", F.col("first").alias("before"), cell.alias("cell"))
+    arrivals = visits.groupBy("group", "cell").agg(F.min("before").alias("before"))
+    probes = lookup_join(visits, arrivals, arrivals.columns, "left_semi").drop("cell")
 
     strange = nearest_places(probes, places).where(F.col("meters") > far_meters)
-    strange = strange.select("group", "lat", "lon", F.col("before").alias("time"), F.col("meters").alias("nearest_known_meters"))
-    return lookup_join(sightings, strange, ["group", "lat", "lon", "time"]).select("transaction_id", _email(), "nearest_known_meters")
+    strange = strange.select("group", "lat", "lon", F.col("before").alias("time"), "meters")
+    flagged = lookup_join(sightings, strange, ["group", "lat", "lon", "time"])
+    return flagged.select("transaction_id", _email(), F.col("meters").alias("nearest_known_meters"))
 
 
 def home_locations(transactions: DataFrame) -> DataFrame:
@@ -150,7 +154,9 @@ def home_locations(transactions: DataFrame) -> DataFrame:
     )
 
 
-def co_located_users(transactions: DataFrame, meters: float = 100.0, gap: timedelta = timedelta(minutes=10)) -> DataFrame:
+def co_located_users(
+    transactions: DataFrame, meters: float = 100.0, gap: timedelta = timedelta(minutes=10)
+) -> DataFrame:
     """Pairs of users with transactions at most `meters` and `gap` apart: perhaps one person with two accounts."""
     return encounters(user_sightings(transactions), meters, gap).withColumnsRenamed({"a": "email_a", "b": "email_b"})
 

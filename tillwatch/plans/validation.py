@@ -10,9 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.contacts import is_email, is_mobile, normalize_email, normalize_phone
+from tillwatch.functions.contacts import complete_phone, is_email, is_mobile, national_digits, normalize_email
 from tillwatch.functions.fields import names_where
 from tillwatch.functions.times import parse_time
+from tillwatch.operators.filters import computed_once
 from tillwatch.plans.staging import coerce_fields, is_header, split_fields
 
 _TIMES = ("created_at", "updated_at")
@@ -30,7 +31,8 @@ def with_contacts(staged: DataFrame) -> DataFrame:
     """Normalise `phone_number` and `email`, and add `valid_phone`, `valid_email` and `valid`."""
     phone, email = F.col("phone_number"), F.col("email")
     return (
-        staged.withColumns({"phone_number": normalize_phone(phone), "email": normalize_email(email)})
+        staged.withColumns({"phone_number": national_digits(phone), "email": normalize_email(email)})
+        .withColumn("phone_number", complete_phone(phone))
         .withColumns({"valid_phone": is_mobile(phone), "valid_email": is_email(email)})
         .withColumn("valid", F.col("valid_phone") & F.col("valid_email"))
     )
@@ -50,7 +52,8 @@ def with_times(staged: DataFrame) -> DataFrame:
 def check_staged(staged: DataFrame) -> DataFrame:
     """Every staged row in its stored form, with the flags above and its `fault`, null if it has none."""
     fault = F.when(F.col("transaction_id").isNull(), "no transaction id").when(F.col("unreadable"), "unreadable time")
-    return with_times(with_contacts(staged)).withColumn("fault", F.when(F.col("valid"), fault))
+    checked = with_times(with_contacts(staged)).withColumn("fault", F.when(F.col("valid"), fault))
+    return computed_once(checked, "valid", "fault")
 
 
 def check_records(records: DataFrame) -> DataFrame:
@@ -64,20 +67,27 @@ def check_records(records: DataFrame) -> DataFrame:
     return checked.withColumns({name: F.when(~is_header(), value) for name, value in verdict.items()})
 
 
+def is_clean() -> Column:
+    """Whether a checked row could be stored."""
+    return F.col("valid") & F.col("fault").isNull()
+
+
 def clean_rows(staged: DataFrame) -> DataFrame:
     """The clean rows in their stored form, each judged on its own. Repeated ids all stay."""
-    return check_staged(staged).where(F.col("valid") & F.col("fault").isNull()).select(*staged.columns)
+    return check_staged(staged).where(is_clean()).select(*staged.columns)
+
+
+def valid_rows(staged: DataFrame) -> DataFrame:
+    """The valid rows with normalised contacts. Ids and times are not checked."""
+    return computed_once(with_contacts(staged), "valid").where("valid").select(*staged.columns)
 
 
 def rejected_rows(staged: DataFrame) -> DataFrame:
     """The invalid rows as staged, with `reject_reason`: 'phone', 'email' or 'phone,email'."""
-    reason = names_where(
-        {
-            "phone": ~is_mobile(normalize_phone(F.col("phone_number"))),
-            "email": ~is_email(normalize_email(F.col("email"))),
-        }
-    )
-    return staged.withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())
+    checked = with_contacts(staged.withColumn("_staged", F.struct(*staged.columns)))
+    invalid = computed_once(checked, "valid").where(~F.col("valid"))
+    reason = names_where({"phone": ~F.col("valid_phone"), "email": ~F.col("valid_email")})
+    return invalid.select("_staged.*", reason.alias("reject_reason"))
 
 
 def count_left_out(staged: DataFrame) -> LeftOut:

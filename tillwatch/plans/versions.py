@@ -33,12 +33,13 @@ def latest_versions(clean: DataFrame) -> DataFrame:
 def winning_changes(clean: DataFrame, stored: DataFrame) -> DataFrame:
     """The latest versions that are new or beat their stored row, which is given as `previous`.
 
-    A stored row wins a tie, unless it was itself merged from a later `row_id`. That makes the
-    outcome independent of the order in which batches are merged.
+    A stored row wins a tie, unless a column `merged_from` says that it came from a later `row_id`.
+    With that column the outcome does not depend on the order in which batches are merged.
     """
     candidates = checkpoint(latest_versions(clean).drop("versions"))
-    merged_from = F.col("row_id") if "row_id" in stored.columns else F.lit(None).cast("long")
-    current = narrowed_to(stored, candidates, [_ID]).select(_ID, F.struct(*FIELDS, merged_from.alias("row_id")).alias("previous"))
+    merged_from = F.col("merged_from") if "merged_from" in stored.columns else F.lit(None).cast("long")
+    stored_row = F.struct(*FIELDS, merged_from.alias("row_id"))
+    current = narrowed_to(stored, candidates, [_ID]).select(_ID, stored_row.alias("previous"))
     updated, previous = F.col("updated_at"), F.col("previous")
     wins = (
         previous.isNull()
@@ -46,15 +47,15 @@ def winning_changes(clean: DataFrame, stored: DataFrame) -> DataFrame:
         | (updated.isNotNull() & previous.updated_at.isNull())
         | (updated.eqNullSafe(previous.updated_at) & (F.col("row_id") < previous.row_id))
     )
-    return candidates.join(current, _ID, "left").where(wins)
+    return candidates.join(current, _ID, "left").where(wins).withColumnRenamed("row_id", "merged_from")
 
 
 def upsert(clean: DataFrame, table: Table, label: str | None = None) -> DataFrame:
     """Merge clean rows into the table so that the latest version wins. Returns each changed id's `merge_action`."""
-    table = _remembering_rows(table)
     changes = checkpoint(winning_changes(clean, table.read()))
     table.merge(changes, label)
-    log.info("Inserted %d rows and updated %d", *changes.agg(F.count_if(F.isnull("previous")), F.count("previous")).first())
+    inserted, updated = changes.agg(F.count_if(F.isnull("previous")), F.count("previous")).first()
+    log.info("Inserted %d rows and updated %d", inserted, updated)
     return changes.select(_ID, F.when(F.isnull("previous"), "inserted").otherwise("updated").alias("merge_action"))
 
 
@@ -70,7 +71,6 @@ def upsert_with_daily_totals(clean: DataFrame, table: Table, totals: Table, labe
     The totals are written first: after a stop between the two writes the same changes are found
     again, and `label` keeps them from counting twice.
     """
-    table = _remembering_rows(table)
     if not totals.exists():
         totals.replace(_daily_totals(table.read().withColumn("sign", F.lit(1))))
     changes = checkpoint(winning_changes(clean, table.read()))
@@ -93,15 +93,17 @@ def policy_impact(clean: DataFrame, stored: DataFrame, as_of: datetime | None =
     clean = checkpoint(clean.select("row_id", *FIELDS))
 
     def effect(rows: DataFrame, on_first: Column | int, on_latest: Column | int) -> DataFrame:
-        amount = F.col("amount")
-        return rows.where(counts_for_year(as_of)).select("agent_name", (amount * on_first).alias("first"), (amount * on_latest).alias("latest"))
+        first, latest = F.col("amount") * on_first, F.col("amount") * on_latest
+        return rows.where(counts_for_year(as_of)).select("agent_name", first.alias("first"), latest.alias("latest"))
 
     effects = (
         effect(stored, 1, 1)
         .union(effect(new_rows(clean, stored), 1, 0))
         .union(effect(_signed(winning_changes(clean, stored)), 0, F.col("sign")))
     )
-    totals = effects.groupBy("agent_name").agg(total_or_zero("first").alias("first_total"), total_or_zero("latest").alias("latest_total"))
+    totals = effects.groupBy("agent_name").agg(
+        total_or_zero("first").alias("first_total"), total_or_zero("latest").alias("latest_total")
+    )
     return totals.withColumn("difference", F.col("latest_total") - F.col("first_total")).where(F.col("difference") != 0)
 
 
@@ -127,8 +129,8 @@ def conflicts(clean: DataFrame, stored: DataFrame) -> DataFrame:
 def status_history(clean: DataFrame, stored: DataFrame) -> DataFrame:
     """Each transaction's periods of one status, numbered by `version`. The last has no `valid_to`."""
     columns = [_ID, "updated_at", "status"]
-    pooled = clean.select(*columns, "row_id").unionByName(stored.select(*columns), allowMissingColumns=True)
-    pooled = pooled.where(F.col("updated_at").isNotNull())
+    staged = checkpoint(clean.select(*columns, "row_id"))
+    pooled = staged.unionByName(stored.select(*columns), allowMissingColumns=True).dropna(subset="updated_at")
     # A stored row has no row_id, so it sorts first among versions of the same time.
     versions = first_per_key(pooled, [_ID, "updated_at"], ["row_id"])
     periods = (
@@ -138,11 +140,8 @@ def status_history(clean: DataFrame, stored: DataFrame) -> DataFrame:
         .running_sum(version=F.lit(1))
         .following(valid_to=F.col("updated_at"))
     )
-    return periods.rows.select(_ID, F.col("version").cast("int"), "status", F.col("updated_at").alias("valid_from"), "valid_to")
-
-
-def _remembering_rows(table: Table) -> Table:
-    return table.create().extended(row_id=LongType())
+    valid_from = F.col("updated_at").alias("valid_from")
+    return periods.rows.select(_ID, F.col("version").cast("int"), "status", valid_from, "valid_to")
 
 
 def _signed(changes: DataFrame) -> DataFrame:
@@ -155,5 +154,8 @@ def _daily_totals(signed: DataFrame) -> DataFrame:
     return (
         signed.where(succeeded() & F.col("created_at").isNotNull())
         .groupBy("agent_name", F.to_date("created_at").alias("day"))
-        .agg(F.sum("sign").alias("success_count"), total_or_zero(F.col("amount") * F.col("sign")).alias("success_amount"))
+        .agg(
+            F.sum("sign").alias("success_count"),
+            total_or_zero(F.col("amount") * F.col("sign")).alias("success_amount"),
+        )
     )

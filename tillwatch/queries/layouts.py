@@ -8,35 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.payments import failed, succeeded
-from tillwatch.functions.times import wall_clock
 from tillwatch.scratch import new_folder
 from tillwatch.sources.dataset import stored_transactions
-from tillwatch.sources.layouts import Box, SortedCopies
+from tillwatch.sources.layouts import Box, SortedCopies, SpatialCopy
 
 DECCAN = Box(south=12, north=21, west=75, east=81)
 
 
 def clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sorted copies and answer one lookup of each of the six kinds that they serve."""
-    copies = SortedCopies(spark, new_folder(spark, "sorted-copies")).write(stored_transactions(spark, data_dir))
-    created = F.col("created_at")
+    copies = SortedCopies(spark, new_folder(spark, "sorted-copies"))
+    copies.write(stored_transactions(spark, data_dir))
+    lat_in_cell = F.col("lat").between(Decimal("15.0"), Decimal("16.5"))
+    lon_in_cell = F.col("lon").between(Decimal("76.5"), Decimal("78.0"))
     lookups = {
-        ("created_at",): (created >= wall_clock(datetime(2023, 6, 1))) & (created < wall_clock(datetime(2023, 7, 1))),
-        ("status",): failed(),
-        ("agent_name",): F.col("agent_name") == "Quorvane Online Desk",
-        ("lat", "lon"): F.col("lat").between(Decimal(15), Decimal("16.5")) & F.col("lon").between(Decimal("76.5"), Decimal(78)),
-        ("status", "created_at"): succeeded() & (created >= wall_clock(datetime(2023, 12, 1))),
-        ("email",): F.col("email") == "walkin@counter.example",
+        "created_at": copies.by_status_and_time.during(datetime(2023, 6, 1), datetime(2023, 7, 1)),
+        "status": copies.by_status_and_time.read().where(failed()),
+        "agent_name": copies.by_agent.read().where(F.col("agent_name") == "Quorvane Online Desk"),
+        "lat_lon": copies.by_place.read().where(lat_in_cell & lon_in_cell),
+        "status_created_at": copies.by_status_and_time.during(datetime(2023, 12, 1)).where(succeeded()),
+        "email": copies.by_email.read().where(F.col("email") == "walkin@counter.example"),
     }
     totals = F.count("*").alias("row_count"), F.sum("amount").alias("total_amount")
-    answers = [
-        copies.lookup(columns, condition).agg(F.lit("_".join(columns)).alias("lookup"), *totals)
-        for columns, condition in lookups.items()
-    ]
-    return reduce(DataFrame.union, answers)
+    return reduce(DataFrame.union, [rows.agg(F.lit(name).alias("lookup"), *totals) for name, rows in lookups.items()])
 
 
 def spatial_layout(spark: SparkSession, data_dir: str, box: Box = DECCAN) -> DataFrame:
     """Write a copy sorted by location and find the transactions in `box`."""
-    copies = SortedCopies(spark, new_folder(spark, "sorted-copies"))
-    return copies.write(stored_transactions(spark, data_dir), lookups=[("lat", "lon")]).search(box)
+    copy = SpatialCopy(spark, new_folder(spark, "spatial-copy"))
+    copy.replace(stored_transactions(spark, data_dir))
+    return copy.search(box)

@@ -24,7 +24,8 @@ def upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_agent_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of daily successful totals per agent, after the staged changes are applied to it."""
     totals = versions.daily_totals_table(spark, new_folder(spark, "daily-totals"))
-    versions.upsert_with_daily_totals(clean_staged(spark, data_dir), working_table(spark, data_dir), totals, label="staged")
+    table = working_table(spark, data_dir)
+    versions.upsert_with_daily_totals(clean_staged(spark, data_dir), table, totals, label="staged")
     return totals.read()
 
 

@@ -8,7 +8,8 @@ from tillwatch.plans.validation import clean_rows
 from tillwatch.scratch import new_folder
 from tillwatch.sources import dataset
 from tillwatch.sources.deliveries import DeliveryFolder, restore_archive
-from tillwatch.sources.tables import Table, transaction_table
+from tillwatch.sources.tables import Table
+from tillwatch.sources.transactions import TransactionTable
 
 # The moment at which a data folder was taken, which its reports treat as now.
 AS_OF = datetime(2024, 1, 31)
@@ -16,7 +17,7 @@ AS_OF = datetime(2024, 1, 31)
 
 def working_table(spark: SparkSession, data_dir: str) -> Table:
     """A new transaction table that starts as a copy of the stored transactions."""
-    table = transaction_table(spark, new_folder(spark, "transactions"))
+    table = TransactionTable(spark, new_folder(spark, "transactions"))
     table.append(dataset.stored_transactions(spark, data_dir))
     return table
 

@@ -1,6 +1,6 @@
 """The ten payment fields, as delivered, as staged and as stored."""
 
-from pyspark.sql.types import DataType, DecimalType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 TEXT = StringType()
 TIME = TimestampNTZType()
@@ -34,6 +34,9 @@ STORED = record(
 STAGED = record(STORED, created_at=TEXT, updated_at=TEXT)
 FIELDS = tuple(STORED.names)
 
+# A staged row's position in the input, and the delivery that it came with.
+ORIGIN = record(row_id=LongType(), load_id=LongType())
+
 # The most characters that each delivered text field may hold.
 TEXT_WIDTHS = {
     "transaction_id": 50,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructType
 
-from tillwatch.schema import DEGREES, STAGED, STORED, TEXT, TIME, record
+from tillwatch.schema import DEGREES, ORIGIN, STAGED, STORED, TEXT, TIME, record
 
 _ID = LongType()
 
@@ -15,7 +15,7 @@ def stored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered rows, typed but not validated. `row_id` is their order and `load_id` their delivery."""
-    return _read(spark, data_dir, "staging_transactions", record(record(row_id=_ID, load_id=_ID, received_at=TIME), STAGED))
+    return _read(spark, data_dir, "staging_transactions", record(ORIGIN, STAGED, received_at=TIME))
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Hadoop supports."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def literal(self) -> str:
+        """The path for readers, which would otherwise take some characters for a glob pattern."""
+        return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", self.path)
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         system, path = self._resolved()
@@ -27,8 +33,11 @@ class Location:
 
     def folders_holding(self, name: str) -> list[str]:
         """The sorted names of the subfolders that hold a file called `name`."""
-        system, pattern = (self / "*" / name)._resolved()
-        return sorted(status.getPath().getParent().getName() for status in system.globStatus(pattern) or [])
+        return sorted(status.getPath().getParent().getName() for status in self._matches(f"*/{name}"))
+
+    def holds(self, pattern: str) -> bool:
+        """Whether the name of anything in this folder matches a glob pattern."""
+        return bool(self._matches(pattern))
 
     def touch(self) -> None:
         """Create an empty file here."""
@@ -46,6 +55,10 @@ class Location:
         if target.exists() or not system.rename(path, target._resolved()[1]):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
+    def _matches(self, pattern: str):
+        system, glob = (Location(self.spark, self.literal) / pattern)._resolved()
+        return system.globStatus(glob) or []
+
     def _resolved(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -7,18 +7,18 @@ should be. A table may have many readers but only one writer at a time.
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from enum import StrEnum
 from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, LongType, StructType
+from pyspark.sql.types import BooleanType, LongType, StructType
 
 from tillwatch.operators.joins import join_on
 from tillwatch.operators.picks import first_per_key
-from tillwatch.schema import STORED, record
+from tillwatch.schema import record
 from tillwatch.sources.folders import Location
 
 _MARKER = "_COMMITTED"
@@ -55,10 +55,11 @@ class Table:
     schema: StructType
     keys: Sequence[str] = ()
     arranged_by: Sequence[str] = ()
+    provenance: StructType = field(default_factory=StructType)
 
-    def extended(self, **columns: DataType) -> "Table":
-        """The same table seen with more columns. They are null in rows written without them."""
-        return replace(self, schema=record(self.schema, **columns))
+    def with_provenance(self) -> "Table":
+        """The same table with its hidden `provenance` columns, which are null in rows written without them."""
+        return replace(self, schema=record(self.schema, self.provenance))
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -66,6 +67,8 @@ class Table:
 
     def create(self) -> "Table":
         """Create the empty, typed table if it is absent. Existing rows are kept."""
+        if self._root.holds("*.parquet"):
+            raise ValueError(f"The files in {self.path} were not written as a table. Append them to a new one.")
         if not self.exists():
             self._write(self._scan([], self.schema), _Kind.APPEND, None)
         return self
@@ -85,10 +88,6 @@ class Table:
         unchanged = join_on(rows, changes.select(*self.keys), self.keys, "left_anti")
         return unchanged.unionByName(current.select(*self.schema.names))
 
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has happened."""
-        return any(write.label == label for write in self._writes())
-
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows whose keys are new. Returns them as read back."""
         return self._write(self._arranged(rows), _Kind.APPEND, label)
@@ -97,7 +96,8 @@ class Table:
         """Remove the keys of `removing`, then insert or overwrite `rows`. Only the changes are written."""
         changes = self._arranged(rows)
         if removing is not None:
-            changes = changes.unionByName(removing.select(*self.keys, F.lit(True).alias("_removed")), allowMissingColumns=True)
+            removals = removing.select(*self.keys, F.lit(True).alias("_removed"))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
         self._write(changes, _Kind.MERGE, label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
@@ -106,7 +106,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the current rows in one piece, so that reading no longer has changes to apply."""
-        self.replace(self.read())
+        self.replace(self.with_provenance().read())
 
     @property
     def _root(self) -> Location:
@@ -117,11 +117,14 @@ class Table:
 
     def _scan(self, writes: Sequence[_Write], schema: StructType) -> DataFrame:
         if not writes:
-            return self.spark.range(0, numPartitions=1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
-        return self.spark.read.schema(schema).parquet(*[(self._root / write.folder).path for write in writes])
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+            return self.spark.range(1).select(*nulls).limit(0)
+        return self.spark.read.schema(schema).parquet(*[(self._root / write.folder).literal for write in writes])
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        absent = set(self.provenance.names) - set(rows.columns)
+        columns = [column for column in self.with_provenance().schema if column.name not in absent]
+        typed = rows.select(*[F.col(column.name).cast(column.dataType) for column in columns])
         if not self.arranged_by:
             return typed
         # The keys come last in the order so that a common value is spread over many files.
@@ -137,8 +140,3 @@ class Table:
             rows.write.parquet((self._root / write.folder).path)
             (self._root / write.folder / _MARKER).touch()
         return self._scan([write], self.schema)
-
-
-def transaction_table(spark: SparkSession, path: str) -> Table:
-    """The durable table of payments, arranged for lookups by status and time."""
-    return Table(spark, path, STORED, keys=["transaction_id"], arranged_by=["status", "created_at"])

@@ -18,6 +18,12 @@ from tillwatch.sources.tables import Table
 from tillwatch.streaming.job import StreamJob
 
 _COUNT = LongType()
+_ALERT = record(agent_name=TEXT, window_start=TIME, failed_count=_COUNT, failed_amount=TOTAL)
+_SESSION = record(
+    email=TEXT, started_at=TIME, ended_at=TIME, transaction_count=_COUNT, failed_count=_COUNT, success_amount=TOTAL
+)
+_ATTEMPT = record(transaction_id=TEXT, email=TEXT, phone_number=TEXT, amount=AMOUNT, status=TEXT, created_at=TIME)
+_FAILURE = record(failed_id=TEXT, retry_id=TEXT, wait_micros=_COUNT)
 
 
 class FailureBurstsStream(StreamJob):
@@ -29,10 +35,14 @@ class FailureBurstsStream(StreamJob):
     output_mode = "update"
 
     def __init__(
-        self, spark: SparkSession, folder: str, threshold: int = FAILURE_THRESHOLD, length: str = "60 minutes", slide: str = "15 minutes"
+        self,
+        spark: SparkSession,
+        folder: str,
+        threshold: int = FAILURE_THRESHOLD,
+        length: str = "60 minutes",
+        slide: str = "15 minutes",
     ):
-        schema = record(agent_name=TEXT, window_start=TIME, failed_count=_COUNT, failed_amount=TOTAL)
-        self.alerts = Table(spark, f"{folder}/alerts", schema, ["agent_name", "window_start"])
+        self.alerts = Table(spark, f"{folder}/alerts", _ALERT, ["agent_name", "window_start"])
         self.threshold = threshold
         self.window = F.window("created_at", length, slide)
 
@@ -58,10 +68,7 @@ class UserSessionsStream(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
-        schema = record(
-            email=TEXT, started_at=TIME, ended_at=TIME, transaction_count=_COUNT, failed_count=_COUNT, success_amount=TOTAL
-        )
-        self.sessions = Table(spark, f"{folder}/sessions", schema, ["email", "started_at"])
+        self.sessions = Table(spark, f"{folder}/sessions", _SESSION, ["email", "started_at"])
         self.gap = gap
 
     def prepare(self, rows: DataFrame) -> DataFrame:
@@ -89,13 +96,12 @@ class FailedRetriesStream(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(minutes=15)):
-        attempt = record(transaction_id=TEXT, email=TEXT, phone_number=TEXT, amount=AMOUNT, status=TEXT, created_at=TIME)
-        self.attempts = Table(spark, f"{folder}/attempts", attempt)
-        self.failures = Table(spark, f"{folder}/failures", record(failed_id=TEXT, retry_id=TEXT, wait_micros=_COUNT), ["failed_id"])
+        self.attempts = Table(spark, f"{folder}/attempts", _ATTEMPT)
+        self.failures = Table(spark, f"{folder}/failures", _FAILURE, ["failed_id"])
         self.within = within
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return rows.where((failed() | succeeded()) & F.col("created_at").isNotNull()).select(*self.attempts.schema.names)
+        return rows.where((failed() | succeeded()) & F.col("created_at").isNotNull()).select(*_ATTEMPT.names)
 
     def process(self, batch: DataFrame, label: str) -> None:
         added = self.attempts.append(batch, label)
@@ -107,7 +113,8 @@ class FailedRetriesStream(StreamJob):
         # Slots are read whole, so a retry found is the earliest. An older failure at the edge of what
         # was read may find none although it has one; its saved row stands.
         fresh = added.where(failed()).select(F.col("transaction_id").alias("failed_id"), F.lit(True).alias("fresh"))
-        self.failures.merge(matched.join(fresh, "failed_id", "left").where(F.col("fresh") | F.col("retry_id").isNotNull()), label)
+        certain = matched.join(fresh, "failed_id", "left").where(F.col("fresh") | F.col("retry_id").isNotNull())
+        self.failures.merge(certain, label)
 
     def _slot(self) -> Column:
         return F.floor(epoch_micros(F.col("created_at")) / micros(self.within))

@@ -4,12 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from tillwatch.plans.loading import ledger_entries, load_lines
-from tillwatch.plans.validation import clean_rows, rejected_rows, with_contacts
+from tillwatch.plans.validation import clean_rows, rejected_rows, valid_rows
 from tillwatch.plans.versions import upsert
-from tillwatch.schema import STAGED, record
+from tillwatch.schema import ORIGIN, STAGED, record
 from tillwatch.sources.tables import Table
 from tillwatch.streaming.job import StreamJob
 
@@ -34,13 +33,17 @@ class QuarantineStream(StreamJob):
 
     def counts_by_load(self) -> DataFrame:
         """Each load's accepted rows so far, and its rejected rows by reason."""
-        reasons = {"accepted_rows": None, "phone_rejects": "phone", "email_rejects": "email", "both_rejects": "phone,email"}
         rows = self.errors.read().unionByName(self.accepted.read(), allowMissingColumns=True)
-        counts = [F.count_if(F.col("reject_reason").eqNullSafe(reason)).alias(name) for name, reason in reasons.items()]
-        return rows.groupBy("load_id").agg(*counts)
+        reason = F.col("reject_reason")
+        return rows.groupBy("load_id").agg(
+            F.count_if(reason.isNull()).alias("accepted_rows"),
+            F.count_if(reason == "phone").alias("phone_rejects"),
+            F.count_if(reason == "email").alias("email_rejects"),
+            F.count_if(reason == "phone,email").alias("both_rejects"),
+        )
 
     def process(self, batch: DataFrame, label: str) -> None:
-        self.accepted.append(with_contacts(batch).where("valid"), label)
+        self.accepted.append(valid_rows(batch), label)
         self.errors.append(rejected_rows(batch), label)
 
 
@@ -54,9 +57,9 @@ class UpsertStream(StreamJob):
         return clean_rows(rows)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        upsert(batch, self.table, label)
+        upsert(batch, self.table.with_provenance(), label)
 
 
 def accepted_table(spark: SparkSession, path: str) -> Table:
     """Valid rows with normalised contacts, their ids and times still unchecked."""
-    return Table(spark, path, record(record(row_id=LongType(), load_id=LongType()), STAGED), ["row_id"])
+    return Table(spark, path, record(ORIGIN, STAGED), ["row_id"])

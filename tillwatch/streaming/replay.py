@@ -16,7 +16,9 @@ from tillwatch.streaming.job import StreamJob
 BATCHES = 3
 
 
-def replay_rows(job: StreamJob, rows: DataFrame, folder: str, order: Column | None = None, batches: int = BATCHES) -> None:
+def replay_rows(
+    job: StreamJob, rows: DataFrame, folder: str, order: Column | None = None, batches: int = BATCHES
+) -> None:
     """Stream `rows` through `job`, by ascending numeric `order` or else shuffled. `folder` must be new."""
     root = Location(rows.sparkSession, folder)
     batch = F.pmod(F.hash(*rows.columns), F.lit(batches)) if order is None else _batch_by(rows, order, batches)
@@ -28,7 +30,8 @@ def replay_rows(job: StreamJob, rows: DataFrame, folder: str, order: Column | No
 def replay_deliveries(job: StreamJob, lines: DataFrame, folder: str, batches: int = BATCHES) -> None:
     """Stream archived CSV files (`file_id`, `line_no`, `line`) through `job`, whole and in order."""
     root = Location(lines.sparkSession, folder)
-    restore_archive(lines.withColumn("batch", _batch_by(lines, F.col("file_id"), batches)), (root / "waiting").path, ["batch"])
+    batched = lines.withColumn("batch", _batch_by(lines, F.col("file_id"), batches))
+    restore_archive(batched, (root / "waiting").path, group_by=["batch"])
     _deliver(job, root, batches, lambda inbox: DeliveryFolder(root.spark, f"{inbox}/*").stream_lines())
 
 

@@ -54,7 +54,8 @@ class FailureHotspotsStream(StreamJob):
         cell_day = record(day=DateType(), grid_lat=DoubleType(), grid_lon=DoubleType())
         self.late = Table(spark, f"{folder}/late", record(record(row_id=LongType(), received_at=TIME), STORED))
         self.seen = Table(spark, f"{folder}/seen", record(cell_day, transaction_id=TEXT))
-        self.counts = Table(spark, f"{folder}/counts", record(cell_day, failed_transaction_count=LongType()), cell_day.names)
+        counted = record(cell_day, failed_transaction_count=LongType())
+        self.counts = Table(spark, f"{folder}/counts", counted, cell_day.names)
         self.max_delay = max_delay
 
     def hotspots(self, threshold: int = reports.FAILURE_THRESHOLD) -> DataFrame:

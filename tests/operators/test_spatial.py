@@ -128,3 +128,13 @@ def test_clusters_of_blobs_that_only_just_touch(spark, min_neighbours):
     rows = frame(spark, "id long, lat double, lon double", [(at, *place) for at, place in enumerate(points.tolist())])
     clustered = density_clusters(rows, "id", 5000, min_neighbours).select("id", "is_core", "cluster_id")
     assert_same_rows(clustered, brute.density_clusters(list(range(len(points))), points, 5000, min_neighbours))
+
+
+@pytest.mark.parametrize(("gap", "clusters"), [(4999, 1), (5001, 2)])
+def test_cells_whose_rims_are_apart_can_still_touch_between_them(spark, gap, clusters):
+    # Two arrowheads point at each other along a diagonal. Their tips are extreme along no axis.
+    arrow = np.array([(0, 0), (100, -600), (-600, 100), (-700, -700), (150, -900), (-900, 150)])
+    offsets = np.vstack([arrow - gap / np.sqrt(8), gap / np.sqrt(8) - arrow]) + (0, 7060)
+    points = in_range(offsets / (110574.389, 111319.491) + (0, 45))
+    rows = frame(spark, "id long, lat double, lon double", [(at, *place) for at, place in enumerate(points.tolist())])
+    assert density_clusters(rows, "id", 5000, 2).select("cluster_id").distinct().count() == clusters

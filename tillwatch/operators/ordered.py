@@ -26,7 +26,7 @@ class OrderedGroups:
 
     Each method adds columns, named by its keyword arguments, and calls can be chained on one
     shuffle. Rows that tie in the order stay in one slice, so end the order with a unique column
-    or aggregate the ties first.
+    or start with `merged_ties`.
     """
 
     sliced: DataFrame
@@ -34,17 +34,14 @@ class OrderedGroups:
     hot: HotGroups
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
-    ) -> "OrderedGroups":
-        """Group and order `rows`. If they are an aggregate, sampling its input `like` is cheaper."""
-        like = rows if like is None else like
-        return cls.around(HotGroups.find(like, keys), rows, order, like)
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+        """Group and order `rows`, which are read more than once."""
+        return cls.around(HotGroups.find(rows, keys), rows, order)
 
     @classmethod
-    def around(cls, hot: HotGroups, rows: DataFrame, order: Sequence[str], like: DataFrame) -> "OrderedGroups":
+    def around(cls, hot: HotGroups, rows: DataFrame, order: Sequence[str]) -> "OrderedGroups":
         """As `of`, for a caller who has found the hot groups already."""
-        return cls(_sliced(rows, like, hot, order) if hot else rows, order, hot)
+        return cls(_sliced(rows, hot, order) if hot else rows, order, hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -55,6 +52,20 @@ class OrderedGroups:
         """Keep some rows. Later steps see only those."""
         return replace(self, sliced=self.sliced.where(condition))
 
+    def merged_ties(self, **merges: Column) -> "OrderedGroups":
+        """Make one row of those that tie. Each aggregate must read the column that it replaces, as sums do.
+
+        Only hot groups are aggregated ahead of the shuffle that the later steps need anyway.
+        """
+
+        def merged(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*self._parts(), *self.order).agg(*[value.alias(name) for name, value in merges.items()])
+
+        rows, hot = self.sliced.select(*self._parts(), *self.order, *merges), self.hot.holds_row()
+        if self.hot:
+            rows = rows.where(~hot).unionByName(merged(rows.where(hot)))
+        return replace(self, sliced=merged(rows.repartition(*self._parts())))
+
     def previous(self, **values: Column) -> "OrderedGroups":
         """Values of the row before, null on a group's first row. Wrap nullable values in a struct."""
         order = F.struct(*self.order)
@@ -118,7 +129,7 @@ class OrderedGroups:
         return replace(self, sliced=combined.drop(*carried.values()))
 
 
-def _sliced(rows: DataFrame, like: DataFrame, hot: HotGroups, order: Sequence[str]) -> DataFrame:
+def _sliced(rows: DataFrame, hot: HotGroups, order: Sequence[str]) -> DataFrame:
     """Add a slice number that never falls along a hot group's order, and is 0 in other groups.
 
     The cut points become a literal, so every task and every retry cuts alike. Their number is
@@ -126,7 +137,7 @@ def _sliced(rows: DataFrame, like: DataFrame, hot: HotGroups, order: Sequence[st
     """
     position = F.struct(F.xxhash64(*hot.keys).alias("_hash"), *order)
     every = min(_SAMPLED_ROWS_PER_SLICE, hot.piece_rows)
-    sample = like.where(hot.holds_row()).sample(every / hot.piece_rows, seed=0).select(position.alias("position"))
+    sample = rows.where(hot.holds_row()).sample(every / hot.piece_rows, seed=0).select(position.alias("position"))
     chosen = sample.agg(F.filter(F.sort_array(F.collect_list("position")), lambda _, i: i % every == 0).alias("cuts"))
     as_json, count = chosen.select(F.to_json("cuts", _JSON_OPTIONS), F.size("cuts")).first()
     cuts = F.from_json(F.lit(as_json), chosen.schema["cuts"].dataType, _JSON_OPTIONS)

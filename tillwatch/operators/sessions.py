@@ -15,12 +15,15 @@ def merge_sessions(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> Dat
     A single event is a span and so is a session, which lets late events join sessions built earlier.
     """
     measures = spans.drop(*keys, "started_at", "ended_at").schema
-    totals = [F.sum(measure.name).cast(measure.dataType).alias(measure.name) for measure in measures]
-    ended = F.max("ended_at").alias("ended_at")
-    distinct_starts = spans.groupBy(*keys, "started_at").agg(ended, *totals)
-
+    sums = {measure.name: F.sum(measure.name).cast(measure.dataType) for measure in measures}
+    totals = {"ended_at": F.max("ended_at"), **sums}
     continues = F.col("started_at") - F.col("_active_until") <= F.lit(gap)
     opening = F.when(continues, None).otherwise(F.col("started_at"))
-    timeline = OrderedGroups.of(distinct_starts, keys, ["started_at"], like=spans)
-    labelled = timeline.max_before(_active_until=F.col("ended_at")).max_before(_opened_at=opening).rows
-    return labelled.groupBy(*keys, F.coalesce(opening, "_opened_at").alias("started_at")).agg(ended, *totals)
+    return (
+        OrderedGroups.of(spans, keys, ["started_at"])
+        .merged_ties(**totals)
+        .max_before(_active_until=F.col("ended_at"))
+        .max_before(_opened_at=opening)
+        .rows.groupBy(*keys, F.coalesce(opening, "_opened_at").alias("started_at"))
+        .agg(*[value.alias(name) for name, value in totals.items()])
+    )

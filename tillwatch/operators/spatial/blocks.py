@@ -6,8 +6,6 @@ around the whole group and opens only those circles whose distance bounds leave
 (Gray and Moore, "N-body problems in statistical learning", 2000). Every level is an equi-join.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,30 +19,49 @@ from tillwatch.scratch import checkpoint
 _BLOCK_PAIR_COST = 200
 
 
-def distinct_places(sightings: DataFrame, extras: Mapping[str, Column] | None = None) -> DataFrame:
+def distinct_places(sightings: DataFrame) -> DataFrame:
     """From (`group`, `lat`, `lon`, `time`) to one row per place, with its `weight` and `first` and `last` time."""
-    summary = {"weight": F.count("*"), "first": F.min("time"), "last": F.max("time"), **(extras or {})}
-    return sightings.groupBy("group", "lat", "lon").agg(*[value.alias(name) for name, value in summary.items()])
+    return sightings.groupBy("group", "lat", "lon").agg(
+        F.count("*").alias("weight"), F.min("time").alias("first"), F.max("time").alias("last")
+    )
 
 
-def pack(places: DataFrame, size: int, like: DataFrame) -> DataFrame:
+def pack_places(places: DataFrame, size: int) -> DataFrame:
     """Cut each group's places into blocks of at most `size` along a space-filling curve.
 
     A block has its `group`, its number `node`, its `points`, their summary, and `alone` if it is
-    known to hold the whole group. `like` is the input that `places` was aggregated from.
+    known to hold the whole group.
     """
-    curve = curve_position(F.col("lat"), F.col("lon"))
-    ordered = OrderedGroups.of(places.withColumn("curve", curve), ["group"], ["curve"], like.withColumn("curve", curve))
-    points = F.sort_array(F.collect_list(F.struct("curve", *places.drop("group").columns)))
-    blocks = ordered.runs(size, "node", points.alias("points"), *_summary("lat", "lat", "lon", "lon"))
-    return blocks.withColumn("alone", ~ordered.hot.holds_row() & (F.col("node") == 0) & (F.size("points") < size))
+    return _packed(_along_curve(places), size)
+
+
+def pack_sightings(sightings: DataFrame, size: int) -> DataFrame:
+    """`pack_places` of `distinct_places`, in one shuffle.
+
+    If sightings have an `id`, a place also has its `first_visit` and `last_visit` as (`time`, `id`).
+    """
+    values = {"weight": F.lit(1), "first": F.col("time"), "last": F.col("time")}
+    merges = {"weight": F.sum, "first": F.min, "last": F.max}
+    if "id" in sightings.columns:
+        values |= dict.fromkeys(("first_visit", "last_visit"), F.struct("time", "id"))
+        merges |= {"first_visit": F.min, "last_visit": F.max}
+    ordered = _along_curve(sightings.withColumns(values))
+    return _packed(ordered.merged_ties(**{name: merge(name) for name, merge in merges.items()}), size)
+
+
+def enclosing_radius() -> Column:
+    """A bound on the distance from the middle of a summary's box to any point in it, along a straight line on a map."""
+    south, north, west, east = (F.col(edge) for edge in ("south", "north", "west", "east"))
+    widest = F.cos(F.radians(F.greatest(south, -north, F.lit(0))))
+    half_diagonal = F.radians(F.hypot(north - south, (east - west) * widest)) / 2
+    return half_diagonal * geodesy.LARGEST_RADIUS + geodesy.SLACK_METERS
 
 
 class BlockTree:
     """The circles over the groups that fill several blocks. Height 0 is the blocks themselves."""
 
     def __init__(self, blocks: DataFrame, fanout: int):
-        """`blocks` come from `pack` and must be checkpointed."""
+        """`blocks` come from one of the packing functions and must be checkpointed."""
         self._fanout = fanout
         split = blocks.where(~F.col("alone"))
         self.blocks = split.select("group", "node", "points")
@@ -105,6 +122,17 @@ class BlockTree:
         return tiles
 
 
+def _along_curve(rows: DataFrame) -> OrderedGroups:
+    on_curve = rows.withColumn("curve", curve_position(F.col("lat"), F.col("lon")))
+    return OrderedGroups.of(on_curve, ["group"], ["curve", "lat", "lon"])
+
+
+def _packed(ordered: OrderedGroups, size: int) -> DataFrame:
+    points = F.sort_array(F.collect_list(F.struct("curve", *ordered.rows.drop("group", "curve").columns)))
+    blocks = ordered.runs(size, "node", points.alias("points"), *_summary("lat", "lat", "lon", "lon"))
+    return blocks.withColumn("alone", ~ordered.hot.holds_row() & (F.col("node") == 0) & (F.size("points") < size))
+
+
 def _summary(south: str, north: str, west: str, east: str) -> list[Column]:
     return [
         F.min(south).alias("south"),
@@ -118,15 +146,11 @@ def _summary(south: str, north: str, west: str, east: str) -> list[Column]:
 
 
 def _circle() -> Column:
-    """A circle around a summary's box. Its radius bounds the path to a corner that is straight on a map."""
-    south, north, west, east = (F.col(edge) for edge in ("south", "north", "west", "east"))
-    widest = F.cos(F.radians(F.greatest(south, -north, F.lit(0))))
-    half_diagonal = F.radians(F.hypot(north - south, (east - west) * widest)) / 2
     return F.struct(
         "node",
-        ((south + north) / 2).alias("lat"),
-        ((west + east) / 2).alias("lon"),
-        (half_diagonal * geodesy.LARGEST_RADIUS + geodesy.SLACK_METERS).alias("radius"),
+        ((F.col("south") + F.col("north")) / 2).alias("lat"),
+        ((F.col("west") + F.col("east")) / 2).alias("lon"),
+        enclosing_radius().alias("radius"),
         "weight",
         "first",
         "last",

@@ -4,7 +4,7 @@ Cells are so small that all rows of one are neighbours. A cell with enough rows
 and needs no neighbour search, and clusters are components of cells rather than of rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import geodesy
@@ -16,7 +16,6 @@ from tillwatch.operators.spatial.nearest import nearest_places
 from tillwatch.scratch import checkpoint
 
 _PLACE = ["lat", "lon"]
-_AXES = ("x", "y", "z")
 
 
 def density_clusters(rows: DataFrame, key: str, meters: float, min_neighbours: int) -> DataFrame:
@@ -50,46 +49,62 @@ def density_clusters(rows: DataFrame, key: str, meters: float, min_neighbours: i
 
 
 def _cell_clusters(core: DataFrame, key: str, grid: Grid, meters: float) -> DataFrame:
-    """The `cluster_id` of every `cell` with a core place."""
-    outermost = [
-        extreme(F.struct(value.alias("value"), *_PLACE))
-        for value in unit_vector(F.col("lat"), F.col("lon")).values()
-        for extreme in (F.min, F.max)
-    ]
-    cells = checkpoint(core.groupBy("cell").agg(F.min(key).alias(key), F.array(*outermost).alias("rim")))
-    labelled = with_component(cells.select("cell", key), "cell", _cell_links(cells, core, grid, meters))
+    """The `cluster_id` of every `cell` with a core place.
+
+    A cell's `rim` is its lowest and highest place along each axis. Rims settle nearly every pair of
+    cells: two rim places are neighbours, or the boxes that the rims span are too far apart. Places
+    are searched only for the other pairs, and only if their cells are not connected already.
+    """
+    rim = [extreme(F.struct(value.alias("value"), *_PLACE)) for value in _vector() for extreme in (F.min, F.max)]
+    cells = checkpoint(core.groupBy("cell").agg(F.min(key).alias(key), F.array(*rim).alias("rim")))
+    pairs = checkpoint(_nearby_cells(cells, grid, meters))
+    links = pairs.where("rims_touch").select("a", "b")
+    labelled = with_component(cells.drop("rim"), "cell", links)
+
+    unsettled = pairs.where(~F.col("rims_touch"))
+    for end in ("a", "b"):
+        unsettled = unsettled.join(labelled.select("cell", "component").toDF(end, f"component_{end}"), end)
+    unsettled = Lookup(unsettled.where(F.col("component_a") != F.col("component_b")))
+    if unsettled.size_bytes:
+        labelled = with_component(cells.drop("rim"), "cell", links.union(_linked_by_search(unsettled, core, meters)))
+
     names = labelled.groupBy("component").agg(F.min(key).alias("cluster_id"))
     return lookup_join(labelled, names, ["component"]).select("cell", "cluster_id")
 
 
-def _cell_links(cells: DataFrame, core: DataFrame, grid: Grid, meters: float) -> DataFrame:
-    """The pairs of cells (`a`, `b`) with core places at most `meters` apart.
-
-    A cell's `rim` is its lowest and highest place along each axis. Rims settle nearly every pair:
-    two rim places are neighbours, or the boxes that they span are too far apart.
-    """
-    sample = F.col("rim_a")[0]
-    reaching = cells.select(F.col("cell").alias("a"), F.col("rim").alias("rim_a"))
-    nearby = grid.cover(reaching, sample.lat, sample.lon, F.lit(2 * meters)).where(F.col("a") < F.col("cell"))
-    rim_a, rim_b = F.col("rim_a"), F.col("rim")
-    gaps = [
-        F.greatest(rim_a[low].value - rim_b[low + 1].value, rim_b[low].value - rim_a[low + 1].value, F.lit(0))
-        for low in range(0, 2 * len(_AXES), 2)
-    ]
-    box_gap = F.sqrt(sum(gap * gap for gap in gaps)) * geodesy.SMALLEST_RADIUS - geodesy.SLACK_METERS
+def _nearby_cells(cells: DataFrame, grid: Grid, meters: float) -> DataFrame:
+    """The cells `a` < `b` whose boxes are within `meters`, and whether their `rims_touch`."""
+    rim_a, rim_b = F.col("rim_a"), F.col("rim_b")
+    reaching = grid.cover(cells.select("cell", "rim").toDF("a", "rim_a"), rim_a[0].lat, rim_a[0].lon, F.lit(2 * meters))
     rims_touch = F.exists(
         rim_a, lambda p: F.exists(rim_b, lambda q: geodesy.at_most_meters(p.lat, p.lon, q.lat, q.lon) <= meters)
     )
-    pairs = nearby.join(cells, "cell").where(box_gap <= meters)
-    pairs = checkpoint(pairs.select("a", F.col("cell").alias("b"), rims_touch.alias("linked")))
+    return (
+        reaching.withColumnRenamed("cell", "b")
+        .where(F.col("a") < F.col("b"))
+        .join(cells.select("cell", "rim").toDF("b", "rim_b"), "b")
+        .where(_box_gap(rim_a.value, rim_b.value) <= meters)
+        .select("a", "b", rim_a.value.alias("box_a"), rim_b.value.alias("box_b"), rims_touch.alias("rims_touch"))
+    )
+
+
+def _linked_by_search(pairs: Lookup, core: DataFrame, meters: float) -> DataFrame:
+    """The pairs in which a place of `a` has a place of `b` in reach. Only places near the other's box take part."""
+    own_box = F.array(*[value for value in _vector() for _ in ("low", "high")])
+
+    def facing(own: str, other: str) -> DataFrame:
+        paired = pairs.attach(core.withColumnRenamed("cell", own), [own])
+        near = paired.where(_box_gap(own_box, F.col(f"box_{other}")) <= meters)
+        return near.select(F.struct("a", "b").alias("group"), *_PLACE)
+
+    return nearest_places(facing("a", "b"), facing("b", "a"), reach=meters).select("group.*")
+
 
-    links, unsettled = pairs.where("linked").select("a", "b"), pairs.where(~F.col("linked")).select("a", "b")
-    return links if unsettled.isEmpty() else links.union(_linked_by_search(unsettled, core, meters))
+def _vector() -> list[Column]:
+    return list(unit_vector(F.col("lat"), F.col("lon")).values())
 
 
-def _linked_by_search(pairs: DataFrame, core: DataFrame, meters: float) -> DataFrame:
-    """Settle pairs of cells by finding, for each place of `a`, the nearest place of `b`."""
-    pairs = Lookup(pairs)
-    probes = pairs.attach(core, ["cell"], a="cell", b="group").select("group", "cell", *_PLACE)
-    targets = pairs.attach(core, ["cell"], "left_semi", b="cell").select(F.col("cell").alias("group"), *_PLACE)
-    return nearest_places(probes, targets).where(F.col("meters") <= meters).select("cell", "group")
+def _box_gap(a: Column, b: Column) -> Column:
+    """A lower bound on the distance between two boxes, each given as the low and high end along three axes."""
+    gaps = [F.greatest(a[low] - b[low + 1], b[low] - a[low + 1], F.lit(0)) for low in (0, 2, 4)]
+    return F.sqrt(sum(gap * gap for gap in gaps)) * geodesy.SMALLEST_RADIUS - geodesy.SLACK_METERS

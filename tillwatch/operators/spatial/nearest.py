@@ -1,5 +1,6 @@
 """The nearest places of a group to given points, however far away they are."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,15 +10,17 @@ from tillwatch.functions import geodesy
 from tillwatch.limits import BLOCK_PLACES
 from tillwatch.operators.joins import HotGroups, lookup_join
 from tillwatch.operators.picks import top_per_key
-from tillwatch.operators.spatial.blocks import BlockTree, pack
+from tillwatch.operators.spatial.blocks import BlockTree, pack_places
 from tillwatch.scratch import checkpoint
 
 # A probe is measured against every child of a circle that it opens, and every place of a block.
 _FANOUT = 32
 
 
-def nearest_places(probes: DataFrame, places: DataFrame, limit: int = 1, ties: Sequence[str] = ("curve",)) -> DataFrame:
-    """Add to distinct probes (`group`, `lat`, `lon`) their `limit` nearest places in the same group.
+def nearest_places(
+    probes: DataFrame, places: DataFrame, limit: int = 1, ties: Sequence[str] = ("curve",), reach: float = math.inf
+) -> DataFrame:
+    """Add to distinct probes (`group`, `lat`, `lon`) their `limit` nearest places of that group within `reach`.
 
     Each match adds `place`, `meters` and `position`; the `ties` fields of a place order equals. If
     probes have a column `before`, `places` must come from `distinct_places`, and only those first
@@ -26,14 +29,14 @@ def nearest_places(probes: DataFrame, places: DataFrame, limit: int = 1, ties: S
     timed = "before" in probes.columns
     places = places.withColumns({"weight": F.lit(1)} | ({} if timed else {"first": F.lit(0), "last": F.lit(0)}))
     fanout = min(_FANOUT, BLOCK_PLACES.of(places))
-    blocks = checkpoint(pack(places, fanout, like=places))
+    blocks = checkpoint(pack_places(places, fanout))
     tree = BlockTree(blocks, fanout)
     identity = probes.columns
 
     def counts(time: Column) -> Column:
         return time < F.col("before") if timed else F.lit(True)
 
-    roots = checkpoint(probes.withColumns({"node": F.lit(0).cast("long"), "reach": F.lit(float("inf"))}))
+    roots = checkpoint(probes.withColumns({"node": F.lit(0).cast("long"), "reach": F.lit(float(reach))}))
     frontier = roots
     for height in tree.heights():
         opened = lookup_join(frontier, tree.children(height), ["group", "node"])
@@ -48,7 +51,7 @@ def nearest_places(probes: DataFrame, places: DataFrame, limit: int = 1, ties: S
     reached = HotGroups.find(frontier, keys, fanout).join(frontier, blocks.select(*keys, "points"), keys)
     place = F.col("place")
     candidates = reached.select(*identity, "reach", F.explode("points").alias("place")).where(counts(place.first))
-    measured = _measured(candidates, place, F.lit(0)).drop("reach")
+    measured = _measured(candidates, place, F.lit(0)).where(F.col("meters") <= reach).drop("reach")
     return top_per_key(measured, identity, ["meters", *[place[name] for name in ties]], limit)
 
 

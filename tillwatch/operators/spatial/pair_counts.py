@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import geodesy
 from tillwatch.limits import BLOCK_PLACES
-from tillwatch.operators.spatial.blocks import BlockTree, distinct_places, pack
+from tillwatch.operators.spatial.blocks import BlockTree, enclosing_radius, pack_sightings
 from tillwatch.scratch import checkpoint
 
 _FANOUT = 16
@@ -20,8 +20,9 @@ def count_far_pairs(sightings: DataFrame, meters: float) -> DataFrame:
     Times play no part. Two circles wholly beyond the limit add the product of their weights.
     """
     points = F.col("points")
-    blocks = pack(distinct_places(sightings), BLOCK_PLACES.of(sightings), like=sightings)
-    counted = blocks.withColumn("far_pairs", F.shiftright(_far_pairs(points, points, meters), 1))
+    blocks = pack_sightings(sightings, BLOCK_PLACES.of(sightings))
+    spread_out = F.when(2 * enclosing_radius() > meters, points).otherwise(F.array())
+    counted = blocks.withColumn("far_pairs", F.shiftright(_far_pairs(spread_out, spread_out, meters), 1))
     counted = checkpoint(counted.withColumn("points", F.when(~F.col("alone"), points)))
     counts = counted.select("group", "far_pairs")
 

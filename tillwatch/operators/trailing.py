@@ -73,5 +73,5 @@ def _by_sweep(rows: DataFrame, hot: HotGroups, sums: Mapping[str, Trailing], del
         F.hash(*rows.columns).alias("_tie"),
         F.inline(F.array(event(delay, dict.fromkeys(sums, 1)), *withdrawals, event(0, {}, reads=True))),
     )
-    timeline = OrderedGroups.around(hot, events, ["_at", "_reads", "_tie"], like=events)
+    timeline = OrderedGroups.around(hot, events, ["_at", "_reads", "_tie"])
     return timeline.running_sum(**{name: F.col(name) for name in sums}).rows.where("_reads").select("_row.*", *sums)

@@ -28,15 +28,14 @@ IMPOSSIBLE_KMH = 900.0
 
 def distant_user_evidence(transactions: DataFrame, far_meters: float = FAR_METERS) -> DataFrame:
     """Each distant user with the ids of an earlier and a later transaction that lie that far apart."""
-    visit = F.struct("time", "transaction_id")
-    ids = {"first_id": F.min(visit).transaction_id, "last_id": F.max(visit).transaction_id}
+    sightings = user_sightings(transactions, "transaction_id").withColumnRenamed("transaction_id", "id")
     left, right = F.col("left"), F.col("right")
     left_is_earlier = left.first < right.last
-    return farthest_pairs(user_sightings(transactions, "transaction_id"), far_meters, ids).select(
+    return farthest_pairs(sightings, far_meters).select(
         _email(),
         F.col("meters").alias("max_distance_meters"),
-        F.when(left_is_earlier, left.first_id).otherwise(right.first_id).alias("earlier_id"),
-        F.when(left_is_earlier, right.last_id).otherwise(left.last_id).alias("later_id"),
+        F.when(left_is_earlier, left.first_visit.id).otherwise(right.first_visit.id).alias("earlier_id"),
+        F.when(left_is_earlier, right.last_visit.id).otherwise(left.last_visit.id).alias("later_id"),
     )
 
 

@@ -132,16 +132,18 @@ def status_history(clean: DataFrame, stored: DataFrame) -> DataFrame:
     staged = checkpoint(clean.select(*columns, "row_id"))
     pooled = staged.unionByName(stored.select(*columns), allowMissingColumns=True).dropna(subset="updated_at")
     # A stored row has no row_id, so it sorts first among versions of the same time.
-    versions = first_per_key(pooled, [_ID, "updated_at"], ["row_id"])
+    claims = pooled.withColumn("claim", F.struct("row_id", "status"))
+    status = F.col("claim.status")
     periods = (
-        OrderedGroups.of(versions, [_ID], ["updated_at"], like=pooled)
-        .previous(before=F.struct("status"))
-        .where(~F.col("before").eqNullSafe(F.struct("status")))
+        OrderedGroups.of(claims, [_ID], ["updated_at"])
+        .merged_ties(claim=F.min("claim"))
+        .previous(before=F.struct(status))
+        .where(~F.col("before").eqNullSafe(F.struct(status)))
         .running_sum(version=F.lit(1))
         .following(valid_to=F.col("updated_at"))
     )
     valid_from = F.col("updated_at").alias("valid_from")
-    return periods.rows.select(_ID, F.col("version").cast("int"), "status", valid_from, "valid_to")
+    return periods.rows.select(_ID, F.col("version").cast("int"), status, valid_from, "valid_to")
 
 
 def _signed(changes: DataFrame) -> DataFrame:

@@ -80,3 +80,14 @@ def test_a_refresh_measures_only_users_with_new_rows(spark, tmp_path):
     report = travel.distant_users_table(spark, str(tmp_path))
     refreshed = travel.refresh_distant_users(report, rows, added=rows.where("transaction_id = 'T3'"))
     assert_same_rows(refreshed, [("touched", 110574.389, None, True)], tolerance=0.001)
+
+
+def test_only_a_far_row_that_fits_when_exchanged_counts_as_swapped(spark):
+    home = [(12, 95), (12.01, 95), (12, 95.01), (12.01, 95.01)]
+    rows = stored(
+        spark,
+        *visits("a", (95, 12), (51, 0), (95, None), *home),
+        *visits("on the diagonal", (40, 40), (40, 40), (40.1, 40)),
+        *visits("one row", (95, 12)),
+    )
+    assert column(travel.swapped_coordinates(rows), "transaction_id") == ["T0"]

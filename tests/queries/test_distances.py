@@ -113,6 +113,21 @@ def test_no_point_beats_a_home_by_more_than_one_percent(result, data):
         assert mean <= min(others) * 1.01 + 1
 
 
+@pytest.mark.parametrize("case", ["sample"])
+@pytest.mark.parametrize("query", [travel.swapped_coordinates])
+def test_rows_whose_exchanged_point_is_beside_most_of_their_users_others_are_found(result, data):
+    found, expected = set(result["transaction_id"].to_pylist()), set()
+    for rows in brute.grouped(brute.located(data.stored), lambda row: row.email).values():
+        exchanged = [brute.point(row._replace(lat=row.lon, lon=row.lat)) for row in rows]
+        points = list(map(brute.point, rows))
+        meters = brute.distances(exchanged, points)
+        beside_most = ((meters < 20_000).mean(axis=1) > 0.5) & (meters.diagonal() > 600_000)
+        expected |= {row.transaction_id for row, swapped in zip(rows, beside_most) if swapped}
+    assert expected and expected <= found
+    # The sample's towns lie at latitudes below their longitudes.
+    assert all(lat > lon for _, _, lat, lon, *_ in rows_of(result))
+
+
 @pytest.mark.parametrize("query", [travel.co_located_users])
 def test_co_located_users(result, data):
     rows = sorted((row for row in brute.located(data.stored) if row.created_at), key=lambda row: row.created_at)

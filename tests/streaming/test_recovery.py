@@ -29,6 +29,7 @@ class Feed:
     def __init__(self, folder, monkeypatch):
         self.inbox, self.progress = str(folder / "inbox"), str(folder / "progress")
         self.monkeypatch = monkeypatch
+        self.compact_every = None
 
     def send(self, job: StreamJob, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.inbox)
@@ -36,7 +37,7 @@ class Feed:
         self.resume(job)
 
     def resume(self, job: StreamJob) -> None:
-        job.start(self.stream, self.progress).awaitTermination()
+        job.start(self.stream, self.progress, compact_every=self.compact_every).awaitTermination()
 
     def send_and_replay(self, job: StreamJob, rows: DataFrame) -> None:
         """Let the job finish all its writes but die before Spark records the batch, and start it again."""
@@ -87,10 +88,10 @@ def test_quarantine_puts_each_row_in_one_table_once(spark, tmp_path, feed, stop_
 
 
 def test_upsert_breaks_ties_by_row_id_across_batches_and_compactions(spark, feed, table):
-    job = UpsertStream(table)
+    job, feed.compact_every = UpsertStream(table), 1
     for row_id in (5, 3, 4):
         feed.send(job, staged(spark, {"transaction_id": "T0", "row_id": row_id, "agent_name": f"row {row_id}"}))
-        table.compact()
+    assert all("-replace-" in file for file in table.read().inputFiles())
     feed.send_and_replay(job, staged(spark, {"transaction_id": "T0", "updated_at": "2020-01-01"}))
     assert column(table.read(), "agent_name") == ["row 3"]
 

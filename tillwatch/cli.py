@@ -41,7 +41,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load CSV deliveries and summarise the three fraud reports."""
     target = _database(spark, options.target) or options.target
     thresholds = options.failure_threshold, options.agent_limit, options.as_of
-    return ingest_and_report(spark, options.source, target, *thresholds)
+    return ingest_and_report(spark, options.source, target, *thresholds, errors=options.errors)
 
 
 def load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -54,7 +54,7 @@ def watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load deliveries as they arrive."""
     job = IngestStream(TransactionTable(spark, options.table), loading.ledger_table(spark, options.ledger))
     lines = DeliveryFolder(spark, options.source).stream_lines()
-    job.start(lines, options.progress, options.interval).awaitTermination()
+    job.start(lines, options.progress, options.interval, options.compact_every).awaitTermination()
 
 
 def report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -112,6 +112,8 @@ def _parser() -> argparse.ArgumentParser:
         "--ledger": {"required": True, "help": "the folder of the table that records finished deliveries"},
         "--progress": {"required": True, "help": "the folder in which the stream saves its progress"},
         "--interval": {"help": "how often to look, such as '1 minute'; without it, load what is there and end"},
+        "--compact-every": {"type": int, "help": "rewrite the tables in one piece after this many batches"},
+        "--errors": {"help": "the folder of a table that keeps the invalid records, which are otherwise dropped"},
         "--failure-threshold": {"type": int, "default": reports.FAILURE_THRESHOLD, "help": "hotspots have more"},
         "--agent-limit": {"type": int, "default": reports.AGENT_LIMIT, "help": "the number of top agents"},
         "--as-of": {"type": datetime.fromisoformat, "help": "the end of the agents' year (default: now)"},
@@ -121,9 +123,9 @@ def _parser() -> argparse.ArgumentParser:
     }
     thresholds = ["--failure-threshold", "--agent-limit", "--as-of"]
     commands = {
-        run: ["--source", "--target", *thresholds, "--output"],
+        run: ["--source", "--target", "--errors", *thresholds, "--output"],
         load: ["--source", "--table", "--ledger", "--output"],
-        watch: ["--source", "--table", "--ledger", "--progress", "--interval"],
+        watch: ["--source", "--table", "--ledger", "--progress", "--interval", "--compact-every"],
         report: ["--target", *thresholds, "--output"],
         audit: ["--target", "--output"],
         compact: ["--table"],

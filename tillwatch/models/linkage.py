@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.coordinates import has_location, map_cell
 from tillwatch.limits import HOT_GROUP_ROWS
 from tillwatch.operators.components import with_component
-from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.joins import HotGroups, Lookup, lookup_join
 from tillwatch.operators.similarity import one_edit_pairs, one_swap_pairs
 from tillwatch.scratch import checkpoint
 
@@ -30,9 +30,10 @@ def resolve_identities(transactions: DataFrame, min_probability: float = 0.9) ->
 
     `match_probability` is that of the email's strongest accepted link, null for a person's only email.
     """
-    users = checkpoint(transactions.groupBy("email").agg(F.count("*").alias("rows")))
+    users = checkpoint(transactions.groupBy("email").agg(F.count("*").alias("rows_of_user")))
     proposed = _spelled_alike(users).withColumn("proposed", F.lit(True))
-    pairs = _with_agreement(proposed.unionByName(_strangers(users).withColumn("proposed", F.lit(False))), transactions)
+    pairs = proposed.unionByName(_strangers(users).withColumn("proposed", F.lit(False)))
+    pairs = _with_agreement(_quieter_first(pairs, users), transactions)
     probability = F.lit(_match_probabilities(pairs).tolist())[F.col("agreement")]
     links = pairs.where(F.col("proposed") & (probability >= min_probability)).withColumn("probability", probability)
 
@@ -42,13 +43,14 @@ def resolve_identities(transactions: DataFrame, min_probability: float = 0.9) ->
     people = members.groupBy("component").agg(
         _busiest_email().alias("person_id"),
         F.count("*").alias("person_emails"),
-        F.sum("rows").alias("person_transactions"),
+        F.sum("rows_of_user").alias("person_transactions"),
     )
-    return lookup_join(members, people, ["component"]).join(strongest, "email", "left").drop("rows", "component")
+    resolved = lookup_join(members, people, ["component"]).drop("rows_of_user", "component")
+    return resolved.join(strongest, "email", "left")
 
 
 def _busiest_email() -> Column:
-    return F.min_by("email", F.struct(-F.col("rows"), "email"))
+    return F.min_by("email", F.struct(-F.col("rows_of_user"), "email"))
 
 
 def _spelled_alike(users: DataFrame) -> DataFrame:
@@ -68,14 +70,23 @@ def _strangers(users: DataFrame) -> DataFrame:
     return users.select(F.col("email").alias("a"), F.lead("email").over(shuffled).alias("b")).dropna()
 
 
+def _quieter_first(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    """Make `a` the email with fewer rows. Its traits are repeated for each of its pairs, those of `b` are not."""
+    sizes, pairs = Lookup(users), checkpoint(pairs)
+    for end in ("a", "b"):
+        pairs = sizes.attach(pairs, [end], email=end, rows_of_user=f"rows_{end}")
+    ends = F.when(F.col("rows_a") <= F.col("rows_b"), F.array("a", "b")).otherwise(F.array("b", "a"))
+    return checkpoint(pairs.select(ends[0].alias("a"), ends[1].alias("b"), "proposed"))
+
+
 def _with_agreement(pairs: DataFrame, transactions: DataFrame) -> DataFrame:
     """Add `agreement`, with one bit for each trait in which the two emails have a value in common."""
     place = F.when(has_location(), F.struct(*map_cell(_PLACE_DEGREES)).cast("string"))
     values = F.posexplode(F.array("phone_number", "agent_name", place)).alias("trait", "value")
     traits = checkpoint(transactions.select("email", values).dropna().distinct())
-    pairs = checkpoint(pairs)
     offered = lookup_join(traits.withColumnRenamed("email", "a"), pairs, ["a"])
-    shared = offered.join(traits.withColumnRenamed("email", "b"), ["b", "trait", "value"], "left_semi")
+    sought = HotGroups.find(offered, ["b"])
+    shared = sought.join(offered, traits.withColumnRenamed("email", "b"), ["b", "trait", "value"], "left_semi")
     bits = shared.select(*pairs.columns, F.expr("shiftleft(1, trait)").alias("bit")).union(pairs.select("*", F.lit(0)))
     return checkpoint(bits.groupBy(*pairs.columns).agg(F.bit_or("bit").alias("agreement")))
 

@@ -108,16 +108,21 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return Lookup(lookup).attach(rows, keys, how)
 
 
-def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table that may share their keys with a batch, which should be cheap to read.
+def narrowing(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps the rows that may share their keys with a batch, which should be cheap to read.
 
-    A small batch broadcasts the hashes of its keys, which spares the table a shuffle in the exact
-    join that must follow. For a large batch that shuffle is due anyway and the table comes back whole.
+    A small batch broadcasts the hashes of its keys, which spares a large table the shuffle of the
+    exact join that must follow. For a large batch that shuffle is due anyway, and all rows are kept.
     """
-    if batch.count() * 2 * _WORD_BYTES > BROADCAST_BYTES.of(table):
-        return table
-    hashes = batch.select(F.xxhash64(*keys).alias("_hash"))
-    return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+    if batch.count() * 2 * _WORD_BYTES > BROADCAST_BYTES.of(batch):
+        return lambda table: table
+    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_hash")))
+    return lambda table: table.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+
+def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Apply a `narrowing` that is needed only once."""
+    return narrowing(batch, keys)(table)
 
 
 def _bytes(value: Column, data_type: DataType) -> Column:

@@ -97,7 +97,9 @@ class BlockTree:
         comes once. A block is not paired with itself, since callers search each block as they pack it.
         """
         children = Lookup(self.children(height))
-        opened = pairs.select("group", "left_node", "right_node")
+        # All pairs of a group descend from one row, so they must be dealt out again at every level.
+        keys = ["group", "left_node", "right_node"]
+        opened = pairs.select(*keys).repartition(pairs.sparkSession.sparkContext.defaultParallelism, *keys)
         for side in ("left", "right"):
             opened = children.attach(opened, ["group", f"{side}_node"], node=f"{side}_node", circles=side)
         left, right = F.col("left"), F.col("right")

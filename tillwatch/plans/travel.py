@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tillwatch.functions import geodesy
+from tillwatch.functions.coordinates import fold_latitude, fold_longitude, has_location, point
 from tillwatch.functions.times import micros, micros_between
-from tillwatch.operators.joins import lookup_join, narrowed_to
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.ordered import OrderedGroups
 from tillwatch.operators.spatial.blocks import distinct_places
 from tillwatch.operators.spatial.encounters import encounters
@@ -59,10 +60,13 @@ def refresh_distant_users(
     Only users with added rows are measured again, and only changed rows are written. Returns the
     new report beside each user's `previous_distance_meters`.
     """
-    old = report.read().withColumnRenamed("max_distance_meters", "previous_distance_meters")
+    old, old_of_touched = (
+        rows.withColumnRenamed("max_distance_meters", "previous_distance_meters")
+        for rows in (report.read(), report.read_near(added))
+    )
     previous = F.col("previous_distance_meters")
     touched = lookup_join(transactions, added.select("email").distinct(), ["email"], "left_semi")
-    measured = user_distances(touched, far_meters).join(narrowed_to(old, added, ["email"]), "email", "left")
+    measured = user_distances(touched, far_meters).join(old_of_touched, "email", "left")
     report.merge(measured.where(previous.isNull() | (F.col("max_distance_meters") > previous)), label)
     return report.read().join(old, "email", "left").withColumn("newly_flagged", previous.isNull())
 
@@ -153,6 +157,27 @@ def home_locations(transactions: DataFrame) -> DataFrame:
     )
 
 
+def swapped_coordinates(transactions: DataFrame, near_meters: float = 50_000.0, ratio: float = 10.0) -> DataFrame:
+    """Transactions whose latitude and longitude seem exchanged, which makes their users look distant.
+
+    Exchanged, such a row lies within `near_meters` of its user's home. As stored it is `ratio` times that far.
+    """
+    lat, lon = F.col("lat"), F.col("lon")
+    rows = transactions.where(has_location()).select("transaction_id", "email", lat, lon)
+    home = F.col("home_lat"), F.col("home_lon")
+    as_stored, exchanged = (*point(), *home), (fold_latitude(lon), fold_longitude(lat), *home)
+    return (
+        lookup_join(rows, home_locations(transactions), ["email"])
+        .where(geodesy.at_least_meters(*exchanged) <= near_meters)
+        .select(
+            *rows.columns,
+            geodesy.distance_meters(*as_stored).alias("meters_from_home"),
+            geodesy.distance_meters(*exchanged).alias("meters_if_swapped"),
+        )
+        .where((F.col("meters_if_swapped") <= near_meters) & (F.col("meters_from_home") > ratio * near_meters))
+    )
+
+
 def co_located_users(
     transactions: DataFrame, meters: float = 100.0, gap: timedelta = timedelta(minutes=10)
 ) -> DataFrame:

@@ -30,16 +30,15 @@ def latest_versions(clean: DataFrame) -> DataFrame:
     return first_per_key(clean.select(*FIELDS, "row_id"), [_ID], newest_first, count_as="versions")
 
 
-def winning_changes(clean: DataFrame, stored: DataFrame) -> DataFrame:
-    """The latest versions that are new or beat their stored row, which is given as `previous`.
+def winning_changes(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `latest_versions` that are new or beat their stored row, which is given as `previous`.
 
     A stored row wins a tie, unless a column `merged_from` says that it came from a later `row_id`.
     With that column the outcome does not depend on the order in which batches are merged.
     """
-    candidates = checkpoint(latest_versions(clean).drop("versions"))
     merged_from = F.col("merged_from") if "merged_from" in stored.columns else F.lit(None).cast("long")
     stored_row = F.struct(*FIELDS, merged_from.alias("row_id"))
-    current = narrowed_to(stored, candidates, [_ID]).select(_ID, stored_row.alias("previous"))
+    current = stored.select(_ID, stored_row.alias("previous"))
     updated, previous = F.col("updated_at"), F.col("previous")
     wins = (
         previous.isNull()
@@ -52,7 +51,7 @@ def winning_changes(clean: DataFrame, stored: DataFrame) -> DataFrame:
 
 def upsert(clean: DataFrame, table: Table, label: str | None = None) -> DataFrame:
     """Merge clean rows into the table so that the latest version wins. Returns each changed id's `merge_action`."""
-    changes = checkpoint(winning_changes(clean, table.read()))
+    changes = _pending_changes(clean, table)
     table.merge(changes, label)
     inserted, updated = changes.agg(F.count_if(F.isnull("previous")), F.count("previous")).first()
     log.info("Inserted %d rows and updated %d", inserted, updated)
@@ -73,7 +72,7 @@ def upsert_with_daily_totals(clean: DataFrame, table: Table, totals: Table, labe
     """
     if not totals.exists():
         totals.replace(_daily_totals(table.read().withColumn("sign", F.lit(1))))
-    changes = checkpoint(winning_changes(clean, table.read()))
+    changes = _pending_changes(clean, table)
     updated = checkpoint(added_to(totals, _daily_totals(_signed(changes))))
     emptied = F.col("success_count") == 0
     totals.merge(updated.where(~emptied), label, removing=updated.where(emptied))
@@ -83,7 +82,7 @@ def upsert_with_daily_totals(clean: DataFrame, table: Table, totals: Table, labe
 def added_to(totals: Table, deltas: DataFrame) -> DataFrame:
     """The rows of a table of sums that `deltas` touch, with the deltas added. A sum of nulls stays null."""
     deltas = checkpoint(deltas)
-    touched = join_on(narrowed_to(totals.read(), deltas, totals.keys), deltas, totals.keys, "left_semi")
+    touched = join_on(totals.read_near(deltas), deltas, totals.keys, "left_semi")
     sums = [F.sum(name).alias(name) for name in totals.schema.names if name not in totals.keys]
     return touched.unionByName(deltas).groupBy(*totals.keys).agg(*sums)
 
@@ -96,10 +95,11 @@ def policy_impact(clean: DataFrame, stored: DataFrame, as_of: datetime | None =
         first, latest = F.col("amount") * on_first, F.col("amount") * on_latest
         return rows.where(counts_for_year(as_of)).select("agent_name", first.alias("first"), latest.alias("latest"))
 
+    changes = winning_changes(latest_versions(clean), narrowed_to(stored, clean, [_ID]))
     effects = (
         effect(stored, 1, 1)
         .union(effect(new_rows(clean, stored), 1, 0))
-        .union(effect(_signed(winning_changes(clean, stored)), 0, F.col("sign")))
+        .union(effect(_signed(changes), 0, F.col("sign")))
     )
     totals = effects.groupBy("agent_name").agg(
         total_or_zero("first").alias("first_total"), total_or_zero("latest").alias("latest_total")
@@ -146,10 +146,16 @@ def status_history(clean: DataFrame, stored: DataFrame) -> DataFrame:
     return periods.rows.select(_ID, F.col("version").cast("int"), status, valid_from, "valid_to")
 
 
+def _pending_changes(clean: DataFrame, table: Table) -> DataFrame:
+    candidates = checkpoint(latest_versions(clean))
+    return checkpoint(winning_changes(candidates, table.read_near(candidates)))
+
+
 def _signed(changes: DataFrame) -> DataFrame:
     """Changes as rows to add (`sign` 1) and the rows that they withdraw (`sign` -1)."""
-    withdrawn = changes.where(F.col("previous").isNotNull()).select("previous.*")
-    return changes.select(*FIELDS, F.lit(1).alias("sign")).union(withdrawn.select(*FIELDS, F.lit(-1)))
+    added = F.struct(*FIELDS, F.lit(1).alias("sign"))
+    withdrawn = F.col("previous").dropFields("row_id").withField("sign", F.lit(-1))
+    return changes.select(F.inline(F.array_compact(F.array(added, withdrawn))))
 
 
 def _daily_totals(signed: DataFrame) -> DataFrame:

@@ -28,6 +28,11 @@ def csv_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.preflight(csv_lines(spark, data_dir), "file_id")
 
 
+def csv_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record that would fail its file's load, and why, so that a sender can fix them all at once."""
+    return validation.check_records(csv_lines(spark, data_dir)).select("file_id", "line_no", "fault").dropna()
+
+
 def normalize_phone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged phone as ten digits, and whether it is a mobile number."""
     checked = validation.with_contacts(staging_transactions(spark, data_dir))

@@ -53,6 +53,13 @@ TYPED_STAGING = f"WITH {RECORDS} SELECT * FROM typed"
 
 CSV_PREFLIGHT = f"WITH {RECORDS} SELECT * FROM preflight"
 
+CSV_FAULTS = f"""
+WITH {RECORDS}
+SELECT file_id, line_no, 'malformed record' AS fault FROM scanned WHERE malformed
+UNION ALL SELECT file_id, line_no, 'bad value in ' || bad_columns FROM typed WHERE bad_columns IS NOT NULL
+UNION ALL SELECT file_id, line_no, if(transaction_id IS NULL, 'no transaction id', 'unreadable time')
+FROM checked_records WHERE faulty"""
+
 NORMALIZE_PHONE = f"WITH {CLEAN} SELECT row_id, phone_number, valid_phone AS is_valid FROM checked"
 
 NORMALIZE_EMAIL = f"WITH {CLEAN} SELECT row_id, email, valid_email AS is_valid FROM checked"

@@ -58,6 +58,11 @@ def user_home_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel.home_locations(stored_transactions(spark, data_dir))
 
 
+def swapped_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions far from home that would be near it with latitude and longitude exchanged: likely false alarms."""
+    return travel.swapped_coordinates(stored_transactions(spark, data_dir))
+
+
 def co_located_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of users who transact within 100 metres and 10 minutes of each other."""
     return travel.co_located_users(stored_transactions(spark, data_dir))

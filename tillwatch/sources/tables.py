@@ -6,7 +6,7 @@ should be. A table may have many readers but only one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from enum import StrEnum
 from itertools import takewhile
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
-from tillwatch.operators.joins import join_on
+from tillwatch.operators.joins import join_on, narrowing
 from tillwatch.operators.picks import first_per_key
 from tillwatch.schema import record
 from tillwatch.sources.folders import Location
@@ -75,18 +75,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now, none if the table is absent. Later writes do not change the DataFrame."""
-        writes = self._writes()
-        start = max((at for at, write in enumerate(writes) if write.kind == _Kind.REPLACE), default=0)
-        plain = list(takewhile(lambda write: write.kind != _Kind.MERGE, writes[start:]))
-        rows, later = self._scan(plain, self.schema), writes[start + len(plain) :]
-        if not later:
-            return rows
-        folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
-        changes = self._scan(later, record(self.schema, _removed=BooleanType()))
-        changes = changes.withColumn("_age", -F.substring_index(folder, "-", 1).cast(LongType()))
-        current = first_per_key(changes, self.keys, ["_age", "_removed"]).where(F.col("_removed").isNull())
-        unchanged = join_on(rows, changes.select(*self.keys), self.keys, "left_anti")
-        return unchanged.unionByName(current.select(*self.schema.names))
+        return self._resolved(lambda rows: rows)
+
+    def read_near(self, batch: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+        """At least the rows that share `keys`, some or all of the table's, with a batch. Few others are shuffled."""
+        return self._resolved(narrowing(batch, keys or self.keys))
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows whose keys are new. Returns them as read back."""
@@ -115,6 +108,21 @@ class Table:
     def _writes(self) -> list[_Write]:
         return [_Write(*name.split("-", 3)) for name in self._root.folders_holding(_MARKER)]
 
+    def _resolved(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The last full write and the appends after it, overridden by each key's latest change."""
+        writes = self._writes()
+        start = max((at for at, write in enumerate(writes) if write.kind == _Kind.REPLACE), default=0)
+        plain = list(takewhile(lambda write: write.kind != _Kind.MERGE, writes[start:]))
+        rows, later = narrow(self._scan(plain, self.schema)), writes[start + len(plain) :]
+        if not later:
+            return rows
+        folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+        changes = self._scan(later, record(self.schema, _removed=BooleanType()))
+        changes = narrow(changes.withColumn("_age", -F.substring_index(folder, "-", 1).cast(LongType())))
+        current = first_per_key(changes, self.keys, ["_age", "_removed"]).where(F.col("_removed").isNull())
+        unchanged = join_on(rows, changes.select(*self.keys), self.keys, "left_anti")
+        return unchanged.unionByName(current.select(*self.schema.names))
+
     def _scan(self, writes: Sequence[_Write], schema: StructType) -> DataFrame:
         if not writes:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]

@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.sources.tables import Table
+
 
 class StreamJob(ABC):
     """A job that folds each micro-batch into tables.
@@ -15,14 +17,24 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    def start(self, rows: DataFrame, progress: str, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, rows: DataFrame, progress: str, interval: str | None = None, compact_every: int | None = None
+    ) -> StreamingQuery:
         """Run on the streaming DataFrame `rows`, resuming from the shared folder `progress`.
 
         With an `interval` such as "1 minute" the job keeps running. Without one it handles what has
-        arrived and ends.
+        arrived and ends. Its tables are compacted once in `compact_every` batches, if that is given.
         """
+
+        def on_batch(batch: DataFrame, number: int) -> None:
+            # Batch numbers start again with a new progress folder, which also gives the stream a new id.
+            stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            self.process(batch, f"{stream}-batch{number}")
+            if compact_every and (number + 1) % compact_every == 0:
+                self.compact()
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.prepare(rows).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
+        writer = self.prepare(rows).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
     def prepare(self, rows: DataFrame) -> DataFrame:
@@ -33,7 +45,8 @@ class StreamJob(ABC):
     def process(self, batch: DataFrame, label: str) -> None:
         """Write one batch of prepared rows, passing `label` to every write."""
 
-    def _on_batch(self, batch: DataFrame, number: int) -> None:
-        # Batch numbers start again with a new progress folder, and so does the id of the stream.
-        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.process(batch, f"{stream}-batch{number}")
+    def compact(self) -> None:
+        """Compact every table that the job holds as an attribute."""
+        for attribute in vars(self).values():
+            if isinstance(attribute, Table):
+                attribute.compact()

@@ -22,6 +22,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.log.level": "ERROR",
     }
@@ -34,6 +35,7 @@ def cramped(spark) -> SparkSession:
     session = spark.newSession()
     session.conf.set(limits.HOT_GROUP_ROWS.setting, 40)
     session.conf.set(limits.BROADCAST_BYTES.setting, 0)
+    session.conf.set(limits.ID_BUCKETS.setting, 3)
     session.conf.set(limits.BLOCK_PLACES.setting, 6)
     session.conf.set(limits.TASK_EDGES.setting, 8)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

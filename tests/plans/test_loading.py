@@ -35,16 +35,16 @@ def test_faulty_files_store_nothing_and_the_first_valid_row_wins(spark, source,
     with caplog.at_level(logging.INFO, "tillwatch"):
         account = loading.load_csv(source, table)
     assert rows_of(account.orderBy("delivery").select("delivery", "records", "inserted_rows", "error")) == [
-        ("1.csv", 2, 0, "bad value in amount at line_no 3"),
+        ("1.csv", 2, 0, "line_no 3: bad value in amount"),
         ("2.csv", 3, 1, None),
         ("3.csv", 2, 1, None),
-        ("4.csv", 3, 0, "unreadable time at line_no 3"),
+        ("4.csv", 3, 0, "line_no 3: unreadable time"),
         ("5.csv", 0, 0, None),
         ("6.csv", 3, 1, None),
     ]
     expected = [("T0", "stored"), ("A", "first"), ("B", "Desk"), ("D", "Desk")]
     assert_same_rows(table.read().select("transaction_id", "agent_name"), expected)
-    assert "Load 1.csv stores nothing: bad value in amount at line_no 3" in caplog.messages
+    assert "Load 1.csv stores nothing: line_no 3: bad value in amount" in caplog.messages
     assert "Inserted 3 rows; 2 of 6 loads failed" in caplog.messages
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support.build import frame, stored
-from tests.support.compare import assert_same_rows, column
+from tests.support.compare import assert_same_rows, column, executed_plan
+from tillwatch import limits
 from tillwatch.schema import FIELDS
 from tillwatch.sources.tables import Table
 from tillwatch.sources.transactions import TransactionTable
@@ -76,3 +77,33 @@ def test_foreign_parquet_files_are_not_silently_ignored(spark, tmp_path):
     stored(spark, {}).write.parquet(str(tmp_path / "plain"))
     with pytest.raises(ValueError, match="not written as a table"):
         TransactionTable(spark, str(tmp_path / "plain")).create()
+
+
+@pytest.mark.parametrize(("memory", "sorts"), [(1000, False), (0, True)])
+def test_bucketed_ids_are_matched_without_being_shuffled(spark, tmp_path, stop_after, memory, sorts):
+    session = spark.newSession()
+    session.conf.set(limits.ID_BUCKETS.setting, 3)
+    session.conf.set(limits.BROADCAST_BYTES.setting, memory)
+
+    def with_ids(*ids: str):
+        return stored(session, *[{"transaction_id": own} for own in ids])
+
+    table = TransactionTable(session, str(tmp_path / "it's [a], table")).create()
+    table.append(with_ids("a", "b"))
+    with stop_after(0):
+        table.append(with_ids("never marked"))
+    table.merge(with_ids("c"))
+    known = table.ids_among(with_ids("a", "a", "c", "new", "never marked"))
+    assert column(known, "transaction_id") == ["a", "c"]
+    stored_side = executed_plan(known).split("Bucketed: true")[0]
+    assert "Exchange" not in stored_side
+    assert ("Sort" in stored_side) == sorts
+    assert session.catalog.listTables() == []
+
+
+def test_ids_written_without_buckets_are_still_found(spark, cramped, tmp_path):
+    TransactionTable(spark, str(tmp_path)).append(stored(spark, {}))
+    table = TransactionTable(cramped, str(tmp_path))
+    assert column(table.ids_among(stored(cramped, {})), "transaction_id") == ["T0"]
+    table.compact()
+    assert "Bucketed: true" in executed_plan(table.ids_among(stored(cramped, {})))

@@ -75,7 +75,7 @@ def test_ingest_stores_and_records_each_file_once(spark, tmp_path, feed, table,
     write_csv(tmp_path / "inbox" / "3.csv", csv_record("A"), csv_record("C"))
     feed.resume(job)
     assert column(table.read(), "transaction_id") == ["A", "C", "T0"]
-    expected = [("1.csv", 1, None), ("2.csv", 0, "malformed record at line_no 3"), ("3.csv", 1, None)]
+    expected = [("1.csv", 1, None), ("2.csv", 0, "line_no 3: malformed record"), ("3.csv", 1, None)]
     assert_same_rows(job.ledger.read().select("delivery", "inserted_rows", "error"), expected)
 
 

@@ -21,7 +21,10 @@ class Limit:
 HOT_GROUP_ROWS = Limit("spark.tillwatch.hotGroupRows", 25_000)
 
 # The largest measured size of a join side that is broadcast.
-BROADCAST_BYTES = Limit("spark.tillwatch.broadcastBytes", 32 * 1024 * 1024)
+BROADCAST_BYTES = Limit("spark.tillwatch.broadcastBytes", 64 * 1024 * 1024)
+
+# With this many buckets, transaction tables keep a bucketed copy of their ids for large loads. 0 keeps none.
+ID_BUCKETS = Limit("spark.tillwatch.idBuckets", 0)
 
 # The most places that distance searches pack into one row.
 BLOCK_PLACES = Limit("spark.tillwatch.blockPlaces", 4096)

@@ -26,6 +26,7 @@ from tillwatch.scratch import cached, checkpoint
 from tillwatch.sources.database import DatabaseTable
 from tillwatch.sources.deliveries import DeliveryFolder, assembled_records
 from tillwatch.sources.tables import Table
+from tillwatch.sources.transactions import TransactionTable
 
 log = logging.getLogger(__name__)
 
@@ -46,18 +47,18 @@ _BY_DELIVERY = _Layout("delivery", ["delivery", "line_no"])
 _BY_LOAD_ID = _Layout("load_id", ["row_id"])
 
 
-def load_csv(source: DeliveryFolder, table: Table) -> DataFrame:
+def load_csv(source: DeliveryFolder, table: TransactionTable) -> DataFrame:
     """Load every delivery of a folder, creating the table if need be. Returns the account by `delivery`."""
     return load_lines(source.read_lines(), table)
 
 
-def load_lines(lines: DataFrame, table: Table, label: str | None = None) -> DataFrame:
+def load_lines(lines: DataFrame, table: TransactionTable, label: str | None = None) -> DataFrame:
     """Load the lines of whole deliveries, as a `DeliveryFolder` reads them. Returns the account by `delivery`."""
     with assembled_records(lines) as records:
         return _load_table(check_records(records), _BY_DELIVERY, table, label)
 
 
-def load_staged(staged: DataFrame, table: Table) -> DataFrame:
+def load_staged(staged: DataFrame, table: TransactionTable) -> DataFrame:
     """Load staged rows in `row_id` order. Returns the account by `load_id`."""
     return _load_table(check_staged(staged), _BY_LOAD_ID, table, None)
 
@@ -131,7 +132,7 @@ class ResumableLoad:
     """
 
     source: DeliveryFolder
-    table: Table
+    table: TransactionTable
     ledger: Table
 
     def run(self, batch_size: int = DELIVERIES_PER_BATCH) -> DataFrame:
@@ -151,14 +152,15 @@ class ResumableLoad:
 
     def record(self, account: DataFrame) -> None:
         """Mark stored deliveries as done, crediting each with its rows whichever run wrote them."""
-        rows = self.table.with_provenance().read()
+        names = account.agg(F.min("delivery"), F.max("delivery")).first()
+        rows = self.table.with_provenance().read().where(F.col("source").between(*names))
         self.ledger.append(ledger_entries(_credited(account.drop("inserted_rows"), rows, "delivery")))
 
 
-def _load_table(checked: DataFrame, layout: _Layout, table: Table, label: str | None) -> DataFrame:
+def _load_table(checked: DataFrame, layout: _Layout, table: TransactionTable, label: str | None) -> DataFrame:
     with _staging(checked, layout) as checked:
         verdicts = checkpoint(_verdicts(checked, layout))
-        new = not_stored(_first_accepted(checked, verdicts, layout), table.create().read(), among=checked)
+        new = _first_accepted(checked, verdicts, layout).join(table.create().ids_among(checked), _ID, "left_anti")
         written = table.with_provenance().append(new.withColumn("source", F.col(layout.load)), label)
     account = checkpoint(_credited(verdicts, written, layout.load))
     totals = account.agg(F.zeroifnull(F.sum("inserted_rows")), F.count("error"), F.count("*")).first()
@@ -181,7 +183,7 @@ def _staging(checked: DataFrame, layout: _Layout) -> AbstractContextManager[Data
 def _verdicts(checked: DataFrame, layout: _Layout) -> DataFrame:
     position = layout.order[-1]
     first_fault = F.min(F.when(F.col("fault").isNotNull(), F.struct(position, "fault")))
-    error = F.concat(first_fault.fault, F.lit(f" at {position} "), first_fault[position].cast("string"))
+    error = F.concat(F.lit(f"{position} "), first_fault[position].cast("string"), F.lit(": "), first_fault.fault)
     counts = F.count("valid").alias("records"), F.count_if("valid").alias("valid_records")
     return checked.groupBy(layout.load).agg(*counts, error.alias("error"))
 

@@ -1,16 +1,18 @@
 """The three fraud reports: distant users, failure hotspots and top agents."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.coordinates import CELL_DEGREES, has_location, map_cell, point
 from tillwatch.functions.payments import failed, succeeded
 from tillwatch.functions.times import wall_clock
+from tillwatch.operators.picks import top_per_key
 from tillwatch.operators.spatial.farthest import farthest_pairs
 from tillwatch.scratch import checkpoint
 
@@ -94,22 +96,22 @@ class FraudReports:
 
     def in_full(self, transactions: DataFrame) -> DataFrame:
         """Every row of every report, named in `report`."""
-        return _stacked(self._each(transactions))
+        return _stacked(self._each(transactions).values())
 
     def summary(self, transactions: DataFrame, preview_rows: int = PREVIEW_ROWS) -> DataFrame:
         """The leading rows of each report by `position`, with its full size in `report_rows`. All top agents show."""
-        previews = {
-            name: _preview(name, rows, self.agent_limit if name == "top_agents" else preview_rows)
+        return _stacked(
+            _preview(name, rows, self.agent_limit if name == "top_agents" else preview_rows)
             for name, rows in self._each(transactions).items()
-        }
-        return _stacked(previews)
+        )
 
     def _each(self, transactions: DataFrame) -> dict[str, DataFrame]:
-        return {
+        reports = {
             "distant_users": user_distances(transactions, self.far_meters),
             "failure_hotspots": hotspot_cells(transactions, self.failure_threshold),
             "top_agents": top_agents(transactions, self.agent_limit, self.as_of),
         }
+        return {name: rows.select(F.lit(name).alias("report"), "*") for name, rows in reports.items()}
 
 
 def _ranking(measure: str, *identity: str) -> list[Column]:
@@ -121,12 +123,11 @@ def _preview(name: str, report: DataFrame, limit: int) -> DataFrame:
     report = checkpoint(report)
     size = report.count()
     log.info("Report %s has %d rows", name, size)
-    *identity, measure = report.columns
+    *identity, measure = report.drop("report").columns
     ranking = _ranking(measure, *identity)
-    position = F.row_number().over(Window.orderBy(*ranking)).alias("position")
-    return report.orderBy(*ranking).limit(limit).select(position, F.lit(size).cast("long").alias("report_rows"), "*")
+    leading = top_per_key(report.orderBy(*ranking).limit(limit), ["report"], ranking, limit)
+    return leading.select("report", "position", F.lit(size).cast("long").alias("report_rows"), *identity, measure)
 
 
-def _stacked(reports: dict[str, DataFrame]) -> DataFrame:
-    named = [rows.select(F.lit(name).alias("report"), "*") for name, rows in reports.items()]
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)
+def _stacked(reports: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), reports)

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Hadoop supports."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -19,7 +20,16 @@ class Location:
     @property
     def literal(self) -> str:
         """The path for readers, which would otherwise take some characters for a glob pattern."""
-        return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", self.path)
+        return _escaped(self.path)
+
+    def any_of(self, names: Sequence[str]) -> str:
+        """A glob pattern for exactly these entries of the folder."""
+        return f"{self.literal}/{{{','.join(map(_escaped, names))}}}"
+
+    def qualified(self) -> str:
+        """The absolute path with its file system."""
+        system, path = self._resolved()
+        return system.makeQualified(path).toString()
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
@@ -62,3 +72,7 @@ class Location:
     def _resolved(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def _escaped(text: str) -> str:
+    return re.sub(r"[\\{},\[\]*?]", r"\\\g<0>", text)

@@ -21,6 +21,9 @@ from tillwatch.operators.picks import first_per_key
 from tillwatch.schema import record
 from tillwatch.sources.folders import Location
 
+# The column that marks a removal among the rows of a merge.
+REMOVED = "_removed"
+
 _MARKER = "_COMMITTED"
 
 
@@ -89,7 +92,7 @@ class Table:
         """Remove the keys of `removing`, then insert or overwrite `rows`. Only the changes are written."""
         changes = self._arranged(rows)
         if removing is not None:
-            removals = removing.select(*self.keys, F.lit(True).alias("_removed"))
+            removals = removing.select(*self.keys, F.lit(True).alias(REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._write(changes, _Kind.MERGE, label)
 
@@ -108,18 +111,21 @@ class Table:
     def _writes(self) -> list[_Write]:
         return [_Write(*name.split("-", 3)) for name in self._root.folders_holding(_MARKER)]
 
+    def _live_writes(self) -> list[_Write]:
+        writes = self._writes()
+        return writes[max((at for at, write in enumerate(writes) if write.kind == _Kind.REPLACE), default=0) :]
+
     def _resolved(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The last full write and the appends after it, overridden by each key's latest change."""
-        writes = self._writes()
-        start = max((at for at, write in enumerate(writes) if write.kind == _Kind.REPLACE), default=0)
-        plain = list(takewhile(lambda write: write.kind != _Kind.MERGE, writes[start:]))
-        rows, later = narrow(self._scan(plain, self.schema)), writes[start + len(plain) :]
+        writes = self._live_writes()
+        plain = list(takewhile(lambda write: write.kind != _Kind.MERGE, writes))
+        rows, later = narrow(self._scan(plain, self.schema)), writes[len(plain) :]
         if not later:
             return rows
         folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
-        changes = self._scan(later, record(self.schema, _removed=BooleanType()))
+        changes = self._scan(later, record(self.schema, **{REMOVED: BooleanType()}))
         changes = narrow(changes.withColumn("_age", -F.substring_index(folder, "-", 1).cast(LongType())))
-        current = first_per_key(changes, self.keys, ["_age", "_removed"]).where(F.col("_removed").isNull())
+        current = first_per_key(changes, self.keys, ["_age", REMOVED]).where(F.col(REMOVED).isNull())
         unchanged = join_on(rows, changes.select(*self.keys), self.keys, "left_anti")
         return unchanged.unionByName(current.select(*self.schema.names))
 
@@ -145,6 +151,9 @@ class Table:
         if write is None:
             number = int(writes[-1].number) + 1 if writes else 0
             write = _Write(f"{number:010d}", kind, uuid.uuid4().hex[:12], label or "unlabelled")
-            rows.write.parquet((self._root / write.folder).path)
+            self._save(rows, write.folder)
             (self._root / write.folder / _MARKER).touch()
         return self._scan([write], self.schema)
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet((self._root / folder).path)

@@ -9,12 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructType
 
 from tillwatch.functions.times import wall_clock
+from tillwatch.limits import BROADCAST_BYTES, ID_BUCKETS
+from tillwatch.operators.joins import narrowed_to
 from tillwatch.schema import STORED, TEXT, record
-from tillwatch.sources.tables import Table
+from tillwatch.sources.buckets import read_bucketed, write_bucketed
+from tillwatch.sources.folders import Location
+from tillwatch.sources.tables import REMOVED, Table
 
 # The load that added a row, and the staged row that a merge took it from.
 _PROVENANCE = record(source=TEXT, merged_from=LongType())
 
+_IDS = record(transaction_id=TEXT)
+# Room for one id in a hash table.
+_ID_BYTES = 100
+
 
 @dataclass(frozen=True)
 class TransactionTable(Table):
@@ -36,5 +44,31 @@ class TransactionTable(Table):
         created = F.col("created_at")
         return dated.where(on_days & (created >= wall_clock(start)) & (created < wall_clock(end))).drop("created_on")
 
+    def ids_among(self, batch: DataFrame) -> DataFrame:
+        """At least those stored ids that occur in `batch`, which should be cheap to read.
+
+        With a bucketed copy of the ids only the batch is shuffled, however large it is. Without one,
+        the table's ids are spared a shuffle as long as the batch is small enough to broadcast.
+        """
+        buckets = ID_BUCKETS.of(batch)
+        folders = [write.folder for write in self._live_writes()]
+        if not (buckets and folders and all((self._id_copy(buckets) / name).exists() for name in folders)):
+            return narrowed_to(self.read().select(*self.keys), batch, self.keys)
+        fits_in_memory = batch.count() / buckets * _ID_BYTES <= BROADCAST_BYTES.of(batch)
+        wanted = batch.select(*self.keys).distinct().repartition(buckets, *self.keys)
+        stored = read_bucketed(self._id_copy(buckets), folders, _IDS, buckets)
+        return stored.join(wanted.hint("shuffle_hash" if fits_in_memory else "merge"), _IDS.names, "left_semi")
+
+    def _id_copy(self, buckets: int) -> Location:
+        return self._root / f"ids-in-{buckets}-buckets"
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        super()._save(rows, folder)
+        buckets = ID_BUCKETS.of(rows)
+        # A write that removes rows gets no copy, which puts the copy out of use until the next compaction.
+        if buckets and REMOVED not in rows.columns:
+            ids = self.spark.read.schema(_IDS).parquet((self._root / folder).literal)
+            write_bucketed(ids, self._id_copy(buckets) / folder, buckets)
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return super()._arranged(rows).withColumn("created_on", F.to_date("created_at"))

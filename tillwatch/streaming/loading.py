@@ -10,6 +10,7 @@ from tillwatch.plans.validation import clean_rows, rejected_rows, valid_rows
 from tillwatch.plans.versions import upsert
 from tillwatch.schema import ORIGIN, STAGED, record
 from tillwatch.sources.tables import Table
+from tillwatch.sources.transactions import TransactionTable
 from tillwatch.streaming.job import StreamJob
 
 
@@ -17,7 +18,7 @@ from tillwatch.streaming.job import StreamJob
 class IngestStream(StreamJob):
     """Load each CSV delivery of `DeliveryFolder.stream_lines` once. A faulty one is recorded and skipped."""
 
-    table: Table
+    table: TransactionTable
     ledger: Table
 
     def process(self, batch: DataFrame, label: str) -> None:
@@ -51,7 +52,7 @@ class QuarantineStream(StreamJob):
 class UpsertStream(StreamJob):
     """Keep `table` at the latest version of each transaction, in whatever order staged rows arrive."""
 
-    table: Table
+    table: TransactionTable
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return clean_rows(rows)

@@ -40,7 +40,7 @@ def pack_sightings(sightings: DataFrame, size: int) -> DataFrame:
 
     If sightings have an `id`, a place also has its `first_visit` and `last_visit` as (`time`, `id`).
     """
-    values = {"weight": F.lit(1), "first": F.col("time"), "last": F.col("time")}
+    values = _as_place()
     merges = {"weight": F.sum, "first": F.min, "last": F.max}
     if "id" in sightings.columns:
         values |= dict.fromkeys(("first_visit", "last_visit"), F.struct("time", "id"))
@@ -49,6 +49,12 @@ def pack_sightings(sightings: DataFrame, size: int) -> DataFrame:
     return _packed(ordered.merged_ties(**{name: merge(name) for name, merge in merges.items()}), size)
 
 
+def enclosing_circles(sightings: DataFrame) -> DataFrame:
+    """For each `group`, a `circle` with the `lat`, `lon` and `radius` of an area that holds all its sightings."""
+    boxes = sightings.withColumns(_as_place()).groupBy("group").agg(*_summary("lat", "lat", "lon", "lon"))
+    return boxes.select("group", _circle().alias("circle"))
+
+
 def enclosing_radius() -> Column:
     """A bound on the distance from the middle of a summary's box to any point in it, along a straight line on a map."""
     south, north, west, east = (F.col(edge) for edge in ("south", "north", "west", "east"))
@@ -83,7 +89,7 @@ class BlockTree:
         merged = self._summaries.groupBy("group", F.expr(f"node div {self._fanout**height}").alias("node"))
         nodes = merged.agg(*_summary("south", "north", "west", "east")) if height else self._summaries
         parents = nodes.groupBy("group", F.expr(f"node div {self._fanout}").alias("parent"))
-        return parents.agg(F.collect_list(_circle()).alias("circles")).withColumnRenamed("parent", "node")
+        return parents.agg(F.collect_list(_circle("node")).alias("circles")).withColumnRenamed("parent", "node")
 
     def root_pairs(self) -> DataFrame:
         """Every group paired with itself, as (`group`, `left_node`, `right_node`)."""
@@ -124,6 +130,10 @@ class BlockTree:
         return tiles
 
 
+def _as_place() -> dict[str, Column]:
+    return {"weight": F.lit(1), "first": F.col("time"), "last": F.col("time")}
+
+
 def _along_curve(rows: DataFrame) -> OrderedGroups:
     on_curve = rows.withColumn("curve", curve_position(F.col("lat"), F.col("lon")))
     return OrderedGroups.of(on_curve, ["group"], ["curve", "lat", "lon"])
@@ -147,9 +157,9 @@ def _summary(south: str, north: str, west: str, east: str) -> list[Column]:
     ]
 
 
-def _circle() -> Column:
+def _circle(*labels: str) -> Column:
     return F.struct(
-        "node",
+        *labels,
         ((F.col("south") + F.col("north")) / 2).alias("lat"),
         ((F.col("west") + F.col("east")) / 2).alias("lon"),
         enclosing_radius().alias("radius"),

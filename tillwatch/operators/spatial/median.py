@@ -34,7 +34,8 @@ def geometric_medians(rows: DataFrame) -> DataFrame:
     places = checkpoint(rows.groupBy("group", "lat", "lon").agg(F.count("*").alias("weight")))
     points = F.sort_array(F.collect_list(F.struct(*_AXES, "weight")))
     packed = _summarised(places, rows).groupBy("group").agg(points.alias("points"))
-    solved = packed.select("group", F.arrow_udf(_solve, "x double, y double, z double")("points").alias("median"))
+    solve = F.arrow_udf(medians_of_vectors, "x double, y double, z double")
+    solved = packed.select("group", solve("points").alias("median"))
     median_lat, median_lon = direction(*[F.col("median")[axis] for axis in _AXES])
     medians = solved.select("group", median_lat.alias("median_lat"), median_lon.alias("median_lon"))
 
@@ -44,6 +45,29 @@ def geometric_medians(rows: DataFrame) -> DataFrame:
     return measured.groupBy(*medians.columns).agg(F.sum("weight").alias("weight"), mean.alias("mean_meters"))
 
 
+def medians_of_vectors(groups: pa.Array) -> pa.Array:
+    """Inside a task, the median of each list of (`x`, `y`, `z`, `weight`), as a unit vector."""
+    sizes, members = groups.value_lengths().to_numpy(), groups.flatten()
+    starts = np.cumsum(sizes) - sizes
+    points = _unit(np.column_stack([members.field(axis).to_numpy() for axis in _AXES]))
+    weight = members.field("weight").to_numpy()
+    share = weight / np.repeat(np.add.reduceat(weight, starts), sizes)
+
+    mean_vector = np.add.reduceat(points * share[:, None], starts) + 1e-12 * points[starts]
+    medians, mean = _descend(points, share, sizes, _unit(mean_vector))
+
+    # Any better point lies within twice the mean distance, and distance is convex up to a quarter turn.
+    reach = np.maximum.reduceat(_angle(points, np.repeat(medians, sizes, axis=0)), starts)
+    wide = reach + 2 * mean > np.pi / 2
+    if wide.any():
+        spans = [slice(start, start + size) for start, size in zip(starts[wide], sizes[wide])]
+        restarts = np.array([_best_start(points[span], share[span]) for span in spans])
+        inside = np.repeat(wide, sizes)
+        rivals, rival_mean = _descend(points[inside], share[inside], sizes[wide], restarts)
+        medians[wide] = np.where((rival_mean < mean[wide])[:, None], rivals, medians[wide])
+    return pa.StructArray.from_arrays(list(medians.T), names=_AXES)
+
+
 def _summarised(places: DataFrame, rows: DataFrame) -> DataFrame:
     """Weighted vectors that stand for each group, boundedly many however large the group.
 
@@ -69,30 +93,9 @@ def _summarised(places: DataFrame, rows: DataFrame) -> DataFrame:
     return centred.where(F.col("rough").isNull()).drop("rough").unionByName(merged)
 
 
-def _solve(groups: pa.Array) -> pa.Array:
-    """The median of each group in a batch, as a unit vector."""
-    sizes, members = groups.value_lengths().to_numpy(), groups.flatten()
-    starts = np.cumsum(sizes) - sizes
-    points = _unit(np.column_stack([members.field(axis).to_numpy() for axis in _AXES]))
-    weight = members.field("weight").to_numpy()
-    share = weight / np.repeat(np.add.reduceat(weight, starts), sizes)
-
-    mean_vector = np.add.reduceat(points * share[:, None], starts) + 1e-12 * points[starts]
-    medians, mean = _descend(points, share, sizes, _unit(mean_vector))
-
-    # Any better point lies within twice the mean distance, and distance is convex up to a quarter turn.
-    reach = np.maximum.reduceat(_angle(points, np.repeat(medians, sizes, axis=0)), starts)
-    wide = reach + 2 * mean > np.pi / 2
-    if wide.any():
-        spans = [slice(start, start + size) for start, size in zip(starts[wide], sizes[wide])]
-        restarts = np.array([_best_start(points[span], share[span]) for span in spans])
-        inside = np.repeat(wide, sizes)
-        rivals, rival_mean = _descend(points[inside], share[inside], sizes[wide], restarts)
-        medians[wide] = np.where((rival_mean < mean[wide])[:, None], rivals, medians[wide])
-    return pa.StructArray.from_arrays(list(medians.T), names=_AXES)
-
-
-def _descend(points: np.ndarray, share: np.ndarray, sizes: np.ndarray, centres: np.ndarray):
+def _descend(
+    points: np.ndarray, share: np.ndarray, sizes: np.ndarray, centres: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Weiszfeld's iteration on the sphere. Returns each group's final centre and mean angle."""
     mean = np.empty(len(sizes))
     active = np.arange(len(sizes))

@@ -13,12 +13,12 @@ from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.ordered import OrderedGroups
 from tillwatch.operators.spatial.blocks import distinct_places
 from tillwatch.operators.spatial.encounters import encounters
-from tillwatch.operators.spatial.farthest import coarsened, farthest_pairs
+from tillwatch.operators.spatial.farthest import coarsened, farthest_pairs, grown_distances
 from tillwatch.operators.spatial.grid import Grid
 from tillwatch.operators.spatial.median import geometric_medians
 from tillwatch.operators.spatial.nearest import nearest_places
 from tillwatch.operators.spatial.pair_counts import count_far_pairs
-from tillwatch.plans.reports import FAR_METERS, located, user_distances, user_sightings
+from tillwatch.plans.reports import FAR_METERS, located, user_sightings
 from tillwatch.schema import TEXT, TIME, record
 from tillwatch.scratch import checkpoint
 from tillwatch.sources.tables import Table
@@ -60,15 +60,11 @@ def refresh_distant_users(
     Only users with added rows are measured again, and only changed rows are written. Returns the
     new report beside each user's `previous_distance_meters`.
     """
-    old, old_of_touched = (
-        rows.withColumnRenamed("max_distance_meters", "previous_distance_meters")
-        for rows in (report.read(), report.read_near(added))
-    )
-    previous = F.col("previous_distance_meters")
-    touched = lookup_join(transactions, added.select("email").distinct(), ["email"], "left_semi")
-    measured = user_distances(touched, far_meters).join(old_of_touched, "email", "left")
-    report.merge(measured.where(previous.isNull() | (F.col("max_distance_meters") > previous)), label)
-    return report.read().join(old, "email", "left").withColumn("newly_flagged", previous.isNull())
+    old = report.read().withColumnRenamed("max_distance_meters", "previous_distance_meters")
+    known = report.read_near(added).toDF("group", "meters")
+    grown = grown_distances(user_sightings(transactions), user_sightings(added), known, far_meters)
+    report.merge(grown.toDF("email", "max_distance_meters"), label)
+    return report.read().join(old, "email", "left").withColumn("newly_flagged", F.isnull("previous_distance_meters"))
 
 
 def far_pair_counts(transactions: DataFrame, far_meters: float = FAR_METERS) -> DataFrame:

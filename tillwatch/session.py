@@ -15,6 +15,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # The JVM interprets longer methods instead of compiling them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # By default every delivery is listed by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
+    # Checkpoints are removed once no DataFrame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -32,6 +32,7 @@ def made_up_shapes() -> dict[str, np.ndarray]:
         "ring": (20, 78) + 0.0235 * np.column_stack([np.sin(turn), np.cos(turn) / np.cos(np.radians(20))]),
         "opposite towns": around((20, 78), (-20, -102), spread=0.05),
         "three continents": around((0, 0), (0, 120), (0, -120), spread=0.5),
+        "worst at the mean": around((5, 0), (5, 120), (5, -120), spread=0),
         "date line": around((-16, 180), spread=0.03),
         "pole": np.column_stack([90 - np.abs(random.normal(0, 0.04, SIZE)), np.degrees(turn)]),
         "globe": np.column_stack([np.degrees(np.arcsin(random.uniform(-1, 1, SIZE))), np.degrees(turn)]),

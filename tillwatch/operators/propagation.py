@@ -5,7 +5,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import HotGroups
+from tillwatch.operators.joins import HotGroups, Lookup
 from tillwatch.scratch import cached, checkpoint
 
 _STEPS_PER_CHECKPOINT = 5
@@ -16,14 +16,25 @@ def propagate(edges: DataFrame, steps: int, damping: float) -> DataFrame:
 
     Nodes start at their seed, which is 0 on the right. In each step all nodes together take
     `damping` times the mean of their neighbours plus the rest from their seed.
+    """
+    if steps < 1:
+        raise ValueError("steps must be at least 1")
+    edges = checkpoint(edges)
+    # Every pass sorts and hashes the nodes, so they are numbered first. The lookup's checkpoint fixes the numbers.
+    distinct = edges.select(F.explode(F.array("left", "right")).alias("node")).distinct()
+    nodes = Lookup(distinct.withColumn("number", F.monotonically_increasing_id()))
+    for end in ("left", "right"):
+        edges = nodes.attach(edges, [end], node=end).drop(end).withColumnRenamed("number", end)
+    return _scores(checkpoint(edges), steps, damping).join(nodes.rows, "number").select("node", "score")
+
+
+def _scores(edges: DataFrame, steps: int, damping: float) -> DataFrame:
+    """The `score` of each node `number`.
 
     One side's scores depend only on the other's, so each pass carries the scores of two consecutive
     steps, `now` and `next`, across the edges in one direction. That halves the edges read. The edges
     stay partitioned by either end, so a pass shuffles only its partial means.
     """
-    if steps < 1:
-        raise ValueError("steps must be at least 1")
-    edges = checkpoint(edges)
     seed = F.max("seed")
     scores = edges.groupBy("left").agg(seed.alias("now"), ((1 - damping) * seed).alias("next"))
     hot = {side: HotGroups.find(edges, [side]) for side in ("left", "right")}
@@ -44,4 +55,4 @@ def propagate(edges: DataFrame, steps: int, damping: float) -> DataFrame:
                 scores = checkpoint(scores)
             source, target = target, source
 
-    return scores.select(source, "now").union(earlier.select(target, "next")).toDF("node", "score")
+    return scores.select(source, "now").union(earlier.select(target, "next")).toDF("number", "score")

@@ -48,7 +48,10 @@ class _Write(NamedTuple):
 
 @dataclass(frozen=True)
 class Table:
-    """A table at `path`. `keys` identify a row; files are sorted by `arranged_by` so that lookups skip data.
+    """A table at `path`. `keys` identify a row.
+
+    Each file is sorted by `arranged_by`, so that lookups skip most of its pages. `replace` and
+    `compact` also pay for a shuffle to sort across files, so that lookups skip whole files.
 
     A write that carries a `label` happens at most once, which makes a replayed batch harmless.
     """
@@ -98,7 +101,7 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make `rows` the whole table. Returns them as read back."""
-        return self._write(self._arranged(rows), _Kind.REPLACE, label)
+        return self._write(self._arranged(rows, across_files=True), _Kind.REPLACE, label)
 
     def compact(self) -> None:
         """Rewrite the current rows in one piece, so that reading no longer has changes to apply."""
@@ -135,7 +138,7 @@ class Table:
             return self.spark.range(1).select(*nulls).limit(0)
         return self.spark.read.schema(schema).parquet(*[(self._root / write.folder).literal for write in writes])
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, across_files: bool = False) -> DataFrame:
         absent = set(self.provenance.names) - set(rows.columns)
         columns = [column for column in self.with_provenance().schema if column.name not in absent]
         typed = rows.select(*[F.col(column.name).cast(column.dataType) for column in columns])
@@ -143,7 +146,7 @@ class Table:
             return typed
         # The keys come last in the order so that a common value is spread over many files.
         order = [*self.arranged_by, *self.keys]
-        return typed.repartitionByRange(*order).sortWithinPartitions(*order)
+        return (typed.repartitionByRange(*order) if across_files else typed).sortWithinPartitions(*order)
 
     def _write(self, rows: DataFrame, kind: _Kind, label: str | None) -> DataFrame:
         writes = self._writes()

@@ -70,5 +70,5 @@ class TransactionTable(Table):
             ids = self.spark.read.schema(_IDS).parquet((self._root / folder).literal)
             write_bucketed(ids, self._id_copy(buckets) / folder, buckets)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return super()._arranged(rows).withColumn("created_on", F.to_date("created_at"))
+    def _arranged(self, rows: DataFrame, across_files: bool = False) -> DataFrame:
+        return super()._arranged(rows, across_files).withColumn("created_on", F.to_date("created_at"))

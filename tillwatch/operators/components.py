@@ -32,6 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         passes.append(leaders)
 
     node_type = edges.schema["a"].dataType
+    # The loop has just counted the edges that remain, and they fit one task.
     labels = edges.coalesce(1).mapInArrow(_label_remainder, record(node=node_type, component=node_type))
     for leaders in reversed(passes):
         labelled = lookup_join(leaders.rows, labels.withColumnRenamed("node", "leader"), ["leader"], "left")

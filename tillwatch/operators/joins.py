@@ -58,7 +58,8 @@ class HotGroups:
         if not self:
             return F.lit(False)
         # One SQL string: `isin` would make a call into the JVM for every value.
-        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(f'{value}L' for value in self.sizes)})")
+        keys, hashes = ", ".join(f"`{key}`" for key in self.keys), ", ".join(f"{value}L" for value in self.sizes)
+        return F.expr(f"xxhash64({keys}) IN ({hashes})")
 
     @property
     def salt(self) -> list[str]:
@@ -75,6 +76,7 @@ class HotGroups:
 
     def join(self, rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """`join_on`, salted and never broadcast on a mere estimate. `keys` must include those of the groups."""
+        _require_same_types(rows, partners, self.keys)
         joined = join_on(self.spread(rows), self.copied(partners).hint("merge"), [*keys, *self.salt], how)
         return joined.drop(*self.salt)
 
@@ -83,6 +85,7 @@ class HotGroups:
             return side
         counts = [math.ceil(size / self.piece_rows) for size in self.sizes.values()]
         pieces = side.sparkSession.createDataFrame(pa.table({"_hash": list(self.sizes), "_pieces": counts}))
+        # `pieces` has at most MAX_HOT_GROUPS rows.
         planned = side.withColumn("_hash", F.xxhash64(*self.keys)).join(F.broadcast(pieces), "_hash", "left")
         return planned.select(*side.columns, salt(F.coalesce("_pieces", F.lit(1))).alias(*self.salt))
 
@@ -117,7 +120,12 @@ def narrowing(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], Da
     if batch.count() * 2 * _WORD_BYTES > BROADCAST_BYTES.of(batch):
         return lambda table: table
     hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_hash")))
-    return lambda table: table.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+    def narrow(table: DataFrame) -> DataFrame:
+        _require_same_types(table, batch, keys)
+        return table.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+    return narrow
 
 
 def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -125,6 +133,13 @@ def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     return narrowing(batch, keys)(table)
 
 
+def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values of different types hash differently, which would lose their matches."""
+    for key in keys:
+        if dict(left.dtypes)[key] != dict(right.dtypes)[key]:
+            raise TypeError(f"Join key {key} must have the same type on both sides")
+
+
 def _bytes(value: Column, data_type: DataType) -> Column:
     """Roughly the room that a value takes in a Spark row."""
     word = F.lit(_WORD_BYTES).cast("long")

@@ -138,6 +138,7 @@ def _sliced(rows: DataFrame, hot: HotGroups, order: Sequence[str]) -> DataFrame:
     position = F.struct(F.xxhash64(*hot.keys).alias("_hash"), *order)
     every = min(_SAMPLED_ROWS_PER_SLICE, hot.piece_rows)
     sample = rows.where(hot.holds_row()).sample(every / hot.piece_rows, seed=0).select(position.alias("position"))
+    # The sample has about `every` rows per piece.
     chosen = sample.agg(F.filter(F.sort_array(F.collect_list("position")), lambda _, i: i % every == 0).alias("cuts"))
     as_json, count = chosen.select(F.to_json("cuts", _JSON_OPTIONS), F.size("cuts")).first()
     cuts = F.from_json(F.lit(as_json), chosen.schema["cuts"].dataType, _JSON_OPTIONS)

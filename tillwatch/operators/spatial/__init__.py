@@ -1 +1,6 @@
-"""Exact searches by distance on the ellipsoid. Points are in-range `lat` and `lon` doubles."""
+"""Searches by distance on the ellipsoid.
+
+Coordinates are in-range `lat` and `lon` doubles. A *sighting* is a row (`group`, `lat`, `lon`, `time`),
+where the group is whatever was seen, such as a user. A *place* is all sightings of a group at one
+point, and a *block* is a bounded array of a group's neighbouring places.
+"""

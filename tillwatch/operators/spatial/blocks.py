@@ -85,7 +85,7 @@ class BlockTree:
         return range(self.depth - 1, -1, -1)
 
     def children(self, height: int) -> DataFrame:
-        """For each `node` one level above `height`, the array of `circles` inside it."""
+        """For each `node` one level above `height`, the array of at most `fanout` `circles` inside it."""
         merged = self._summaries.groupBy("group", F.expr(f"node div {self._fanout**height}").alias("node"))
         nodes = merged.agg(*_summary("south", "north", "west", "east")) if height else self._summaries
         parents = nodes.groupBy("group", F.expr(f"node div {self._fanout}").alias("parent"))
@@ -140,6 +140,7 @@ def _along_curve(rows: DataFrame) -> OrderedGroups:
 
 
 def _packed(ordered: OrderedGroups, size: int) -> DataFrame:
+    # Each list is one run, so it holds at most `size` places.
     points = F.sort_array(F.collect_list(F.struct("curve", *ordered.rows.drop("group", "curve").columns)))
     blocks = ordered.runs(size, "node", points.alias("points"), *_summary("lat", "lat", "lon", "lon"))
     return blocks.withColumn("alone", ~ordered.hot.holds_row() & (F.col("node") == 0) & (F.size("points") < size))

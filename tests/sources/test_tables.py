@@ -107,3 +107,11 @@ def test_ids_written_without_buckets_are_still_found(spark, cramped, tmp_path):
     assert column(table.ids_among(stored(cramped, {})), "transaction_id") == ["T0"]
     table.compact()
     assert "Bucketed: true" in executed_plan(table.ids_among(stored(cramped, {})))
+
+
+def test_reading_near_a_batch_filters_before_changes_are_shuffled(table):
+    table.append(rows(table, ("a", 1), ("b", 1)))
+    table.merge(rows(table, ("a", 2), ("c", 2)))
+    near = table.read_near(rows(table, ("a", 0), ("absent", 0)))
+    assert_same_rows(near, [("a", 2)])
+    assert "LeftSemi" in executed_plan(near).split("partial_min_by")[-1]

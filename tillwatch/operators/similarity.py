@@ -72,7 +72,8 @@ def _possible_edits(texts: DataFrame) -> DataFrame:
     cut by the shorter text's length, so each text also signs as the longer of a pair.
     """
     text, length, segment = F.col("text"), F.col("length"), F.col("segment")
-    head, tail = (length * segment / _SEGMENTS).cast("int"), length - (length * (segment + 1) / _SEGMENTS).cast("int")
+    head = (length * segment / _SEGMENTS).cast("int")
+    tail = length - (length * (segment + 1) / _SEGMENTS).cast("int")
     signed = (
         texts.withColumn("length", F.explode(F.array(F.length(text), F.length(text) - 1)))
         .withColumn("segment", F.explode(F.lit(list(range(_SEGMENTS)))))
@@ -98,7 +99,8 @@ def _prefix_candidates(members: DataFrame, sizes: DataFrame, threshold: float) -
     larger = prefixes.select("member", entry.alias("larger"))
     smaller = prefixes.where(remaining >= 2 * overlap * size).select("member", entry.alias("smaller"))
 
-    m, n = F.col("smaller"), F.col("larger")
-    feasible = (m < n) & (F.least(m.remaining, n.remaining) >= overlap * (m["size"] + n["size"]))
-    met = HotGroups.find(larger, ["member"], _SIGNATURE_COST).join(larger, smaller, ["member"]).where(feasible)
-    return met.select(F.least(m.owner, n.owner).alias("a"), F.greatest(m.owner, n.owner).alias("b")).distinct()
+    small, large = F.col("smaller"), F.col("larger")
+    enough_left = F.least(small.remaining, large.remaining) >= overlap * (small["size"] + large["size"])
+    met = HotGroups.find(larger, ["member"], _SIGNATURE_COST).join(larger, smaller, ["member"])
+    owners = F.least(small.owner, large.owner).alias("a"), F.greatest(small.owner, large.owner).alias("b")
+    return met.where((small < large) & enough_left).select(*owners).distinct()

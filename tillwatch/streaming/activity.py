@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType
 
 from tillwatch.functions.payments import failed, succeeded, total_or_zero
 from tillwatch.functions.times import epoch_micros, micros
-from tillwatch.operators.joins import lookup_join, narrowed_to
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.sessions import merge_sessions
 from tillwatch.plans.behaviour import PAYMENT, failed_retries
 from tillwatch.plans.reports import FAILURE_THRESHOLD
@@ -85,9 +85,13 @@ class UserSessionsStream(StreamJob):
         gap = F.lit(self.gap)
         reach = batch.groupBy("email").agg(F.min("started_at").alias("earliest"), F.max("ended_at").alias("latest"))
         in_reach = (F.col("earliest") - F.col("ended_at") <= gap) & (F.col("started_at") - F.col("latest") <= gap)
-        saved = narrowed_to(self.sessions.read(), batch, ["email"])
+        saved = self.sessions.read_near(batch, ["email"])
         touched = checkpoint(lookup_join(saved, reach, ["email"]).where(in_reach).select(*batch.columns))
-        self.sessions.merge(merge_sessions(touched.union(batch), ["email"], self.gap), label, removing=touched)
+
+        spans = touched.withColumn("arrivals", F.lit(0)).union(batch.withColumn("arrivals", F.lit(1).cast(_COUNT)))
+        merged = checkpoint(merge_sessions(spans, ["email"], self.gap))
+        superseded = touched.join(merged, list(self.sessions.keys), "left_anti")
+        self.sessions.merge(merged.where(F.col("arrivals") > 0), label, removing=superseded)
 
 
 class FailedRetriesStream(StreamJob):

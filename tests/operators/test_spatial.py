@@ -1,5 +1,8 @@
 """Distance searches against all pairs, on the shapes that make pruning hardest."""
 
+from datetime import datetime, timedelta
+from itertools import combinations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +11,11 @@ from tests.support import brute_force as brute
 from tests.support.build import frame
 from tests.support.compare import assert_same_rows, rows_of
 from tillwatch import limits
+from tillwatch.functions.geodesy import geodesic_meters
+from tillwatch.functions.times import wall_clock
 from tillwatch.operators.spatial.blocks import distinct_places
 from tillwatch.operators.spatial.density import density_clusters
+from tillwatch.operators.spatial.encounters import encounters
 from tillwatch.operators.spatial.farthest import coarsened, farthest_pairs
 from tillwatch.operators.spatial.grid import Grid, circle_join
 from tillwatch.operators.spatial.median import geometric_medians
@@ -139,3 +145,23 @@ def test_cells_whose_rims_are_apart_can_still_touch_between_them(spark, gap, clu
     points = in_range(offsets / (110574.389, 111319.491) + (0, 45))
     rows = frame(spark, "id long, lat double, lon double", [(at, *place) for at, place in enumerate(points.tolist())])
     assert density_clusters(rows, "id", 5000, 2).select("cluster_id").distinct().count() == clusters
+
+
+def test_encounters_between_the_shapes(sightings):
+    start, second = datetime(1969, 12, 31, 23, 59, 40), timedelta(seconds=1)
+    expected = []
+    for a, b in combinations(sorted(SHAPES), 2):
+        i, j = np.nonzero(np.abs(TIMES[a][:, None] - TIMES[b]) <= 3)
+        met = geodesic_meters(*SHAPES[a][i].T, *SHAPES[b][j].T) <= 2600
+        if seconds := [*TIMES[a][i[met]].tolist(), *TIMES[b][j[met]].tolist()]:
+            expected.append((a, b, int(met.sum()), start + min(seconds) * second, start + max(seconds) * second))
+    timed = sightings.withColumn("time", wall_clock(start) + F.lit(second) * F.col("time"))
+    assert_same_rows(encounters(timed, 2600, 3 * second), expected)
+
+
+def test_billions_of_encounters_between_two_groups_are_counted_without_being_listed(spark):
+    start, each = datetime(2023, 1, 1), 60_000
+    time = wall_clock(start) + F.lit(timedelta(milliseconds=1)) * F.col("id")
+    rows = spark.range(2 * each).withColumns({"group": F.col("id") % 2, "lat": F.lit(1.0), "lon": F.lit(2.0)})
+    met = encounters(rows.withColumn("time", time), 100, timedelta(minutes=10))
+    assert rows_of(met) == [(0, 1, each**2, start, start + timedelta(milliseconds=2 * each - 1))]

@@ -37,6 +37,11 @@ def epoch_micros(time: Column) -> Column:
     return micros_between(wall_clock(_EPOCH), time)
 
 
+def from_epoch_micros(count: Column) -> Column:
+    """The wall-clock time that `epoch_micros` counted."""
+    return wall_clock(_EPOCH) + F.lit(timedelta(microseconds=1)) * count
+
+
 def micros(length: timedelta) -> int:
     """A length of time in whole microseconds."""
     return length // timedelta(microseconds=1)

@@ -6,6 +6,8 @@ around the whole group and opens only those circles whose distance bounds leave
 (Gray and Moore, "N-body problems in statistical learning", 2000). Every level is an equi-join.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +51,15 @@ def pack_sightings(sightings: DataFrame, size: int) -> DataFrame:
     return _packed(ordered.merged_ties(**{name: merge(name) for name, merge in merges.items()}), size)
 
 
+def pack_in_time_order(sightings: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Blocks of at most `size` `points` (`time`, `lat`, `lon`, `weight`) that share `keys`, each with its `circle`."""
+    ordered = OrderedGroups.of(sightings.withColumns(_as_place()), keys, ["time", "lat", "lon"])
+    merged = ordered.merged_ties(weight=F.sum("weight"), first=F.min("first"), last=F.max("last"))
+    points = F.sort_array(F.collect_list(F.struct("time", "lat", "lon", "weight")))
+    blocks = merged.runs(size, "node", points.alias("points"), *_summary("lat", "lat", "lon", "lon"))
+    return blocks.select(*keys, "points", _circle().alias("circle"))
+
+
 def enclosing_circles(sightings: DataFrame) -> DataFrame:
     """For each `group`, a `circle` with the `lat`, `lon` and `radius` of an area that holds all its sightings."""
     boxes = sightings.withColumns(_as_place()).groupBy("group").agg(*_summary("lat", "lat", "lon", "lon"))

@@ -1,67 +1,134 @@
-"""Different parties seen close together in both place and time."""
+"""Different groups seen close together in both place and time.
+
+Each group's sightings in one bucket of place and time are packed into blocks, and only blocks are
+joined. Two busy groups in one spot therefore make a few joined rows, not one per pair of sightings.
+"""
 
-import math
 from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import geodesy
-from tillwatch.functions.times import epoch_micros, micros
+from tillwatch.functions.times import epoch_micros, from_epoch_micros, micros
+from tillwatch.limits import BLOCK_PLACES
 from tillwatch.operators.joins import HotGroups
-from tillwatch.operators.spatial.grid import Grid, within
+from tillwatch.operators.spatial.blocks import pack_in_time_order
+from tillwatch.operators.spatial.grid import Grid
 from tillwatch.scratch import checkpoint
 
 # Buckets are this many times the allowed gap: wider ones copy fewer rows, narrower ones meet fewer strangers.
 _BUCKET_WIDTHS = 3
-# A sighting in a crowded bucket meets many others, so such buckets are salted early.
-_SIGHTING_COST = 25
+# A block in a crowded bucket meets many others, so such buckets are salted early.
+_BLOCK_COST = 25
 _BUCKET = ["cell", "slot"]
 
 
 def encounters(sightings: DataFrame, meters: float, gap: timedelta) -> DataFrame:
     """For sightings (`group`, `lat`, `lon`, `time`), the pairs of groups `a` < `b` that met.
 
-    Each pair has its number of `encounters` and their `first_met` and `last_met` times. A sighting
-    first finds the other groups in the buckets around it and only then their rows, so the rows of
-    one busy group never meet each other.
+    Each pair has its number of `encounters` and their `first_met` and `last_met` times.
     """
-    grid, slot_micros = Grid(_BUCKET_WIDTHS * max(meters, 1)), _BUCKET_WIDTHS * max(micros(gap), 1)
-    lat, lon, moment = F.col("lat"), F.col("lon"), F.col("moment")
-    distinct = sightings.groupBy("group", "lat", "lon", "time").agg(F.count("*").alias("weight"))
-    distinct = checkpoint(distinct.withColumn("moment", epoch_micros(F.col("time"))))
-    details = F.struct("lat", "lon", "time", "moment", "weight")
-
-    hosts = distinct.select(
-        grid.cell(lat, lon).alias("cell"),
-        F.floor(moment / slot_micros).alias("slot"),
-        F.col("group").alias("b"),
-        details.alias("host"),
-    )
-    slots = F.sequence(F.floor((moment - micros(gap)) / slot_micros), F.floor((moment + micros(gap)) / slot_micros))
-    guests = grid.cover(distinct, lat, lon, F.lit(meters)).select(
-        "cell", F.explode(slots).alias("slot"), F.col("group").alias("a"), details.alias("guest")
-    )
+    gap_micros = micros(gap)
 
-    crowded = HotGroups.find(guests, _BUCKET, _SIGHTING_COST)
-    guest, host = F.col("guest"), F.col("host")
-    height = math.degrees((meters + geodesy.SLACK_METERS) / geodesy.SMALLEST_RADIUS)
-    parties = hosts.groupBy(*_BUCKET, "b").agg(
-        (F.min(host.moment) - micros(gap)).alias("opens"),
-        (F.max(host.moment) + micros(gap)).alias("closes"),
-        (F.min(host.lat) - height).alias("south"),
-        (F.max(host.lat) + height).alias("north"),
-    )
-    in_reach = guest.moment.between(F.col("opens"), F.col("closes")) & guest.lat.between(F.col("south"), F.col("north"))
-    introduced = crowded.join(guests, parties, _BUCKET).where((F.col("a") < F.col("b")) & in_reach)
-    introduced = introduced.select(*guests.columns, "b")
-    timely = crowded.join(introduced, hosts, [*_BUCKET, "b"]).where(F.abs(guest.moment - host.moment) <= micros(gap))
+    def tally(guests: pa.Array, hosts: pa.Array, all_near: pa.Array) -> pa.Array:
+        return _tally(_visits(guests), _visits(hosts), all_near.to_numpy(zero_copy_only=False), meters, gap_micros)
+
+    tallied = F.arrow_udf(tally, "encounters long, first long, last long").asNondeterministic()
+    tiles = _nearby_blocks(sightings.withColumn("time", epoch_micros(F.col("time"))), meters, gap_micros)
     return (
-        within(timely, (guest.lat, guest.lon, host.lat, host.lon), F.lit(meters))
+        tiles.select("a", "b", tallied("guest_points", "host_points", "all_near").alias("met"))
+        .where(F.col("met.encounters") > 0)
         .groupBy("a", "b")
         .agg(
-            F.sum(guest.weight * host.weight).alias("encounters"),
-            F.min(F.least(guest.time, host.time)).alias("first_met"),
-            F.max(F.greatest(guest.time, host.time)).alias("last_met"),
+            F.sum("met.encounters").alias("encounters"),
+            from_epoch_micros(F.min("met.first")).alias("first_met"),
+            from_epoch_micros(F.max("met.last")).alias("last_met"),
         )
     )
+
+
+def _nearby_blocks(sightings: DataFrame, meters: float, gap: int) -> DataFrame:
+    """The pairs of blocks that may hold an encounter. A host stays in its bucket; a guest visits those in reach."""
+    grid = Grid(_BUCKET_WIDTHS * max(meters, 1))
+    guest, host = F.col("guest"), F.col("host")
+
+    def slot(time: Column) -> Column:
+        return F.floor(time / (_BUCKET_WIDTHS * max(gap, 1)))
+
+    bucketed = sightings.withColumns({"cell": grid.cell(F.col("lat"), F.col("lon")), "slot": slot(F.col("time"))})
+    blocks = checkpoint(pack_in_time_order(bucketed, ["group", *_BUCKET], BLOCK_PLACES.of(sightings)))
+    hosts = blocks.withColumnsRenamed({"group": "b", "circle": "host", "points": "host_points"})
+    guests = blocks.drop(*_BUCKET).withColumnsRenamed({"group": "a", "circle": "guest", "points": "guest_points"})
+    guests = grid.cover(guests, guest.lat, guest.lon, guest.radius + meters).withColumn(
+        "slot", F.explode(F.sequence(slot(guest.first - gap), slot(guest.last + gap)))
+    )
+
+    centres, radii = (guest.lat, guest.lon, host.lat, host.lon), guest.radius + host.radius
+    timely = (guest.first - host.last <= gap) & (host.first - guest.last <= gap)
+    return (
+        HotGroups.find(guests, _BUCKET, _BLOCK_COST)
+        .join(guests, hosts, _BUCKET)
+        .where((F.col("a") < F.col("b")) & timely & (geodesy.at_least_meters(*centres) - radii <= meters))
+        .withColumn("all_near", geodesy.at_most_meters(*centres) + radii <= meters)
+    )
+
+
+class _Visits(NamedTuple):
+    """The points of one side of a batch of tiles, end to end, each tile's in time order."""
+
+    tile: np.ndarray
+    time: np.ndarray
+    weight: np.ndarray
+    place: np.ndarray
+    xyz: np.ndarray
+
+
+def _visits(blocks: pa.Array) -> _Visits:
+    time, weight, lat, lon = (blocks.flatten().field(name).to_numpy() for name in ("time", "weight", "lat", "lon"))
+    tile = np.repeat(np.arange(len(blocks)), blocks.value_lengths().to_numpy())
+    return _Visits(tile, time, weight, np.array([lat, lon]), geodesy.earth_centred(lat, lon))
+
+
+def _tally(guests: _Visits, hosts: _Visits, all_near: np.ndarray, meters: float, gap: int) -> pa.Array:
+    """Each tile's encounters. Where all its places are near, a guest's timely hosts are counted at one stroke."""
+    count, first, last = (np.full(len(all_near), start) for start in (0, 2**62, -(2**62)))
+    weight_before = np.append(0, np.cumsum(hosts.weight))
+
+    def note(guest: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
+        np.add.at(count, guests.tile[guest], guests.weight[guest] * (weight_before[high] - weight_before[low]))
+        np.minimum.at(first, guests.tile[guest], np.minimum(guests.time[guest], hosts.time[low]))
+        np.maximum.at(last, guests.tile[guest], np.maximum(guests.time[guest], hosts.time[high - 1]))
+
+    ranges = _timely_hosts(guests, hosts, gap)
+    settled = all_near[guests.tile[ranges[0]]]
+    note(*ranges[:, settled])
+    guest, host, end = ranges[:, ~settled]
+    while len(guest):
+        near = _are_near(guests, guest, hosts, host, meters)
+        note(guest[near], host[near], host[near] + 1)
+        guest, host, end = np.array([guest, host + 1, end])[:, host + 1 < end]
+    return pa.StructArray.from_arrays([count, first, last], names=["encounters", "first", "last"])
+
+
+def _timely_hosts(guests: _Visits, hosts: _Visits, gap: int) -> np.ndarray:
+    """Columns (guest, first host, end of hosts) for the guests whose tile has hosts within `gap` of them."""
+    # Tiles are laid out one after another on a single time axis, so that one search serves them all.
+    origin = guests.time[np.flatnonzero(np.diff(guests.tile, prepend=-1))]
+    own, other = guests.time - origin[guests.tile], hosts.time - origin[hosts.tile]
+    stride = 2 * (max(own.max(), np.abs(other).max()) + gap + 1)
+    own, other = own + stride * guests.tile, other + stride * hosts.tile
+    low, high = np.searchsorted(other, own - gap), np.searchsorted(other, own + gap, side="right")
+    return np.array([np.arange(len(own)), low, high])[:, low < high]
+
+
+def _are_near(guests: _Visits, guest: np.ndarray, hosts: _Visits, host: np.ndarray, meters: float) -> np.ndarray:
+    surely_near, surely_far = geodesy.chord_bounds(meters)
+    chord = np.linalg.norm(guests.xyz[guest] - hosts.xyz[host], axis=1)
+    near, unsure = chord <= surely_near, (chord > surely_near) & (chord <= surely_far)
+    if unsure.any():
+        near[unsure] = geodesy.geodesic_meters(*guests.place[:, guest[unsure]], *hosts.place[:, host[unsure]]) <= meters
+    return near

@@ -64,17 +64,17 @@ class Grid:
         return band * (math.floor(360 / self._degrees) + 1) + F.pmod(column, columns)
 
 
-def within(pairs: DataFrame, ends: tuple[Column, Column, Column, Column], meters: Column) -> DataFrame:
-    """The pairs whose `ends` are at most `meters` apart. Only the borderline ones are measured exactly."""
-    borderline = geodesy.at_most_meters(*ends) > meters
-    exact = geodesy.distance_meters(F.when(borderline, ends[0]), *ends[1:])
-    measured = pairs.where(geodesy.at_least_meters(*ends) <= meters).withColumn("_exact", exact)
-    return measured.where(F.col("_exact").isNull() | (F.col("_exact") <= meters)).drop("_exact")
-
-
 def circle_join(points: DataFrame, circles: DataFrame, grid: Grid) -> DataFrame:
     """Pair each point with every circle (`centre_lat`, `centre_lon`, `radius_meters`) that holds it."""
     here = F.col("lat"), F.col("lon")
     centre, radius = (F.col("centre_lat"), F.col("centre_lon")), F.col("radius_meters")
     covered = grid.cover(circles.where(radius >= 0), *centre, radius)
-    return within(lookup_join(points.withColumn("cell", grid.cell(*here)), covered, ["cell"]), here + centre, radius)
+    return _within(lookup_join(points.withColumn("cell", grid.cell(*here)), covered, ["cell"]), here + centre, radius)
+
+
+def _within(pairs: DataFrame, ends: tuple[Column, Column, Column, Column], meters: Column) -> DataFrame:
+    """The pairs whose `ends` are at most `meters` apart. Only the borderline ones are measured exactly."""
+    borderline = geodesy.at_most_meters(*ends) > meters
+    exact = geodesy.distance_meters(F.when(borderline, ends[0]), *ends[1:])
+    measured = pairs.where(geodesy.at_least_meters(*ends) <= meters).withColumn("_exact", exact)
+    return measured.where(F.col("_exact").isNull() | (F.col("_exact") <= meters)).drop("_exact")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tillwatch.limits import BROADCAST_BYTES, HOT_GROUP_ROWS
+from tillwatch.operators.bloom import BloomFilter
 from tillwatch.scratch import checkpoint
 
 # A group that is not among this many largest holds a negligible share of the rows and is left whole.
@@ -95,14 +96,15 @@ class Lookup:
 
     def __init__(self, rows: DataFrame):
         self.rows = checkpoint(rows)
-        row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
-        self.size_bytes = self.rows.agg(F.sum(row_bytes + _WORD_BYTES)).first()[0] or 0
+        self.row_count, self.size_bytes = _measured(self.rows)
 
     def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "inner", **renamed: str) -> DataFrame:
         """Join it to `rows`: broadcast if it is small enough, else salted. `renamed` renames its columns."""
         side = self.rows.withColumnsRenamed(renamed)
         if self.size_bytes <= BROADCAST_BYTES.of(rows):
             return join_on(rows, F.broadcast(side), keys, how)
+        if how == "left_semi":
+            rows = narrowing(side, keys, self.row_count)(rows)
         return HotGroups.find(rows, keys).join(rows, side, keys, how)
 
 
@@ -111,19 +113,38 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return Lookup(lookup).attach(rows, keys, how)
 
 
-def narrowing(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def sparse_join(table: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A left or anti join of a table, unique in `keys`, with a far smaller batch. Both should be cheap to read.
+
+    A batch that is too large to broadcast costs the table a second scan instead of a shuffle: only
+    the rows that a Bloom filter lets through are joined, and the others stay where they are.
+    """
+    row_count, size_bytes = _measured(batch)
+    if size_bytes <= BROADCAST_BYTES.of(batch):
+        return join_on(table, F.broadcast(batch), keys, how)
+    bloom = BloomFilter.within_limit(batch, keys, row_count)
+    if bloom is None:
+        return join_on(table, batch.hint("merge"), keys, how)
+    _require_same_types(table, batch, keys)
+    joined = join_on(bloom.candidates(table), batch.hint("merge"), keys, how)
+    return joined.unionByName(bloom.ruled_out(table), allowMissingColumns=True)
+
+
+def narrowing(batch: DataFrame, keys: Sequence[str], row_count: int | None = None) -> Callable[[DataFrame], DataFrame]:
     """A filter that keeps the rows that may share their keys with a batch, which should be cheap to read.
 
-    A small batch broadcasts the hashes of its keys, which spares a large table the shuffle of the
-    exact join that must follow. For a large batch that shuffle is due anyway, and all rows are kept.
+    It spares a large table the shuffle of the exact join that must follow. A small batch broadcasts
+    the hashes of its keys, and one up to 32 times as large a Bloom filter. Beyond that all rows are kept.
     """
-    if batch.count() * 2 * _WORD_BYTES > BROADCAST_BYTES.of(batch):
-        return lambda table: table
-    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_hash")))
+    row_count = batch.count() if row_count is None else row_count
 
     def narrow(table: DataFrame) -> DataFrame:
         _require_same_types(table, batch, keys)
-        return table.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+        if row_count * 2 * _WORD_BYTES <= BROADCAST_BYTES.of(batch):
+            hashes = batch.select(F.xxhash64(*keys).alias("_hash"))
+            return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+        bloom = BloomFilter.within_limit(batch, keys, row_count)
+        return bloom.candidates(table) if bloom else table
 
     return narrow
 
@@ -140,6 +161,12 @@ def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str])
             raise TypeError(f"Join key {key} must have the same type on both sides")
 
 
+def _measured(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows and roughly their size in bytes."""
+    row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+    return tuple(rows.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes + _WORD_BYTES))).first())
+
+
 def _bytes(value: Column, data_type: DataType) -> Column:
     """Roughly the room that a value takes in a Spark row."""
     word = F.lit(_WORD_BYTES).cast("long")

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from tillwatch import limits
 from tillwatch.session import build_session
 from tillwatch.sources.folders import Location
+from tillwatch.sources.tables import Table, WriteConflictError
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -61,3 +62,23 @@ def stop_after(monkeypatch):
             yield
 
     return stopping
+
+
+@pytest.fixture
+def overtaken_by(monkeypatch):
+    """A block in which a job is refused, because a rival runs just `before` it calls that method of a table."""
+
+    @contextmanager
+    def overtaking(rival, before: str):
+        write = getattr(Table, before)
+
+        def late_write(*arguments):
+            patch.undo()
+            rival()
+            return write(*arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(WriteConflictError):
+            patch.setattr(Table, before, late_write)
+            yield
+
+    return overtaking

@@ -88,3 +88,12 @@ def test_a_stop_at_any_write_changes_neither_ledger_nor_table(spark, tmp_path, s
     ]
     assert column(table.read(), "transaction_id") == ["A", "B", "D", "T0"]
     assert not list(load.pending(batch_size=1))
+
+
+def test_overlapping_loads_store_no_id_twice(spark, table, overtaken_by):
+    rows = staged(spark, {}, {})
+    with overtaken_by(lambda: loading.load_staged(staged(spark, {}), table), before="append"):
+        loading.load_staged(rows, table)
+    assert column(table.read(), "transaction_id") == ["S0"]
+    loading.load_staged(rows, table)
+    assert column(table.read(), "transaction_id") == ["S0", "S1"]

@@ -8,7 +8,7 @@ from tests.support.build import frame, stored
 from tests.support.compare import assert_same_rows, column, executed_plan
 from tillwatch import limits
 from tillwatch.schema import FIELDS
-from tillwatch.sources.tables import Table
+from tillwatch.sources.tables import Table, WriteConflictError
 from tillwatch.sources.transactions import TransactionTable
 
 SCHEMA = "key string, value int"
@@ -115,3 +115,31 @@ def test_reading_near_a_batch_filters_before_changes_are_shuffled(table):
     near = table.read_near(rows(table, ("a", 0), ("absent", 0)))
     assert_same_rows(near, [("a", 2)])
     assert "LeftSemi" in executed_plan(near).split("partial_min_by")[-1]
+
+
+def test_changes_beyond_the_broadcast_limit_are_applied_through_a_filter(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(limits.BROADCAST_BYTES.setting, 64)
+    table = Table(session, str(tmp_path), StructType.fromDDL(SCHEMA), keys=["key"])
+    before = dict.fromkeys([None, *map(str, range(500))], 1)
+    changed = dict.fromkeys([None, *map(str, range(450, 520))], 2)
+    table.append(rows(table, *before.items(), ("removed", 1)))
+    table.merge(rows(table, *changed.items()), removing=rows(table, ("removed", 0)))
+    assert_same_rows(table.read(), (before | changed).items())
+    assert "bit_or" in executed_plan(table.read())
+
+
+def test_a_guarded_write_that_was_overtaken_stores_nothing(table):
+    guarded = table.guarded()
+    table.append(rows(table, ("a", 1)))
+    with pytest.raises(WriteConflictError):
+        guarded.append(rows(table, ("a", 2)))
+    table.guarded().append(rows(table, ("b", 3)))
+    assert_same_rows(table.read(), [("a", 1), ("b", 3)])
+
+
+def test_compaction_does_not_lose_rows_that_arrive_meanwhile(table, overtaken_by):
+    table.append(rows(table, ("a", 1)))
+    with overtaken_by(lambda: table.append(rows(table, ("b", 2))), before="replace"):
+        table.compact()
+    assert column(table.read(), "key") == ["a", "b"]

@@ -87,10 +87,15 @@ def reconciled(account: DataFrame) -> DataFrame:
     )
 
 
+def first_rows(clean: DataFrame) -> DataFrame:
+    """The first clean row of each id, with the number of `skipped_copies` after it."""
+    first = first_per_key(clean.select("row_id", *FIELDS), [_ID], ["row_id"], count_as="copies")
+    return first.select(*FIELDS, "row_id", (F.col("copies") - 1).alias("skipped_copies"))
+
+
 def new_rows(clean: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first clean row of each id that is not stored, with the number of `skipped_copies` after it."""
-    first = checkpoint(first_per_key(clean.select("row_id", *FIELDS), [_ID], ["row_id"], count_as="copies"))
-    return not_stored(first, stored).select(*FIELDS, "row_id", (F.col("copies") - 1).alias("skipped_copies"))
+    """The `first_rows` whose id is not stored."""
+    return not_stored(checkpoint(first_rows(clean)), stored)
 
 
 def not_stored(rows: DataFrame, stored: DataFrame, among: DataFrame | None = None) -> DataFrame:
@@ -98,6 +103,13 @@ def not_stored(rows: DataFrame, stored: DataFrame, among: DataFrame | None = Non
     return rows.join(narrowed_to(stored.select(_ID), rows if among is None else among, [_ID]), _ID, "left_anti")
 
 
+def versions_not_stored(clean: DataFrame, stored: DataFrame) -> DataFrame:
+    """`not_stored` for rows that are costly to compute and may repeat an id any number of times."""
+    clean = checkpoint(clean)
+    known = narrowed_to(stored.select(_ID), clean, [_ID]).join(clean.select(_ID).distinct(), _ID)
+    return lookup_join(clean, known, [_ID], "left_anti")
+
+
 def unloaded_rows(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """The staged rows whose id is missing once they are loaded, with the `cause`: 'invalid' or 'load_failed'.
 
@@ -160,7 +172,8 @@ class ResumableLoad:
 def _load_table(checked: DataFrame, layout: _Layout, table: TransactionTable, label: str | None) -> DataFrame:
     with _staging(checked, layout) as checked:
         verdicts = checkpoint(_verdicts(checked, layout))
-        new = _first_accepted(checked, verdicts, layout).join(table.create().ids_among(checked), _ID, "left_anti")
+        table = table.create().guarded()
+        new = _first_accepted(checked, verdicts, layout).join(table.ids_among(checked), _ID, "left_anti")
         written = table.with_provenance().append(new.withColumn("source", F.col(layout.load)), label)
     account = checkpoint(_credited(verdicts, written, layout.load))
     totals = account.agg(F.zeroifnull(F.sum("inserted_rows")), F.count("error"), F.count("*")).first()

@@ -1,14 +1,15 @@
 """The three fraud reports: distant users, failure hotspots and top agents."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.concurrency import together
 from tillwatch.functions.coordinates import CELL_DEGREES, has_location, map_cell, point
 from tillwatch.functions.payments import failed, succeeded
 from tillwatch.functions.times import wall_clock
@@ -96,22 +97,28 @@ class FraudReports:
 
     def in_full(self, transactions: DataFrame) -> DataFrame:
         """Every row of every report, named in `report`."""
-        return _stacked(self._each(transactions).values())
+        return _stacked(_named(name, build()) for name, build in self._each(transactions).items())
 
     def summary(self, transactions: DataFrame, preview_rows: int = PREVIEW_ROWS) -> DataFrame:
         """The leading rows of each report by `position`, with its full size in `report_rows`. All top agents show."""
-        return _stacked(
-            _preview(name, rows, self.agent_limit if name == "top_agents" else preview_rows)
-            for name, rows in self._each(transactions).items()
-        )
-
-    def _each(self, transactions: DataFrame) -> dict[str, DataFrame]:
-        reports = {
-            "distant_users": user_distances(transactions, self.far_meters),
-            "failure_hotspots": hotspot_cells(transactions, self.failure_threshold),
-            "top_agents": top_agents(transactions, self.agent_limit, self.as_of),
+        reports = self._each(transactions)
+
+        def preview(name: str) -> DataFrame:
+            limit = self.agent_limit if name == "top_agents" else preview_rows
+            return _preview(name, _named(name, reports[name]()), limit)
+
+        return _stacked(together(transactions.sparkSession, *[partial(preview, name) for name in reports]))
+
+    def _each(self, transactions: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+        return {
+            "distant_users": partial(user_distances, transactions, self.far_meters),
+            "failure_hotspots": partial(hotspot_cells, transactions, self.failure_threshold),
+            "top_agents": partial(top_agents, transactions, self.agent_limit, self.as_of),
         }
-        return {name: rows.select(F.lit(name).alias("report"), "*") for name, rows in reports.items()}
+
+
+def _named(name: str, report: DataFrame) -> DataFrame:
+    return report.select(F.lit(name).alias("report"), "*")
 
 
 def _ranking(measure: str, *identity: str) -> list[Column]:

@@ -52,18 +52,24 @@ def distant_users_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, record(email=TEXT, max_distance_meters=DoubleType()), keys=["email"])
 
 
-def refresh_distant_users(
+def update_distant_users(
     report: Table, transactions: DataFrame, added: DataFrame, label: str | None = None, far_meters: float = FAR_METERS
-) -> DataFrame:
+) -> None:
     """Bring the saved report up to date with `transactions`, of which the rows `added` are new.
 
-    Only users with added rows are measured again, and only changed rows are written. Returns the
-    new report beside each user's `previous_distance_meters`.
+    Only users with added rows are measured again, and only changed rows are written.
     """
-    old = report.read().withColumnRenamed("max_distance_meters", "previous_distance_meters")
     known = report.read_near(added).toDF("group", "meters")
     grown = grown_distances(user_sightings(transactions), user_sightings(added), known, far_meters)
     report.merge(grown.toDF("email", "max_distance_meters"), label)
+
+
+def refresh_distant_users(
+    report: Table, transactions: DataFrame, added: DataFrame, label: str | None = None, far_meters: float = FAR_METERS
+) -> DataFrame:
+    """`update_distant_users`, returning the new report beside each user's `previous_distance_meters`."""
+    old = report.read().withColumnRenamed("max_distance_meters", "previous_distance_meters")
+    update_distant_users(report, transactions, added, label, far_meters)
     return report.read().join(old, "email", "left").withColumn("newly_flagged", F.isnull("previous_distance_meters"))
 
 

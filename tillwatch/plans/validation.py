@@ -112,6 +112,13 @@ def preflight(records: DataFrame, file: str) -> DataFrame:
     return counts.withColumn("loadable", faults == 0)
 
 
+def preflight_staged(staged: DataFrame) -> DataFrame:
+    """For each `load_id`, whether its load would succeed and how many valid rows would stop it."""
+    sizes = F.count("*").alias("staged_rows"), F.count_if("valid").alias("valid_rows")
+    loadable = (F.count("fault") == 0).alias("loadable")
+    return check_staged(staged).groupBy("load_id").agg(*sizes, *_fault_counts(), loadable)
+
+
 def _fault_counts() -> list[Column]:
     return [
         F.count_if(F.col("valid") & F.col("transaction_id").isNull()).alias("missing_ids"),

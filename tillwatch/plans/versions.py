@@ -51,6 +51,7 @@ def winning_changes(candidates: DataFrame, stored: DataFrame) -> DataFrame:
 
 def upsert(clean: DataFrame, table: Table, label: str | None = None) -> DataFrame:
     """Merge clean rows into the table so that the latest version wins. Returns each changed id's `merge_action`."""
+    table = table.guarded()
     changes = _pending_changes(clean, table)
     table.merge(changes, label)
     inserted, updated = changes.agg(F.count_if(F.isnull("previous")), F.count("previous")).first()
@@ -72,6 +73,7 @@ def upsert_with_daily_totals(clean: DataFrame, table: Table, totals: Table, labe
     """
     if not totals.exists():
         totals.replace(_daily_totals(table.read().withColumn("sign", F.lit(1))))
+    table, totals = table.guarded(), totals.guarded()
     changes = _pending_changes(clean, table)
     updated = checkpoint(added_to(totals, _daily_totals(_signed(changes))))
     emptied = F.col("success_count") == 0

@@ -2,7 +2,8 @@
 
 Each write goes to a new numbered subfolder and counts only once a marker file stands in it. Nothing
 is overwritten or deleted, so a job that stops at any point leaves the table as it was or as it
-should be. A table may have many readers but only one writer at a time.
+should be. A table may have many readers but only one writer at a time. As a safety net, a write that
+another one overtook is refused just before its marker is set.
 """
 
 import uuid
@@ -10,13 +11,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from enum import StrEnum
 from itertools import takewhile
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
-from tillwatch.operators.joins import join_on, narrowing
+from tillwatch.operators.joins import join_on, narrowing, sparse_join
 from tillwatch.operators.picks import first_per_key
 from tillwatch.schema import record
 from tillwatch.sources.folders import Location
@@ -27,6 +28,10 @@ REMOVED = "_removed"
 _MARKER = "_COMMITTED"
 
 
+class WriteConflictError(RuntimeError):
+    """Another job wrote to the table first. Nothing was stored, and the job can be run again."""
+
+
 class _Kind(StrEnum):
     APPEND = "append"
     MERGE = "merge"
@@ -62,8 +67,13 @@ class Table:
     keys: Sequence[str] = ()
     arranged_by: Sequence[str] = ()
     provenance: StructType = field(default_factory=StructType)
+    expected_writes: int | None = field(default=None, kw_only=True)
+
+    def guarded(self) -> Self:
+        """The same table for one write that depends on what is read from now on. It fails if another comes first."""
+        return replace(self, expected_writes=len(self._writes()))
 
-    def with_provenance(self) -> "Table":
+    def with_provenance(self) -> Self:
         """The same table with its hidden `provenance` columns, which are null in rows written without them."""
         return replace(self, schema=record(self.schema, self.provenance))
 
@@ -71,7 +81,7 @@ class Table:
         """Whether the table has been created."""
         return bool(self._writes())
 
-    def create(self) -> "Table":
+    def create(self) -> Self:
         """Create the empty, typed table if it is absent. Existing rows are kept."""
         if self._root.holds("*.parquet"):
             raise ValueError(f"The files in {self.path} were not written as a table. Append them to a new one.")
@@ -81,11 +91,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now, none if the table is absent. Later writes do not change the DataFrame."""
-        return self._resolved(lambda rows: rows)
+        return self._resolved(lambda rows: rows, sparse_join)
 
     def read_near(self, batch: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
         """At least the rows that share `keys`, some or all of the table's, with a batch. Few others are shuffled."""
-        return self._resolved(narrowing(batch, keys or self.keys))
+        return self._resolved(narrowing(batch, keys or self.keys), join_on)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows whose keys are new. Returns them as read back."""
@@ -105,7 +115,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the current rows in one piece, so that reading no longer has changes to apply."""
-        self.replace(self.with_provenance().read())
+        self.guarded().replace(self.with_provenance().read())
 
     @property
     def _root(self) -> Location:
@@ -118,7 +128,7 @@ class Table:
         writes = self._writes()
         return writes[max((at for at, write in enumerate(writes) if write.kind == _Kind.REPLACE), default=0) :]
 
-    def _resolved(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _resolved(self, narrow: Callable[[DataFrame], DataFrame], join: Callable[..., DataFrame]) -> DataFrame:
         """The last full write and the appends after it, overridden by each key's latest change."""
         writes = self._live_writes()
         plain = list(takewhile(lambda write: write.kind != _Kind.MERGE, writes))
@@ -129,7 +139,7 @@ class Table:
         changes = self._scan(later, record(self.schema, **{REMOVED: BooleanType()}))
         changes = narrow(changes.withColumn("_age", -F.substring_index(folder, "-", 1).cast(LongType())))
         current = first_per_key(changes, self.keys, ["_age", REMOVED]).where(F.col(REMOVED).isNull())
-        unchanged = join_on(rows, changes.select(*self.keys), self.keys, "left_anti")
+        unchanged = join(rows, changes.select(*self.keys), self.keys, "left_anti")
         return unchanged.unionByName(current.select(*self.schema.names))
 
     def _scan(self, writes: Sequence[_Write], schema: StructType) -> DataFrame:
@@ -155,6 +165,8 @@ class Table:
             number = int(writes[-1].number) + 1 if writes else 0
             write = _Write(f"{number:010d}", kind, uuid.uuid4().hex[:12], label or "unlabelled")
             self._save(rows, write.folder)
+            if len(self._writes()) != (len(writes) if self.expected_writes is None else self.expected_writes):
+                raise WriteConflictError(f"Another job wrote to {self.path} first. Run this one again.")
             (self._root / write.folder / _MARKER).touch()
         return self._scan([write], self.schema)
 

@@ -15,7 +15,7 @@ from tillwatch.functions.payments import failed
 from tillwatch.operators.joins import join_on
 from tillwatch.plans import reports
 from tillwatch.plans.loading import new_rows
-from tillwatch.plans.travel import distant_users_table, refresh_distant_users
+from tillwatch.plans.travel import distant_users_table, update_distant_users
 from tillwatch.plans.validation import clean_rows
 from tillwatch.plans.versions import added_to
 from tillwatch.schema import DEGREES, STORED, TEXT, TIME, TOTAL, record
@@ -40,7 +40,7 @@ class DistantUsersStream(StreamJob):
         times = F.array_distinct(F.array(F.min("created_at"), F.max("created_at")))
         places = batch.groupBy("email", "lat", "lon").agg(F.explode(times).alias("created_at"))
         added = self.history.append(places, label)
-        refresh_distant_users(self.report, self.history.read(), added, label, self.far_meters)
+        update_distant_users(self.report, self.history.read_near(added, ["email"]), added, label, self.far_meters)
 
 
 class FailureHotspotsStream(StreamJob):
@@ -99,7 +99,7 @@ class TopAgentsStream(StreamJob):
         return clean_rows(rows)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        added = self.transactions.append(new_rows(batch, self.transactions.read()), label)
+        added = self.transactions.guarded().append(new_rows(batch, self.transactions.read()), label)
         self.totals.merge(added_to(self.totals, reports.agent_totals(added, self.as_of)), label)
         self._publish(label)
 

@@ -26,6 +26,11 @@ def test_distant_users_come_largest_first(result, data):
     assert distances == sorted(distances, reverse=True)
 
 
+@pytest.mark.parametrize("query", [travel.max_distance_per_user])
+def test_largest_distances_include_users_who_never_moved(result, data):
+    assert_same_rows(result, brute.largest_distances(data.stored, beyond=-1).items(), MILLIMETRE)
+
+
 @pytest.mark.parametrize("query", [streams.stream_distant_users])
 def test_streamed_distant_users_equal_the_batch_report(result, data):
     assert_same_rows(result, brute.largest_distances(data.stored).items(), MILLIMETRE)
@@ -213,7 +218,7 @@ def test_reports_from_the_database_equal_those_from_files(result, data):
     assert_same_rows(result, [(name, *row) for name, rows in reports.items() for row in rows], MILLIMETRE)
 
 
-@pytest.mark.parametrize("query", [loads.ingest_and_report])
+@pytest.mark.parametrize("query", [loads.ingest_and_report, loads.database_ingest_and_report])
 def test_summary_previews_the_reports_on_the_loaded_table(result, data):
     def after_load(statement: str, order: str) -> list[tuple]:
         on_table = statement.replace("stored_transactions", f"({loads_sql.TABLE_AFTER_CSV_LOAD})")

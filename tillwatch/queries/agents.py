@@ -12,6 +12,11 @@ def top_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_agents(stored_transactions(spark, data_dir), as_of=AS_OF)
 
 
+def sum_per_agent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every agent's successful amount in the past 365 days, not only that of the top 50."""
+    return reports.agent_totals(stored_transactions(spark, data_dir), AS_OF)
+
+
 def top_agents_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 50 agents of every week, with their place the week before."""
     return agents.weekly_ranking(stored_transactions(spark, data_dir))

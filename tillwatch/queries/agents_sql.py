@@ -15,6 +15,12 @@ def top_agents_of(source: str) -> str:
 
 TOP_AGENTS = top_agents_of("stored_transactions")
 
+YEARLY_TOTALS = f"""
+SELECT agent_name, sum(amount)::DECIMAL(22, 2) AS total_transaction_amount
+FROM stored_transactions
+WHERE {COUNTS_FOR_YEAR}
+GROUP BY agent_name"""
+
 TOP_AGENTS_WEEKLY = """
 WITH totals AS (
     SELECT date_trunc('week', created_at)::DATE AS week_start, agent_name, sum(amount)::DECIMAL(22, 2) AS total

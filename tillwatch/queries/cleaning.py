@@ -51,6 +51,16 @@ def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("row_id", "created_at", "updated_at", "unreadable")
 
 
+def valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rows whose phone and email are both valid, with these two normalised."""
+    return validation.valid_rows(staging_transactions(spark, data_dir).select("row_id", *FIELDS))
+
+
+def key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: whether each staged delivery would load, or has valid rows without an id or a readable time."""
+    return validation.preflight_staged(staging_transactions(spark, data_dir))
+
+
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged row that could be stored, in its stored form."""
     staged = staging_transactions(spark, data_dir).select("row_id", *FIELDS)

@@ -66,4 +66,18 @@ NORMALIZE_EMAIL = f"WITH {CLEAN} SELECT row_id, email, valid_email AS is_valid F
 
 PARSE_TIMESTAMPS = f"WITH {CLEAN} SELECT row_id, created_at, updated_at, unreadable FROM checked"
 
+VALID_RECORDS = f"""
+WITH {CLEAN}
+SELECT row_id, {FIELDS}
+FROM (SELECT * EXCLUDE (email, phone_number) FROM staging_transactions)
+JOIN (SELECT row_id, email, phone_number FROM checked WHERE valid) USING (row_id)"""
+
+STAGED_PREFLIGHT = f"""
+WITH {CLEAN}
+SELECT load_id, count(*) AS staged_rows, count(*) FILTER (valid) AS valid_rows,
+    count(*) FILTER (valid AND transaction_id IS NULL) AS missing_ids,
+    count(*) FILTER (valid AND unreadable) AS bad_times, missing_ids + bad_times = 0 AS loadable
+FROM checked
+GROUP BY load_id"""
+
 CLEAN_RECORDS = f"WITH {CLEAN} SELECT row_id, {FIELDS} FROM clean"

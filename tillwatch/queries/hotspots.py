@@ -11,6 +11,11 @@ def failure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.failure_hotspots(stored_transactions(spark, data_dir))
 
 
+def count_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failures of every map cell that has any, hotspot or not."""
+    return reports.hotspot_cells(stored_transactions(spark, data_dir), threshold=0)
+
+
 def snap_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction's in-range point and map cell."""
     return hotspots.points_and_cells(stored_transactions(spark, data_dir))

@@ -9,6 +9,10 @@ hotspots AS (
 
 FAILURE_HOTSPOTS = f"WITH {_HOTSPOTS} SELECT * FROM hotspots"
 
+FAILURES_PER_CELL = f"""
+WITH {PLACED}
+SELECT grid_lat, grid_lon, count(*) AS failed_transaction_count FROM placed WHERE status = 'Failed' GROUP BY ALL"""
+
 SNAP_TO_GRID = f"WITH {PLACED} SELECT transaction_id, point_lat, point_lon, grid_lat, grid_lon FROM placed"
 
 CELL_FAILURE_RATES = f"""

@@ -46,6 +46,10 @@ GROUP BY ALL"""
 
 NEW_RECORDS = f"WITH {CLEAN} SELECT * FROM first_new"
 
+VERSIONS_NOT_STORED = f"""
+WITH {CLEAN}
+SELECT {FIELDS}, row_id FROM clean ANTI JOIN stored_transactions USING (transaction_id)"""
+
 UNLOADED_ROWS = f"""
 WITH {_STAGED_LOAD}, target AS ({_TABLE})
 SELECT row_id, load_id, transaction_id, if(valid, 'load_failed', 'invalid') AS cause

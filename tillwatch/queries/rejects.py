@@ -1,11 +1,13 @@
 """Rows that fail validation."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.plans import rejects
-from tillwatch.queries.workspace import working_table
+from tillwatch.queries.workspace import restored_deliveries, working_table
 from tillwatch.scratch import new_folder
 from tillwatch.sources.dataset import error_corrections, error_transactions, staging_transactions, stored_transactions
+from tillwatch.sources.deliveries import archived_file_id
 from tillwatch.sources.tables import Table
 
 
@@ -16,6 +18,13 @@ def quarantine_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.read()
 
 
+def quarantine_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new error table holding the invalid records of the delivered files, by file and the line they start on."""
+    errors = rejects.rejected_records_table(spark, new_folder(spark, "errors"))
+    rejects.quarantine_csv(restored_deliveries(spark, data_dir), errors)
+    return errors.read().select(archived_file_id(F.col("delivery")).alias("file_id"), "*").drop("delivery")
+
+
 def reject_rates_by_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which agents deliver bad contact data, and how much money validation drops for each."""
     return rejects.reject_rates_by_agent(staging_transactions(spark, data_dir))

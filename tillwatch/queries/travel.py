@@ -1,5 +1,7 @@
 """Where users transact."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.plans import reports, travel
@@ -14,6 +16,11 @@ def distant_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.distant_users(stored_transactions(spark, data_dir))
 
 
+def max_distance_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact largest distance of every user seen at two times, however small, for choosing a threshold."""
+    return reports.user_distances(stored_transactions(spark, data_dir), far_meters=-math.inf)
+
+
 def distant_user_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two transactions behind each distant user's largest distance."""
     return travel.distant_user_evidence(stored_transactions(spark, data_dir))

@@ -2,13 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.plans import versions
+from tillwatch.operators.joins import sparse_join
+from tillwatch.plans import loading, versions
 from tillwatch.queries.workspace import AS_OF, clean_staged, working_table
 from tillwatch.scratch import new_folder
 from tillwatch.sources.dataset import stored_transactions
 from tillwatch.sources.tables import Table
 
 
+def dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first clean version of each staged transaction, stored or not, and how many copies followed it."""
+    return loading.first_rows(clean_staged(spark, data_dir))
+
+
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recently updated clean version of each staged transaction."""
     return versions.latest_versions(clean_staged(spark, data_dir))
@@ -18,7 +24,15 @@ def upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction table after merging the staged rows, latest version winning, with what happened to each row."""
     table = working_table(spark, data_dir)
     actions = versions.upsert(clean_staged(spark, data_dir), table)
-    return table.read().join(actions, "transaction_id", "left").fillna({"merge_action": "kept"})
+    return sparse_join(table.read(), actions, ["transaction_id"], "left").fillna({"merge_action": "kept"})
+
+
+def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction table after merging the staged rows and rewriting it in one sorted piece."""
+    table = working_table(spark, data_dir)
+    versions.upsert(clean_staged(spark, data_dir), table)
+    table.compact()
+    return table.read()
 
 
 def merge_agent_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:

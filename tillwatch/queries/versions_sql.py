@@ -5,6 +5,12 @@ from tillwatch.queries.workspace_sql import CLEAN, COUNTS_FOR_YEAR, FIELDS
 
 _DIFFERING = ", ".join(f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)" for name in schema.FIELDS[1:])
 
+DEDUP_FIRST = f"""
+WITH {CLEAN}
+SELECT {FIELDS}, row_id, count(*) OVER (PARTITION BY transaction_id) - 1 AS skipped_copies
+FROM clean
+QUALIFY row_id = min(row_id) OVER (PARTITION BY transaction_id)"""
+
 DEDUP_LATEST = f"""
 WITH {CLEAN}
 SELECT {FIELDS}, row_id, count(*) OVER (PARTITION BY transaction_id) AS versions

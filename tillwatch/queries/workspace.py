@@ -4,18 +4,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.concurrency import together
 from tillwatch.plans.validation import clean_rows
 from tillwatch.scratch import new_folder
 from tillwatch.sources import dataset
 from tillwatch.sources.deliveries import DeliveryFolder, restore_archive
-from tillwatch.sources.tables import Table
 from tillwatch.sources.transactions import TransactionTable
 
 # The moment at which a data folder was taken, which its reports treat as now.
 AS_OF = datetime(2024, 1, 31)
 
 
-def working_table(spark: SparkSession, data_dir: str) -> Table:
+def working_table(spark: SparkSession, data_dir: str) -> TransactionTable:
     """A new transaction table that starts as a copy of the stored transactions."""
     table = TransactionTable(spark, new_folder(spark, "transactions"))
     table.append(dataset.stored_transactions(spark, data_dir))
@@ -29,6 +29,11 @@ def restored_deliveries(spark: SparkSession, data_dir: str) -> DeliveryFolder:
     return DeliveryFolder(spark, folder)
 
 
+def deliveries_and_table(spark: SparkSession, data_dir: str) -> tuple[DeliveryFolder, TransactionTable]:
+    """The `restored_deliveries` and a `working_table` to load them into."""
+    return tuple(together(spark, lambda: restored_deliveries(spark, data_dir), lambda: working_table(spark, data_dir)))
+
+
 def clean_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows that could be stored, in their stored form."""
     return clean_rows(dataset.staging_transactions(spark, data_dir))

@@ -155,3 +155,10 @@ def test_an_earlier_retry_replaces_a_later_one_and_neighbours_keep_theirs(spark,
         feed.send(job, stored(spark, at(5), at(-11, status="Failed")))
     feed.resume(job)
     assert_same_rows(job.failures.read().drop("wait_micros"), [("T0", "T5"), ("T29", "T31"), ("T-11", None)])
+
+
+def test_retries_are_matched_across_midnight_whichever_side_comes_first(spark, tmp_path, feed):
+    job = FailedRetriesStream(spark, str(tmp_path))
+    feed.send(job, stored(spark, at(715, status="Failed"), at(7925)))
+    feed.send(job, stored(spark, at(725), at(7915, status="Failed")))
+    assert_same_rows(job.failures.read().drop("wait_micros"), [("T715", "T725"), ("T7915", "T7925")])

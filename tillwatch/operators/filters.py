@@ -1,8 +1,10 @@
-"""Making costly columns safe to filter on."""
+"""Deciding where filters run: above costly columns, or down in the scan."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MAX_LISTED_VALUES = 1000
+
 
 def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     """The same rows, with later filters reading the named columns instead of computing them again.
@@ -12,3 +14,12 @@ def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     """
     passed = rows.select(*rows.drop(*names).columns, F.inline(F.array(F.struct(*names))))
     return passed.select(*rows.columns)
+
+
+def pruned_to(table: DataFrame, batch: DataFrame, name: str) -> DataFrame:
+    """At least the rows whose non-null column `name` has a value that occurs in `batch`.
+
+    Few enough values are listed in a filter, with which the scan skips the other files and pages.
+    """
+    values = [value for (value,) in batch.select(name).distinct().take(_MAX_LISTED_VALUES + 1)]
+    return table.where(F.col(name).isin(values)) if len(values) <= _MAX_LISTED_VALUES else table

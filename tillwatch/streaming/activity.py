@@ -8,6 +8,7 @@ from pyspark.sql.types import LongType
 
 from tillwatch.functions.payments import failed, succeeded, total_or_zero
 from tillwatch.functions.times import epoch_micros, micros
+from tillwatch.operators.filters import pruned_to
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.sessions import merge_sessions
 from tillwatch.plans.behaviour import PAYMENT, failed_retries
@@ -25,6 +26,9 @@ _SESSION = record(
 _ATTEMPT = record(transaction_id=TEXT, email=TEXT, phone_number=TEXT, amount=AMOUNT, status=TEXT, created_at=TIME)
 _FAILURE = record(failed_id=TEXT, retry_id=TEXT, wait_micros=_COUNT)
 
+# A day, at the default length of a slot.
+_SLOTS_PER_PERIOD = 96
+
 
 class FailureBurstsStream(StreamJob):
     """Keep one row in `alerts` for each agent and sliding window with more than `threshold` failures.
@@ -98,10 +102,11 @@ class FailedRetriesStream(StreamJob):
     """Keep in `failures` every failed payment with its successful retry `within` the time, if it has one.
 
     A batch is matched against the saved attempts at the same payments in the adjacent slots of time.
+    Attempts are saved in the order of their `period`, a run of slots, and other periods are not read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(minutes=15)):
-        self.attempts = Table(spark, f"{folder}/attempts", _ATTEMPT)
+        self.attempts = Table(spark, f"{folder}/attempts", record(_ATTEMPT, period=_COUNT), arranged_by=["period"])
         self.failures = Table(spark, f"{folder}/failures", _FAILURE, ["failed_id"])
         self.within = within
 
@@ -109,10 +114,12 @@ class FailedRetriesStream(StreamJob):
         return rows.where((failed() | succeeded()) & F.col("created_at").isNotNull()).select(*_ATTEMPT.names)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        added = self.attempts.append(batch, label)
         slot = self._slot()
+        added = self.attempts.append(batch.withColumn("period", _period(slot)), label)
+        periods = added.select(F.explode(F.array(_period(slot - 1), _period(slot + 1))).alias("period"))
+        saved = pruned_to(self.attempts.read(), periods, "period")
         around = added.select(*PAYMENT, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
-        nearby = lookup_join(self.attempts.read().withColumn("slot", slot), around, around.columns, "left_semi")
+        nearby = lookup_join(saved.withColumn("slot", slot), around, around.columns, "left_semi")
         matched = failed_retries(checkpoint(nearby), self.within)
 
         # Slots are read whole, so a retry found is the earliest. An older failure at the edge of what
@@ -123,3 +130,7 @@ class FailedRetriesStream(StreamJob):
 
     def _slot(self) -> Column:
         return F.floor(epoch_micros(F.col("created_at")) / micros(self.within))
+
+
+def _period(slot: Column) -> Column:
+    return F.floor(slot / _SLOTS_PER_PERIOD)

@@ -40,6 +40,13 @@ def test_later_writes_win_and_compaction_changes_nothing(table):
     assert_same_rows(table.read(), expected)
 
 
+def test_removed_keys_are_gone_and_can_come_back(table):
+    table.append(rows(table, ("a", 1), ("b", 1), ("c", 1)))
+    table.remove(rows(table, ("a", 0), ("b", 0), ("absent", 0)))
+    table.append(rows(table, ("b", 2)))
+    assert_same_rows(table.read(), [("b", 2), ("c", 1)])
+
+
 def test_a_labelled_write_happens_once(table):
     table.append(rows(table, ("a", 1)), "batch-1")
     assert_same_rows(table.append(rows(table, ("b", 2)), "batch-1"), [("a", 1)])

@@ -29,7 +29,7 @@ _MARKER = "_COMMITTED"
 
 
 class WriteConflictError(RuntimeError):
-    """Another job wrote to the table first. Nothing was stored, and the job can be run again."""
+    """Another job wrote to the table first. This write stored nothing, and its job can be run again."""
 
 
 class _Kind(StrEnum):
@@ -109,6 +109,10 @@ class Table:
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._write(changes, _Kind.MERGE, label)
 
+    def remove(self, rows: DataFrame, label: str | None = None) -> None:
+        """Remove the keys of `rows`. Only those keys are written."""
+        self.merge(self._scan([], self.schema), label, removing=rows)
+
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make `rows` the whole table. Returns them as read back."""
         return self._write(self._arranged(rows, across_files=True), _Kind.REPLACE, label)

@@ -17,6 +17,11 @@ class Limit:
         return int(rows.sparkSession.conf.get(self.setting, str(self.default)))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session deals a shuffle to, however many executors it has just now."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 # A group with more rows than this is spread over several tasks.
 HOT_GROUP_ROWS = Limit("spark.tillwatch.hotGroupRows", 25_000)
 

@@ -1,6 +1,7 @@
 """The corpus operators as named queries over a data folder, with their production parameters."""
 
 import os
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +10,32 @@ from tillwatch.llm import corpus
 from tillwatch.llm.decontamination import find_contamination
 from tillwatch.llm.licence_notices import COMMON_NOTICES, Notice
 from tillwatch.llm.licences import scan_licences
+from tillwatch.llm.line_dedup import remove_repeated_chunks
+from tillwatch.llm.minhash import Similarity
+from tillwatch.llm.mixing import Mix, Recipe, source_names
+from tillwatch.llm.near_duplicates import find_near_duplicates
+from tillwatch.llm.quality import QualityModel, judge_quality
+from tillwatch.llm.rows import labelled_sample
 from tillwatch.llm.token_counts import count_tokens
+from tillwatch.llm.toxicity import learn_lexicon, score_toxicity
+from tillwatch.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
+from tillwatch.llm.warc_reader import read_warc
+from tillwatch.llm.warc_writer import ORIGINAL_PAGE_ID_FIELD, PAGE_ID_FIELD, write_warc
+from tillwatch.scratch import new_folder
 
+MAX_TRUSTED_DOCUMENTS = 50_000
+PASSAGE_WORDS = 50
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
 
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+
 # The phrases whose every place is reported, beside the labels of the common notices.
 BASE_NOTICES = (
     Notice("mit", "under the mit license"),
@@ -22,6 +44,15 @@ BASE_NOTICES = (
 )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str, max_trusted: int = MAX_TRUSTED_DOCUMENTS) -> DataFrame:
+    """Each document's measures and verdict. Trusted text is up to `max_trusted` documents labelled as good."""
+    docs = corpus.documents(spark, data_dir)
+    good = corpus.training_labels(spark, data_dir).where(F.col("quality") == 1)
+    judged = judge_quality(docs, QualityModel.fit(docs, labelled_sample(docs, good, "quality", max_trusted)))
+    measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judged.select("doc_id", *measures, "base_failed", "kept", "log_ratio")
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows the context. The folder defaults to TOKENIZER_DIR."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -43,6 +74,55 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed: by the rules, or by the path templates learnt from the pages that they cover."""
+    judged = filter_urls(corpus.pages(spark, data_dir).select("page_id", "url"), URL_RULES)
+    return judged.drop("url")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked by a similarity of 0.85 in shingles of three words."""
+    return find_near_duplicates(corpus.documents(spark, data_dir), Similarity(shingle_words=3, min_percent=85))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon that is learnt without the labels of the held-out fifth."""
+    docs = corpus.documents(spark, data_dir)
+    scored = score_toxicity(docs, learn_lexicon(docs, corpus.training_labels(spark, data_dir)))
+    return scored.select("doc_id", corpus.is_held_out().alias("held_out"), "score", "predicted", "terms")
+
+
+def training_recipe(docs: DataFrame) -> Recipe:
+    """Sources weigh 5, 2, 1, 5, ... in order of name, share 150% of all words, and are read twice at most."""
+    return Recipe(dict(zip(source_names(docs), cycle([5, 2, 1]))), budget=1.5, max_epochs=2)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the training mix takes, repeats counted."""
+    docs = corpus.documents(spark, data_dir)
+    return Mix(docs, training_recipe(docs)).usage()
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages in the shared folder, and list the records that reading the files back finds."""
+    folder = new_folder(spark, "archive")
+    write_warc(corpus.pages(spark, data_dir), folder)
+    headers, stored = F.col("headers"), F.col("record_type") == "response"
+    stated_bytes = F.col("http_headers")["content-length"].cast("long")
+    return read_warc(spark, folder).select(
+        headers[PAGE_ID_FIELD.lower()].cast("long").alias("page_id"),
+        F.when(stored, F.octet_length("payload")).otherwise(stated_bytes).alias("payload_bytes"),
+        F.when(stored, F.sha1("payload")).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type",
+        headers[ORIGINAL_PAGE_ID_FIELD.lower()].cast("long").alias("refers_to"),
+    )
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the runs of lines, and the lines of over 50 words, that occur earlier."""
+    return remove_repeated_chunks(corpus.documents(spark, data_dir).select("doc_id", "text"), PASSAGE_WORDS)
+
+
 def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names, and where the base phrases stand in it."""
     scanned = scan_licences(corpus.documents(spark, data_dir), [*BASE_NOTICES, *COMMON_NOTICES])

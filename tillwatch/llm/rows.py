@@ -25,6 +25,14 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
 
 
+def unpacked(rows: DataFrame, *results: str) -> DataFrame:
+    """The columns of the struct `row`, with columns `results` in place of those of the same name or else after them."""
+    row = F.col("row")
+    for name in results:
+        row = row.withField(name, F.col(name))
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def with_summary(
     rows: DataFrame,
     keys: Sequence[str],

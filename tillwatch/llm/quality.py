@@ -7,7 +7,7 @@ and task. The ratios then become a constant array, so scoring is a projection wi
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -52,12 +52,13 @@ class QualityModel:
         """The log-likelihood ratio of a text per n-gram, from the hashes of its words. It is 0 without words."""
         # One JSON literal, parsed once by the optimiser: `lit` would call the JVM for every element.
         table = F.from_json(F.lit(json.dumps(list(self.log_ratios), separators=(",", ":"))), "array<int>")
-        total = F.aggregate(
-            _ngram_hashes(word_hashes),
-            F.lit(0).cast("long"),
-            lambda so_far, ngram: so_far + table[_bucket(ngram, len(self.log_ratios))],
-        )
-        return total / F.greatest(2 * F.array_size(word_hashes).cast("long") - 1, F.lit(1)) / _STEPS_PER_NAT
+
+        def with_pair(total: Column, pair: Column) -> Column:
+            word, both = _buckets(pair["word"], pair["next"], len(self.log_ratios))
+            return total + (table[word] + table[both])
+
+        total = F.aggregate(_with_next(word_hashes), F.lit(0).cast("long"), with_pair)
+        return total / F.greatest(F.array_size(word_hashes), F.lit(1)) / (2 * _STEPS_PER_NAT)
 
 
 def judge_quality(docs: DataFrame, model: QualityModel, min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
@@ -92,8 +93,10 @@ def judge_quality(docs: DataFrame, model: QualityModel, min_log_ratio: float = M
 
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
-    ngrams = docs.select(F.explode(let(_hashed(spaced_words(F.col("text"))), _ngram_hashes)).alias("ngram"))
-    counts = dict(ngrams.groupBy(_bucket(F.col("ngram"), buckets)).count().collect())
+    pairs = docs.select(spaced_words(F.col("text")).alias("words")).select(F.inline(_with_next(F.col("words"))))
+    hashes = F.xxhash64("word"), F.when(F.col("next").isNotNull(), F.xxhash64("next"))
+    ngrams = pairs.select(F.explode(F.array(*_buckets(*hashes, buckets))).alias("bucket"))
+    counts = dict(zip(*ngrams.groupBy("bucket").count().toArrow().to_pydict().values()))
     return [counts.get(bucket, 0) for bucket in range(buckets)]
 
 
@@ -101,18 +104,14 @@ def _hashed(words: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _run_hashes(hashes: Column, length: int) -> Column:
-    """One hash for each run of `length` consecutive words."""
-    starts = indexes(F.array_size(hashes) - length + 1)
-    return F.transform(starts, lambda start: F.xxhash64(F.slice(hashes, start + 1, length)))
-
+def _with_next(words: Column) -> Column:
+    """Each `word` with the `next`, which is null at the end."""
+    return F.arrays_zip(words.alias("word"), F.slice(words, 2, F.array_size(words)).alias("next"))
 
-def _ngram_hashes(hashes: Column) -> Column:
-    return F.concat(hashes, _run_hashes(hashes, 2))
 
-
-def _bucket(ngram: Column, buckets: int) -> Column:
-    return F.pmod(ngram, F.lit(buckets)).cast("int")
+def _buckets(word_hash: Column, next_hash: Column, buckets: int) -> list[Column]:
+    """The buckets of a word alone and with the next."""
+    return [F.pmod(ngram, F.lit(buckets)).cast("int") for ngram in (word_hash, F.xxhash64(word_hash, next_hash))]
 
 
 def _surplus(values: Column) -> Column:
@@ -120,21 +119,40 @@ def _surplus(values: Column) -> Column:
 
 
 def _repeated_words(words: Column, hashes: Column) -> Column:
-    """Hashes rule out repeats in most texts. In the others, the windows themselves are sorted and compared."""
+    """Hashes rule out most texts, and most windows of the others. The remaining windows are compared as text."""
 
-    def window(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, _REPEAT_WINDOW)).alias("words"), start.alias("start"))
+    def window(values: Column, start: Column) -> Column:
+        return F.slice(values, start + 1, _REPEAT_WINDOW)
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(one: Column, at: Column) -> Column:
-            return (one["words"] == F.get(windows, at - 1)["words"]) | (one["words"] == F.get(windows, at + 1)["words"])
+    def repeated_starts(window_hashes: Column) -> Column:
+        # A hash in the upper half of a long and the start in the lower sort far faster than a struct of both.
+        packed = F.transform(window_hashes, lambda value, start: F.shiftleft(value, 32) + start)
+        suspects = _twins(packed, lambda entry: F.shiftright(entry, 32))
+        return _twins(F.transform(suspects, spelt_out), lambda entry: entry["words"])["start"]
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+    def spelt_out(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", window(words, start)).alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         own_words = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(_REPEAT_WINDOW)))
         return F.aggregate(own_words, F.lit(0), lambda total, count: total + count)
 
-    windows = F.sort_array(F.transform(indexes(F.array_size(words) - _REPEAT_WINDOW + 1), window))
-    may_repeat = let(_run_hashes(hashes, _REPEAT_WINDOW), _surplus) > 0
-    return F.when(may_repeat, let(let(windows, repeated_starts), covered)).otherwise(0)
+    def counted(window_hashes: Column) -> Column:
+        count = let(F.sort_array(repeated_starts(window_hashes)), covered)
+        return F.when(_surplus(window_hashes) > 0, count).otherwise(0)
+
+    starts = indexes(F.array_size(words) - _REPEAT_WINDOW + 1)
+    return let(F.transform(starts, lambda start: F.xxhash64(window(hashes, start))), counted)
+
+
+def _twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their `key`, by which they sort, with another."""
+
+    def in_order(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            return (key(entry) == key(F.get(ordered, at - 1))) | (key(entry) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), in_order)

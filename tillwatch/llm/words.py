@@ -16,7 +16,11 @@ _PLAIN_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for
 
 def spaced_words(text: Column) -> Column:
     """The spaced words of a text, as an array. A null text has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SPACED_WORD), 0)
+    # Splitting at one fixed character is several times faster than matching a pattern for each word.
+    text = F.coalesce(text, F.lit(""))
+    for separator in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(separator), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def plain_bytes(text: str) -> bytes:

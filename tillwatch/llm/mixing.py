@@ -60,6 +60,11 @@ class Recipe:
             words, weight = words - targets[source], weight - Fraction(self.weights[source])
         return targets
 
+    def slots_for(self, words: int, source_size: int) -> int:
+        """How many blocks hold so many words of a source. Every epoch starts a new block."""
+        epochs, rest = divmod(words, max(source_size, 1))
+        return epochs * math.ceil(source_size / self.block_words) + math.ceil(rest / self.block_words)
+
 
 def source_names(docs: DataFrame) -> list[str | None]:
     """The distinct sources by code point, null last. More than `MAX_SOURCES` are refused; group them first."""
@@ -98,7 +103,7 @@ class Mix:
         sizes = dict(self._stretches.groupBy("source").sum("total").where(weighted).collect())
         targets = recipe.targets(sizes)
         names = sorted(targets, key=_name_order)
-        ends = list(accumulate(math.ceil(Fraction(math.floor(targets[name]), recipe.block_words)) for name in names))
+        ends = list(accumulate(recipe.slots_for(math.floor(targets[name]), sizes.get(name, 0)) for name in names))
         self._sources = [
             {
                 "source": name,

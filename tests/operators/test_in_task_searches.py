@@ -5,8 +5,10 @@ import pyarrow as pa
 import pytest
 
 from tests.support import brute_force as brute
+from tillwatch.operators.spatial import median as median_search
 from tillwatch.operators.spatial.farthest_in_blocks import farthest_in_blocks
 from tillwatch.operators.spatial.median import medians_of_vectors
+from tillwatch.operators.spatial.pair_counts import far_pairs_between
 
 
 def folded(points: np.ndarray) -> np.ndarray:
@@ -48,6 +50,26 @@ def test_farthest_pair_of_each_tile(against_itself):
             assert result["left"] == result["right"] == -1
 
 
+def test_far_pairs_of_each_tile():
+    random = np.random.default_rng(0)
+    tiles = [(group, group[::2]) for group in (random_group(random) for _ in range(1500))]
+
+    def blocks(side: int) -> pa.Array:
+        numbered = [enumerate(tile[side], start=1) for tile in tiles]
+        return pa.array([[{"lat": lat, "lon": lon, "weight": n} for n, (lat, lon) in block] for block in numbered])
+
+    far = [np.argwhere(brute.distances(*tile) > 5000) + 1 for tile in tiles]
+    assert far_pairs_between(blocks(0), blocks(1), 5000).tolist() == [pairs.prod(axis=1).sum() for pairs in far]
+
+
+def test_a_median_that_has_not_settled_is_not_returned(monkeypatch):
+    rivals = pa.array([[{"x": 1.0, "y": 0.0, "z": 0.0, "weight": 501}, {"x": 1.0, "y": 0.1, "z": 0.0, "weight": 499}]])
+    assert medians_of_vectors(rivals)[0]["y"].as_py() < 0.001
+    monkeypatch.setattr(median_search, "_MAX_STEPS", 600)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        medians_of_vectors(rivals)
+
+
 def test_a_local_search_from_the_best_rival_gains_under_half_a_percent_on_a_median():
     random = np.random.default_rng(0)
     groups = [random_group(random) for _ in range(400)]

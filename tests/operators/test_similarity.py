@@ -49,4 +49,4 @@ def test_small_sets_match_exactly_although_one_member_is_in_all(spark, threshold
 def test_sets_beyond_the_size_of_a_sketch_are_estimated_closely(spark):
     starts = F.create_map(*map(F.lit, ("a", 0, "b", 35_000, "c", 80_000)))
     members = spark.range(65_000).select("id", F.explode(starts)).selectExpr("key AS owner", "id + value AS member")
-    assert rows_of(similar_sets(members, 0.3, min_size=5)) == [("a", "b", pytest.approx(0.3, abs=0.04))]
+    assert rows_of(similar_sets(members, 0.3, min_size=5, margin=0.04)) == [("a", "b", pytest.approx(0.3, abs=0.04))]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import brute_force as brute
 from tests.support.build import frame
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, rows_of, rows_through
 from tillwatch import limits
 from tillwatch.functions.geodesy import geodesic_meters
 from tillwatch.functions.times import wall_clock
@@ -93,7 +93,7 @@ def test_coarsening_stays_within_its_tolerance(sightings, largest):
 @pytest.mark.parametrize("limit", [5000, 19_995_000])
 def test_far_pair_counts(sightings, meters, limit):
     expected = [(name, int(np.triu(distances > limit).sum())) for name, distances in meters.items()]
-    assert_same_rows(count_far_pairs(sightings, limit), expected)
+    assert_same_rows(count_far_pairs(sightings, limit), [(name, count) for name, count in expected if count])
 
 
 def test_nearest_earlier_places(sightings):
@@ -165,3 +165,21 @@ def test_billions_of_encounters_between_two_groups_are_counted_without_being_lis
     rows = spark.range(2 * each).withColumns({"group": F.col("id") % 2, "lat": F.lit(1.0), "lon": F.lit(2.0)})
     met = encounters(rows.withColumn("time", time), 100, timedelta(minutes=10))
     assert rows_of(met) == [(0, 1, each**2, start, start + timedelta(milliseconds=2 * each - 1))]
+
+
+def test_estimates_do_not_depend_on_the_size_of_blocks(spark, cramped):
+    def estimates(session) -> tuple:
+        places = [(name, *place, time) for name in ("town", "ring") for time, place in enumerate(SHAPES[name].tolist())]
+        rows = frame(session, "group string, lat double, lon double, time long", places)
+        return farthest_pairs(coarsened(rows, 0.01)).select("group", "meters"), geometric_medians(rows)
+
+    for with_large_blocks, with_small_blocks in zip(estimates(spark), estimates(cramped)):
+        assert_same_rows(with_large_blocks, with_small_blocks, 1e-6)
+
+
+def test_only_points_on_the_rim_of_a_circle_are_measured_in_python(spark):
+    points = frame(spark, "lat double, lon double", [(0.0, step / 10_000) for step in range(1000)])
+    circles = frame(spark, "centre_lat double, centre_lon double, radius_meters int", [(0.0, 0.0, 10_000)])
+    inside = circle_join(points, circles, Grid(50_000))
+    assert 0 < rows_through(inside, "ArrowEvalPython") < 20
+    assert inside.count() == 899

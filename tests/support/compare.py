@@ -36,6 +36,27 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_through(rows: DataFrame, operator: str) -> int:
+    """Run a DataFrame and count the rows that the plan's operators of that name put out."""
+    metric = "pythonNumRowsReceived" if "Python" in operator else "numOutputRows"
+
+    def count(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(operator) else 0
+        return own + sum(count(node.children().apply(at)) for at in range(node.children().size()))
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan())
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a DataFrame and count the rows that it could not skip in Parquet files."""
+    return rows_through(rows, "Scan parquet")
+
+
 def _near(value, tolerance: float):
     return pytest.approx(value, abs=tolerance, rel=1e-12) if isinstance(value, float) else value
 

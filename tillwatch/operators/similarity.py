@@ -42,13 +42,13 @@ def one_swap_pairs(texts: DataFrame) -> DataFrame:
     return variants.join(texts.withColumnRenamed("text", "b"), ["group", "b"], "left_semi").select("group", "a", "b")
 
 
-def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
+def similar_sets(members: DataFrame, threshold: float, min_size: int, margin: float = 1e-9) -> DataFrame:
     """For non-null rows (`owner`, `member`), the owners `a` < `b` with a Jaccard `similarity` of `threshold` or more.
 
     Candidates come from prefix filtering (Xiao, Wang, Lin and Yu, 2008), which misses no pair: with
     members ordered rarest first, two similar sets share a member near the front of both. A member
     of very many sets sorts last and brings no candidates together. Sketches then measure each
-    candidate, and very large sets are given the benefit of their error.
+    candidate, and any that falls short by no more than `margin` is given the benefit of their error.
     """
     members = checkpoint(members.distinct())
     sketch = F.theta_sketch_agg(F.xxhash64("member"), _SKETCH_BITS)
@@ -60,7 +60,6 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFra
         pairs = sets.attach(pairs, [end], owner=end, size=f"size_{end}", sketch=f"sketch_{end}")
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _SKETCH_BITS + 1))
-    margin = F.when(F.col("size_a") + F.col("size_b") > 2**_SKETCH_BITS, 0.04).otherwise(1e-9)
     measured = computed_once(pairs.withColumn("similarity", shared / either), "similarity")
     return measured.where(F.col("similarity") >= threshold - margin).select("a", "b", "similarity")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import geodesy
 from tillwatch.functions.coordinates import curve_position
+from tillwatch.limits import shuffle_partitions
 from tillwatch.operators.joins import HotGroups, Lookup
 from tillwatch.operators.ordered import OrderedGroups
 from tillwatch.scratch import checkpoint
@@ -116,7 +117,7 @@ class BlockTree:
         children = Lookup(self.children(height))
         # All pairs of a group descend from one row, so they must be dealt out again at every level.
         keys = ["group", "left_node", "right_node"]
-        opened = pairs.select(*keys).repartition(pairs.sparkSession.sparkContext.defaultParallelism, *keys)
+        opened = pairs.select(*keys).repartition(shuffle_partitions(pairs), *keys)
         for side in ("left", "right"):
             opened = children.attach(opened, ["group", f"{side}_node"], node=f"{side}_node", circles=side)
         left, right = F.col("left"), F.col("right")

@@ -73,8 +73,8 @@ def circle_join(points: DataFrame, circles: DataFrame, grid: Grid) -> DataFrame:
 
 
 def _within(pairs: DataFrame, ends: tuple[Column, Column, Column, Column], meters: Column) -> DataFrame:
-    """The pairs whose `ends` are at most `meters` apart. Only the borderline ones are measured exactly."""
-    borderline = geodesy.at_most_meters(*ends) > meters
-    exact = geodesy.distance_meters(F.when(borderline, ends[0]), *ends[1:])
-    measured = pairs.where(geodesy.at_least_meters(*ends) <= meters).withColumn("_exact", exact)
-    return measured.where(F.col("_exact").isNull() | (F.col("_exact") <= meters)).drop("_exact")
+    """The pairs whose `ends` are at most `meters` apart. Only the borderline ones leave the JVM to be measured."""
+    certain = geodesy.at_most_meters(*ends) <= meters
+    borderline = pairs.where(~certain & (geodesy.at_least_meters(*ends) <= meters))
+    measured = borderline.withColumn("_exact", geodesy.distance_meters(*ends))
+    return pairs.where(certain).union(measured.where(F.col("_exact") <= meters).drop("_exact"))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import geodesy
 from tillwatch.functions.coordinates import direction, unit_vector
-from tillwatch.limits import BLOCK_PLACES
-from tillwatch.operators.joins import Lookup, lookup_join
+from tillwatch.operators.joins import lookup_join
 from tillwatch.scratch import checkpoint
 
 _AXES = ("x", "y", "z")
@@ -17,7 +16,8 @@ _AXES = ("x", "y", "z")
 _CELL_OCTAVES = 4
 _INNERMOST_RADIANS = 1e-7
 
-_MAX_STEPS = 600
+# Two places of almost equal weight need a few thousand steps. Far more would mean a fault in the iteration.
+_MAX_STEPS = 200_000
 # Distances below this share of the mean count as that share, which keeps the weights finite.
 _SMOOTHING = 1e-3
 # With a slope this small, the mean distance is within twice this share of its minimum.
@@ -71,32 +71,26 @@ def medians_of_vectors(groups: pa.Array) -> pa.Array:
 def _summarised(places: DataFrame, rows: DataFrame) -> DataFrame:
     """Weighted vectors that stand for each group, boundedly many however large the group.
 
-    A large group's places are merged in cells that grow with their distance from a rough centre
+    A group's places are merged in cells that grow with their distance from a rough centre
     (Har-Peled and Mazumdar, "On coresets for k-means and k-median clustering", 2004). There are 25
     doublings from the innermost ring to the whole globe, with some thousands of cells in each.
     """
     vector = unit_vector(F.col("lat"), F.col("lon"))
     vectors = places.withColumns(vector).select("group", *_AXES, "weight")
-    large = Lookup(places.groupBy("group").count().where(F.col("count") > BLOCK_PLACES.of(places)))
-    if not large.size_bytes:
-        return vectors
-
     rough = F.struct(*[F.percentile_approx(value, 0.5, 100).alias(axis) for axis, value in vector.items()])
-    centres = large.attach(rows, ["group"], "left_semi").groupBy("group").agg(rough.alias("rough"))
-    centred = lookup_join(vectors, centres, ["group"], "left")
+    centres = rows.groupBy("group").agg(rough.alias("rough"))
+    centred = lookup_join(vectors, centres, ["group"])
     offsets = [F.col(axis) - F.col("rough")[axis] for axis in _AXES]
     ring = F.floor(F.log2(F.greatest(F.sqrt(sum(offset * offset for offset in offsets)), F.lit(_INNERMOST_RADIANS))))
     cell = [F.floor(offset / F.pow(2, ring - _CELL_OCTAVES)) for offset in offsets]
     centroid = [(F.sum(F.col(axis) * F.col("weight")) / F.sum("weight")).alias(axis) for axis in _AXES]
-    merged = centred.where(F.col("rough").isNotNull()).groupBy("group", ring, *cell)
-    merged = merged.agg(*centroid, F.sum("weight").alias("weight")).select(*vectors.columns)
-    return centred.where(F.col("rough").isNull()).drop("rough").unionByName(merged)
+    return centred.groupBy("group", ring, *cell).agg(*centroid, F.sum("weight").alias("weight")).select(*vectors.columns)
 
 
 def _descend(
     points: np.ndarray, share: np.ndarray, sizes: np.ndarray, centres: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Weiszfeld's iteration on the sphere. Returns each group's final centre and mean angle."""
+    """Weiszfeld's iteration on the sphere, until every slope is level. Returns each group's centre and mean angle."""
     mean = np.empty(len(sizes))
     active = np.arange(len(sizes))
     for _ in range(_MAX_STEPS):
@@ -111,10 +105,10 @@ def _descend(
 
         moving = np.linalg.norm(slope, axis=1) > _LEVEL_SLOPE
         if not moving.any():
-            break
+            return centres, mean
         kept = np.repeat(moving, sizes)
         points, share, sizes, active = points[kept], share[kept], sizes[moving], active[moving]
-    return centres, mean
+    raise ArithmeticError(f"The medians of {len(active)} groups did not settle in {_MAX_STEPS} steps")
 
 
 def _best_start(points: np.ndarray, share: np.ndarray) -> np.ndarray:

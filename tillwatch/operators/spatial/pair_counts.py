@@ -1,5 +1,7 @@
 """How many pairs of a group's sightings lie far apart, counted without forming the pairs."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,18 +13,21 @@ from tillwatch.operators.spatial.blocks import BlockTree, enclosing_radius, pack
 from tillwatch.scratch import checkpoint
 
 _FANOUT = 16
-_STRIP_POINTS = 64
+_STRIP_POINTS = 16
+# Pairs of strips are worked off in portions of this size, which bounds a task's memory.
+_PORTION = 8_192
 
 
 def count_far_pairs(sightings: DataFrame, meters: float) -> DataFrame:
     """For sightings (`group`, `lat`, `lon`, `time`), each group's unordered `far_pairs` above `meters`.
 
     Times play no part. Two circles wholly beyond the limit add the product of their weights.
+    A group without far pairs has no row.
     """
     points = F.col("points")
     blocks = pack_sightings(sightings, BLOCK_PLACES.of(sightings))
-    spread_out = F.when(2 * enclosing_radius() > meters, points).otherwise(F.array())
-    counted = blocks.withColumn("far_pairs", F.shiftright(_far_pairs(spread_out, spread_out, meters), 1))
+    blocks = blocks.where(~F.col("alone") | (2 * enclosing_radius() > meters))
+    counted = blocks.withColumn("far_pairs", F.shiftright(_far_pairs(points, points, meters), 1))
     counted = checkpoint(counted.withColumn("points", F.when(~F.col("alone"), points)))
     counts = counted.select("group", "far_pairs")
 
@@ -36,46 +41,71 @@ def count_far_pairs(sightings: DataFrame, meters: float) -> DataFrame:
     if tree.depth:
         tiles = tree.with_points(pairs)
         counts = counts.union(tiles.select("group", _far_pairs(F.col("left_points"), F.col("right_points"), meters)))
-    return counts.groupBy("group").agg(F.sum("far_pairs").alias("far_pairs"))
+    return counts.groupBy("group").agg(F.sum("far_pairs").alias("far_pairs")).where(F.col("far_pairs") > 0)
 
 
 def _far_pairs(left: Column, right: Column, meters: float) -> Column:
     """The pairs of one sighting from each block that are more than `meters` apart."""
 
     def count(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array([_count_blocks(*pair, meters) for pair in zip(_matrices(left), _matrices(right))], pa.int64())
+        return pa.array(far_pairs_between(left, right, meters))
 
     return F.arrow_udf(count, "long")(left, right)
 
 
-def _matrices(blocks: pa.Array) -> list[np.ndarray]:
-    """Each block as rows of x, y, z, lat, lon and weight."""
-    lat, lon, weight = (blocks.flatten().field(name).to_numpy() for name in ("lat", "lon", "weight"))
-    points = np.column_stack([geodesy.earth_centred(lat, lon), lat, lon, weight])
-    return np.split(points, np.cumsum(blocks.value_lengths().to_numpy())[:-1])
+def far_pairs_between(left_blocks: pa.Array, right_blocks: pa.Array, meters: float) -> np.ndarray:
+    """Inside a task, the far pairs between each two blocks. All blocks of a batch advance together, strip by strip."""
+    left, right = _strips(left_blocks), _strips(right_blocks)
+    ends = np.cumsum(left.per_block * right.per_block)
+    totals = np.zeros(len(ends), np.int64)
+    for start in range(0, ends[-1], _PORTION):
+        number = np.arange(start, min(start + _PORTION, ends[-1]))
+        tile = ends.searchsorted(number, side="right")
+        a, b = np.divmod(ends[tile] - 1 - number, right.per_block[tile])
+        np.add.at(totals, tile, _count_strips(left, left.first[tile] + a, right, right.first[tile] + b, meters))
+    return totals
+
 
+class _Strips(NamedTuple):
+    """Blocks cut into runs of consecutive points, each inside a ball. A short run is filled with weightless copies."""
 
-def _count_blocks(left: np.ndarray, right: np.ndarray, meters: float) -> int:
-    """Take `left` in short strips. Only the points of `right` about `meters` from a strip meet its points."""
+    first: np.ndarray
+    per_block: np.ndarray
+    degrees: np.ndarray
+    xyz: np.ndarray
+    weight: np.ndarray
+    centre: np.ndarray
+    radius: np.ndarray
+
+
+def _strips(blocks: pa.Array) -> _Strips:
+    lat, lon, weight = (blocks.flatten().field(name).to_numpy() for name in ("lat", "lon", "weight"))
+    sizes = blocks.value_lengths().to_numpy().astype(np.int64)
+    per_block = -(-sizes // _STRIP_POINTS)
+    first = np.cumsum(per_block) - per_block
+    block = np.repeat(np.arange(len(sizes)), per_block)[:, None]
+    offset = (np.arange(len(block))[:, None] - first[block]) * _STRIP_POINTS + np.arange(_STRIP_POINTS)
+    point = (np.cumsum(sizes) - sizes)[block] + np.minimum(offset, sizes[block] - 1)
+    xyz = geodesy.earth_centred(lat, lon)[point]
+    centre = xyz.mean(axis=1)
+    radius = np.linalg.norm(xyz - centre[:, None], axis=2).max(axis=1)
+    weight = np.where(offset < sizes[block], weight[point], 0)
+    return _Strips(first, per_block, np.column_stack([lat, lon])[point], xyz, weight, centre, radius)
+
+
+def _count_strips(left: _Strips, a: np.ndarray, right: _Strips, b: np.ndarray, meters: float) -> np.ndarray:
+    """The far pairs between strips `a` and `b`. Points meet only where the balls lie about `meters` apart."""
     surely_near, surely_far = geodesy.chord_bounds(meters)
-    right_weight = right[:, 5].astype(np.int64)
-    total = 0
-    for start in range(0, len(left), _STRIP_POINTS):
-        strip = left[start : start + _STRIP_POINTS]
-        weight = strip[:, 5].astype(np.int64)
-        centre = strip[:, :3].mean(axis=0)
-        own, other = strip[:, :3] - centre, right[:, :3] - centre
-        own_squared, other_squared = np.einsum("ij,ij->i", own, own), np.einsum("ij,ij->i", other, other)
-        radius, away = np.sqrt(own_squared.max()), np.sqrt(other_squared)
-
-        beyond = away - radius > surely_far
-        total += int(weight.sum()) * int(right_weight[beyond].sum())
-        edge = np.flatnonzero(~beyond & (away + radius > surely_near))
-        if len(edge):
-            squared = own_squared[:, None] + other_squared[edge] - 2 * own @ other[edge].T
-            far = squared > surely_far**2
-            i, j = np.nonzero(~far & (squared > max(surely_near, 0) ** 2))
-            if len(i):
-                far[i, j] = geodesy.geodesic_meters(*strip[i, 3:5].T, *right[edge[j], 3:5].T) > meters
-            total += int(weight @ (far @ right[edge, 5]).astype(np.int64))
-    return total
+    apart, spread = np.linalg.norm(left.centre[a] - right.centre[b], axis=1), left.radius[a] + right.radius[b]
+    beyond = apart - spread > surely_far
+    counts = np.where(beyond, left.weight[a].sum(axis=1) * right.weight[b].sum(axis=1), 0)
+
+    edge = ~beyond & (apart + spread > surely_near)
+    a, b = a[edge], b[edge]
+    own, other = left.xyz[a] - left.centre[a, None], right.xyz[b] - left.centre[a, None]
+    squared = (own**2).sum(axis=2)[:, :, None] + (other**2).sum(axis=2)[:, None] - 2 * own @ other.swapaxes(1, 2)
+    far = squared > surely_far**2
+    pair, i, j = np.nonzero(~far & (squared > max(surely_near, 0) ** 2))
+    far[pair, i, j] = geodesy.geodesic_meters(*left.degrees[a[pair], i].T, *right.degrees[b[pair], j].T) > meters
+    counts[edge] = np.einsum("pi,pij,pj->p", left.weight[a], far, right.weight[b])
+    return counts

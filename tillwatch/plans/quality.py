@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.coordinates import has_location
 from tillwatch.functions.fields import without_carriage_return
 from tillwatch.functions.times import parse_time, wall_clock
+from tillwatch.limits import shuffle_partitions
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.ordered import OrderedGroups
 from tillwatch.plans.staging import is_header
@@ -68,8 +69,8 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float = 0.002)
     counts only those, so the many rare values are never shuffled.
     """
     text = rows.select(*[F.col(name).cast(TEXT) for name in columns])
-    # Each partition sends one summary to a single merge, so there should be no more of them than cores.
-    summary = text.coalesce(rows.sparkSession.sparkContext.defaultParallelism).freqItems(list(columns), share / 2)
+    # Each partition sends one summary to a single merge, so there should be no more of them than a shuffle has.
+    summary = text.coalesce(shuffle_partitions(rows)).freqItems(list(columns), share / 2)
     candidates = summary.toDF(*columns).unpivot([], list(columns), "column_name", "values")
     candidates = candidates.select("column_name", F.explode("values").alias("value")).dropna()
     keys = ["column_name", "value"]

@@ -1,14 +1,14 @@
 """Filters that reach the scan."""
 
-from tests.support.compare import column, executed_plan
+from tests.support.compare import column, rows_scanned
 from tillwatch.operators.filters import pruned_to
 
 
 def test_few_values_are_pushed_into_the_scan_and_many_keep_every_row(spark, tmp_path):
-    spark.range(3000).write.parquet(str(tmp_path / "table"))
+    spark.range(3000, numPartitions=60).write.parquet(str(tmp_path / "table"))
     table = spark.read.parquet(str(tmp_path / "table"))
     pruned = pruned_to(table, spark.range(0, 3000, 100), "id")
     assert column(pruned, "id") == list(range(0, 3000, 100))
-    assert "PushedFilters: [In(id" in executed_plan(pruned)
+    assert rows_scanned(pruned) == 1500
     assert pruned_to(table, spark.range(2000), "id").count() == 3000
     assert pruned_to(table, spark.range(0), "id").isEmpty()

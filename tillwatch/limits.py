@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -12,9 +12,10 @@ class Limit:
     setting: str
     default: int
 
-    def of(self, rows: DataFrame) -> int:
-        """The value in force in the session that owns `rows`."""
-        return int(rows.sparkSession.conf.get(self.setting, str(self.default)))
+    def of(self, owner: DataFrame | SparkSession) -> int:
+        """The value in force in a session, or in that of a DataFrame."""
+        spark = owner.sparkSession if isinstance(owner, DataFrame) else owner
+        return int(spark.conf.get(self.setting, str(self.default)))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -31,6 +32,9 @@ BROADCAST_BYTES = Limit("spark.tillwatch.broadcastBytes", 64 * 1024 * 1024)
 # With this many buckets, transaction tables keep a bucketed copy of their ids for large loads. 0 keeps none.
 ID_BUCKETS = Limit("spark.tillwatch.idBuckets", 0)
 
+# A larger delivery is checked for bare CR line ends before it is read, so that it can still be split among tasks.
+WHOLE_FILE_BYTES = Limit("spark.tillwatch.wholeFileBytes", 16 * 1024 * 1024)
+
 # The most places that distance searches pack into one row.
 BLOCK_PLACES = Limit("spark.tillwatch.blockPlaces", 4096)
 

@@ -1,9 +1,13 @@
 """Deciding where filters run: above costly columns, or down in the scan."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MAX_LISTED_VALUES = 1000
+# Parquet skips data by each value of a list this short, but only by the least and greatest of a longer one.
+_VALUES_PER_LIST = 10
 
 
 def computed_once(rows: DataFrame, *names: str) -> DataFrame:
@@ -16,10 +20,24 @@ def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     return passed.select(*rows.columns)
 
 
-def pruned_to(table: DataFrame, batch: DataFrame, name: str) -> DataFrame:
-    """At least the rows whose non-null column `name` has a value that occurs in `batch`.
+def may_occur_in(batch: DataFrame, name: str) -> Column:
+    """A condition that holds at least where column `name` has a value, or a null, that occurs in `batch`.
 
-    Few enough values are listed in a filter, with which the scan skips the other files and pages.
+    Few enough values are listed in it, so that a scan skips the other files and pages.
     """
     values = [value for (value,) in batch.select(name).distinct().take(_MAX_LISTED_VALUES + 1)]
-    return table.where(F.col(name).isin(values)) if len(values) <= _MAX_LISTED_VALUES else table
+    if len(values) > _MAX_LISTED_VALUES:
+        return F.lit(True)
+    listed = _any_of(F.col(name), [value for value in values if value is not None])
+    return listed | F.isnull(name) if None in values else listed
+
+
+def pruned_to(table: DataFrame, batch: DataFrame, name: str) -> DataFrame:
+    """At least the rows whose column `name` has a value that occurs in `batch`."""
+    return table.where(may_occur_in(batch, name))
+
+
+def _any_of(column: Column, values: Sequence) -> Column:
+    if len(values) <= _VALUES_PER_LIST:
+        return column.isin(values)
+    return _any_of(column, values[::2]) | _any_of(column, values[1::2])

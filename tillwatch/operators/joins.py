@@ -11,9 +11,9 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from tillwatch.limits import BROADCAST_BYTES, HOT_GROUP_ROWS
 from tillwatch.operators.bloom import BloomFilter
-from tillwatch.scratch import checkpoint
+from tillwatch.scratch import checkpoint, observed
 
-# A group that is not among this many largest holds a negligible share of the rows and is left whole.
+# So many hot groups are known one by one. If there are more, every other group is cut like the smallest of these.
 MAX_HOT_GROUPS = 5_000
 # Beyond this many pieces in all, pieces grow instead of multiplying.
 MAX_PIECES = 20_000
@@ -40,6 +40,8 @@ class HotGroups:
     keys: Sequence[str]
     sizes: dict[int, int]
     piece_rows: int
+    # The most rows of a hot group that `sizes` has no room for, or 0 if it lists them all.
+    unlisted_size: int = 0
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], row_cost: int = 1) -> "HotGroups":
@@ -49,15 +51,17 @@ class HotGroups:
         counts = rows.select(*keys).sample(rate, seed=0).groupBy(F.xxhash64(*keys)).count()
         largest = counts.where(F.col("count") > piece_rows * rate).orderBy(F.desc("count")).take(MAX_HOT_GROUPS)
         sizes = {key_hash: round(count / rate) for key_hash, count in largest}
-        return cls(keys, sizes, max(piece_rows, sum(sizes.values()) // MAX_PIECES))
+        if len(sizes) < MAX_HOT_GROUPS:
+            return cls(keys, sizes, max(piece_rows, sum(sizes.values()) // MAX_PIECES))
+        return cls(keys, sizes, max(piece_rows, rows.count() // MAX_PIECES), unlisted_size=min(sizes.values()))
 
     def __bool__(self) -> bool:
         return bool(self.sizes)
 
     def holds_row(self) -> Column:
-        """Whether a row belongs to one of the groups."""
-        if not self:
-            return F.lit(False)
+        """Whether a row may belong to one of the groups."""
+        if not self or self.unlisted_size:
+            return F.lit(bool(self))
         # One SQL string: `isin` would make a call into the JVM for every value.
         keys, hashes = ", ".join(f"`{key}`" for key in self.keys), ", ".join(f"{value}L" for value in self.sizes)
         return F.expr(f"xxhash64({keys}) IN ({hashes})")
@@ -88,15 +92,17 @@ class HotGroups:
         pieces = side.sparkSession.createDataFrame(pa.table({"_hash": list(self.sizes), "_pieces": counts}))
         # `pieces` has at most MAX_HOT_GROUPS rows.
         planned = side.withColumn("_hash", F.xxhash64(*self.keys)).join(F.broadcast(pieces), "_hash", "left")
-        return planned.select(*side.columns, salt(F.coalesce("_pieces", F.lit(1))).alias(*self.salt))
+        unlisted = F.lit(max(math.ceil(self.unlisted_size / self.piece_rows), 1))
+        return planned.select(*side.columns, salt(F.coalesce("_pieces", unlisted)).alias(*self.salt))
 
 
 class Lookup:
     """A join side that is computed once and measured, to be attached to larger, perhaps skewed, DataFrames."""
 
     def __init__(self, rows: DataFrame):
+        rows, size = observed(rows, **_size_of(rows))
         self.rows = checkpoint(rows)
-        self.row_count, self.size_bytes = _measured(self.rows)
+        self.row_count, self.size_bytes = size.get["rows"], size.get["bytes"]
 
     def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "inner", **renamed: str) -> DataFrame:
         """Join it to `rows`: broadcast if it is small enough, else salted. `renamed` renames its columns."""
@@ -119,7 +125,7 @@ def sparse_join(table: DataFrame, batch: DataFrame, keys: Sequence[str], how: st
     A batch that is too large to broadcast costs the table a second scan instead of a shuffle: only
     the rows that a Bloom filter lets through are joined, and the others stay where they are.
     """
-    row_count, size_bytes = _measured(batch)
+    row_count, size_bytes = batch.agg(*_size_of(batch).values()).first()
     if size_bytes <= BROADCAST_BYTES.of(batch):
         return join_on(table, F.broadcast(batch), keys, how)
     bloom = BloomFilter.within_limit(batch, keys, row_count)
@@ -161,10 +167,10 @@ def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str])
             raise TypeError(f"Join key {key} must have the same type on both sides")
 
 
-def _measured(rows: DataFrame) -> tuple[int, int]:
-    """The number of rows and roughly their size in bytes."""
+def _size_of(rows: DataFrame) -> dict[str, Column]:
+    """Aggregates for the number of rows and roughly their size in bytes."""
     row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
-    return tuple(rows.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes + _WORD_BYTES))).first())
+    return {"rows": F.count("*"), "bytes": F.coalesce(F.sum(row_bytes + _WORD_BYTES), F.lit(0))}
 
 
 def _bytes(value: Column, data_type: DataType) -> Column:

@@ -7,7 +7,9 @@ from contextlib import contextmanager
 from posixpath import normpath
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from tillwatch.sources.folders import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -32,10 +34,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_path(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A path to write to, inside a new subfolder of the shared folder that is removed when the block ends."""
+    with Location(spark, shared_folder(spark)).temporary_folder(purpose) as folder:
+        yield (folder / purpose).path
+
+
+def observed(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and aggregates that the first action on them takes on the side. Reading those waits for it."""
+    observation = Observation()
+    return rows.observe(observation, *[value.alias(name) for name, value in measures.items()]), observation
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into the shared folder, and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    saved = rows.checkpoint()
+    execution = saved._jdf.queryExecution()
+    if execution.analyzed().stats().sizeInBytes() < 2**63:
+        return saved
+    # A checkpoint inherits its plan's size estimate, which every join multiplies. In a loop that number
+    # soon has millions of digits and takes longer to compute than the rows, so a useless one is dropped.
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), saved._jdf.schema(), False), spark)
 
 
 @contextmanager

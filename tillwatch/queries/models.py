@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.models import anomalies, linkage, scoring, zones
+from tillwatch.plans.backtest import backtest_thresholds
 from tillwatch.scratch import new_folder
 from tillwatch.sources.dataset import fraud_reviews, stored_transactions
 
@@ -39,3 +40,9 @@ def user_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_user_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every email with the person that it most likely belongs to."""
     return linkage.resolve_identities(stored_transactions(spark, data_dir))
+
+
+def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much confirmed fraud the distance and hotspot rules catch at each threshold, and with how many false alarms."""
+    labels = scoring.fraud_labels(fraud_reviews(spark, data_dir))
+    return backtest_thresholds(stored_transactions(spark, data_dir), labels)

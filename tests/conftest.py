@@ -1,4 +1,4 @@
-"""Two sessions on one local Spark: an ordinary one, and one that treats tiny data as if it were huge."""
+"""Sessions on one local Spark: an ordinary one, and others that treat tiny data as if it were huge."""
 
 from contextlib import contextmanager
 from itertools import count
@@ -37,6 +37,7 @@ def cramped(spark) -> SparkSession:
     session.conf.set(limits.HOT_GROUP_ROWS.setting, 40)
     session.conf.set(limits.BROADCAST_BYTES.setting, 0)
     session.conf.set(limits.ID_BUCKETS.setting, 3)
+    session.conf.set(limits.WHOLE_FILE_BYTES.setting, 0)
     session.conf.set(limits.BLOCK_PLACES.setting, 6)
     session.conf.set(limits.TASK_EDGES.setting, 8)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -44,21 +45,30 @@ def cramped(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def many_files(spark) -> SparkSession:
+    """A session that spreads even a small write over sixteen files, so that skipping them can be seen."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    return session
+
+
 @pytest.fixture
 def stop_after(monkeypatch):
     """A block in which a job dies after some table writes, with the files of the next one already on disk."""
 
     @contextmanager
     def stopping(writes: int):
-        commit, attempts = Location.touch, count()
+        commit, attempts = Location.publish, count()
 
-        def touch(marker: Location) -> None:
+        def publish(version: Location, content: bytes) -> None:
             if next(attempts) >= writes:
                 raise InterruptedError("stopped by the test")
-            commit(marker)
+            commit(version, content)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-            patch.setattr(Location, "touch", touch)
+            patch.setattr(Location, "publish", publish)
             yield
 
     return stopping

@@ -1,12 +1,14 @@
 """Loads are all or nothing, can be repeated, and survive a stop. The faulty records are made up for the tests."""
 
 import logging
+from pathlib import Path
 
 import pytest
 
-from tests.support.build import csv_record, staged, stored, write_csv
+from tests.support.build import csv_record, frame, staged, stored, write_csv
 from tests.support.compare import assert_same_rows, column, rows_of
 from tillwatch.plans import loading
+from tillwatch.queries import loads
 from tillwatch.schema import STORED
 from tillwatch.sources.deliveries import DeliveryFolder
 from tillwatch.sources.tables import Table
@@ -30,6 +32,52 @@ def source(spark, tmp_path) -> DeliveryFolder:
     return DeliveryFolder(spark, str(inbox))
 
 
+def logged_account(spark, caplog):
+    (warning,) = [record for record in caplog.records if record.levelno == logging.WARNING]
+    return spark.read.parquet(warning.args[-1])
+
+
+@pytest.mark.parametrize("query", [loads.ingest_csv, loads.ingest_and_report])
+def test_every_faulty_file_is_reported_and_nothing_staged_is_left(spark, tmp_path, caplog, query):
+    lines = [(file_id, 2, csv_record(f"F{file_id}", amount="abc" if file_id else "1")) for file_id in range(51)]
+    frame(spark, "file_id long, line_no long, line string", lines).write.parquet(f"{tmp_path}/csv_lines.parquet")
+    stored(spark, {}).write.parquet(f"{tmp_path}/stored_transactions.parquet")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    query(spark, str(tmp_path))
+    assert column(loading.failures_in(logged_account(spark, caplog)), "error") == ["line_no 2: bad value in amount"] * 50
+    assert not [path for path in set(shared.iterdir()) - before if path.name.startswith(("staging", "deliveries"))]
+
+
+def test_every_file_and_every_record_of_a_loaded_one_gets_a_receipt(spark, tmp_path, source, table):
+    table.append(stored(spark, {}))
+    (tmp_path / "inbox" / "3.csv").rename(tmp_path / "inbox" / "_3.csv")
+    (tmp_path / "inbox" / "empty.csv").touch()
+    receipts = loading.receipts_table(spark, str(tmp_path / "receipts"))
+    loading.load_csv(source, table, receipts)
+    outcomes = {
+        "1.csv": ["unreadable"],
+        "2.csv": ["loaded", "invalid", "inserted", "duplicate"],
+        "_3.csv": ["loaded", "inserted", "invalid"],
+        "4.csv": ["unstorable"],
+        "5.csv": ["loaded"],
+        "6.csv": ["loaded", "duplicate", "already_stored", "inserted"],
+        "empty.csv": ["loaded"],
+    }
+    expected = [(name, *numbered) for name, listed in outcomes.items() for numbered in enumerate(listed)]
+    assert_same_rows(receipts.read().drop("transaction_id"), expected)
+
+
+def test_a_glob_that_is_resumed_lists_each_file_once(spark, tmp_path, table):
+    source = DeliveryFolder(spark, f"{tmp_path}/inbox/*.csv")
+    load = loading.ResumableLoad(source, table, loading.ledger_table(spark, str(tmp_path / "ledger")))
+    write_csv(tmp_path / "inbox" / "notes.txt", "not a delivery")
+    for name in ("1.csv", "_2.csv"):
+        write_csv(tmp_path / "inbox" / name, csv_record(name))
+        load.run()
+    assert_same_rows(load.run().select("delivery", "inserted_rows"), [("1.csv", 1), ("_2.csv", 1)])
+
+
 def test_faulty_files_store_nothing_and_the_first_valid_row_wins(spark, source, table, caplog):
     table.append(stored(spark, {"agent_name": "stored"}))
     with caplog.at_level(logging.INFO, "tillwatch"):
@@ -44,7 +92,7 @@ def test_faulty_files_store_nothing_and_the_first_valid_row_wins(spark, source,
     ]
     expected = [("T0", "stored"), ("A", "first"), ("B", "Desk"), ("D", "Desk")]
     assert_same_rows(table.read().select("transaction_id", "agent_name"), expected)
-    assert "Load 1.csv stores nothing: line_no 3: bad value in amount" in caplog.messages
+    assert_same_rows(logged_account(spark, caplog), account)
     assert "Inserted 3 rows; 2 of 6 loads failed" in caplog.messages
 
 

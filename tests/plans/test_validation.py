@@ -118,7 +118,8 @@ def test_every_row_is_clean_rejected_or_counted_as_left_out(spark):
         {"email": "NOT AN EMAIL", "phone_number": None},
     )
     assert column(validation.clean_rows(rows), "row_id") == [0]
-    assert validation.count_left_out(rows) == validation.LeftOut(rows=2, missing_ids=1, bad_times=2)
+    clean, left_out = validation.clean_and_count(rows)
+    assert (column(clean, "row_id"), left_out) == ([0], validation.LeftOut(rows=2, missing_ids=1, bad_times=2))
     assert rows_of(validation.rejected_rows(rows).select("email", "reject_reason")) == [
         ("user@x.example", "phone"),
         (None, "email"),

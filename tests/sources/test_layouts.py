@@ -6,18 +6,17 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support.build import stored
-from tests.support.compare import assert_same_rows, column
-from tillwatch.sources.layouts import Box, SortedCopies, SpatialCopy, fingerprint
+from tests.support.build import staged, stored
+from tests.support.compare import assert_same_rows, column, rows_scanned
+from tillwatch.plans import loading, reports
+from tillwatch.sources.layouts import Box, Search, SortedCopies, SpatialCopy, fingerprint
+from tillwatch.sources.transactions import TransactionTable
 
 SIZE = 800
 
 
 @pytest.fixture(scope="module")
-def transactions(spark) -> DataFrame:
-    many_files = spark.newSession()
-    many_files.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    many_files.conf.set("spark.sql.shuffle.partitions", 16)
+def transactions(many_files) -> DataFrame:
     pick = random.Random(0)
     rows = [
         {
@@ -41,11 +40,6 @@ def copies(transactions, tmp_path_factory) -> SortedCopies:
     return copies
 
 
-def rows_scanned(rows: DataFrame) -> int:
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
-
-
 @pytest.mark.parametrize(
     ("copy", "condition"),
     [
@@ -80,3 +74,47 @@ def test_a_box_folds_coordinates_and_may_span_the_date_line(spark, tmp_path):
 
 def test_the_fingerprint_notices_a_value_that_moved_to_a_null_neighbour(spark):
     assert fingerprint(stored(spark, {"lat": 1, "lon": None})) != fingerprint(stored(spark, {"lat": None, "lon": 1}))
+
+
+def test_the_yearly_report_skips_the_older_files_of_an_appended_table(transactions, tmp_path):
+    table, as_of = TransactionTable(transactions.sparkSession, str(tmp_path)), datetime(2024, 11, 15)
+    table.append(transactions)
+    leaders = reports.top_agents(reports.past_year(table, as_of), as_of=as_of)
+    assert 0 < rows_scanned(leaders) < SIZE / 3
+    assert_same_rows(leaders, reports.top_agents(transactions, as_of=as_of))
+
+
+def test_rows_are_fetched_by_id_from_their_own_days_only(transactions, copies):
+    wanted = transactions.where("transaction_id = 'T7'")
+    near = copies.by_status_and_time.read_near(wanted)
+    assert 0 < rows_scanned(near) < SIZE / 3
+    assert_same_rows(near, wanted)
+
+
+def test_a_load_adds_only_its_own_rows_to_the_copies(transactions, tmp_path):
+    copies = SortedCopies(transactions.sparkSession, str(tmp_path))
+    copies.by_status_and_time.append(transactions)
+    copies.refresh()
+    files = set(copies.by_email.read().inputFiles())
+    arrivals = staged(transactions.sparkSession, *[{"email": f"user{number % 40}@x.example"} for number in range(SIZE)])
+    loading.load_staged(arrivals, copies.by_status_and_time)
+    assert files < set(copies.by_email.read().inputFiles())
+    searches = {
+        "email = 'user21@x.example'": Search(email="user21@x.example"),
+        "lat BETWEEN 15 AND 16.5 AND lon BETWEEN 76.5 AND 79": Search(area=Box(15, 16.5, 76.5, 79)),
+    }
+    for condition, search in searches.items():
+        assert 0 < rows_scanned(copies.lookup(search)) < 2 * SIZE / 3
+        assert_same_rows(copies.lookup(search), copies.by_status_and_time.read().where(condition))
+
+
+def test_a_copy_that_is_behind_is_not_used_and_catches_up_with_merges(spark, tmp_path):
+    copies, rows = SortedCopies(spark, str(tmp_path)), stored(spark, {}, {}, {})
+    table = copies.by_status_and_time
+    table.append(rows)
+    copies.refresh()
+    table.merge(stored(spark, {"agent_name": "Other"}), removing=rows.where("transaction_id = 'T1'"))
+    for step in (lambda: None, copies.refresh, table.compact, copies.refresh):
+        step()
+        assert copies.by_agent.has_caught_up_with(table) == (step == copies.refresh)
+        assert column(copies.lookup(Search(agent_name="Desk")), "transaction_id") == ["T2"]

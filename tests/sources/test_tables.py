@@ -1,5 +1,8 @@
 """Tables take each write whole or not at all."""
 
+import json
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,6 +11,7 @@ from tests.support.build import frame, stored
 from tests.support.compare import assert_same_rows, column, executed_plan
 from tillwatch import limits
 from tillwatch.schema import FIELDS
+from tillwatch.sources.folders import Location
 from tillwatch.sources.tables import Table, WriteConflictError
 from tillwatch.sources.transactions import TransactionTable
 
@@ -55,6 +59,18 @@ def test_a_labelled_write_happens_once(table):
     assert column(table.read(), "key") == ["a"]
 
 
+def test_a_write_reads_one_list_of_writes_and_compaction_shortens_it(table, monkeypatch):
+    for number in range(5):
+        table.append(rows(table, (str(number), 1)))
+    read, opened = Location.read, []
+    monkeypatch.setattr(Location, "read", lambda file: opened.append(file.path) or read(file))
+    table.append(rows(table, ("a", 1)))
+    assert len(opened) == 1
+    table.compact()
+    table.append(rows(table, ("b", 1)))
+    assert [sum(map(len, json.loads(Path(opened[at]).read_text()).values())) for at in (0, -1)] == [5, 1]
+
+
 def test_a_write_that_fails_or_is_never_marked_stays_invisible(table, stop_after):
     table.append(rows(table, ("a", 1)))
     with pytest.raises(Exception, match="broken row"):

@@ -22,3 +22,17 @@ def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match="all executors share"):
         scratch.shared_folder(spark)
+
+
+def test_size_estimates_do_not_compound_in_a_loop(spark):
+    rows = spark.range(3)
+    for _ in range(8):
+        rows = scratch.checkpoint(rows.join(rows, "id"))
+    assert rows.count() == 3
+    assert rows._jdf.queryExecution().analyzed().stats().sizeInBytes() < 2**63
+
+
+def test_a_temporary_path_is_gone_after_its_block(spark):
+    with scratch.temporary_path(spark, "trial") as path:
+        spark.range(1).write.parquet(path)
+    assert not Path(path).parent.exists() and Path(path).parents[1].exists()

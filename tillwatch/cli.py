@@ -1,53 +1,56 @@
 """Load payment transactions and report fraud signals."""
 
 import argparse
+import csv
 import importlib
 import logging
 import os
+import sys
 from collections.abc import Sequence
 from datetime import datetime
+from typing import TextIO
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.plans import loading, reports
 from tillwatch.plans.daily_run import ingest_and_report
 from tillwatch.plans.quality import audit_ids
+from tillwatch.scratch import checkpoint
 from tillwatch.session import build_session
 from tillwatch.sources.database import DatabaseTable
 from tillwatch.sources.deliveries import DeliveryFolder
-from tillwatch.sources.tables import Table
+from tillwatch.sources.layouts import Box, Search, SortedCopies
 from tillwatch.sources.transactions import TransactionTable
 from tillwatch.streaming.loading import IngestStream
 
 # Read from the environment so that it shows in neither the process list nor Spark's plans.
 PASSWORD_VARIABLE = "TILLWATCH_DATABASE_PASSWORD"
 
-_SHOWN_ROWS = 100
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. Its result is printed, or written as Parquet if `--output` is given."""
+    """Run one command. Its whole result is printed, or written as Parquet if `--output` is given."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillwatch").setLevel(logging.INFO)
-    result = options.command(build_session(), options)
-    if result is not None and options.output:
-        result.write.parquet(options.output)
-    elif result is not None:
-        result.show(_SHOWN_ROWS, truncate=False)
+    options.command(build_session(), options)
 
 
-def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Load CSV deliveries and summarise the three fraud reports."""
+def run(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load CSV deliveries and summarise the three fraud reports. Fails at the end if any delivery was refused."""
     target = _database(spark, options.target) or options.target
     thresholds = options.failure_threshold, options.agent_limit, options.as_of
-    return ingest_and_report(spark, options.source, target, *thresholds, errors=options.errors)
+    outcome = ingest_and_report(spark, options.source, target, *thresholds, options.errors, options.receipts)
+    _deliver(outcome.summary, options.output)
+    _fail_on(outcome.failures)
 
 
-def load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Load the deliveries that the ledger does not list yet, and show the ledger."""
+def load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the deliveries that the ledger does not list yet, and show it. Fails at the end if any was refused."""
     table, ledger = TransactionTable(spark, options.table), loading.ledger_table(spark, options.ledger)
-    return loading.ResumableLoad(DeliveryFolder(spark, options.source), table, ledger).run().orderBy("delivery")
+    earlier = ledger.read()
+    entries = loading.ResumableLoad(DeliveryFolder(spark, options.source), table, ledger).run()
+    _deliver(entries.orderBy("delivery"), options.output)
+    _fail_on(loading.failures_in(entries).join(earlier, "delivery", "left_anti"))
 
 
 def watch(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -57,25 +60,67 @@ def watch(spark: SparkSession, options: argparse.Namespace) -> None:
     job.start(lines, options.progress, options.interval, options.compact_every).awaitTermination()
 
 
-def report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Compute the three fraud reports in full."""
+def report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compute the three fraud reports in full, each with its largest measure first."""
     chosen = reports.FraudReports(options.failure_threshold, options.agent_limit, options.as_of)
-    return chosen.in_full(_transactions(spark, options.target))
+    database = _database(spark, options.target)
+    transactions = checkpoint(database.read()) if database else _existing_table(spark, options.target)
+    if options.output:
+        _deliver(chosen.in_full(transactions), options.output)
+        return
+    for found in chosen.each(transactions):
+        print(f"{found.name}: {found.size} rows")
+        _print(found.in_order(), sys.stdout)
 
 
-def audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Count the table's rows and distinct ids."""
-    return audit_ids({"transactions": _transactions(spark, options.target)}, stored="transactions")
+    table = _database(spark, options.target) or _existing_table(spark, options.target)
+    _deliver(audit_ids({"transactions": table.read()}, stored="transactions"), options.output)
+
+
+def index(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give the table sorted copies for lookups by user, agent and place. Later loads keep them current."""
+    SortedCopies(spark, _existing_table(spark, options.table).path).refresh()
+
+
+def lookup(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fetch the transactions that meet all the given conditions."""
+    area = Box(*options.area) if options.area else None
+    search = Search(options.email, options.agent, options.status, area, options.since, options.before)
+    _deliver(SortedCopies(spark, _existing_table(spark, options.table).path).lookup(search), options.output)
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite the table in one piece after many loads or merges."""
+    """Rewrite the table, and any sorted copies, in one piece after many loads or merges."""
     _existing_table(spark, options.table).compact()
+    if (copies := SortedCopies(spark, options.table)).exist():
+        copies.refresh()
 
 
-def query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder."""
-    return options.name(spark, options.data)
+    _deliver(options.name(spark, options.data), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        _print(result, sys.stdout)
+
+
+def _print(rows: DataFrame, stream: TextIO) -> None:
+    """Print all rows, separated by tabs, fetching one partition at a time."""
+    writer = csv.writer(stream, delimiter="\t", lineterminator="\n")
+    writer.writerow(rows.columns)
+    writer.writerows(rows.toLocalIterator())
+
+
+def _fail_on(failures: DataFrame) -> None:
+    if count := failures.count():
+        _print(failures.orderBy("delivery"), sys.stderr)
+        raise SystemExit(f"Refused {count} of the deliveries. Any others are stored.")
 
 
 def _database(spark: SparkSession, target: str) -> DatabaseTable | None:
@@ -85,17 +130,13 @@ def _database(spark: SparkSession, target: str) -> DatabaseTable | None:
     return DatabaseTable(spark, target, properties={"password": password} if password else {})
 
 
-def _existing_table(spark: SparkSession, path: str) -> Table:
+def _existing_table(spark: SparkSession, path: str) -> TransactionTable:
     table = TransactionTable(spark, path)
     if not table.exists():
         raise SystemExit(f"There is no transaction table at {path}")
     return table
 
 
-def _transactions(spark: SparkSession, target: str) -> DataFrame:
-    return (_database(spark, target) or _existing_table(spark, target)).read()
-
-
 def _named_query(name: str):
     module, _, function = name.partition(".")
     try:
@@ -106,7 +147,7 @@ def _named_query(name: str):
 
 def _parser() -> argparse.ArgumentParser:
     arguments = {
-        "--source": {"required": True, "help": "a CSV file, or a folder of deliveries"},
+        "--source": {"required": True, "help": "a CSV file, a folder of deliveries, or a glob for either"},
         "--target": {"required": True, "help": "the transaction table: a folder, or the JDBC URL of its database"},
         "--table": {"required": True, "help": "the folder of the transaction table"},
         "--ledger": {"required": True, "help": "the folder of the table that records finished deliveries"},
@@ -114,20 +155,29 @@ def _parser() -> argparse.ArgumentParser:
         "--interval": {"help": "how often to look, such as '1 minute'; without it, load what is there and end"},
         "--compact-every": {"type": int, "help": "rewrite the tables in one piece after this many batches"},
         "--errors": {"help": "the folder of a table that keeps the invalid records, which are otherwise dropped"},
+        "--receipts": {"help": "the folder of a table that tells what became of each file and record of this run"},
+        "--email": {"help": "the user, in lower case"},
+        "--agent": {"help": "the agent's name"},
+        "--status": {"help": "the status, such as Failed"},
+        "--area": {"type": float, "nargs": 4, "metavar": Box._fields, "help": "the edges of an area, in degrees"},
+        "--since": {"type": datetime.fromisoformat, "help": "the earliest time of creation"},
+        "--before": {"type": datetime.fromisoformat, "help": "the first time of creation that is too late"},
         "--failure-threshold": {"type": int, "default": reports.FAILURE_THRESHOLD, "help": "hotspots have more"},
         "--agent-limit": {"type": int, "default": reports.AGENT_LIMIT, "help": "the number of top agents"},
         "--as-of": {"type": datetime.fromisoformat, "help": "the end of the agents' year (default: now)"},
         "name": {"type": _named_query, "help": "module and function, such as travel.distant_users"},
         "--data": {"required": True, "help": "the data folder"},
-        "--output": {"help": "a new folder for the whole result, which is otherwise previewed"},
+        "--output": {"help": "a new folder for the whole result, which is otherwise printed"},
     }
     thresholds = ["--failure-threshold", "--agent-limit", "--as-of"]
     commands = {
-        run: ["--source", "--target", "--errors", *thresholds, "--output"],
+        run: ["--source", "--target", "--errors", "--receipts", *thresholds, "--output"],
         load: ["--source", "--table", "--ledger", "--output"],
         watch: ["--source", "--table", "--ledger", "--progress", "--interval", "--compact-every"],
         report: ["--target", *thresholds, "--output"],
         audit: ["--target", "--output"],
+        index: ["--table"],
+        lookup: ["--table", "--email", "--agent", "--status", "--area", "--since", "--before", "--output"],
         compact: ["--table"],
         query: ["name", "--data", "--output"],
     }

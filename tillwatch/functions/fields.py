@@ -12,10 +12,10 @@ from pyspark.sql.types import DecimalType
 
 QUOTE = '"'
 
-# A CSV field is quoted, with inner quotes doubled, or holds no quote, comma or line feed.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
+# A CSV field is quoted, with inner quotes doubled, or holds no quote, comma or line break.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_SELF_CONTAINED = r'\A(?:[^"\n]++|"[^"]*+")*+\z'
+_SELF_CONTAINED = r'\A(?:[^"\r\n]++|"[^"]*+")*+\r?\z'
 
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _PLAIN_NUMBER = rf"\A *+{_MANTISSA} *+\z"
@@ -44,7 +44,7 @@ def has_odd_quotes(line: Column) -> Column:
 
 
 def self_contained(line: Column) -> Column:
-    """A record that reads back as exactly one. If it has an open quote or a bare line feed, it is quoted whole."""
+    """A record that reads back as exactly one. If it has an open quote or a bare line break, it is quoted whole."""
     quoted = F.concat(F.lit(QUOTE), F.replace(line, F.lit(QUOTE), F.lit(QUOTE * 2)), F.lit(QUOTE))
     return F.when(line.rlike(_SELF_CONTAINED), line).otherwise(quoted)
 

@@ -4,27 +4,32 @@ A load stores all of its new rows or, if it has a fault, none. For each id a sto
 otherwise the first valid row, so loading the same rows again adds nothing.
 
 Loads return an *account*: one row per load with its `records`, `valid_records`, `inserted_rows`
-and `error`, which names the first fault and is null for a load that went through.
+and `error`, which names the first fault and is null for a load that went through. Every account is
+also kept as Parquet, and the log names its folder if any load failed.
 """
 
 import logging
+import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from itertools import batched
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tillwatch.operators.joins import Lookup, lookup_join, narrowed_to
+from tillwatch.limits import BROADCAST_BYTES
+from tillwatch.operators.joins import lookup_join, narrowed_to
 from tillwatch.operators.picks import first_per_key
 from tillwatch.plans.validation import check_records, check_staged
 from tillwatch.schema import FIELDS, TEXT, record
-from tillwatch.scratch import cached, checkpoint
+from tillwatch.scratch import checkpoint, new_folder, observed, temporary_path
 from tillwatch.sources.database import DatabaseTable
-from tillwatch.sources.deliveries import DeliveryFolder, assembled_records
+from tillwatch.sources.deliveries import DeliveryFolder, assembled_records, delivery_order
+from tillwatch.sources.folders import Location
+from tillwatch.sources.layouts import SortedCopies
 from tillwatch.sources.tables import Table
 from tillwatch.sources.transactions import TransactionTable
 
@@ -33,45 +38,55 @@ log = logging.getLogger(__name__)
 DELIVERIES_PER_BATCH = 1000
 
 _ID = "transaction_id"
-_LOGGED_ERRORS = 20
+# No file system allows a longer name.
+_NAME_BYTES = 1024
 
 
-class _Layout(NamedTuple):
-    """The column that names a row's load, and the columns that put all rows in order."""
+def load_csv(source: DeliveryFolder, table: TransactionTable, receipts: Table | None = None) -> DataFrame:
+    """Load every delivery of a folder, creating the table if need be. Returns the account by `delivery`.
 
-    load: str
-    order: Sequence[str]
-
-
-_BY_DELIVERY = _Layout("delivery", ["delivery", "line_no"])
-_BY_LOAD_ID = _Layout("load_id", ["row_id"])
-
-
-def load_csv(source: DeliveryFolder, table: TransactionTable) -> DataFrame:
-    """Load every delivery of a folder, creating the table if need be. Returns the account by `delivery`."""
-    return load_lines(source.read_lines(), table)
+    With a `receipts_table`, what became of each file and record replaces what that held before.
+    """
+    with _Staging.of_lines(source.read_lines()) as staging:
+        return staging.store(table, receipts=receipts)
 
 
 def load_lines(lines: DataFrame, table: TransactionTable, label: str | None = None) -> DataFrame:
     """Load the lines of whole deliveries, as a `DeliveryFolder` reads them. Returns the account by `delivery`."""
-    with assembled_records(lines) as records:
-        return _load_table(check_records(records), _BY_DELIVERY, table, label)
+    with _Staging.of_lines(lines) as staging:
+        return staging.store(table, label)
 
 
 def load_staged(staged: DataFrame, table: TransactionTable) -> DataFrame:
     """Load staged rows in `row_id` order. Returns the account by `load_id`."""
-    return _load_table(check_staged(staged), _BY_LOAD_ID, table, None)
+    with _Staging.of_rows(staged) as staging:
+        return staging.store(table)
+
 
+def load_csv_into_database(source: DeliveryFolder, table: DatabaseTable) -> DataFrame:
+    """`load_csv` for a database table, in one transaction. The rows inserted are logged, but not known by file."""
+    with _Staging.of_lines(source.read_lines()) as staging:
+        return staging.store_in_database(table)
 
-def load_csv_into_database(source: DeliveryFolder, table: DatabaseTable) -> int:
-    """`load_csv` for a database table, in one transaction. Returns the number of rows inserted."""
-    with assembled_records(source.read_lines()) as records:
-        return _load_database(check_records(records), _BY_DELIVERY, table)
 
+def load_staged_into_database(staged: DataFrame, table: DatabaseTable) -> DataFrame:
+    """`load_staged` for a database table, in one transaction. The rows inserted are logged, but not known by load."""
+    with _Staging.of_rows(staged) as staging:
+        return staging.store_in_database(table)
 
-def load_staged_into_database(staged: DataFrame, table: DatabaseTable) -> int:
-    """`load_staged` for a database table, in one transaction. Returns the number of rows inserted."""
-    return _load_database(check_staged(staged), _BY_LOAD_ID, table)
+
+def failures_in(account: DataFrame) -> DataFrame:
+    """Every load of an account or a ledger that failed, with its `error`."""
+    return account.where(F.col("error").isNotNull()).select(account.columns[0], "error")
+
+
+def receipts_table(spark: SparkSession, path: str) -> Table:
+    """What became of each delivery, as its record 0, and of each record of those that were loaded.
+
+    A delivery is 'unreadable', 'unstorable' or 'loaded'; a record 'invalid', 'already_stored', 'duplicate' or 'inserted'.
+    """
+    place = record(delivery=TEXT, record_no=LongType())
+    return Table(spark, path, record(place, transaction_id=TEXT, outcome=TEXT), place.names)
 
 
 def reconciled(account: DataFrame) -> DataFrame:
@@ -116,8 +131,8 @@ def unloaded_rows(staged: DataFrame, stored: DataFrame) -> DataFrame:
     `stored` may be the table from before or after the load.
     """
     checked = checkpoint(check_staged(staged).select("row_id", "load_id", _ID, "valid", "fault"))
-    judged = lookup_join(checked, _verdicts(checked, _BY_LOAD_ID), ["load_id"])
-    ids = judged.groupBy(_ID).agg(F.bool_or(F.col("valid") & F.col("error").isNull()).alias("loaded"))
+    judged = lookup_join(checked, checked.groupBy("load_id").agg(F.count("fault").alias("faults")), ["load_id"])
+    ids = judged.groupBy(_ID).agg(F.bool_or(F.col("valid") & (F.col("faults") == 0)).alias("loaded"))
     missing = not_stored(ids.where(~F.col("loaded")), stored, among=checked)
     cause = F.when(F.col("valid"), "load_failed").otherwise("invalid")
     return lookup_join(checked, missing, [_ID], "left_semi").select("row_id", "load_id", _ID, cause.alias("cause"))
@@ -155,7 +170,7 @@ class ResumableLoad:
 
     def pending(self, batch_size: int) -> Iterator[Sequence[str]]:
         """The names of the deliveries still to load, in order, a batch at a time."""
-        names = self.source.names().join(self.ledger.read(), "delivery", "left_anti").orderBy("delivery")
+        names = self.source.names().join(self.ledger.read(), "delivery", "left_anti").orderBy(*delivery_order())
         return batched((row.delivery for row in names.toLocalIterator()), batch_size)
 
     def store(self, names: Sequence[str]) -> DataFrame:
@@ -166,51 +181,109 @@ class ResumableLoad:
         """Mark stored deliveries as done, crediting each with its rows whichever run wrote them."""
         names = account.agg(F.min("delivery"), F.max("delivery")).first()
         rows = self.table.with_provenance().read().where(F.col("source").between(*names))
-        self.ledger.append(ledger_entries(_credited(account.drop("inserted_rows"), rows, "delivery")))
-
+        counts = rows.groupBy(F.col("source").alias("delivery")).agg(F.count("*").alias("inserted_rows"))
+        credited = account.drop("inserted_rows").join(counts, "delivery", "left").fillna({"inserted_rows": 0})
+        self.ledger.append(ledger_entries(credited))
 
-def _load_table(checked: DataFrame, layout: _Layout, table: TransactionTable, label: str | None) -> DataFrame:
-    with _staging(checked, layout) as checked:
-        verdicts = checkpoint(_verdicts(checked, layout))
-        table = table.create().guarded()
-        new = _first_accepted(checked, verdicts, layout).join(table.ids_among(checked), _ID, "left_anti")
-        written = table.with_provenance().append(new.withColumn("source", F.col(layout.load)), label)
-    account = checkpoint(_credited(verdicts, written, layout.load))
-    totals = account.agg(F.zeroifnull(F.sum("inserted_rows")), F.count("error"), F.count("*")).first()
-    log.info("Inserted %d rows; %d of %d loads failed", *totals)
-    return account
-
-
-def _load_database(checked: DataFrame, layout: _Layout, table: DatabaseTable) -> int:
-    with _staging(checked, layout) as checked:
-        inserted = table.create().insert_new(_first_accepted(checked, _verdicts(checked, layout), layout))
-    log.info("Inserted %d rows into database table %s", inserted, table.name)
-    return inserted
-
-
-def _staging(checked: DataFrame, layout: _Layout) -> AbstractContextManager[DataFrame]:
-    """Hold the checked rows from the pass that judges them to the pass that writes them."""
-    return cached(checked.select(*dict.fromkeys([layout.load, *layout.order]), *FIELDS, "valid", "fault"))
 
+class _Staging:
+    """Checked rows, written once as Parquet. Each later pass reads only the columns that it needs.
 
-def _verdicts(checked: DataFrame, layout: _Layout) -> DataFrame:
-    position = layout.order[-1]
-    first_fault = F.min(F.when(F.col("fault").isNotNull(), F.struct(position, "fault")))
-    error = F.concat(F.lit(f"{position} "), first_fault[position].cast("string"), F.lit(": "), first_fault.fault)
-    counts = F.count("valid").alias("records"), F.count_if("valid").alias("valid_records")
-    return checked.groupBy(layout.load).agg(*counts, error.alias("error"))
-
-
-def _first_accepted(checked: DataFrame, verdicts: DataFrame, layout: _Layout) -> DataFrame:
-    """The first valid row of each id among the loads that did not fail. The first few failures are logged."""
-    failures = Lookup(verdicts.select(layout.load, "error").dropna())
-    for name, error in failures.rows.orderBy(layout.load).take(_LOGGED_ERRORS):
-        log.warning("Load %s stores nothing: %s", name, error)
-    accepted = failures.attach(checked.where("valid").drop("valid", "fault"), [layout.load], "left_anti")
-    return first_per_key(accepted, [_ID], layout.order)
-
+    Column `load` names a row's load and `position` its place in it. `order` puts all rows in order.
+    """
 
-def _credited(verdicts: DataFrame, written: DataFrame, load: str) -> DataFrame:
-    counts = written.groupBy("source").agg(F.count("*").alias("inserted_rows"))
-    joined = verdicts.join(counts, F.col(load).cast("string") == F.col("source"), "left")
-    return joined.drop("source").fillna({"inserted_rows": 0})
+    def __init__(self, checked: DataFrame, path: str, load: str, position: str, order: Sequence[Column | str]):
+        measures = {"valid": F.count_if("valid"), "faults": F.count("fault")}
+        self._rows, self._counts = _saved(checked, path, **measures)
+        self._load, self._position, self._order = load, position, order
+
+    @classmethod
+    @contextmanager
+    def of_lines(cls, lines: DataFrame) -> Iterator["_Staging"]:
+        """Stage the lines of deliveries for the length of a block."""
+        with temporary_path(lines.sparkSession, "staging") as path:
+            with assembled_records(lines) as records:
+                checked = check_records(records).select("delivery", "record_no", "line_no", *FIELDS, "valid", "fault")
+                staging = cls(checked, path, "delivery", "line_no", [*delivery_order(), "line_no"])
+            yield staging
+
+    @classmethod
+    @contextmanager
+    def of_rows(cls, staged: DataFrame) -> Iterator["_Staging"]:
+        """Stage typed rows for the length of a block."""
+        with temporary_path(staged.sparkSession, "staging") as path:
+            checked = check_staged(staged).select("load_id", "row_id", *FIELDS, "valid", "fault")
+            yield cls(checked, path, "load_id", "row_id", ["row_id"])
+
+    def store(self, table: TransactionTable, label: str | None = None, receipts: Table | None = None) -> DataFrame:
+        """Append the new rows to the table and its sorted copies. Returns the account."""
+        table = table.create().guarded()
+        known = table.ids_among(self._rows.where("valid"), self._counts["valid"])
+        # A stored id has no place in the order, so it comes first and wins.
+        winners = first_per_key(self._accepted().unionByName(known, allowMissingColumns=True), [_ID], self._order)
+        new = winners.where(F.col(self._position).isNotNull()).withColumn("source", F.col(self._load))
+        written = table.with_provenance().append(new, label)
+        if (copies := SortedCopies(table.spark, table.path)).exist():
+            copies.refresh()
+        if receipts:
+            receipts.replace(self._receipts(winners))
+
+        source = F.col("source").cast(self._rows.schema[self._load].dataType).alias(self._load)
+        entries = self._rows.unionByName(written.select(source, F.lit(True).alias("new")), allowMissingColumns=True)
+        account = entries.groupBy(self._load).agg(*self._verdict(), F.count("new").alias("inserted_rows"))
+        path = f"{table.path}/accounts/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        return _reported(account, path, F.coalesce(F.sum("inserted_rows"), F.lit(0)))
+
+    def store_in_database(self, table: DatabaseTable) -> DataFrame:
+        """Insert the new rows into a database table. Returns the account, without `inserted_rows`."""
+        inserted = table.create().insert_new(first_per_key(self._accepted(), [_ID], self._order))
+        account = self._rows.groupBy(self._load).agg(*self._verdict())
+        return _reported(account, new_folder(table.spark, "account"), F.lit(inserted))
+
+    def _loaded(self) -> DataFrame:
+        """The rows of the loads that did not fail."""
+        failed = self._rows.where(F.col("fault").isNotNull()).select(self._load)
+        if self._counts["faults"] * _NAME_BYTES <= BROADCAST_BYTES.of(failed):
+            return self._rows.join(F.broadcast(failed), self._load, "left_anti")
+        return lookup_join(self._rows, failed.distinct(), [self._load], "left_anti")
+
+    def _accepted(self) -> DataFrame:
+        return self._loaded().where("valid").drop("valid", "fault")
+
+    def _verdict(self) -> list[Column]:
+        position = self._position
+        first_fault = F.min(F.when(F.col("fault").isNotNull(), F.struct(position, "fault")))
+        error = F.concat(F.lit(f"{position} "), first_fault[position].cast("string"), F.lit(": "), first_fault.fault)
+        return [F.count("valid").alias("records"), F.count_if("valid").alias("valid_records"), error.alias("error")]
+
+    def _receipts(self, winners: DataFrame) -> DataFrame:
+        unreadable = F.bool_or(F.col("fault").isNotNull() & ~F.coalesce("valid", F.lit(False)))
+        of_file = F.when(unreadable, "unreadable").when(F.count("fault") > 0, "unstorable").otherwise("loaded")
+        files = self._rows.groupBy("delivery").agg(F.lit(0).alias("record_no"), of_file.alias("outcome"))
+
+        place = F.struct("delivery", "record_no")
+        records = self._loaded().where(F.col("record_no") > 0).select("delivery", "record_no", _ID, "valid")
+        of_record = (
+            F.when(~F.col("valid"), "invalid")
+            .when(F.isnull("winner.delivery"), "already_stored")
+            .when(F.col("winner") != place, "duplicate")
+            .otherwise("inserted")
+        )
+        judged = lookup_join(records, winners.select(_ID, place.alias("winner")), [_ID], "left")
+        return files.unionByName(judged.withColumn("outcome", of_record), allowMissingColumns=True)
+
+
+def _saved(rows: DataFrame, path: str, **measures: Column) -> tuple[DataFrame, dict]:
+    """Write `rows` to a new folder. Returns them as read back, and the aggregates taken on the way."""
+    rows, observation = observed(rows, **measures)
+    rows.write.parquet(path)
+    folder = Location(rows.sparkSession, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.literal), observation.get
+
+
+def _reported(account: DataFrame, path: str, inserted: Column) -> DataFrame:
+    account, totals = _saved(account, path, inserted=inserted, failed=F.count("error"), loads=F.count("*"))
+    log.info("Inserted %(inserted)d rows; %(failed)d of %(loads)d loads failed", totals)
+    if totals["failed"]:
+        log.warning("%d loads stored nothing. Each is listed with its error in %s", totals["failed"], path)
+    return account

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from tillwatch.functions.payments import failed, succeeded
 from tillwatch.functions.times import wall_clock
 from tillwatch.operators.picks import top_per_key
 from tillwatch.operators.spatial.farthest import farthest_pairs
-from tillwatch.scratch import checkpoint
+from tillwatch.scratch import checkpoint, observed
+from tillwatch.sources.transactions import TransactionTable
 
 log = logging.getLogger(__name__)
 
@@ -86,35 +88,68 @@ def top_agents(
     return leading_agents(agent_totals(transactions, as_of, period), limit)
 
 
+def past_year(table: TransactionTable, as_of: datetime | None = None) -> DataFrame:
+    """At least the rows that can count for the year before `as_of`, by default now. Older files are not read."""
+    # The session's time zone may be more than a day behind this machine's.
+    return table.during((as_of or datetime.now() - timedelta(days=2)) - YEAR)
+
+
+class Report(NamedTuple):
+    """The `rows` of one report, in no order, and their number. The last column is the report's measure."""
+
+    name: str
+    rows: DataFrame
+    size: int
+
+    def ranking(self) -> list[Column]:
+        """Largest measure first, a null before all, and ties by the other columns."""
+        *identity, measure = self.rows.columns
+        return _ranking(measure, *identity)
+
+    def in_order(self) -> DataFrame:
+        """The rows by `ranking`."""
+        return self.rows.orderBy(*self.ranking())
+
+
 @dataclass(frozen=True)
 class FraudReports:
-    """All three reports in one DataFrame. Each row fills its own report's columns and leaves the others null."""
+    """All three reports, on a DataFrame or a table. Together, each row fills only its own report's columns."""
 
     failure_threshold: int = FAILURE_THRESHOLD
     agent_limit: int = AGENT_LIMIT
     as_of: datetime | None = None
     far_meters: float = FAR_METERS
 
-    def in_full(self, transactions: DataFrame) -> DataFrame:
-        """Every row of every report, named in `report`."""
-        return _stacked(_named(name, build()) for name, build in self._each(transactions).items())
+    def each(self, transactions: DataFrame | TransactionTable) -> list[Report]:
+        """The reports one by one, computed side by side."""
+        if isinstance(transactions, TransactionTable):
+            transactions, recent = transactions.read(), past_year(transactions, self.as_of)
+        else:
+            recent = transactions
+        plans = {
+            "distant_users": partial(user_distances, transactions, self.far_meters),
+            "failure_hotspots": partial(hotspot_cells, transactions, self.failure_threshold),
+            "top_agents": partial(top_agents, recent, self.agent_limit, self.as_of),
+        }
+        return together(transactions.sparkSession, *[partial(_computed, *named) for named in plans.items()])
 
-    def summary(self, transactions: DataFrame, preview_rows: int = PREVIEW_ROWS) -> DataFrame:
-        """The leading rows of each report by `position`, with its full size in `report_rows`. All top agents show."""
-        reports = self._each(transactions)
+    def in_full(self, transactions: DataFrame | TransactionTable) -> DataFrame:
+        """Every row of every report, named in `report`, each report with its largest measure first."""
+        reports = self.each(transactions)
+        rankings = [column for report in reports for column in report.ranking()]
+        return _stacked(_named(report.name, report.rows) for report in reports).orderBy("report", *rankings)
 
-        def preview(name: str) -> DataFrame:
-            limit = self.agent_limit if name == "top_agents" else preview_rows
-            return _preview(name, _named(name, reports[name]()), limit)
+    def summary(self, transactions: DataFrame | TransactionTable, preview_rows: int = PREVIEW_ROWS) -> DataFrame:
+        """The leading rows of each report by `position`, with its full size in `report_rows`. All top agents show."""
+        limits = preview_rows, preview_rows, self.agent_limit
+        return _stacked(map(_preview, self.each(transactions), limits))
 
-        return _stacked(together(transactions.sparkSession, *[partial(preview, name) for name in reports]))
 
-    def _each(self, transactions: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-        return {
-            "distant_users": partial(user_distances, transactions, self.far_meters),
-            "failure_hotspots": partial(hotspot_cells, transactions, self.failure_threshold),
-            "top_agents": partial(top_agents, transactions, self.agent_limit, self.as_of),
-        }
+def _computed(name: str, plan: Callable[[], DataFrame]) -> Report:
+    rows, counted = observed(plan(), size=F.count("*"))
+    report = Report(name, checkpoint(rows), counted.get["size"])
+    log.info("Report %s has %d rows", name, report.size)
+    return report
 
 
 def _named(name: str, report: DataFrame) -> DataFrame:
@@ -125,15 +160,11 @@ def _ranking(measure: str, *identity: str) -> list[Column]:
     return [F.desc_nulls_first(measure), *map(F.asc_nulls_last, identity)]
 
 
-def _preview(name: str, report: DataFrame, limit: int) -> DataFrame:
-    """The first rows of a report whose last column is its measure. Only those rows meet in one task."""
-    report = checkpoint(report)
-    size = report.count()
-    log.info("Report %s has %d rows", name, size)
-    *identity, measure = report.drop("report").columns
-    ranking = _ranking(measure, *identity)
-    leading = top_per_key(report.orderBy(*ranking).limit(limit), ["report"], ranking, limit)
-    return leading.select("report", "position", F.lit(size).cast("long").alias("report_rows"), *identity, measure)
+def _preview(report: Report, limit: int) -> DataFrame:
+    """The first rows of a report. Only those rows meet in one task."""
+    first = _named(report.name, report.in_order().limit(limit))
+    size = F.lit(report.size).cast("long").alias("report_rows")
+    return top_per_key(first, ["report"], report.ranking(), limit).select("report", "position", size, *report.rows.columns)
 
 
 def _stacked(reports: Iterable[DataFrame]) -> DataFrame:

@@ -15,6 +15,7 @@ from tillwatch.functions.fields import names_where
 from tillwatch.functions.times import parse_time
 from tillwatch.operators.filters import computed_once
 from tillwatch.plans.staging import coerce_fields, is_header, split_fields
+from tillwatch.scratch import checkpoint, observed
 
 _TIMES = ("created_at", "updated_at")
 
@@ -59,12 +60,14 @@ def check_staged(staged: DataFrame) -> DataFrame:
 def check_records(records: DataFrame) -> DataFrame:
     """`check_staged` for CSV records. One that cannot be staged has a fault whatever its contacts are.
 
-    Headers stay, with a null `valid` and no fault, so that a file without records is accounted for too.
+    Headers stay, with a null `valid`, so that a file without records is accounted for too. Only a
+    header whose `line` is null, because it could not be told from the records, has a fault.
     """
     unstaged = F.when(F.col("malformed"), "malformed record").otherwise(F.concat(F.lit("bad value in "), "bad_columns"))
-    verdict = {"valid": F.col("valid") & unstaged.isNull(), "fault": F.coalesce(unstaged, "fault")}
-    checked = check_staged(coerce_fields(split_fields(records)))
-    return checked.withColumns({name: F.when(~is_header(), value) for name, value in verdict.items()})
+    valid = F.when(~is_header(), F.col("valid") & unstaged.isNull())
+    fault = F.when(~is_header(), F.coalesce(unstaged, "fault")).when(F.col("_lost"), "malformed header")
+    checked = check_staged(coerce_fields(split_fields(records.withColumn("_lost", F.isnull("line")))))
+    return checked.withColumns({"valid": valid, "fault": fault}).drop("_lost")
 
 
 def is_clean() -> Column:
@@ -90,9 +93,11 @@ def rejected_rows(staged: DataFrame) -> DataFrame:
     return invalid.select("_staged.*", reason.alias("reject_reason"))
 
 
-def count_left_out(staged: DataFrame) -> LeftOut:
-    """Count the valid rows that `clean_rows` drops."""
-    return LeftOut(*check_staged(staged).agg(F.count("fault"), *_fault_counts()).first())
+def clean_and_count(staged: DataFrame) -> tuple[DataFrame, LeftOut]:
+    """Compute the `clean_rows`, and in the same pass count the valid rows that they leave out."""
+    missing_ids, bad_times = _fault_counts()
+    checked, counts = observed(check_staged(staged), rows=F.count("fault"), missing_ids=missing_ids, bad_times=bad_times)
+    return checkpoint(checked.where(is_clean()).select(*staged.columns)), LeftOut(**counts.get)
 
 
 def preflight(records: DataFrame, file: str) -> DataFrame:

@@ -64,5 +64,6 @@ def key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged row that could be stored, in its stored form."""
     staged = staging_transactions(spark, data_dir).select("row_id", *FIELDS)
-    log.info("Left out %d valid rows: %d without an id, %d with an unreadable time", *validation.count_left_out(staged))
-    return validation.clean_rows(staged)
+    clean, left_out = validation.clean_and_count(staged)
+    log.info("Left out %d valid rows: %d without an id, %d with an unreadable time", *left_out)
+    return clean

@@ -3,7 +3,7 @@
 from tillwatch import schema
 from tillwatch.queries.workspace_sql import CLEAN, FIELDS, checked
 
-_RECORD = ",".join([r'("(?:[^"]|"")*"|[^",\n]*)'] * len(schema.FIELDS))
+_RECORD = ",".join([r'("(?:[^"]|"")*"|[^",\r\n]*)'] * len(schema.FIELDS))
 
 
 def _unquoted(name: str) -> str:

@@ -1,36 +1,54 @@
 """Lookups served from sorted copies of the transaction table."""
 
+from collections.abc import Mapping
 from datetime import datetime
-from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.payments import failed, succeeded
+from tillwatch.plans.loading import load_lines
+from tillwatch.queries.workspace import deliveries_and_table
+from tillwatch.schema import FAILED, SUCCESS
 from tillwatch.scratch import new_folder
 from tillwatch.sources.dataset import stored_transactions
-from tillwatch.sources.layouts import Box, SortedCopies, SpatialCopy
+from tillwatch.sources.layouts import Box, Search, SortedCopies, SpatialCopy
 
 DECCAN = Box(south=12, north=21, west=75, east=81)
 
+# One lookup of each kind that the sorted copies serve.
+USUAL_LOOKUPS = {
+    "created_at": Search(since=datetime(2023, 6, 1), before=datetime(2023, 7, 1)),
+    "status": Search(status=FAILED),
+    "agent_name": Search(agent_name="Quorvane Online Desk"),
+    "lat_lon": Search(area=Box(south=15, north=16.5, west=76.5, east=78)),
+    "status_created_at": Search(status=SUCCESS, since=datetime(2023, 12, 1)),
+    "email": Search(email="walkin@counter.example"),
+}
+
 
 def clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sorted copies and answer one lookup of each of the six kinds that they serve."""
     copies = SortedCopies(spark, new_folder(spark, "sorted-copies"))
     copies.write(stored_transactions(spark, data_dir))
-    lat_in_cell = F.col("lat").between(Decimal("15.0"), Decimal("16.5"))
-    lon_in_cell = F.col("lon").between(Decimal("76.5"), Decimal("78.0"))
-    lookups = {
-        "created_at": copies.by_status_and_time.during(datetime(2023, 6, 1), datetime(2023, 7, 1)),
-        "status": copies.by_status_and_time.read().where(failed()),
-        "agent_name": copies.by_agent.read().where(F.col("agent_name") == "Quorvane Online Desk"),
-        "lat_lon": copies.by_place.read().where(lat_in_cell & lon_in_cell),
-        "status_created_at": copies.by_status_and_time.during(datetime(2023, 12, 1)).where(succeeded()),
-        "email": copies.by_email.read().where(F.col("email") == "walkin@counter.example"),
-    }
     totals = F.count("*").alias("row_count"), F.sum("amount").alias("total_amount")
-    return reduce(DataFrame.union, [rows.agg(F.lit(name).alias("lookup"), *totals) for name, rows in lookups.items()])
+    answers = [copies.lookup(search).agg(F.lit(name).alias("lookup"), *totals) for name, search in USUAL_LOOKUPS.items()]
+    return reduce(DataFrame.union, answers)
+
+
+def lookups_after_load(spark: SparkSession, data_dir: str, lookups: Mapping[str, Search] = USUAL_LOOKUPS) -> DataFrame:
+    """Load the earlier and then the later half of the delivered files, and fetch what each lookup finds after each."""
+    answers = []
+    with deliveries_and_table(spark, data_dir) as (source, table):
+        copies = SortedCopies(spark, table.path)
+        copies.refresh()
+        names = sorted(name for (name,) in source.names().collect())
+        half = (len(names) + 1) // 2
+        for run, batch in enumerate((names[:half], names[half:]), start=1):
+            load_lines(source.read_lines(batch), table)
+            for name, search in lookups.items():
+                answers.append(copies.lookup(search).select(F.lit(run).alias("run"), F.lit(name).alias("lookup"), "*"))
+    return reduce(DataFrame.union, answers)
 
 
 def spatial_layout(spark: SparkSession, data_dir: str, box: Box = DECCAN) -> DataFrame:

@@ -3,7 +3,7 @@
 from tillwatch.queries.cleaning_sql import RECORDS
 from tillwatch.queries.workspace_sql import CLEAN, FIELDS
 
-_CSV_LOAD = f"""{RECORDS},
+CSV_LOAD = f"""{RECORDS},
 winners AS (
     SELECT file_id, {FIELDS} FROM checked_records JOIN preflight USING (file_id) WHERE valid AND loadable
     QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY file_id, line_no) = 1),
@@ -19,19 +19,19 @@ inserted AS (
 
 _TABLE = f"SELECT {FIELDS} FROM stored_transactions UNION ALL SELECT {FIELDS} FROM inserted"
 
-TABLE_AFTER_CSV_LOAD = f"WITH {_CSV_LOAD} {_TABLE}"
+TABLE_AFTER_CSV_LOAD = f"WITH {CSV_LOAD} {_TABLE}"
 
 TABLE_AFTER_STAGED_LOAD = f"WITH {_STAGED_LOAD} {_TABLE}"
 
 INITIAL_LOAD = f"""
-WITH {_CSV_LOAD}
+WITH {CSV_LOAD}
 SELECT (SELECT count(*) FROM preflight WHERE loadable) AS loaded_files,
     (SELECT count(*) FROM preflight WHERE NOT loadable) AS failed_files,
     count(*) AS total_rows, count(DISTINCT transaction_id) AS distinct_ids, sum(amount)::DECIMAL(22, 2) AS total_amount
 FROM winners"""
 
 LEDGER = f"""
-WITH {_CSV_LOAD}
+WITH {CSV_LOAD}
 SELECT file_id, if(loadable, 'loaded', 'failed') AS outcome, records, count(transaction_id) AS inserted_rows
 FROM preflight LEFT JOIN inserted USING (file_id)
 GROUP BY ALL"""

@@ -21,7 +21,8 @@ def quarantine_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new error table holding the invalid records of the delivered files, by file and the line they start on."""
     errors = rejects.rejected_records_table(spark, new_folder(spark, "errors"))
-    rejects.quarantine_csv(restored_deliveries(spark, data_dir), errors)
+    with restored_deliveries(spark, data_dir) as source:
+        rejects.quarantine_csv(source, errors)
     return errors.read().select(archived_file_id(F.col("delivery")).alias("file_id"), "*").drop("delivery")
 
 

@@ -9,13 +9,13 @@ SELECT row_id, load_id, {FIELDS},
     CASE WHEN valid_email THEN 'phone' WHEN valid_phone THEN 'email' ELSE 'phone,email' END AS reject_reason
 FROM staging_transactions JOIN (SELECT row_id, valid_phone, valid_email FROM checked WHERE NOT valid) USING (row_id)"""
 
-REJECTED_RECORDS = f"""
+REJECTED_RECORDS = rf"""
 WITH {RECORDS},
 positions AS (
     SELECT file_id, line_no,
         sum(height) OVER (PARTITION BY file_id ORDER BY line_no <> 1, line_no) - height
             + if(bool_or(line_no = 1) OVER (PARTITION BY file_id), 1, 2) AS starts_on
-    FROM (SELECT *, len(string_split(line, chr(10))) AS height FROM csv_lines)),
+    FROM (SELECT *, len(regexp_extract_all(line || chr(10), '\r\n|\r|\n')) AS height FROM csv_lines)),
 invalid AS (SELECT file_id, line_no, valid_phone, valid_email FROM checked_records WHERE NOT valid)
 SELECT file_id, starts_on::BIGINT AS line_no, {FIELDS},
     CASE WHEN valid_email THEN 'phone' WHEN valid_phone THEN 'email' ELSE 'phone,email' END AS reject_reason

@@ -1,12 +1,14 @@
 """What the ready-made queries share."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.concurrency import together
 from tillwatch.plans.validation import clean_rows
-from tillwatch.scratch import new_folder
+from tillwatch.scratch import new_folder, temporary_path
 from tillwatch.sources import dataset
 from tillwatch.sources.deliveries import DeliveryFolder, restore_archive
 from tillwatch.sources.transactions import TransactionTable
@@ -22,16 +24,21 @@ def working_table(spark: SparkSession, data_dir: str) -> TransactionTable:
     return table
 
 
-def restored_deliveries(spark: SparkSession, data_dir: str) -> DeliveryFolder:
-    """The archived deliveries as CSV files in a new folder."""
-    folder = new_folder(spark, "deliveries")
-    restore_archive(dataset.csv_lines(spark, data_dir), folder)
-    return DeliveryFolder(spark, folder)
+@contextmanager
+def restored_deliveries(spark: SparkSession, data_dir: str) -> Iterator[DeliveryFolder]:
+    """The archived deliveries as CSV files, in a new folder that is removed when the block ends."""
+    with temporary_path(spark, "deliveries") as path:
+        restore_archive(dataset.csv_lines(spark, data_dir), path)
+        yield DeliveryFolder(spark, path)
 
 
-def deliveries_and_table(spark: SparkSession, data_dir: str) -> tuple[DeliveryFolder, TransactionTable]:
-    """The `restored_deliveries` and a `working_table` to load them into."""
-    return tuple(together(spark, lambda: restored_deliveries(spark, data_dir), lambda: working_table(spark, data_dir)))
+@contextmanager
+def deliveries_and_table(spark: SparkSession, data_dir: str) -> Iterator[tuple[DeliveryFolder, TransactionTable]]:
+    """The `restored_deliveries` and a `working_table` to load them into, which outlives the block."""
+    with temporary_path(spark, "deliveries") as path:
+        lines = dataset.csv_lines(spark, data_dir)
+        _, table = together(spark, lambda: restore_archive(lines, path), lambda: working_table(spark, data_dir))
+        yield DeliveryFolder(spark, path), table
 
 
 def clean_staged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """The few file operations that DataFrames lack, on any file system that Hadoop supports."""
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +20,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
     @property
     def literal(self) -> str:
         """The path for readers, which would otherwise take some characters for a glob pattern."""
@@ -31,6 +39,11 @@ class Location:
         system, path = self._resolved()
         return system.makeQualified(path).toString()
 
+    def uri(self) -> str:
+        """`qualified`, percent-encoded."""
+        system, path = self._resolved()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         system, path = self._resolved()
@@ -41,38 +54,77 @@ class Location:
         system, path = self._resolved()
         return system.makeQualified(path).depth()
 
-    def folders_holding(self, name: str) -> list[str]:
-        """The sorted names of the subfolders that hold a file called `name`."""
-        return sorted(status.getPath().getParent().getName() for status in self._matches(f"*/{name}"))
+    def entries(self, wanted: Callable[[str], bool]) -> list["Entry"]:
+        """The entries of this folder whose name is `wanted`. A file lists itself, and a glob all that it matches."""
+        system, path = self._resolved()
+        paths_of = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths
+        matches = path if system.exists(path) else paths_of(system.globStatus(path))
+        if not matches:
+            raise FileNotFoundError(f"Nothing matches {self.path}")
+        statuses = system.listStatus(matches)
+        # All paths cross from the JVM in one call.
+        paths = self._java("scala.Predef").genericWrapArray(paths_of(statuses)).mkString("\0")
+        found = [Location(self.spark, entry) for entry in paths.split("\0") if entry]
+        chosen = [(entry, statuses[at]) for at, entry in enumerate(found) if wanted(entry.name)]
+        return [Entry(entry, status.isDirectory(), status.getLen()) for entry, status in chosen]
 
     def holds(self, pattern: str) -> bool:
         """Whether the name of anything in this folder matches a glob pattern."""
-        return bool(self._matches(pattern))
+        system, glob = (Location(self.spark, self.literal) / pattern)._resolved()
+        return bool(system.globStatus(glob))
 
-    def touch(self) -> None:
-        """Create an empty file here."""
+    def read(self, offset: int = 0, length: int = 2**31 - 1) -> bytes:
+        """Up to `length` bytes of the file."""
         system, path = self._resolved()
-        system.create(path, False).close()
+        with closing(system.open(path)) as stream:
+            stream.seek(offset)
+            return bytes(stream.readNBytes(length))
+
+    def publish(self, content: bytes) -> None:
+        """Create a small file here that appears whole or not at all. Raises FileExistsError if there is one."""
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")
+        system, path = draft._resolved()
+        with closing(system.create(path, False)) as stream:
+            stream.write(content)
+        draft.move_to(self)
 
     def make_folder(self) -> None:
         """Create a folder here unless there is one."""
         system, path = self._resolved()
         system.mkdirs(path)
 
+    @contextmanager
+    def temporary_folder(self, purpose: str) -> Iterator["Location"]:
+        """Make a subfolder under a name of its own, and remove it when the block ends."""
+        folder = self / f"{purpose}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        try:
+            yield folder
+        finally:
+            system, path = folder._resolved()
+            system.delete(path, True)
+
     def move_to(self, target: "Location") -> None:
         """Give this file or folder a name that is not in use."""
         system, path = self._resolved()
         if target.exists() or not system.rename(path, target._resolved()[1]):
-            raise OSError(f"Could not move {self.path} to {target.path}")
-
-    def _matches(self, pattern: str):
-        system, glob = (Location(self.spark, self.literal) / pattern)._resolved()
-        return system.globStatus(glob) or []
+            raise (FileExistsError if target.exists() else OSError)(f"Could not move {self.path} to {target.path}")
 
     def _resolved(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
+
+class Entry(NamedTuple):
+    """What a listing tells of a file or folder."""
+
+    location: Location
+    is_folder: bool
+    size: int
+
 
 def _escaped(text: str) -> str:
     return re.sub(r"[\\{},\[\]*?]", r"\\\g<0>", text)

@@ -1,22 +1,25 @@
 """Parquet tables whose every write is all or nothing, and safe to repeat.
 
-Each write goes to a new numbered subfolder and counts only once a marker file stands in it. Nothing
-is overwritten or deleted, so a job that stops at any point leaves the table as it was or as it
-should be. A table may have many readers but only one writer at a time. As a safety net, a write that
-another one overtook is refused just before its marker is set.
+Each write goes to a new subfolder and counts only once a numbered version file lists it. Nothing is
+overwritten or deleted, so a job that stops at any point leaves the table as it was or as it should be.
+A table may have many readers but only one writer at a time. As a safety net, a write is refused if
+another one has taken its version number.
 """
 
+import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from enum import StrEnum
-from itertools import takewhile
+from itertools import count, takewhile
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
+from tillwatch.operators.filters import may_occur_in
 from tillwatch.operators.joins import join_on, narrowing, sparse_join
 from tillwatch.operators.picks import first_per_key
 from tillwatch.schema import record
@@ -25,7 +28,8 @@ from tillwatch.sources.folders import Location
 # The column that marks a removal among the rows of a merge.
 REMOVED = "_removed"
 
-_MARKER = "_COMMITTED"
+_KEY_BUCKET = "key_bucket"
+_KEY_BUCKETS = 2**16
 
 
 class WriteConflictError(RuntimeError):
@@ -39,26 +43,37 @@ class _Kind(StrEnum):
 
 
 class _Write(NamedTuple):
-    """The parts of a subfolder's name."""
+    """One subfolder of rows. Its name starts with the number of the version that added it."""
 
-    number: str
+    folder: str
     kind: str
-    attempt: str
-    label: str
+    label: str | None
 
-    @property
-    def folder(self) -> str:
-        return "-".join(self)
+
+class _Version(NamedTuple):
+    """The table after `number` writes: those whose rows are `live`, and the labelled ones `replaced` most recently."""
+
+    number: int
+    live: list[_Write]
+    replaced: list[_Write]
+
+    def after(self, write: _Write) -> "_Version":
+        if write.kind != _Kind.REPLACE:
+            return _Version(self.number + 1, [*self.live, write], self.replaced)
+        return _Version(self.number + 1, [write], [old for old in self.live if old.label] or self.replaced)
+
+    def as_json(self) -> bytes:
+        return json.dumps({"live": self.live, "replaced": self.replaced}).encode()
 
 
 @dataclass(frozen=True)
 class Table:
     """A table at `path`. `keys` identify a row.
 
-    Each file is sorted by `arranged_by`, so that lookups skip most of its pages. `replace` and
-    `compact` also pay for a shuffle to sort across files, so that lookups skip whole files.
+    Each write is sorted across its files by `arranged_by`, so that lookups skip most files and pages.
+    With `bucketed_by`, which must be among any keys, it is sorted by a hash of these instead, for `read_near`.
 
-    A write that carries a `label` happens at most once, which makes a replayed batch harmless.
+    A write that carries a `label` is not repeated, also after a compaction, which makes a replayed batch harmless.
     """
 
     spark: SparkSession
@@ -67,11 +82,12 @@ class Table:
     keys: Sequence[str] = ()
     arranged_by: Sequence[str] = ()
     provenance: StructType = field(default_factory=StructType)
+    bucketed_by: Sequence[str] = field(default=(), kw_only=True)
     expected_writes: int | None = field(default=None, kw_only=True)
 
     def guarded(self) -> Self:
         """The same table for one write that depends on what is read from now on. It fails if another comes first."""
-        return replace(self, expected_writes=len(self._writes()))
+        return replace(self, expected_writes=self._last_number())
 
     def with_provenance(self) -> Self:
         """The same table with its hidden `provenance` columns, which are null in rows written without them."""
@@ -79,7 +95,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return bool(self._writes())
+        return self._version_file(1).exists()
 
     def create(self) -> Self:
         """Create the empty, typed table if it is absent. Existing rows are kept."""
@@ -94,16 +110,24 @@ class Table:
         return self._resolved(lambda rows: rows, sparse_join)
 
     def read_near(self, batch: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-        """At least the rows that share `keys`, some or all of the table's, with a batch. Few others are shuffled."""
-        return self._resolved(narrowing(batch, keys or self.keys), join_on)
+        """At least the rows that share `keys`, some or all of the table's, with a batch. Few others are shuffled.
+
+        If `keys` include `bucketed_by`, the buckets that a small batch does not touch are not even read.
+        """
+        keys = keys or self.keys
+        narrow, touched = narrowing(batch, keys), F.lit(True)
+        if self.bucketed_by and set(self.bucketed_by) <= set(keys):
+            touched = may_occur_in(batch.withColumns(self._derived()), _KEY_BUCKET)
+        near = self._with_derived()._resolved(lambda rows: narrow(rows.where(touched)), join_on)
+        return near.select(*self.schema.names)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows whose keys are new. Returns them as read back."""
-        return self._write(self._arranged(rows), _Kind.APPEND, label)
+        return self._write(self._typed(rows), _Kind.APPEND, label)
 
     def merge(self, rows: DataFrame, label: str | None = None, removing: DataFrame | None = None) -> None:
         """Remove the keys of `removing`, then insert or overwrite `rows`. Only the changes are written."""
-        changes = self._arranged(rows)
+        changes = self._typed(rows)
         if removing is not None:
             removals = removing.select(*self.keys, F.lit(True).alias(REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
@@ -115,26 +139,56 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make `rows` the whole table. Returns them as read back."""
-        return self._write(self._arranged(rows, across_files=True), _Kind.REPLACE, label)
+        return self._write(self._typed(rows), _Kind.REPLACE, label)
 
     def compact(self) -> None:
         """Rewrite the current rows in one piece, so that reading no longer has changes to apply."""
         self.guarded().replace(self.with_provenance().read())
 
+    def catch_up_with(self, source: "Table") -> None:
+        """Keep this table a copy of `source` in its own arrangement, by repeating only the writes that it lacks."""
+        copied = {write.label for write in self._version().live}
+        for write in source._version().live:
+            if write.folder not in copied:
+                rows = source._scan([write], record(self.schema, **{REMOVED: BooleanType()}))
+                self._write(rows, _Kind(write.kind), label=write.folder)
+
+    def has_caught_up_with(self, source: "Table") -> bool:
+        """Whether `catch_up_with` has nothing to do."""
+        return [write.label for write in self._version().live] == [write.folder for write in source._version().live]
+
     @property
     def _root(self) -> Location:
         return Location(self.spark, self.path)
 
-    def _writes(self) -> list[_Write]:
-        return [_Write(*name.split("-", 3)) for name in self._root.folders_holding(_MARKER)]
+    def _derived(self) -> dict[str, Column]:
+        """Hidden columns that the files hold only so that scans can skip data by them."""
+        return {_KEY_BUCKET: F.pmod(F.hash(*self.bucketed_by), F.lit(_KEY_BUCKETS))} if self.bucketed_by else {}
+
+    def _with_derived(self) -> Self:
+        return replace(self, schema=record(self._scan([], self.schema).withColumns(self._derived()).schema))
+
+    def _version_file(self, number: int) -> Location:
+        return self._root / "versions" / f"{number:010d}.json"
+
+    def _last_number(self) -> int:
+        """Versions are numbered without gaps, so a binary search finds the last one without listing them."""
+
+        def absent(number: int) -> bool:
+            return not self._version_file(number).exists()
+
+        beyond = next(filter(absent, (2**power for power in count())))
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=absent) - 1
 
-    def _live_writes(self) -> list[_Write]:
-        writes = self._writes()
-        return writes[max((at for at, write in enumerate(writes) if write.kind == _Kind.REPLACE), default=0) :]
+    def _version(self) -> _Version:
+        if not (number := self._last_number()):
+            return _Version(0, [], [])
+        saved = json.loads(self._version_file(number).read())
+        return _Version(number, *([_Write(*write) for write in saved[part]] for part in ("live", "replaced")))
 
     def _resolved(self, narrow: Callable[[DataFrame], DataFrame], join: Callable[..., DataFrame]) -> DataFrame:
         """The last full write and the appends after it, overridden by each key's latest change."""
-        writes = self._live_writes()
+        writes = self._version().live
         plain = list(takewhile(lambda write: write.kind != _Kind.MERGE, writes))
         rows, later = narrow(self._scan(plain, self.schema)), writes[len(plain) :]
         if not later:
@@ -152,27 +206,30 @@ class Table:
             return self.spark.range(1).select(*nulls).limit(0)
         return self.spark.read.schema(schema).parquet(*[(self._root / write.folder).literal for write in writes])
 
-    def _arranged(self, rows: DataFrame, across_files: bool = False) -> DataFrame:
+    def _typed(self, rows: DataFrame) -> DataFrame:
         absent = set(self.provenance.names) - set(rows.columns)
         columns = [column for column in self.with_provenance().schema if column.name not in absent]
-        typed = rows.select(*[F.col(column.name).cast(column.dataType) for column in columns])
-        if not self.arranged_by:
-            return typed
-        # The keys come last in the order so that a common value is spread over many files.
-        order = [*self.arranged_by, *self.keys]
-        return (typed.repartitionByRange(*order) if across_files else typed).sortWithinPartitions(*order)
+        return rows.select(*[F.col(column.name).cast(column.dataType) for column in columns])
 
     def _write(self, rows: DataFrame, kind: _Kind, label: str | None) -> DataFrame:
-        writes = self._writes()
-        write = next((write for write in writes if write.label == label), None)
+        version = self._version()
+        write = next((write for write in [*version.live, *version.replaced] if label and write.label == label), None)
         if write is None:
-            number = int(writes[-1].number) + 1 if writes else 0
-            write = _Write(f"{number:010d}", kind, uuid.uuid4().hex[:12], label or "unlabelled")
+            conflict = WriteConflictError(f"Another job wrote to {self.path} first. Run this one again.")
+            if self.expected_writes not in (None, version.number):
+                raise conflict
+            write = _Write(f"{version.number + 1:010d}-{kind}-{uuid.uuid4().hex[:12]}", kind, label)
             self._save(rows, write.folder)
-            if len(self._writes()) != (len(writes) if self.expected_writes is None else self.expected_writes):
-                raise WriteConflictError(f"Another job wrote to {self.path} first. Run this one again.")
-            (self._root / write.folder / _MARKER).touch()
+            try:
+                self._version_file(version.number + 1).publish(version.after(write).as_json())
+            except FileExistsError:
+                raise conflict from None
         return self._scan([write], self.schema)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
+        rows = rows.withColumns(self._derived())
+        if leading := [_KEY_BUCKET] if self.bucketed_by else self.arranged_by:
+            # What identifies a row comes last in the order, so that a common value is spread over many files.
+            order = [*leading, *(self.keys or self.schema.names)]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         rows.write.parquet((self._root / folder).path)

@@ -4,13 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructType
+from pyspark.sql.types import LongType, StructType
 
 from tillwatch.functions.times import wall_clock
 from tillwatch.limits import BROADCAST_BYTES, ID_BUCKETS
-from tillwatch.operators.joins import narrowed_to
+from tillwatch.operators.filters import may_occur_in
+from tillwatch.operators.joins import join_on, narrowing
 from tillwatch.schema import STORED, TEXT, record
 from tillwatch.sources.buckets import read_bucketed, write_bucketed
 from tillwatch.sources.folders import Location
@@ -37,24 +38,32 @@ class TransactionTable(Table):
     arranged_by: Sequence[str] = ("status", "created_at")
     provenance: StructType = _PROVENANCE
 
-    def during(self, start: datetime, end: datetime = datetime.max) -> DataFrame:
+    def during(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows created from `start` up to, but not at, `end`. Other days are not read."""
-        dated = replace(self, schema=record(self.schema, created_on=DateType())).read()
-        on_days = F.col("created_on").between(F.to_date(wall_clock(start)), F.to_date(wall_clock(end)))
-        created = F.col("created_at")
-        return dated.where(on_days & (created >= wall_clock(start)) & (created < wall_clock(end))).drop("created_on")
+        rows, created, day = self._with_derived().read(), F.col("created_at"), F.col("created_on")
+        if start:
+            rows = rows.where((day >= F.to_date(wall_clock(start))) & (created >= wall_clock(start)))
+        if end:
+            rows = rows.where((day <= F.to_date(wall_clock(end))) & (created < wall_clock(end)))
+        return rows.select(*self.schema.names)
 
-    def ids_among(self, batch: DataFrame) -> DataFrame:
+    def read_near(self, batch: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+        """As for any table. The keys are searched first, and the other columns are read only on the days found."""
+        near = self._with_derived()._resolved(narrowing(batch, keys or self.keys), join_on)
+        return near.where(may_occur_in(near, "created_on")).select(*self.schema.names)
+
+    def ids_among(self, batch: DataFrame, row_count: int | None = None) -> DataFrame:
         """At least those stored ids that occur in `batch`, which should be cheap to read.
 
         With a bucketed copy of the ids only the batch is shuffled, however large it is. Without one,
         the table's ids are spared a shuffle as long as the batch is small enough to broadcast.
         """
+        row_count = batch.count() if row_count is None else row_count
         buckets = ID_BUCKETS.of(batch)
-        folders = [write.folder for write in self._live_writes()]
+        folders = [write.folder for write in self._version().live]
         if not (buckets and folders and all((self._id_copy(buckets) / name).exists() for name in folders)):
-            return narrowed_to(self.read().select(*self.keys), batch, self.keys)
-        fits_in_memory = batch.count() / buckets * _ID_BYTES <= BROADCAST_BYTES.of(batch)
+            return narrowing(batch, self.keys, row_count)(self.read().select(*self.keys))
+        fits_in_memory = row_count / buckets * _ID_BYTES <= BROADCAST_BYTES.of(batch)
         wanted = batch.select(*self.keys).distinct().repartition(buckets, *self.keys)
         stored = read_bucketed(self._id_copy(buckets), folders, _IDS, buckets)
         return stored.join(wanted.hint("shuffle_hash" if fits_in_memory else "merge"), _IDS.names, "left_semi")
@@ -70,5 +79,5 @@ class TransactionTable(Table):
             ids = self.spark.read.schema(_IDS).parquet((self._root / folder).literal)
             write_bucketed(ids, self._id_copy(buckets) / folder, buckets)
 
-    def _arranged(self, rows: DataFrame, across_files: bool = False) -> DataFrame:
-        return super()._arranged(rows, across_files).withColumn("created_on", F.to_date("created_at"))
+    def _derived(self) -> dict[str, Column]:
+        return {"created_on": F.to_date("created_at")}

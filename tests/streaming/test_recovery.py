@@ -138,6 +138,7 @@ def test_bursts_keep_their_counts(spark, tmp_path, feed):
     feed.send_and_replay(job, stored(spark, at(59, status="Failed"), at(60, status="Failed"), at(10, status="Failed")))
     feed.send(job, stored(spark, at(0, status="Failed", amount=None)))
     assert_same_rows(job.alerts.read(), [("Desk", NOON, 3, 20)])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress" / "offsets" / "0").read_text()
 
 
 def test_a_late_row_joins_two_sessions(spark, tmp_path, feed):

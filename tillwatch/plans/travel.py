@@ -49,7 +49,7 @@ def estimated_distances(transactions: DataFrame, tolerance: float = 0.01, far_me
 
 def distant_users_table(spark: SparkSession, path: str) -> Table:
     """The saved report of distant users."""
-    return Table(spark, path, record(email=TEXT, max_distance_meters=DoubleType()), keys=["email"])
+    return Table(spark, path, record(email=TEXT, max_distance_meters=DoubleType()), ["email"], bucketed_by=["email"])
 
 
 def update_distant_users(

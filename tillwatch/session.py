@@ -15,8 +15,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # The JVM interprets longer methods instead of compiling them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # By default every delivery is listed by a task of its own.
+    # By default, more than a few deliveries are listed by a job with a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
+    # Windows that never close would otherwise fill the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Checkpoints are removed once no DataFrame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression dominates the time to build a plan.

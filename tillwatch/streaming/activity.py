@@ -33,7 +33,8 @@ _SLOTS_PER_PERIOD = 96
 class FailureBurstsStream(StreamJob):
     """Keep one row in `alerts` for each agent and sliding window with more than `threshold` failures.
 
-    Spark holds the counts as streaming state. There is no watermark, so every window stays open.
+    Spark holds the counts as streaming state. There is no watermark, so every window stays open;
+    use the RocksDB state store, as `build_session` does, to keep them off the heap.
     """
 
     output_mode = "update"
@@ -68,11 +69,12 @@ class UserSessionsStream(StreamJob):
     """Keep in `sessions` each user's runs of transactions with pauses of at most `gap`.
 
     Spark's session windows need a watermark, which drops late rows. Here a batch is merged with the
-    saved sessions that it may touch, and those it extends or joins are superseded.
+    saved sessions that it may touch, and those it extends or joins are superseded. Sessions are saved
+    by a hash of their user, so a small batch reads few of them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
-        self.sessions = Table(spark, f"{folder}/sessions", _SESSION, ["email", "started_at"])
+        self.sessions = Table(spark, f"{folder}/sessions", _SESSION, ["email", "started_at"], bucketed_by=["email"])
         self.gap = gap
 
     def prepare(self, rows: DataFrame) -> DataFrame:

@@ -14,13 +14,14 @@ from tillwatch.functions.coordinates import has_location, map_cell
 from tillwatch.functions.payments import failed
 from tillwatch.operators.joins import join_on
 from tillwatch.plans import reports
-from tillwatch.plans.loading import new_rows
+from tillwatch.plans.loading import first_rows
 from tillwatch.plans.travel import distant_users_table, update_distant_users
 from tillwatch.plans.validation import clean_rows
 from tillwatch.plans.versions import added_to
 from tillwatch.schema import DEGREES, STORED, TEXT, TIME, TOTAL, record
 from tillwatch.scratch import checkpoint
 from tillwatch.sources.tables import Table
+from tillwatch.sources.transactions import TransactionTable
 from tillwatch.streaming.job import StreamJob
 
 
@@ -28,7 +29,8 @@ class DistantUsersStream(StreamJob):
     """From stored transactions in any order, keep `report` equal to the distant users of all rows so far."""
 
     def __init__(self, spark: SparkSession, folder: str, far_meters: float = reports.FAR_METERS):
-        self.history = Table(spark, f"{folder}/history", record(email=TEXT, lat=DEGREES, lon=DEGREES, created_at=TIME))
+        sighting = record(email=TEXT, lat=DEGREES, lon=DEGREES, created_at=TIME)
+        self.history = Table(spark, f"{folder}/history", sighting, bucketed_by=["email"])
         self.report = distant_users_table(spark, f"{folder}/report")
         self.far_meters = far_meters
 
@@ -84,7 +86,7 @@ class TopAgentsStream(StreamJob):
     The totals are for one `as_of` time. To move the year forward, start a job in a new folder.
     """
 
-    def __init__(self, transactions: Table, folder: str, as_of: datetime, limit: int = reports.AGENT_LIMIT):
+    def __init__(self, transactions: TransactionTable, folder: str, as_of: datetime, limit: int = reports.AGENT_LIMIT):
         schema = record(agent_name=TEXT, total_transaction_amount=TOTAL)
         self.transactions = transactions
         self.totals = Table(transactions.spark, f"{folder}/totals", schema, ["agent_name"])
@@ -92,14 +94,15 @@ class TopAgentsStream(StreamJob):
         self.as_of = as_of
         self.limit = limit
         if not self.board.exists():
-            self.totals.replace(reports.agent_totals(transactions.read(), as_of))
+            self.totals.replace(reports.agent_totals(reports.past_year(transactions, as_of), as_of))
             self._publish(None)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return clean_rows(rows)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        added = self.transactions.guarded().append(new_rows(batch, self.transactions.read()), label)
+        table, first = self.transactions.guarded(), checkpoint(first_rows(batch))
+        added = table.append(first.join(table.ids_among(first), "transaction_id", "left_anti"), label)
         self.totals.merge(added_to(self.totals, reports.agent_totals(added, self.as_of)), label)
         self._publish(label)
 

@@ -47,12 +47,9 @@ class Similarity:
         shifted = (islice(words, skipped, None) for skipped in range(min(self.shingle_words, len(words))))
         return set(map(b" ".join, zip(*shifted)))
 
-    def links(self, one: set[bytes], other: set[bytes]) -> bool:
-        """Whether two sets, which are not empty, are linked."""
-        if 100 * min(len(one), len(other)) < self.min_percent * max(len(one), len(other)):
-            return False
-        shared = len(one & other)
-        return 100 * shared >= self.min_percent * (len(one) + len(other) - shared)
+    def links(self, shared: int, size: int, other_size: int) -> bool:
+        """Whether two sets that are not empty, and have `shared` shingles in common, are linked."""
+        return 100 * shared >= self.min_percent * (size + other_size - shared)
 
     def shingle_hashes(self, text: str) -> np.ndarray:
         """One 64-bit hash for each shingle, in order of value."""

@@ -14,13 +14,16 @@ that are all alike, yet not alike enough, and that owe the differences to one an
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import count
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.limits import Limit
+from tillwatch.limits import Limit, shuffle_partitions
 from tillwatch.llm.batches import per_text
 from tillwatch.llm.minhash import Similarity, table_keys
 from tillwatch.llm.rows import DOCUMENT, keyed, with_fields, with_summary
@@ -47,7 +50,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that `find_near_duplicates` keeps, with all their columns, and only one of those equal in id and text."""
+    """The whole rows that `find_near_duplicates` keeps, and only one of any that are equal in id and text."""
     rows = keyed(docs)
     verdicts = _judged(docs, similarity).groupBy(*DOCUMENT, "kept").count()
     surplus = checkpoint(verdicts.where(~F.col("kept") | (F.col("count") > 1)).drop("count"))
@@ -139,8 +142,9 @@ def _linkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     hashes = per_text(similarity.shingle_hashes, "array<long>")
     held = texts.join(members.select("node"), "node", "left_semi").select("node", hashes.alias("hashes"))
     shingles = held.select("node", F.array_size("hashes").alias("size"), F.explode_outer("hashes").alias("shingle"))
-    holders = shingles.groupBy("shingle").agg(*[F.min(name).alias(name) for name in ("node", "size")], F.count("*"))
-    own = holders.where(F.col("count(1)") == 1).groupBy("node", "size").count()
+    sole = [F.min(name).alias(name) for name in ("node", "size")]
+    held_by = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), *sole)
+    own = held_by.where(F.col("holders") == 1).groupBy("node", "size").count()
     loners = own.where(100 * (F.col("size") - F.col("count")) < similarity.min_percent * F.col("size").cast("long"))
     return checkpoint(members.join(loners.select("node"), "node", "left_anti"))
 
@@ -149,14 +153,14 @@ def _block_pairs(members: DataFrame) -> DataFrame:
     """One `task` for each pair of a neighbourhood's blocks. Its largest component has blocks that do not meet."""
     sizes = members.groupBy("pivot", "component").agg(F.count("*").alias("nodes"))
     largest = sizes.groupBy("pivot").agg(F.max(F.struct("nodes", "component"))["component"].alias("largest"))
-    inside, outer, inner, block = (F.col(name) for name in ("inside", "outer", "inner", "block"))
+    inside, outer, inner, share = (F.col(name) for name in ("inside", "outer", "inner", "share"))
     sided = lookup_join(members, largest, ["pivot"]).withColumn("inside", F.col("component") == F.col("largest"))
-    sides = {"outer": _block_count(F.when(~inside, F.col("share"))), "inner": _block_count(F.when(inside, F.col("share")))}
+    sides = {"outer": _block_count(F.when(~inside, share)), "inner": _block_count(F.when(inside, share))}
     dealt = with_summary(sided, ["pivot"], ["node"], sides, having=outer > 0)
     dealt = dealt.withColumn("block", F.when(inside, outer + _block_among(inner)).otherwise(_block_among(outer)))
     met = F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)
     paired = dealt.select("pivot", "node", "component", "block", F.explode(met).alias("other"))
-    return paired.select("pivot", F.sort_array(F.array(block, "other")).alias("task"), "node", "component")
+    return paired.select("pivot", F.sort_array(F.array("block", "other")).alias("task"), "node", "component")
 
 
 def _block_count(share: Column) -> Column:
@@ -172,23 +176,47 @@ def _confirmed(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     """Links (`a`, `b`) that join all components which have a link between them within a task."""
 
     def confirm(task: pa.Table) -> pa.Table:
+        nodes, components, contents = task.select(["node", "component", "text"]).to_pydict().values()
         groups = defaultdict(list)
-        for node, component, text in zip(*task.select(["node", "component", "text"]).to_pydict().values()):
-            groups[component].append((node, similarity.shingles(text)))
+        for component, member in zip(components, _as_bits(nodes, map(similarity.shingles, contents))):
+            groups[component].append(member)
         links = [{"a": a, "b": b} for a, b in _spanning_links(groups, similarity)]
         return pa.Table.from_pylist(links, pa.schema({"a": pa.int64(), "b": pa.int64()}))
 
-    return seats.join(texts.hint("merge"), "node").groupBy("pivot", "task").applyInArrow(confirm, "a long, b long")
+    # Near copies compress so well that adaptive execution would gather them in far too few tasks.
+    dealt = seats.join(texts.hint("merge"), "node").repartition(shuffle_partitions(seats), "pivot", "task")
+    return dealt.groupBy("pivot", "task").applyInArrow(confirm, "a long, b long")
 
 
-def _spanning_links(unreached: dict[int, list], similarity: Similarity) -> Iterator[tuple[int, int]]:
-    """Search through groups of (node, set). A group that has been reached is not compared with its like again."""
+class _Member(NamedTuple):
+    """A node's full set in a task: its `size`, and one of the `bits` for each shingle that another member has too."""
+
+    node: int
+    size: int
+    bits: int
+
+    def is_linked_to(self, other: "_Member", similarity: Similarity) -> bool:
+        return similarity.links((self.bits & other.bits).bit_count(), self.size, other.size)
+
+
+def _as_bits(nodes: Sequence[int], sets: Iterable[set[bytes]]) -> Iterator[_Member]:
+    numbers = defaultdict(count().__next__)
+    numbered = [np.fromiter(map(numbers.__getitem__, shingles), np.int64) for shingles in sets]
+    is_shared = np.bincount(np.concatenate(numbered)) > 1
+    bit_of = np.cumsum(is_shared)
+    for node, shingles in zip(nodes, numbered):
+        held = np.zeros(bit_of[-1] + 1, bool)
+        held[bit_of[shingles[is_shared[shingles]]]] = True
+        yield _Member(node, len(shingles), int.from_bytes(np.packbits(held)))
+
+
+def _spanning_links(unreached: dict[int, list[_Member]], similarity: Similarity) -> Iterator[tuple[int, int]]:
+    """Search through the members of each component. Those that have been reached are not compared with one another."""
     while unreached:
         _, frontier = unreached.popitem()
         while frontier and unreached:
-            node, shingles = frontier.pop()
+            member = frontier.pop()
             for component, group in list(unreached.items()):
-                partner = next((other for other, theirs in group if similarity.links(shingles, theirs)), None)
-                if partner is not None:
+                if partner := next((other for other in group if member.is_linked_to(other, similarity)), None):
                     frontier += unreached.pop(component)
-                    yield node, partner
+                    yield member.node, partner.node

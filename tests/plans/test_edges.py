@@ -80,8 +80,8 @@ def test_rolling_totals_count_7_and_365_calendar_days(spark):
 
 
 def test_an_outlier_is_strictly_beyond_the_fence(spark):
-    largest = {"on the fence": "10.00", None: "10.01"}
-    payments = [{"agent_name": name, "amount": amount} for name in largest for amount in (None, -1, 2, 3, 4, largest[name])]
+    amounts = {"on the fence": [None, -1, 2, 3, 4, "10.00"], None: [None, -1, 2, 3, 4, "10.01"]}
+    payments = [{"agent_name": name, "amount": amount} for name in amounts for amount in amounts[name]]
     assert_same_rows(agents.amount_outliers(stored(spark, *payments)), [("T11", None, Decimal("10.01"), 2, 4)])
 
 
@@ -131,12 +131,14 @@ def test_the_latest_version_moves_an_amount_only_if_it_is_strictly_later(spark):
         {"transaction_id": "T1", "agent_name": "too old", "created_at": "2023-01-30T23:59:59.999999"},
         {"transaction_id": "T2", "agent_name": "tied", "updated_at": "2024-01-01"},
     ]
-    impact = versions.policy_impact(clean_rows(staged(spark, *changes)), stored(spark, *[{"updated_at": MONDAY}] * 3), AS_OF)
+    table = stored(spark, *[{"updated_at": MONDAY}] * 3)
+    impact = versions.policy_impact(clean_rows(staged(spark, *changes)), table, AS_OF)
     assert_same_rows(impact, [("Desk", 30, 10, -20), (None, 0, 10, 10)])
 
 
 def test_a_copy_has_the_same_records_in_the_same_order(spark):
-    files = {1: ["head", "a", "b"], 2: ["other", "a\r", "b\r"], 3: ["a", "b", "a"], 4: ["", "A", "c", "c"], 5: [""], 6: [""]}
+    files = {1: ["head", "a", "b"], 2: ["other", "a\r", "b\r"], 3: ["a", "b", "a"], 4: ["", "A", "c", "c"]}
+    files |= {5: ["no records"], 6: ["no records"]}
     lines = [(file_id, *numbered) for file_id, texts in files.items() for numbered in enumerate(texts, start=1)]
     found = quality.resent_files(frame(spark, "file_id long, line_no long, line string", lines))
     expected = [(1, 2, 0, None), (2, 2, 2, 1), (3, 2, 2, None), (4, 3, 0, None), (5, 0, 0, None), (6, 0, 0, None)]

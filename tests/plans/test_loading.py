@@ -45,7 +45,8 @@ def test_every_faulty_file_is_reported_and_nothing_staged_is_left(spark, tmp_pat
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
     query(spark, str(tmp_path))
-    assert column(loading.failures_in(logged_account(spark, caplog)), "error") == ["line_no 2: bad value in amount"] * 50
+    failures = loading.failures_in(logged_account(spark, caplog))
+    assert column(failures, "error") == ["line_no 2: bad value in amount"] * 50
     assert not [path for path in set(shared.iterdir()) - before if path.name.startswith(("staging", "deliveries"))]
 
 

@@ -84,7 +84,8 @@ def _summarised(places: DataFrame, rows: DataFrame) -> DataFrame:
     ring = F.floor(F.log2(F.greatest(F.sqrt(sum(offset * offset for offset in offsets)), F.lit(_INNERMOST_RADIANS))))
     cell = [F.floor(offset / F.pow(2, ring - _CELL_OCTAVES)) for offset in offsets]
     centroid = [(F.sum(F.col(axis) * F.col("weight")) / F.sum("weight")).alias(axis) for axis in _AXES]
-    return centred.groupBy("group", ring, *cell).agg(*centroid, F.sum("weight").alias("weight")).select(*vectors.columns)
+    merged = centred.groupBy("group", ring, *cell).agg(*centroid, F.sum("weight").alias("weight"))
+    return merged.select(*vectors.columns)
 
 
 def _descend(

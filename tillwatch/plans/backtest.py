@@ -18,7 +18,8 @@ def backtest_thresholds(transactions: DataFrame, labels: DataFrame) -> DataFrame
     A rule flags every row of a user, or of a map cell, that its report would list. `labels` has a `label`,
     1 for fraud, for some `transaction_id`s. Each user and cell is measured once for all thresholds.
     """
-    labelled = checkpoint(transactions.join(labels, "transaction_id", "left").select("email", "status", *map_cell(), "label"))
+    labelled = transactions.join(labels, "transaction_id", "left")
+    labelled = checkpoint(labelled.select("email", "status", *map_cell(), "label"))
     label = F.col("label")
     counts = F.count("*").alias("rows"), F.count_if(label == 1).alias("fraud"), F.count_if(label == 0).alias("honest")
     distances = user_distances(transactions, FAR_METERS * min(FACTORS)).toDF("email", "measure")

@@ -83,7 +83,8 @@ def failures_in(account: DataFrame) -> DataFrame:
 def receipts_table(spark: SparkSession, path: str) -> Table:
     """What became of each delivery, as its record 0, and of each record of those that were loaded.
 
-    A delivery is 'unreadable', 'unstorable' or 'loaded'; a record 'invalid', 'already_stored', 'duplicate' or 'inserted'.
+    A delivery is 'unreadable', 'unstorable' or 'loaded'.
+    A record is 'invalid', 'already_stored', 'duplicate' or 'inserted'.
     """
     place = record(delivery=TEXT, record_no=LongType())
     return Table(spark, path, record(place, transaction_id=TEXT, outcome=TEXT), place.names)

@@ -164,7 +164,8 @@ def _preview(report: Report, limit: int) -> DataFrame:
     """The first rows of a report. Only those rows meet in one task."""
     first = _named(report.name, report.in_order().limit(limit))
     size = F.lit(report.size).cast("long").alias("report_rows")
-    return top_per_key(first, ["report"], report.ranking(), limit).select("report", "position", size, *report.rows.columns)
+    numbered = top_per_key(first, ["report"], report.ranking(), limit)
+    return numbered.select("report", "position", size, *report.rows.columns)
 
 
 def _stacked(reports: Iterable[DataFrame]) -> DataFrame:

@@ -95,8 +95,8 @@ def rejected_rows(staged: DataFrame) -> DataFrame:
 
 def clean_and_count(staged: DataFrame) -> tuple[DataFrame, LeftOut]:
     """Compute the `clean_rows`, and in the same pass count the valid rows that they leave out."""
-    missing_ids, bad_times = _fault_counts()
-    checked, counts = observed(check_staged(staged), rows=F.count("fault"), missing_ids=missing_ids, bad_times=bad_times)
+    measures = dict(zip(LeftOut._fields, [F.count("fault"), *_fault_counts()]))
+    checked, counts = observed(check_staged(staged), **measures)
     return checkpoint(checked.where(is_clean()).select(*staged.columns)), LeftOut(**counts.get)
 
 

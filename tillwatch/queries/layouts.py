@@ -32,8 +32,8 @@ def clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     copies = SortedCopies(spark, new_folder(spark, "sorted-copies"))
     copies.write(stored_transactions(spark, data_dir))
     totals = F.count("*").alias("row_count"), F.sum("amount").alias("total_amount")
-    answers = [copies.lookup(search).agg(F.lit(name).alias("lookup"), *totals) for name, search in USUAL_LOOKUPS.items()]
-    return reduce(DataFrame.union, answers)
+    found = {name: copies.lookup(search) for name, search in USUAL_LOOKUPS.items()}
+    return reduce(DataFrame.union, [rows.agg(F.lit(name).alias("lookup"), *totals) for name, rows in found.items()])
 
 
 def lookups_after_load(spark: SparkSession, data_dir: str, lookups: Mapping[str, Search] = USUAL_LOOKUPS) -> DataFrame:

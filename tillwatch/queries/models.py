@@ -43,6 +43,6 @@ def resolve_user_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much confirmed fraud the distance and hotspot rules catch at each threshold, and with how many false alarms."""
+    """How much fraud the distance and hotspot rules catch at each threshold, and with how many false alarms."""
     labels = scoring.fraud_labels(fraud_reviews(spark, data_dir))
     return backtest_thresholds(stored_transactions(spark, data_dir), labels)

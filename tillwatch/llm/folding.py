@@ -30,6 +30,8 @@ _LOOK_ALIKES = {
     "z": "ζ2",
 }
 _LATIN = {other: letter for letter, others in _LOOK_ALIKES.items() for other in others}
+# The Greek capitals that look like one Latin letter, although their small forms look like another.
+_CAPITALS = {"Η": "h", "Ν": "n", "Υ": "y"}
 _SIGNS = str.maketrans("$@!", "sai")
 
 # One or two dollar signs next to a letter, or another sign between two. Elsewhere signs are punctuation.
@@ -55,6 +57,8 @@ _FOLDS = _CharacterFolds()
 
 def folded_words(text: str) -> list[str]:
     """The words of a text in one spelling for all disguises. Accents stay, and plain numbers all read as "#"."""
-    text = unicodedata.normalize("NFKC", text).casefold()
-    text = _SIGNS_IN_WORDS.sub(lambda signs: signs[0].translate(_SIGNS), text)
+    text = unicodedata.normalize("NFKC", text)
+    for capital, letter in _CAPITALS.items():
+        text = text.replace(capital, letter)
+    text = _SIGNS_IN_WORDS.sub(lambda signs: signs[0].translate(_SIGNS), text.casefold())
     return " # ".join(part.translate(_FOLDS) for part in _NUMBERS.split(text)).split()

@@ -9,8 +9,8 @@ shuffled at first; the chunks whose fingerprint repeats are then fetched and com
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.rows import DOCUMENT, keyed, unpacked, with_summary
-from tillwatch.llm.words import indexes, let
+from tillwatch.llm.rows import DOCUMENT, keyed, restored, with_summary
+from tillwatch.llm.words import indexes, let, spaced_words
 from tillwatch.operators.filters import computed_once
 from tillwatch.operators.joins import lookup_join
 from tillwatch.scratch import checkpoint
@@ -24,7 +24,7 @@ def remove_repeated_chunks(docs: DataFrame, passage_words: int | None = None) ->
 
     The first occurrence, by `doc_id` (nulls first) and position, stays, so no line is lost to the corpus.
     So may the lines at the edges of a repeated passage, which share their chunk with its surroundings.
-    With `passage_words`, a single line of more space-separated words than that is also a chunk by
+    With `passage_words`, a single line of more spaced words than that is also a chunk by
     itself, for texts that hold a whole paragraph in each line.
 
     Returns one row per input row. A null text stays null, and a text that loses all lines becomes empty.
@@ -41,11 +41,12 @@ def remove_repeated_chunks(docs: DataFrame, passage_words: int | None = None) ->
     summary = {"original": F.min(F.struct(*place)), "copies": F.count("*")}
     compared = with_summary(contents, ["content"], place, summary, having=F.col("copies") > 1)
     repeats = compared.where(F.struct(*place) != F.col("original"))
-    return _without(lookup_join(rows, _by_document(repeats), DOCUMENT, "left"))
+    cleaned = _without_chunks(lookup_join(rows, _by_document(repeats), DOCUMENT, "left"))
+    return restored(cleaned, docs, "text", "removed_chunks", "removed_bytes")
 
 
 def _lines() -> Column:
-    return F.split("row.text", _LINE_BREAK)
+    return F.split("text", _LINE_BREAK)
 
 
 def _chunks(lines: Column, passage_words: int | None) -> Column:
@@ -62,7 +63,7 @@ def _chunks(lines: Column, passage_words: int | None) -> Column:
     chunks = F.filter(let(let(rolling, _cuts), between), lambda found: found["size"] > 1)
     if passage_words is None:
         return chunks
-    passages = F.filter(indexes(F.array_size(lines)), lambda at: _spaces(lines[at]) >= passage_words)
+    passages = F.filter(indexes(F.array_size(lines)), lambda at: F.size(spaced_words(lines[at])) > passage_words)
     return F.concat(chunks, F.transform(passages, lambda at: chunk(at, F.lit(1))))
 
 
@@ -85,10 +86,6 @@ def _cuts(rolling: Column) -> Column:
     return F.concat(F.array(F.lit(0)), F.transform(minima, lambda gap: gap + 1), F.array(gaps + 1))
 
 
-def _spaces(line: Column) -> Column:
-    return F.octet_length(F.trim(line)) - F.octet_length(F.replace(line, F.lit(" ")))
-
-
 def _by_document(chunks: DataFrame) -> DataFrame:
     """Each document's `chunks` in one array, which has fewer entries than twice its lines."""
     return chunks.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "size")).alias("chunks"))
@@ -102,18 +99,16 @@ def _contents(lines: Column) -> Column:
     return F.transform("chunks", content)
 
 
-def _without(rows: DataFrame) -> DataFrame:
-    """The input rows, rebuilt without the lines of their `chunks`."""
-    gone = F.flatten(F.transform("chunks", lambda chunk: F.sequence(chunk["start"], chunk["start"] + chunk["size"] - 1)))
+def _without_chunks(rows: DataFrame) -> DataFrame:
+    """Rebuild `text` without the lines of `chunks`, and count what that removes."""
+    ranges = F.transform("chunks", lambda chunk: F.sequence(chunk["start"], chunk["start"] + chunk["size"] - 1))
 
     def remaining(lines: Column) -> Column:
-        return F.concat_ws("\n", F.transform(F.array_except(indexes(F.array_size(lines)), gone), lambda at: lines[at]))
-
-    text = F.when(F.col("chunks").isNull(), F.col("row.text")).otherwise(let(_lines(), remaining))
-    removed = {
-        "removed_chunks": F.array_size("chunks"),
-        "removed_bytes": F.octet_length("row.text") - F.octet_length("text"),
-    }
-    rebuilt = computed_once(rows.withColumn("text", text), "text")
-    counted = rebuilt.withColumns({name: F.zeroifnull(count).cast("long") for name, count in removed.items()})
-    return unpacked(counted, "text", *removed)
+        staying = F.array_except(indexes(F.array_size(lines)), F.flatten(ranges))
+        return F.concat_ws("\n", F.transform(staying, lambda at: lines[at]))
+
+    rest = F.when(F.col("chunks").isNull(), F.col("text")).otherwise(let(_lines(), remaining))
+    lost = F.octet_length("text") - F.octet_length("rest")
+    removed = {"removed_chunks": F.array_size("chunks"), "removed_bytes": lost}
+    counts = {name: F.zeroifnull(count).cast("long") for name, count in removed.items()}
+    return computed_once(rows.withColumn("rest", rest), "rest").withColumns({**counts, "text": F.col("rest")})

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tillwatch.limits import Limit, shuffle_partitions
 from tillwatch.llm.batches import per_text
 from tillwatch.llm.minhash import Similarity, table_keys
-from tillwatch.llm.rows import DOCUMENT, keyed, with_fields, with_summary
+from tillwatch.llm.rows import DOCUMENT, keyed, restored, with_fields, with_summary
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.joins import lookup_join
 from tillwatch.scratch import checkpoint
@@ -56,11 +56,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     surplus = checkpoint(verdicts.where(~F.col("kept") | (F.col("count") > 1)).drop("count"))
     single = lookup_join(rows, surplus, DOCUMENT, "left_anti")
     repeated = lookup_join(rows, surplus.where("kept"), DOCUMENT, "left_semi").dropDuplicates(DOCUMENT)
-    return single.select("row.*").union(repeated.select("row.*"))
+    return restored(single.unionByName(repeated), docs)
 
 
 def _judged(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    texts = keyed(docs).select(*DOCUMENT, "row.text")
+    texts = keyed(docs).select(*DOCUMENT, "text")
     sketches = checkpoint(with_fields(texts, similarity.sketch()).drop("text"))
     nodes = checkpoint(_nodes(sketches))
     linked = nodes.join(_components(texts, nodes, similarity), "node", "left")

@@ -20,17 +20,21 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.drop(*rows.select(fields).columns).select("*", fields)
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """The `DOCUMENT` columns, and the whole input `row` as a struct, where none of its names can clash."""
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+def set_aside(rows: DataFrame, /, **working: Column | str) -> DataFrame:
+    """The `working` columns, beside all input columns under numbered names with which nothing can clash."""
+    return rows.select("*", *working.values()).toDF(*[f"_input{at}" for at in range(len(rows.columns))], *working)
+
 
+def restored(rows: DataFrame, original: DataFrame, *results: str) -> DataFrame:
+    """The columns that were set aside from `original`, with `results` in place of their namesakes or after them."""
+    pending = {name.lower(): F.col(name) for name in results}
+    inputs = [pending.pop(name.lower(), F.col(f"_input{at}").alias(name)) for at, name in enumerate(original.columns)]
+    return rows.select(*inputs, *pending.values())
 
-def unpacked(rows: DataFrame, *results: str) -> DataFrame:
-    """The columns of the struct `row`, with columns `results` in place of those of the same name or else after them."""
-    row = F.col("row")
-    for name in results:
-        row = row.withField(name, F.col(name))
-    return rows.select(row.alias("row")).select("row.*")
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """The `DOCUMENT` columns and `text`, with the input set aside."""
+    return set_aside(docs, doc_id="doc_id", text_hash=F.xxhash64("text"), text="text")
 
 
 def with_summary(

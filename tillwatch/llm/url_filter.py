@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.rows import unpacked, with_summary
+from tillwatch.llm.rows import restored, set_aside, with_summary
 from tillwatch.operators.joins import lookup_join
 from tillwatch.scratch import checkpoint
 
@@ -54,7 +54,7 @@ class TemplateTree:
     min_purity: float = 0.8
 
     def learn(self, shapes: DataFrame) -> DataFrame:
-        """The `template` and `purity` of each `host` and `shape`, from its `pages`, `labelled` and `unwanted` counts."""
+        """The `template` and `purity` of each `host` and `shape`, from its `pages`, `labelled` and `unwanted`."""
         segments = F.slice(F.split("shape", "/", self.levels + 1), 2, self.levels)
         shapes = checkpoint(shapes.withColumn("template", F.lit("")))
         (depth,) = shapes.agg(F.zeroifnull(F.max(F.array_size(segments)))).first()
@@ -101,8 +101,7 @@ def filter_urls(
     """
     host, path = (F.coalesce(F.regexp_extract("url", _URL, part), F.lit("")) for part in (1, 2))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    label = F.lit(unwanted).cast("boolean")
-    parsed = pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"), label.alias("label"))
+    parsed = set_aside(pages, host=host, path=path, label=F.lit(unwanted).cast("boolean"))
     shape = F.regexp_replace(F.regexp_replace("path", _IDENTIFIER, "{id}"), "[0-9]+", "{n}")
     parsed = parsed.withColumns({"shape": shape, "fit": _longest_fit(rules)})
 
@@ -112,7 +111,7 @@ def filter_urls(
 
     learnt = F.when(F.col("purity") >= tree.min_purity, BLOCK).otherwise(ALLOW)
     judged = judged.withColumns({"rule": F.col("fit.rule"), "verdict": F.coalesce("fit.verdict", learnt)})
-    return unpacked(judged, "host", "path", "rule", "verdict", "template", "purity")
+    return restored(judged, pages, "host", "path", "rule", "verdict", "template", "purity")
 
 
 def _longest_fit(rules: Sequence[Rule]) -> Column:

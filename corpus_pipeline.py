@@ -16,6 +16,7 @@ from tillwatch.llm.line_dedup import remove_repeated_chunks
 from tillwatch.llm.mixing import Mix
 from tillwatch.llm.near_duplicates import drop_near_duplicates
 from tillwatch.llm.queries import training_recipe
+from tillwatch.llm.rows import restored, set_aside
 from tillwatch.llm.toxicity import learn_lexicon, score_toxicity
 from tillwatch.scratch import new_folder
 
@@ -23,7 +24,8 @@ from tillwatch.scratch import new_folder
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn a lexicon from the labelled documents and drop all that it rejects. Without labels none goes."""
     lexicon = learn_lexicon(docs, corpus.training_labels(spark, sf_dir))
-    return score_toxicity(_boxed(docs), lexicon).where(F.col("predicted") == 0).select("row.*")
+    scored = score_toxicity(set_aside(docs, text="text"), lexicon)
+    return restored(scored.where(F.col("predicted") == 0), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,12 +33,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Single lines stay, however long, so that near copies still look alike to the next stage.
     """
-    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
+    cleaned = remove_repeated_chunks(set_aside(docs, doc_id="doc_id", text="text", n_chars="n_chars"))
     changed = F.col("removed_chunks") > 0
-    columns = {name: F.col("rest")[name] for name in docs.columns} | {"text": F.col("text")}
-    if "n_chars" in columns:
-        columns["n_chars"] = F.when(changed, F.length("text")).otherwise(columns["n_chars"])
-    return cleaned.where(~changed | (F.col("text") != "")).select(*[value.alias(name) for name, value in columns.items()])
+    measured = cleaned.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
+    return restored(measured.where(~changed | (F.col("text") != "")), docs, "text", "n_chars")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +46,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or the whole of a shorter one."""
-    found = find_contamination(_boxed(docs), corpus.benchmark(spark, sf_dir))
-    return found.where(~F.col("contaminated")).select("row.*")
+    found = find_contamination(set_aside(docs, text="text"), corpus.benchmark(spark, sf_dir))
+    return restored(found.where(~F.col("contaminated")), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,8 +72,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
-
-
-def _boxed(docs: DataFrame) -> DataFrame:
-    """The text, and the whole `row` as a struct, where an operator's columns cannot replace any of its own."""
-    return docs.select("text", F.struct("*").alias("row"))

@@ -21,14 +21,13 @@ from pyspark.sql import functions as F
 
 from tillwatch.limits import shuffle_partitions
 from tillwatch.llm.words import let, spaced_words
-from tillwatch.operators.joins import join_on
 from tillwatch.scratch import checkpoint
 
 MAX_SOURCES = 10_000
 
 _SWAP_ROUNDS = 48
 _SHARDS_PER_STRETCH = 1_000
-_SOURCE_PLAN = "struct<source: string, source_size: long, target: double, words: long, end_ticket: long>"
+_SOURCE_PLAN = "struct<source: array<string>, source_size: long, target: double, words: long, end_ticket: long>"
 
 
 @dataclass(frozen=True)
@@ -93,20 +92,21 @@ class Mix:
         self._docs = docs.select(
             "doc_id",
             "text",
-            F.col("source").cast("string"),
+            # In an array a null source equals itself. Null-safe joins would each shuffle the texts again.
+            F.array(F.col("source").cast("string")).alias("source"),
             F.array_size(spaced_words(F.col("text"))).cast("long").alias("size"),
             order.alias("order"),
             F.shiftright(order, 64 - stretch_bits).alias("stretch"),
         )
         self._stretches = checkpoint(_stretch_offsets(self._docs))
-        weighted = F.array_contains(_constant([[name] for name in recipe.weights], "array<string>"), F.array("source"))
-        sizes = dict(self._stretches.groupBy("source").sum("total").where(weighted).collect())
+        weighted = F.array_contains(_constant([[name] for name in recipe.weights], "array<string>"), F.col("source"))
+        sizes = dict(self._stretches.where(weighted).groupBy(_source_name()).sum("total").collect())
         targets = recipe.targets(sizes)
         names = sorted(targets, key=_name_order)
         ends = list(accumulate(recipe.slots_for(math.floor(targets[name]), sizes.get(name, 0)) for name in names))
         self._sources = [
             {
-                "source": name,
+                "source": [name],
                 "source_size": sizes.get(name, 0),
                 "target": float(targets[name]),
                 "words": math.floor(targets[name]),
@@ -118,33 +118,18 @@ class Mix:
 
     def slots(self) -> DataFrame:
         """For each `shard` and `slot` in it, the `source` and `block` that fill it, and how many `words` of it."""
-        recipe, size = self._recipe, F.col("source_size")
-        counts = self._shard_counts().withColumn("stretch", _div(F.col("shard"), _SHARDS_PER_STRETCH))
-        counted = _with_offset(counts, _stretch_offsets(counts), ["shard"])
-        turns = F.explode(F.sequence("offset", F.col("offset") + F.col("size") - 1)).alias("turn")
-        turns = join_on(counted, self._source_table(), ["source"]).select("shard", "source", size, "words", turns)
-
-        full_blocks, blocks = _div(size, recipe.block_words), _div(size + recipe.block_words - 1, recipe.block_words)
-        epoch, index = _div(F.col("turn"), blocks), F.col("turn") % blocks
-        key = F.xxhash64(F.lit(recipe.seed), "source", epoch)
-        # A short last block ends every epoch, so the words before a turn are known without looking at any block.
-        block = F.when(index < full_blocks, permuted(index, full_blocks, key)).otherwise(index)
-        read = index * recipe.block_words
-        words = F.least(F.lit(recipe.block_words), size - read, F.col("words") - epoch * size - read)
-        shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(key, "turn"), "source", "turn")
-        slot = F.row_number().over(shuffled) - 1
-        return turns.select("shard", slot.alias("slot"), "source", block.alias("block"), words.alias("words"))
+        return self._slots().withColumn("source", _source_name())
 
     def usage(self) -> DataFrame:
         """For each input row: `doc_id`, `size`, `source_size`, its source's `target`, the words `taken`, and `source`.
 
         `source_size` and `target` are null for a source without a weight.
         """
-        read = join_on(self._pieces(self._docs.drop("text")), self.slots().hint("merge"), ["source", "block"], "left")
+        read = self._pieces(self._docs.drop("text")).join(self._slots().hint("merge"), ["source", "block"], "left")
         taken = F.greatest(F.least(F.zeroifnull("words"), "end") - F.col("start"), F.lit(0))
         used = read.groupBy("source", "order", "copy", "doc_id", "size").agg(F.sum(taken).alias("taken"))
-        planned = join_on(used, self._source_table(), ["source"], "left")
-        return planned.select("doc_id", "size", "source_size", "target", "taken", "source")
+        planned = used.join(self._source_table(), "source", "left")
+        return planned.select("doc_id", "size", "source_size", "target", "taken", _source_name())
 
     def blocks(self) -> DataFrame:
         """The mix itself: for each `shard` and `slot`, its `source`, `n_words`, `text` and the `doc_ids` in it.
@@ -155,7 +140,7 @@ class Mix:
         # A block has no more pieces than words.
         in_order = F.sort_array(F.collect_list(F.struct("start", "doc_id", "piece")))
         packed = pieces.groupBy("source", "block").agg(in_order.alias("pieces"))
-        filled = join_on(packed, self.slots().hint("merge"), ["source", "block"])
+        filled = packed.join(self._slots().hint("merge"), ["source", "block"])
         used = F.filter("pieces", lambda piece: piece["start"] < F.col("words"))
 
         def trimmed(piece: Column) -> Column:
@@ -164,7 +149,27 @@ class Mix:
 
         text = F.concat_ws("\n", F.transform(used, trimmed))
         contents = F.col("words").alias("n_words"), text.alias("text"), used["doc_id"].alias("doc_ids")
-        return filled.select("shard", "slot", "source", *contents)
+        return filled.select("shard", "slot", _source_name(), *contents)
+
+    def _slots(self) -> DataFrame:
+        recipe, size = self._recipe, F.col("source_size")
+        counts = checkpoint(self._shard_counts()).withColumn("stretch", _div(F.col("shard"), _SHARDS_PER_STRETCH))
+        counted = _with_offset(counts, _stretch_offsets(counts), ["shard"])
+        # A few counts stand for many slots, so adaptive execution must not gather them by their size in bytes.
+        counted = counted.repartition(shuffle_partitions(counted), "shard")
+        turns = F.explode(F.sequence("offset", F.col("offset") + F.col("size") - 1)).alias("turn")
+        turns = counted.join(self._source_table(), "source").select("shard", "source", size, "words", turns)
+
+        full_blocks, blocks = _div(size, recipe.block_words), _div(size + recipe.block_words - 1, recipe.block_words)
+        epoch, index = _div(F.col("turn"), blocks), F.col("turn") % blocks
+        key = F.xxhash64(F.lit(recipe.seed), "source", epoch)
+        # A short last block ends every epoch, so the words before a turn are known without looking at any block.
+        block = F.when(index < full_blocks, permuted(index, full_blocks, key)).otherwise(index)
+        read = index * recipe.block_words
+        words = F.least(F.lit(recipe.block_words), size - read, F.col("words") - epoch * size - read)
+        shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(key, "turn"), "source", "turn")
+        slot = F.row_number().over(shuffled) - 1
+        return turns.select("shard", slot.alias("slot"), "source", block.alias("block"), words.alias("words"))
 
     def _source_table(self) -> DataFrame:
         """One row for each weight of the recipe."""
@@ -173,7 +178,7 @@ class Mix:
     def _shard_counts(self) -> DataFrame:
         """How many slots (`size`) of each shard go to each source. Every slot draws one of the sources' tickets."""
         ends = _constant([source["end_ticket"] for source in self._sources], "long")
-        names = _constant([source["source"] for source in self._sources], "string")
+        names = _constant([source["source"] for source in self._sources], "array<string>")
         strides = F.lit([2**power for power in range(len(self._sources).bit_length(), -1, -1)])
 
         def owner(ticket: Column) -> Column:
@@ -237,10 +242,14 @@ def _with_offset(rows: DataFrame, stretches: DataFrame, order: Sequence[str]) ->
     stretch = Window.partitionBy("source", "stretch").orderBy(*order)
     earlier = F.sum("size").over(stretch.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     local = rows.withColumns({"offset": earlier, "copy": F.row_number().over(stretch)})
-    placed = join_on(local, stretches.hint("merge"), ["source", "stretch"])
+    placed = local.join(stretches.hint("merge"), ["source", "stretch"])
     return placed.withColumn("offset", F.col("before") + F.col("offset"))
 
 
+def _source_name() -> Column:
+    return F.col("source")[0].alias("source")
+
+
 def _constant(values: list, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 

@@ -28,7 +28,7 @@ from tillwatch.llm.batches import per_text
 from tillwatch.llm.minhash import Similarity, table_keys
 from tillwatch.llm.rows import DOCUMENT, keyed, restored, with_fields, with_summary
 from tillwatch.operators.components import connected_components
-from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.joins import Lookup, lookup_join
 from tillwatch.scratch import checkpoint
 
 # The shingles in one block, on average. A task holds the sets of two blocks at most.
@@ -51,18 +51,17 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The whole rows that `find_near_duplicates` keeps, and only one of any that are equal in id and text."""
-    rows = keyed(docs)
     verdicts = _judged(docs, similarity).groupBy(*DOCUMENT, "kept").count()
-    surplus = checkpoint(verdicts.where(~F.col("kept") | (F.col("count") > 1)).drop("count"))
-    single = lookup_join(rows, surplus, DOCUMENT, "left_anti")
-    repeated = lookup_join(rows, surplus.where("kept"), DOCUMENT, "left_semi").dropDuplicates(DOCUMENT)
-    return restored(single.unionByName(repeated), docs)
+    surplus = Lookup(verdicts.where(~F.col("kept") | (F.col("count") > 1)).drop("count"))
+    marked = surplus.attach(keyed(docs), DOCUMENT, "left")
+    repeated = marked.where("kept").dropDuplicates(DOCUMENT)
+    return restored(marked.where(F.isnull("kept")).unionByName(repeated), docs)
 
 
 def _judged(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = keyed(docs).select(*DOCUMENT, "text")
     sketches = checkpoint(with_fields(texts, similarity.sketch()).drop("text"))
-    nodes = checkpoint(_nodes(sketches))
+    nodes = _saved(_nodes(sketches))
     linked = nodes.join(_components(texts, nodes, similarity), "node", "left")
     grouped = linked.where(F.col("component").isNotNull() | (F.col("copies") > 1))
     grouped = grouped.select("digest", "first", F.coalesce("component", "node").alias("component"))
@@ -100,41 +99,47 @@ def _sharing(postings: DataFrame) -> DataFrame:
 
 def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Each linked `node` with its `component`, by the three steps above."""
-    share = F.col("n_shingles") / BLOCK_SHINGLES.of(nodes)
-    sized = nodes.select("node", F.greatest(F.least(share, F.lit(1)), F.lit(1 / _MAX_BLOCK_NODES)).alias("share"))
-    members = checkpoint(_neighbourhoods(nodes).join(sized, "node").withColumn("component", F.col("node")))
-    wanted = nodes.join(members.select("node"), "node", "left_semi").select("node", "first.doc_id", "first.text_hash")
-    fetched = lookup_join(texts, wanted, DOCUMENT).select("node", F.make_valid_utf8("text").alias("text"))
-    texts = checkpoint(fetched.distinct())
-
-    nearest = members.groupBy("node", "component", "share").agg(F.min("pivot").alias("pivot"))
-    links = checkpoint(_confirmed(_blocks(nearest), texts, similarity))
-    components = checkpoint(connected_components(links))
+    share = F.least(F.greatest(F.col("n_shingles") / BLOCK_SHINGLES.of(nodes), F.lit(1 / _MAX_BLOCK_NODES)), F.lit(1))
+    described = nodes.select("node", "first.doc_id", "first.text_hash", share.alias("share"))
+    members = _saved(_neighbourhoods(nodes).join(described, "node"))
+    nearest = _saved(members.groupBy(*described.columns).agg(F.min("pivot").alias("pivot")))
+    fetched = lookup_join(texts, nearest.select("node", *DOCUMENT), DOCUMENT)
+    texts = _saved(fetched.select("node", F.make_valid_utf8("text").alias("text")).distinct())
+
+    first_seats = nearest.where(~_is_pivot()).unionByName(members.where(_is_pivot()))
+    unchecked = _mixed(first_seats.select("pivot", "node", "share", F.col("node").alias("component")))
+    components = _saved(connected_components(_confirmed(_blocks(unchecked), texts, similarity)))
     for plan in (_blocks, lambda rest: _block_pairs(_linkable(rest, texts, similarity))):
-        members = checkpoint(_unsettled(members, components))
+        known = members.select("pivot", "node", "share").join(components, "node", "left")
+        members = _saved(_mixed(known.withColumn("component", F.coalesce("component", "node"))))
         if members.isEmpty():
             break
-        links = links.union(checkpoint(_confirmed(plan(members), texts, similarity)))
-        components = checkpoint(connected_components(links))
-        members = members.where((F.col("shares") > 1) & (F.col("node") != F.col("pivot")))
+        components = _saved(connected_components(_confirmed(plan(members), texts, similarity).union(components)))
+        members = members.where((F.col("blocks") > 1) & ~_is_pivot())
     return components
 
 
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members, with their present component, of the neighbourhoods that hold more than one."""
-    known = members.select("pivot", "node", "share").join(components, "node", "left")
-    known = known.withColumn("component", F.coalesce("component", "node"))
-    summary = {"mixed": F.min("component") != F.max("component"), "shares": _block_count(F.col("share"))}
-    return with_summary(known, ["pivot"], ["node"], summary, having=F.col("mixed"))
+def _saved(rows: DataFrame) -> DataFrame:
+    """A checkpoint that is read by no more tasks than it has megabytes, since each step leaves far fewer rows."""
+    measured = Lookup(rows)
+    return measured.rows.coalesce(measured.size_bytes // 2**20 + 1)
+
+
+def _is_pivot() -> Column:
+    return F.col("node") == F.col("pivot")
+
+
+def _mixed(members: DataFrame) -> DataFrame:
+    """The members of the neighbourhoods that hold more than one `component`, with the number of `blocks` in each."""
+    summary = {"mixed": F.min("component") != F.max("component"), "blocks": _block_count(F.col("share"))}
+    return with_summary(members, ["pivot"], ["node"], summary, having=F.col("mixed"))
 
 
 def _blocks(members: DataFrame) -> DataFrame:
-    """Deal each neighbourhood into blocks, each a `task` that also gets the pivot."""
-    others = members.where(F.col("node") != F.col("pivot"))
-    dealt = with_summary(others, ["pivot"], ["node"], {"blocks": _block_count(F.col("share"))})
-    pivot = F.struct(F.col("pivot").alias("node"), F.col("pivot").alias("component"))
-    seats = F.inline(F.array(F.struct("node", "component"), pivot))
-    return dealt.select("pivot", _block_among(F.col("blocks")).alias("task"), seats).distinct()
+    """Deal each neighbourhood into its blocks, each a `task`. The pivot goes to all of them."""
+    blocks = F.col("blocks")
+    tasks = F.when(_is_pivot(), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block_among(blocks)))
+    return members.select("pivot", "node", "component", F.explode(tasks).alias("task"))
 
 
 def _linkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -146,7 +151,7 @@ def _linkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     held_by = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), *sole)
     own = held_by.where(F.col("holders") == 1).groupBy("node", "size").count()
     loners = own.where(100 * (F.col("size") - F.col("count")) < similarity.min_percent * F.col("size").cast("long"))
-    return checkpoint(members.join(loners.select("node"), "node", "left_anti"))
+    return _saved(members.join(loners.select("node"), "node", "left_anti"))
 
 
 def _block_pairs(members: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def test_overlap_of_small_agents_is_exact(result, data):
     users = values_by(data.stored, "agent_name", "email")
     named = sorted(agent for agent, served in users.items() if agent is not None and len(served) >= 5)
     pairs = [(a, b, len(users[a] & users[b]) / len(users[a] | users[b])) for a, b in combinations(named, 2)]
-    assert_same_rows(result, [pair for pair in pairs if pair[2] >= 0.3])
+    assert_same_rows(result, [pair for pair in pairs if pair[2] >= 0.26])
 
 
 @pytest.mark.parametrize("query", [behaviour.approx_distinct_users])

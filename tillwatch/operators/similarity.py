@@ -42,15 +42,15 @@ def one_swap_pairs(texts: DataFrame) -> DataFrame:
     return variants.join(texts.withColumnRenamed("text", "b"), ["group", "b"], "left_semi").select("group", "a", "b")
 
 
-def similar_sets(members: DataFrame, threshold: float, min_size: int, margin: float = 1e-9) -> DataFrame:
+def similar_sets(members: DataFrame, threshold: float, min_size: int, margin: float = 0.0) -> DataFrame:
     """For non-null rows (`owner`, `member`), the owners `a` < `b` with a Jaccard `similarity` of `threshold` or more.
 
     Candidates come from prefix filtering (Xiao, Wang, Lin and Yu, 2008), which misses no pair: with
     members ordered rarest first, two similar sets share a member near the front of both. A member
     of very many sets sorts last and brings no candidates together. Sketches then measure each
-    candidate, and any that falls short by no more than `margin` is given the benefit of their error.
+    candidate. To allow for their error on very large sets, `margin` lowers the threshold for all pairs.
     """
-    members = checkpoint(members.distinct())
+    members, threshold = checkpoint(members.distinct()), threshold - margin
     sketch = F.theta_sketch_agg(F.xxhash64("member"), _SKETCH_BITS)
     sets = members.groupBy("owner").agg(F.count("*").alias("size"), sketch.alias("sketch"))
     sets = Lookup(sets.where(F.col("size") >= min_size))
@@ -61,7 +61,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int, margin: fl
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _SKETCH_BITS + 1))
     measured = computed_once(pairs.withColumn("similarity", shared / either), "similarity")
-    return measured.where(F.col("similarity") >= threshold - margin).select("a", "b", "similarity")
+    return measured.where(F.col("similarity") >= threshold - 1e-9).select("a", "b", "similarity")
 
 
 def _possible_edits(texts: DataFrame) -> DataFrame:

@@ -149,7 +149,7 @@ def name_variants(transactions: DataFrame) -> DataFrame:
 def overlapping_agents(transactions: DataFrame, similarity: float = 0.3, min_users: int = 5) -> DataFrame:
     """Pairs of named agents that share at least `similarity` of all their users: duplicates, or colluding.
 
-    The share is an estimate, so pairs up to 0.04 below it, four standard errors, may be reported too.
+    The share is an estimate, so pairs up to 0.04 below it, four standard errors, are reported too.
     """
     served = transactions.select(F.col(_AGENT).alias("owner"), F.col("email").alias("member")).dropna()
     return similar_sets(served, similarity, min_users, margin=0.04).toDF("agent_a", "agent_b", "approx_similarity")

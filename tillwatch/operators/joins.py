@@ -113,6 +113,15 @@ class Lookup:
             rows = narrowing(side, keys, self.row_count)(rows)
         return HotGroups.find(rows, keys).join(rows, side, keys, how)
 
+    def attach_to_few(self, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """`attach` for a wide table that is cheap to read, in which many rows have no partner.
+
+        Beyond the broadcast limit, a Bloom filter spares most of those rows the shuffle.
+        """
+        if self.size_bytes <= BROADCAST_BYTES.of(table):
+            return self.attach(table, keys, how)
+        return _join_candidates(table, self.rows, keys, how, self.row_count, lambda rows: self.attach(rows, keys, how))
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a `Lookup` that is needed only once."""
@@ -128,11 +137,26 @@ def sparse_join(table: DataFrame, batch: DataFrame, keys: Sequence[str], how: st
     row_count, size_bytes = batch.agg(*_size_of(batch).values()).first()
     if size_bytes <= BROADCAST_BYTES.of(batch):
         return join_on(table, F.broadcast(batch), keys, how)
+    merged = batch.hint("merge")
+    return _join_candidates(table, batch, keys, how, row_count, lambda rows: join_on(rows, merged, keys, how))
+
+
+def _join_candidates(
+    table: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    row_count: int,
+    join: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """`join` only the rows that a Bloom filter of the batch lets through, or all if no useful filter fits the limit."""
     bloom = BloomFilter.within_limit(batch, keys, row_count)
     if bloom is None:
-        return join_on(table, batch.hint("merge"), keys, how)
+        return join(table)
     _require_same_types(table, batch, keys)
-    joined = join_on(bloom.candidates(table), batch.hint("merge"), keys, how)
+    joined = join(bloom.candidates(table))
+    if how in ("inner", "left_semi"):
+        return joined
     return joined.unionByName(bloom.ruled_out(table), allowMissingColumns=True)
 
 

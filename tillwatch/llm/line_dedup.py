@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.rows import DOCUMENT, keyed, restored, with_summary
 from tillwatch.llm.words import indexes, let, spaced_words
 from tillwatch.operators.filters import computed_once
-from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.joins import Lookup
 from tillwatch.scratch import checkpoint
 
 # Blank lines stay with the line above, so that they never make a chunk of a single line.
@@ -37,11 +37,12 @@ def remove_repeated_chunks(docs: DataFrame, passage_words: int | None = None) ->
     place = [*DOCUMENT, "start"]
     suspects = with_summary(fingerprints, ["fingerprint"], place, {"copies": F.count("*")}, having=F.col("copies") > 1)
 
-    contents = lookup_join(rows, _by_document(suspects), DOCUMENT).select(*DOCUMENT, F.inline(let(_lines(), _contents)))
+    holders = Lookup(_by_document(suspects)).attach_to_few(rows, DOCUMENT)
+    contents = holders.select(*DOCUMENT, F.inline(let(_lines(), _contents)))
     summary = {"original": F.min(F.struct(*place)), "copies": F.count("*")}
     compared = with_summary(contents, ["content"], place, summary, having=F.col("copies") > 1)
     repeats = compared.where(F.struct(*place) != F.col("original"))
-    cleaned = _without_chunks(lookup_join(rows, _by_document(repeats), DOCUMENT, "left"))
+    cleaned = _without_chunks(Lookup(_by_document(repeats)).attach_to_few(rows, DOCUMENT, "left"))
     return restored(cleaned, docs, "text", "removed_chunks", "removed_bytes")
 
 

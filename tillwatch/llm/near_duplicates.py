@@ -53,7 +53,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The whole rows that `find_near_duplicates` keeps, and only one of any that are equal in id and text."""
     verdicts = _judged(docs, similarity).groupBy(*DOCUMENT, "kept").count()
     surplus = Lookup(verdicts.where(~F.col("kept") | (F.col("count") > 1)).drop("count"))
-    marked = surplus.attach(keyed(docs), DOCUMENT, "left")
+    marked = surplus.attach_to_few(keyed(docs), DOCUMENT, "left")
     repeated = marked.where("kept").dropDuplicates(DOCUMENT)
     return restored(marked.where(F.isnull("kept")).unionByName(repeated), docs)
 
@@ -103,7 +103,7 @@ def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
     described = nodes.select("node", "first.doc_id", "first.text_hash", share.alias("share"))
     members = _saved(_neighbourhoods(nodes).join(described, "node"))
     nearest = _saved(members.groupBy(*described.columns).agg(F.min("pivot").alias("pivot")))
-    fetched = lookup_join(texts, nearest.select("node", *DOCUMENT), DOCUMENT)
+    fetched = Lookup(nearest.select("node", *DOCUMENT)).attach_to_few(texts, DOCUMENT)
     texts = _saved(fetched.select("node", F.make_valid_utf8("text").alias("text")).distinct())
 
     first_seats = nearest.where(~_is_pivot()).unionByName(members.where(_is_pivot()))

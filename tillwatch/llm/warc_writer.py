@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.rows import with_summary
 from tillwatch.llm.warc_reader import file_system_of
-from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.joins import Lookup
 from tillwatch.scratch import checkpoint
 from tillwatch.sources.folders import Location
 
@@ -76,7 +76,7 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     summary = {"original": F.max(F.struct("page_id", "url")), "copies": F.count("*")}
     copies = with_summary(large, ["digest"], ["page_id"], summary, having=F.col("copies") > 1)
     revisits = copies.where(~F.col("page_id").eqNullSafe(F.col("original.page_id"))).select(*_PAGE, "original")
-    return lookup_join(rows, revisits.distinct(), _PAGE, "left")
+    return Lookup(revisits.distinct()).attach_to_few(rows, _PAGE, "left")
 
 
 def _publish(members: Iterator[bytes], folder_uri: str, name: str) -> int:

@@ -1,10 +1,12 @@
 """Benchmark windows against trying every window at every place."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, in_order, plain, prose, runs, texts
+from tests.llm.support import CLASHING, ODD_TEXTS, in_order, odd_rows, plain, prose, runs, texts
 from tests.support.build import frame
-from tillwatch.llm.decontamination import find_contamination
+from tests.support.compare import assert_same_rows
+from tillwatch.llm.decontamination import PART_BYTES, find_contamination
 
 ITEM = "item_id long, text string"
 
@@ -21,11 +23,12 @@ def brute_force(text: str | None, items: list[tuple]) -> tuple:
     return len(words), len(hit), sorted(found), bool(hit)
 
 
-def test_overlapping_windows_of_every_length_equal_brute_force(spark):
+@pytest.mark.parametrize("part_bytes", [PART_BYTES, 400])
+def test_overlapping_windows_of_every_length_equal_brute_force(spark, part_bytes):
     items = [(length, prose(length, length, vocabulary=2)) for length in range(6, 30)]
     items += [(None, "one"), (1, None), (2, "?!"), (3, "ünï"), (4, "𝒸ödé\u00a0İ"), (9, "A a"), items[0]]
     contents = [prose(f"doc {seed}", seed % 60, vocabulary=2).upper() for seed in range(300)] + ODD_TEXTS
-    found = find_contamination(texts(spark, *contents), frame(spark, ITEM, items))
+    found = find_contamination(texts(spark, *contents), frame(spark, ITEM, items), part_bytes=part_bytes)
     expected = [brute_force(text, items) for text in contents]
     assert in_order(found, "n_words", "n_hit", "item_ids", "contaminated") == expected
 
@@ -45,7 +48,24 @@ def test_nine_words_or_part_of_a_word_are_clean_and_an_answer_counts_by_itself(s
     assert in_order(find_contamination(docs, benchmark, ["question", "answer"]), "n_hit") == [10, 0, 2, 0]
 
 
-def test_an_empty_benchmark_finds_nothing_and_a_huge_one_is_refused(spark):
+def test_an_empty_benchmark_finds_nothing(spark):
     assert in_order(find_contamination(texts(spark, "a b"), frame(spark, ITEM, [])), "n_words", "n_hit") == [(2, 0)]
-    with pytest.raises(ValueError, match="over the 100 allowed"):
-        find_contamination(texts(spark), frame(spark, ITEM, [(1, prose(0, 50))]), max_benchmark_bytes=100)
+
+
+def test_every_window_of_a_long_item_is_found_and_no_shorter_run(spark):
+    item = prose(0, 2_003)
+    contents = [" ".join(run) for length in (10, 9) for run in runs(item.split(), length)]
+    found = find_contamination(texts(spark, *contents), frame(spark, ITEM, [(1, item)]))
+    assert in_order(found, "n_hit") == [10] * 1_994 + [0] * 1_995
+
+
+def test_searching_in_parts_changes_no_column_even_of_odd_rows(spark):
+    words = prose(0, 40).split()
+    pieces = [words[:12], words[6:18], words[18:28], words[30:], ["ünï"]]
+    benchmark = frame(spark, ITEM, [(None, "one"), *enumerate(map(" ".join, pieces))])
+    rows = odd_rows(spark).unionByName(texts(spark, f"é😀 {', '.join(words)}."), allowMissingColumns=True)
+    docs = rows.withColumns(dict.fromkeys([*CLASHING, "hits", "spans"], F.lit("mine")))
+    whole, in_parts = find_contamination(docs, benchmark), find_contamination(docs, benchmark, part_bytes=50)
+    assert dict(in_parts.dtypes) == dict(whole.dtypes)
+    assert_same_rows(in_parts.toArrow().select(whole.columns), whole)
+    assert find_contamination(docs.limit(0), benchmark, part_bytes=200).collect() == []

@@ -11,13 +11,15 @@ from pyspark.sql.types import DataType
 BATCH_SIZE = 2 * 1024 * 1024
 
 
-def by_size[Item](items: Iterable[Item], size: Callable[[Item], int] = len) -> Iterator[list[Item]]:
-    """Consecutive batches of `items`. Each ends with the item that brings it to `BATCH_SIZE`."""
+def by_size[Item](
+    items: Iterable[Item], size: Callable[[Item], int] = len, limit: int | None = None
+) -> Iterator[list[Item]]:
+    """Consecutive batches of `items`. Each ends with the item that brings it to `limit`, by default `BATCH_SIZE`."""
     batch, total = [], 0
     for item in items:
         batch.append(item)
         total += size(item)
-        if total >= BATCH_SIZE:
+        if total >= (limit or BATCH_SIZE):
             yield batch
             batch, total = [], 0
     if batch:

@@ -4,24 +4,32 @@ A *window* is a run of consecutive plain words of a benchmark item. Putting ever
 automaton would store each word ten times. Instead items are cut into *anchors* of half a window:
 every window holds a whole anchor, and a match of one is confirmed against the windows around it.
 The automaton is then no larger than the benchmark, and documents are scanned once, without a shuffle.
+
+A benchmark that is too large for one worker's memory is searched for part by part, with the same result.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.batches import per_text
-from tillwatch.llm.rows import with_fields
-from tillwatch.llm.words import plain_bytes, plain_words
+from tillwatch.llm.batches import by_size, per_text
+from tillwatch.llm.rows import restored, set_aside, with_fields
+from tillwatch.llm.words import let, plain_bytes, plain_words
+from tillwatch.operators.joins import Lookup
+from tillwatch.scratch import checkpoint
 
 WINDOW_WORDS = 10
-# Every Python worker holds the index, which takes about a hundred times the benchmark's size.
-MAX_BENCHMARK_BYTES = 8 * 1024 * 1024
+# Every Python worker holds the index of one part of the benchmark, which takes about a hundred times its size.
+PART_BYTES = 8 * 1024 * 1024
 
+_WINDOWS_PER_PASSAGE = 1_000
+_HITS = "struct<item_ids: array<string>, hits: array<struct<word: long, start: long, end: long>>>"
 _RESULT = """struct<n_words: long, n_hit: long, item_ids: array<string>,
                     spans: array<struct<start: long, end: long>>, contaminated: boolean>"""
 
@@ -31,13 +39,13 @@ def find_contamination(
     benchmark: DataFrame,
     text_columns: Sequence[str] = ("text",),
     window_words: int = WINDOW_WORDS,
-    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Mark the words of each document that lie in any occurrence of a benchmark window.
 
     `benchmark` has an `item_id` and `text_columns`, such as a question and an answer, each of which is
     searched for by itself. One with fewer than `window_words` words is a single window, and one without
-    words is ignored. A benchmark above `max_benchmark_bytes` is refused; search for it part by part.
+    words is ignored. The documents are scanned once for every `part_bytes` of the benchmark.
 
     Adds `n_words`, `n_hit`, `contaminated`, the distinct `item_ids` found, as sorted text, and the `spans`
     of hit words: code point offsets into the original text, from 0, the end excluded.
@@ -45,27 +53,76 @@ def find_contamination(
     Every row is judged on its own, so repeated rows get equal results. A null or empty text has no
     words and is clean. An item with a null id hits like any other but is not listed.
     """
-    index = _WindowIndex(_passages(benchmark, text_columns, max_benchmark_bytes), window_words)
-    return with_fields(docs, per_text(index.search, _RESULT))
+    texts = F.explode(F.array(*text_columns)).alias("text")
+    items = benchmark.select(F.col("item_id").cast("string"), texts).where(F.col("text") != "").distinct()
+    (size,) = items.agg(F.zeroifnull(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text"))))).first()
+    if size <= part_bytes:
+        index = _WindowIndex(_passages(items.collect(), window_words), window_words)
+        return with_fields(docs, per_text(index.search, _RESULT))
+    passages = _passages(items.repartition(size // part_bytes + 1, "item_id", "text").toLocalIterator(), window_words)
+    parts = by_size(passages, _Passage.size, part_bytes)
+    return _searched_in_parts(docs, (_WindowIndex(part, window_words) for part in parts))
 
 
-def _passages(benchmark: DataFrame, text_columns: Sequence[str], max_bytes: int) -> list[tuple[str | None, str]]:
-    texts = F.explode(F.array(*text_columns)).alias("text")
-    passages = benchmark.select(F.col("item_id").cast("string"), texts).where(F.col("text") != "").distinct()
-    (size,) = passages.agg(F.zeroifnull(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text"))))).first()
-    if size > max_bytes:
-        raise ValueError(f"The benchmark has {size} bytes, over the {max_bytes} allowed for sending it to every task")
-    return passages.collect()
+class _Passage(NamedTuple):
+    """Consecutive words of a benchmark item."""
+
+    item_id: str | None
+    words: list[bytes]
+
+    def size(self) -> int:
+        return len(self.item_id or "") + len(_phrase(self.words))
+
+
+def _passages(items: Iterable[tuple[str | None, str]], window_words: int) -> Iterator[_Passage]:
+    """A long item is cut into passages that overlap just enough to hold each of its windows once."""
+    for item_id, text in items:
+        words = plain_words(text)
+        for start in range(0, max(len(words) - window_words + 1, 1), _WINDOWS_PER_PASSAGE):
+            yield _Passage(item_id, words[start : start + _WINDOWS_PER_PASSAGE + window_words - 1])
+
+
+def _searched_in_parts(docs: DataFrame, indexes: Iterable["_WindowIndex"]) -> DataFrame:
+    """Scan with one index at a time and save only its hits. These are merged for each distinct text and joined back."""
+    rows = set_aside(docs, text="text", digest=F.unhex(F.sha2("text", 256)))
+
+    def hits_of(index: _WindowIndex) -> DataFrame:
+        scanned = with_fields(rows.select("digest", "text"), per_text(index.hits, _HITS)).drop("text")
+        return checkpoint(scanned.where(F.col("hits").isNotNull()).dropDuplicates(["digest"]))
+
+    by_text = reduce(DataFrame.union, map(hits_of, indexes)).groupBy("digest")
+    gathered = by_text.agg(*[F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in ("item_ids", "hits")])
+    merged = with_fields(gathered, let(F.col("hits"), _counted_spans)).drop("hits")
+    results = {
+        "n_words": per_text(lambda text: len(plain_words(text)), "long"),
+        "n_hit": F.zeroifnull("n_hit"),
+        "item_ids": F.coalesce(F.array_distinct("item_ids"), F.array()),
+        "spans": F.coalesce("spans", F.array()),
+        "contaminated": F.col("spans").isNotNull(),
+    }
+    return restored(Lookup(merged).attach_to_few(rows, ["digest"], "left").withColumns(results), docs, *results)
+
+
+def _counted_spans(hits: Column) -> Column:
+    """`n_hit` and `spans`, from hit words that are in order and may repeat."""
+
+    def without_neighbour(step: int) -> Column:
+        def is_apart(hit: Column, at: Column) -> Column:
+            return F.coalesce(F.abs(F.get(hits, at + step)["word"] - hit["word"]) > 1, F.lit(True))
+
+        return F.filter(hits, is_apart)
+
+    spans = F.arrays_zip(without_neighbour(-1)["start"].alias("start"), without_neighbour(1)["end"].alias("end"))
+    return F.struct(F.array_size(F.array_distinct(hits["word"])).cast("long").alias("n_hit"), spans.alias("spans"))
 
 
 class _WindowIndex:
     """The windows of a benchmark, and the automaton over their anchors."""
 
-    def __init__(self, passages: Iterable[tuple[str | None, str]], window_words: int):
+    def __init__(self, passages: Iterable[_Passage], window_words: int):
         self._items: dict[str, set[str | None]] = {}
         placements = defaultdict(set)
-        for item_id, text in passages:
-            words = plain_words(text)
+        for item_id, words in passages:
             length = min(len(words), window_words)
             stride = length if len(words) == length else (length + 1) // 2
             for start in range(len(words) - length + 1 if words else 0):
@@ -79,12 +136,24 @@ class _WindowIndex:
 
     def search(self, text: str) -> tuple:
         """The result columns for one document."""
+        hit, items = self._marked(text)
+        return len(hit), int(hit.sum()), sorted(items - {None}), _spans(text, hit) if items else [], bool(items)
+
+    def hits(self, text: str) -> tuple:
+        """The items in one document, and the number, start and end of each hit word. A clean one gives nulls."""
+        hit, items = self._marked(text)
+        if not items:
+            return None, None
+        starts, ends = _word_bounds(text)
+        return list(items - {None}), list(zip(np.flatnonzero(hit).tolist(), starts[hit].tolist(), ends[hit].tolist()))
+
+    def _marked(self, text: str) -> tuple[np.ndarray, set[str | None]]:
         words = plain_words(text)
         hit, items = np.zeros(len(words), bool), set()
         for start, length, found in self._occurrences(words):
             hit[start : start + length] = True
             items |= found
-        return len(words), int(hit.sum()), sorted(items - {None}), _spans(text, hit) if items else [], bool(items)
+        return hit, items
 
     def _occurrences(self, words: list[bytes]) -> Iterator[tuple[int, int, set[str | None]]]:
         """The first word, the length and the items of every window among `words`."""
@@ -109,13 +178,17 @@ def _phrase(words: list[bytes]) -> str:
 
 def _spans(text: str, hit: np.ndarray) -> list[tuple[int, int]]:
     """Where the runs of hit words start and end in the original text."""
-    codes = np.frombuffer(plain_bytes(text), np.uint8)
-    first_bytes = codes[codes & 0xC0 != 0x80]
-    word_starts, word_ends = _runs(first_bytes != ord(" "))
+    word_starts, word_ends = _word_bounds(text)
     first_words, ends = _runs(hit)
     return list(zip(word_starts[first_words].tolist(), word_ends[ends - 1].tolist()))
 
 
+def _word_bounds(text: str) -> tuple[np.ndarray, np.ndarray]:
+    codes = np.frombuffer(plain_bytes(text), np.uint8)
+    first_bytes = codes[codes & 0xC0 != 0x80]
+    return _runs(first_bytes != ord(" "))
+
+
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
     return edges[::2], edges[1::2]

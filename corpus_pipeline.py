@@ -15,7 +15,7 @@ from tillwatch.llm.decontamination import find_contamination
 from tillwatch.llm.line_dedup import remove_repeated_chunks
 from tillwatch.llm.mixing import Mix
 from tillwatch.llm.near_duplicates import drop_near_duplicates
-from tillwatch.llm.queries import training_recipe
+from tillwatch.llm.queries import PASSAGE_WORDS, training_recipe
 from tillwatch.llm.rows import restored, set_aside
 from tillwatch.llm.toxicity import learn_lexicon, score_toxicity
 from tillwatch.scratch import new_folder
@@ -31,9 +31,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated runs of lines, update `n_chars`, and drop the documents of which that leaves nothing.
 
-    Single lines stay, however long, so that near copies still look alike to the next stage.
+    A repeated passage of over 50 words goes even if it is a single line. The next stage compares what is left.
     """
-    cleaned = remove_repeated_chunks(set_aside(docs, doc_id="doc_id", text="text", n_chars="n_chars"))
+    cleaned = remove_repeated_chunks(set_aside(docs, doc_id="doc_id", text="text", n_chars="n_chars"), PASSAGE_WORDS)
     changed = F.col("removed_chunks") > 0
     measured = cleaned.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
     return restored(measured.where(~changed | (F.col("text") != "")), docs, "text", "n_chars")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.support import CLASHING, DOCUMENT, odd_rows, prose
+from tests.llm.support import CLASHING, DOCUMENT, in_order, odd_rows, prose
 from tests.support.build import frame
 from tests.support.compare import column, rows_of
 
@@ -48,6 +48,16 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     assert sum(column(blocks, "n_words")) == int(1.5 * len(" ".join(column(kept, "text")).split()))
 
 
+def test_a_line_of_over_fifty_words_stays_only_in_the_first_of_unrelated_documents(spark, folder):
+    passage, shorter = prose("passage", 51), prose("shorter", 50)
+    shared = [passage, passage, passage, shorter, shorter]
+    contents = [f"{prose(('above', at), 90)}\n{line}\n{prose(('below', at), 90)}" for at, line in enumerate(shared)]
+    docs = frame(spark, DOCUMENT, [(at, text, "en", "web", len(text)) for at, text in enumerate([*contents, passage])])
+    expected = [contents[0], *(text.replace(f"{passage}\n", "") for text in contents[1:])]
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, docs, folder)
+    assert in_order(cleaned, "text", "n_chars") == [(text, len(text)) for text in expected]
+
+
 @pytest.mark.parametrize(("stage", "rows"), list(zip(dict(corpus_pipeline.STAGES).values(), [21, 19, 10, 21, 4])))
 def test_every_stage_takes_odd_rows_with_clashing_columns_and_empty_tables(spark, folder, stage, rows):
     docs = odd_rows(spark).withColumns(dict.fromkeys(CLASHING, F.lit("mine")))

@@ -4,6 +4,10 @@ A hash rolls over the hashes of a text's lines, and a chunk ends wherever it has
 boundary thus depends only on the two lines on either side of it, and a passage is cut at the same
 places wherever it stands. Chunks have two lines at least and three on average. Only fingerprints are
 shuffled at first; the chunks whose fingerprint repeats are then fetched and compared byte for byte.
+
+A passage of a few lines seldom holds two boundaries. To find it all the same, the shortest passage that
+starts at each line and the shortest that ends there are chunks too. Together they cover every line of
+any longer passage without reaching beyond it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,13 +27,14 @@ def remove_repeated_chunks(docs: DataFrame, passage_words: int | None = None) ->
     """Remove from `text` every chunk that occurs earlier in the corpus, and add `removed_chunks` and `removed_bytes`.
 
     The first occurrence, by `doc_id` (nulls first) and position, stays, so no line is lost to the corpus.
-    So may the lines at the edges of a repeated passage, which share their chunk with its surroundings.
-    With `passage_words`, a single line of more spaced words than that is also a chunk by
-    itself, for texts that hold a whole paragraph in each line.
+    So may the lines at the edges of a repeated run, which share their chunk with its surroundings.
+    With `passage_words`, one or more lines of more spaced words than that are a passage. A passage that
+    occurs earlier, without overlap, goes whole whatever surrounds it, and the blank lines below it go too.
+    Chunks then overlap, and `removed_chunks` counts each of them.
 
     Returns one row per input row. A null text stays null, and a text that loses all lines becomes empty.
     Rows equal in id and text are one document and get equal results; different texts under one id are
-    ordered by hash. Work is linear in the length of a text.
+    ordered by hash. Work is linear in the length of a text, and at worst in `passage_words`.
     """
     rows = keyed(docs)
     chunks = let(_lines(), lambda lines: _chunks(lines, passage_words))
@@ -41,7 +46,8 @@ def remove_repeated_chunks(docs: DataFrame, passage_words: int | None = None) ->
     contents = holders.select(*DOCUMENT, F.inline(let(_lines(), _contents)))
     summary = {"original": F.min(F.struct(*place)), "copies": F.count("*")}
     compared = with_summary(contents, ["content"], place, summary, having=F.col("copies") > 1)
-    repeats = compared.where(F.struct(*place) != F.col("original"))
+    last_without_overlap = F.struct(*DOCUMENT, (F.col("start") - F.col("size")).alias("start"))
+    repeats = compared.where(F.col("original") <= last_without_overlap)
     cleaned = _without_chunks(Lookup(_by_document(repeats)).attach_to_few(rows, DOCUMENT, "left"))
     return restored(cleaned, docs, "text", "removed_chunks", "removed_bytes")
 
@@ -51,21 +57,61 @@ def _lines() -> Column:
 
 
 def _chunks(lines: Column, passage_words: int | None) -> Column:
-    """The `start`, `size` and `fingerprint` of each chunk."""
-
-    def chunk(start: Column, size: Column) -> Column:
-        fingerprint = F.xxhash64(F.slice(lines, start + 1, size))
-        return F.struct(start.alias("start"), size.alias("size"), fingerprint.alias("fingerprint"))
+    """The `start`, `size` and `fingerprint` of each chunk, and whether it is a shortest `passage`."""
 
     def between(cuts: Column) -> Column:
-        return F.transform(indexes(F.array_size(cuts) - 1), lambda at: chunk(cuts[at], cuts[at + 1] - cuts[at]))
+        return F.transform(indexes(F.array_size(cuts) - 1), lambda at: _chunk(cuts[at], cuts[at + 1] - cuts[at]))
 
     rolling = let(F.transform(lines, lambda line: F.xxhash64(line)), _rolling_hashes)
     chunks = F.filter(let(let(rolling, _cuts), between), lambda found: found["size"] > 1)
-    if passage_words is None:
-        return chunks
-    passages = F.filter(indexes(F.array_size(lines)), lambda at: F.size(spaced_words(lines[at])) > passage_words)
-    return F.concat(chunks, F.transform(passages, lambda at: chunk(at, F.lit(1))))
+    if passage_words is not None:
+        chunks = _with_passages(chunks, lines, passage_words)
+    return F.transform(chunks, lambda chunk: chunk.withField("fingerprint", F.xxhash64(_content(lines, chunk))))
+
+
+def _chunk(start: Column, size: Column, passage: bool = False) -> Column:
+    return F.struct(start.alias("start"), size.alias("size"), F.lit(passage).alias("passage"))
+
+
+def _with_passages(chunks: Column, lines: Column, passage_words: int) -> Column:
+    """`chunks` and the shortest passages that start or end at each line, with no run of lines listed twice."""
+
+    def both_ways(counts: Column) -> Column:
+        ending = F.reverse(let(F.reverse(counts), lambda backwards: _passage_sizes(backwards, passage_words)))
+        return F.struct(_passage_sizes(counts, passage_words).alias("starting"), ending.alias("ending"))
+
+    def listed(sizes: Column) -> Column:
+        def not_starting(chunk: Column) -> Column:
+            return sizes["starting"][chunk["start"]] != chunk["size"]
+
+        def not_ending(chunk: Column) -> Column:
+            return sizes["ending"][chunk["start"] + chunk["size"] - 1] != chunk["size"]
+
+        starting = F.transform(sizes["starting"], lambda size, at: F.when(size > 0, _chunk(at, size, True)))
+        ending = F.transform(sizes["ending"], lambda size, at: F.when(size > 0, _chunk(at - size + 1, size, True)))
+        others = F.filter(chunks, lambda chunk: not_starting(chunk) & not_ending(chunk))
+        return F.concat(F.array_compact(starting), F.filter(F.array_compact(ending), not_starting), others)
+
+    return let(let(F.transform(lines, lambda line: F.size(spaced_words(line))), both_ways), listed)
+
+
+def _passage_sizes(counts: Column, passage_words: int) -> Column:
+    """For each line, the fewest lines from it on whose word `counts` exceed `passage_words`, or 0 if none do."""
+
+    def run(words: Column, size: Column) -> Column:
+        return F.struct(words.alias("words"), size.alias("size"))
+
+    def grown(held: Column, count: Column) -> Column:
+        return F.when(held["words"] > passage_words, held).otherwise(run(held["words"] + count, held["size"] + 1))
+
+    def reached(held: Column) -> Column:
+        return F.when(held["words"] > passage_words, held["size"]).otherwise(0)
+
+    def size(start: Column) -> Column:
+        # Only the first line of a text can be without a word, so no shortest passage has more lines than this.
+        return F.aggregate(F.slice(counts, start + 1, passage_words + 2), run(F.lit(0), F.lit(0)), grown, reached)
+
+    return F.transform(indexes(F.array_size(counts)), size)
 
 
 def _rolling_hashes(hashes: Column) -> Column:
@@ -88,16 +134,19 @@ def _cuts(rolling: Column) -> Column:
 
 
 def _by_document(chunks: DataFrame) -> DataFrame:
-    """Each document's `chunks` in one array, which has fewer entries than twice its lines."""
-    return chunks.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "size")).alias("chunks"))
+    """Each document's `chunks` in one array, which has fewer entries than three times its lines."""
+    return chunks.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "size", "passage")).alias("chunks"))
 
 
-def _contents(lines: Column) -> Column:
-    def content(chunk: Column) -> Column:
-        joined = F.concat_ws("\n", F.slice(lines, chunk["start"] + 1, chunk["size"]))
-        return chunk.withField("content", joined.cast("binary"))
+def _content(lines: Column, chunk: Column) -> Column:
+    """The bytes by which a chunk is compared. The blank lines below a passage are not among them."""
+    last = lines[chunk["start"] + chunk["size"] - 1]
+    end = F.when(chunk["passage"], F.substring_index(last, "\n", 1)).otherwise(last)
+    return F.concat_ws("\n", F.slice(lines, chunk["start"] + 1, chunk["size"] - 1), end).cast("binary")
 
-    return F.transform("chunks", content)
+
+def _contents(lines: Column) -> Column:
+    return F.transform("chunks", lambda chunk: chunk.withField("content", _content(lines, chunk)))
 
 
 def _without_chunks(rows: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ MAX_HOT_GROUPS = 5_000
 # Beyond this many pieces in all, pieces grow instead of multiplying.
 MAX_PIECES = 20_000
 
+# A filter grows with its lookup, so it pays only where it screens this many times as many rows as the lookup has.
+_MIN_ROWS_PER_FILTER_KEY = 4
 _SAMPLED_ROWS_PER_HOT_GROUP = 100
 _WORD_BYTES = 8
 
@@ -105,13 +107,18 @@ class Lookup:
         self.row_count, self.size_bytes = size.get["rows"], size.get["bytes"]
 
     def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "inner", **renamed: str) -> DataFrame:
-        """Join it to `rows`: broadcast if it is small enough, else salted. `renamed` renames its columns."""
+        """Join it to `rows`: broadcast if it is small enough, else salted. `renamed` renames its columns.
+
+        A salted semi join is narrowed first if `rows` far outnumber the lookup. Sides of like size are only shuffled.
+        """
         side = self.rows.withColumnsRenamed(renamed)
         if self.size_bytes <= BROADCAST_BYTES.of(rows):
             return join_on(rows, F.broadcast(side), keys, how)
-        if how == "left_semi":
+        # Narrowing keeps or drops whole groups, and every job that reads narrowed rows broadcasts the filter anew.
+        hot = HotGroups.find(rows, keys)
+        if how == "left_semi" and rows.count() >= self.row_count * _MIN_ROWS_PER_FILTER_KEY:
             rows = narrowing(side, keys, self.row_count)(rows)
-        return HotGroups.find(rows, keys).join(rows, side, keys, how)
+        return hot.join(rows, side, keys, how)
 
     def attach_to_few(self, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """`attach` for a wide table that is cheap to read, in which many rows have no partner.

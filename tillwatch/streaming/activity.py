@@ -117,18 +117,21 @@ class FailedRetriesStream(StreamJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         slot = self._slot()
+        # Only earlier attempts are searched for. A replayed batch also finds its own, and copies change no match.
+        earlier = self.attempts.read()
         added = self.attempts.append(batch.withColumn("period", _period(slot)), label)
         periods = added.select(F.explode(F.array(_period(slot - 1), _period(slot + 1))).alias("period"))
-        saved = pruned_to(self.attempts.read(), periods, "period")
-        around = added.select(*PAYMENT, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
+        saved = pruned_to(earlier, periods, "period")
+        own_slots = added.select(*PAYMENT, slot.alias("slot")).distinct()
+        around = own_slots.withColumn("slot", F.explode(F.array(*[F.col("slot") + step for step in (-1, 0, 1)])))
         nearby = lookup_join(saved.withColumn("slot", slot), around, around.columns, "left_semi")
-        matched = failed_retries(checkpoint(nearby), self.within)
+        arrivals = added.withColumn("fresh", F.col("transaction_id").isNotNull())
+        attempts = arrivals.unionByName(nearby, allowMissingColumns=True).select(*_ATTEMPT.names, "fresh")
+        matched = failed_retries(checkpoint(attempts), self.within, keeping=["fresh"])
 
         # Slots are read whole, so a retry found is the earliest. An older failure at the edge of what
         # was read may find none although it has one; its saved row stands.
-        fresh = added.where(failed()).select(F.col("transaction_id").alias("failed_id"), F.lit(True).alias("fresh"))
-        certain = matched.join(fresh, "failed_id", "left").where(F.col("fresh") | F.col("retry_id").isNotNull())
-        self.failures.merge(certain, label)
+        self.failures.merge(matched.where(F.col("fresh") | F.col("retry_id").isNotNull()), label)
 
     def _slot(self) -> Column:
         return F.floor(epoch_micros(F.col("created_at")) / micros(self.within))

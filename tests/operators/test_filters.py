@@ -1,7 +1,12 @@
 """Filters that reach the scan."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.support.compare import column, rows_scanned
-from tillwatch.operators.filters import pruned_to
+from tillwatch.operators.filters import may_occur_in, pruned_to
+
+DAY = "date_add(DATE '2023-01-01', int(id))"
 
 
 def test_few_values_are_pushed_into_the_scan_and_many_keep_every_row(spark, tmp_path):
@@ -12,3 +17,21 @@ def test_few_values_are_pushed_into_the_scan_and_many_keep_every_row(spark, tmp_
     assert rows_scanned(pruned) == 1500
     assert pruned_to(table, spark.range(2000), "id").count() == 3000
     assert pruned_to(table, spark.range(0), "id").isEmpty()
+
+
+@pytest.mark.parametrize("value", ["id", DAY])
+def test_values_without_a_gap_become_one_range_that_the_scan_skips_by(spark, tmp_path, value):
+    spark.range(3000, numPartitions=6).withColumn("value", F.expr(value)).write.parquet(str(tmp_path / "table"))
+    table = spark.read.parquet(str(tmp_path / "table"))
+    condition = may_occur_in(table.where("id BETWEEN 500 AND 999"), "value")
+    assert len(str(condition)) < 100
+    assert column(table.where(condition), "id") == list(range(500, 1000))
+    assert rows_scanned(table.where(condition)) == 500
+
+
+@pytest.mark.parametrize("value", ["id", DAY, "string(id)", "if(id = 3, double('NaN'), id / 2)"])
+def test_gaps_repeats_and_nulls_are_kept_exactly(spark, value):
+    table = spark.range(-50, 200).withColumn("value", F.when(F.col("id") != 0, F.expr(value)))
+    batch = table.where("id BETWEEN -20 AND 60 AND id != 17 OR id % 7 = 0")
+    assert column(pruned_to(table, batch.union(batch), "value"), "id") == column(batch, "id")
+    assert column(pruned_to(table, table.where("id = 0"), "value"), "id") == [0]

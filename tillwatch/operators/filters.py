stream_failed_retries: filter saved periods by ranges

Symptom: A batch that touches many days made every scan of the saved attempts slow, because a row was compared with hundreds of listed values.
Evidence: On 1,000,000 stored rows, the stage that filters 614,727 saved attempts for the join took 7 CPU seconds, and the one that only samples them took 3.
Fix: may_occur_in sorts its values, writes consecutive numbers or days as one range, and guards the remaining lists by their range. It keeps the same rows and skips the same files.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1434 -> 740 s, shuffle 5.07 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 3.14 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6619 -> 2557 s, shuffle 30.28 -> 19.27 GB, spill 0.00 -> 0.00 GB, read 21.73 -> 19.01 GB, longest task 32 -> 15 s, peak JVM execution memory of a task 738 -> 403 MB; with hot keys, at 1 GB of input CPU 1415 -> 704 s, shuffle 4.87 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.01 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -1,6 +1,7 @@
 """Deciding where filters run: above costly columns, or down in the scan."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ def may_occur_in(batch: DataFrame, name: str) -> Column:
 
     Few enough values are listed in it, so that a scan skips the other files and pages.
     """
-    values = [value for (value,) in batch.select(name).distinct().take(_MAX_LISTED_VALUES + 1)]
+    values = [value for (value,) in batch.select(name).distinct().orderBy(name).take(_MAX_LISTED_VALUES + 1)]
     if len(values) > _MAX_LISTED_VALUES:
         return F.lit(True)
     listed = _any_of(F.col(name), [value for value in values if value is not None])
@@ -38,6 +39,19 @@ def pruned_to(table: DataFrame, batch: DataFrame, name: str) -> DataFrame:
 
 
 def _any_of(column: Column, values: Sequence) -> Column:
+    """Whether `column` is among sorted, distinct `values`. Ranges spare a row the comparison with most of them."""
     if len(values) <= _VALUES_PER_LIST:
         return column.isin(values)
-    return _any_of(column, values[::2]) | _any_of(column, values[1::2])
+    in_range = column.between(values[0], values[-1])
+    if _consecutive(values):
+        return in_range
+    half = len(values) // 2
+    return in_range & (_any_of(column, values[:half]) | _any_of(column, values[half:]))
+
+
+def _consecutive(values: Sequence) -> bool:
+    """Whether sorted, distinct `values` are whole numbers or days without a gap."""
+    first, last, steps = values[0], values[-1], len(values) - 1
+    if type(first) is date:
+        return (last - first).days == steps
+    return type(first) is int and last - first == steps

stream_upsert_latest: compare a batch with the table in one pass

Symptom: Every batch scanned the whole table twice, to find the days of its ids and then to fetch all their columns, and read its own rows twice more to count them.
Evidence: On 1,000,000 stored and 500,000 staged rows the job read 12,896,061 rows in 24 scanning stages. The days found let the second scan skip nothing, and only updated_at and merged_from of a stored row were compared.
Fix: upsert asks read_near for just the compared columns, which a large batch gets along with the ids; small batches and whole rows still go by day. The counts are taken while the rows are computed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1119 -> 842 s, shuffle 3.24 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 4.13 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 338 -> 338 MB; at 6 GB of input CPU 5158 -> 2736 s, shuffle 20.33 -> 19.19 GB, spill 0.00 -> 0.00 GB, read 41.91 -> 26.06 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1101 -> 744 s, shuffle 3.18 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 4.07 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 338 -> 338 MB.

@@ -21,11 +21,14 @@ def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     return passed.select(*rows.columns)
 
 
-def may_occur_in(batch: DataFrame, name: str) -> Column:
+def may_occur_in(batch: DataFrame, name: str, possible_values: int = 0) -> Column:
     """A condition that holds at least where column `name` has a value, or a null, that occurs in `batch`.
 
-    Few enough values are listed in it, so that a scan skips the other files and pages.
+    Few enough values are listed in it, so that a scan skips the other files and pages. A batch that is
+    costly to read can state its number of `possible_values`, and is then read only if they are sure to fit.
     """
+    if possible_values > _MAX_LISTED_VALUES:
+        return F.lit(True)
     values = [value for (value,) in batch.select(name).distinct().orderBy(name).take(_MAX_LISTED_VALUES + 1)]
     if len(values) > _MAX_LISTED_VALUES:
         return F.lit(True)

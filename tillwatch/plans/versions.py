@@ -1,6 +1,7 @@
 """Transactions that arrive more than once: the latest version, the history, and what the choice changes."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,12 +17,14 @@ from tillwatch.operators.picks import first_per_key
 from tillwatch.plans.loading import new_rows
 from tillwatch.plans.reports import counts_for_year
 from tillwatch.schema import FIELDS, TEXT, TOTAL, record
-from tillwatch.scratch import checkpoint
+from tillwatch.scratch import checkpoint, observed
 from tillwatch.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 _ID = "transaction_id"
+# All that is needed of a stored row to tell whether a version beats it.
+_COMPARED = (_ID, "updated_at", "merged_from")
 
 
 def latest_versions(clean: DataFrame) -> DataFrame:
@@ -37,7 +40,7 @@ def winning_changes(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     With that column the outcome does not depend on the order in which batches are merged.
     """
     merged_from = F.col("merged_from") if "merged_from" in stored.columns else F.lit(None).cast("long")
-    stored_row = F.struct(*FIELDS, merged_from.alias("row_id"))
+    stored_row = F.struct(*[name for name in FIELDS if name in stored.columns], merged_from.alias("row_id"))
     current = stored.select(_ID, stored_row.alias("previous"))
     updated, previous = F.col("updated_at"), F.col("previous")
     wins = (
@@ -52,10 +55,9 @@ def winning_changes(candidates: DataFrame, stored: DataFrame) -> DataFrame:
 def upsert(clean: DataFrame, table: Table, label: str | None = None) -> DataFrame:
     """Merge clean rows into the table so that the latest version wins. Returns each changed id's `merge_action`."""
     table = table.guarded()
-    changes = _pending_changes(clean, table)
+    changes, counts = _pending_changes(clean, table, [name for name in _COMPARED if name in table.schema.names])
     table.merge(changes, label)
-    inserted, updated = changes.agg(F.count_if(F.isnull("previous")), F.count("previous")).first()
-    log.info("Inserted %d rows and updated %d", inserted, updated)
+    log.info("Inserted %(inserted)d rows and updated %(updated)d", counts)
     return changes.select(_ID, F.when(F.isnull("previous"), "inserted").otherwise("updated").alias("merge_action"))
 
 
@@ -74,7 +76,7 @@ def upsert_with_daily_totals(clean: DataFrame, table: Table, totals: Table, labe
     if not totals.exists():
         totals.replace(_daily_totals(table.read().withColumn("sign", F.lit(1))))
     table, totals = table.guarded(), totals.guarded()
-    changes = _pending_changes(clean, table)
+    changes, _ = _pending_changes(clean, table)
     updated = checkpoint(added_to(totals, _daily_totals(_signed(changes))))
     emptied = F.col("success_count") == 0
     totals.merge(updated.where(~emptied), label, removing=updated.where(emptied))
@@ -148,9 +150,14 @@ def status_history(clean: DataFrame, stored: DataFrame) -> DataFrame:
     return periods.rows.select(_ID, F.col("version").cast("int"), status, valid_from, "valid_to")
 
 
-def _pending_changes(clean: DataFrame, table: Table) -> DataFrame:
-    candidates = checkpoint(latest_versions(clean))
-    return checkpoint(winning_changes(candidates, table.read_near(candidates)))
+def _pending_changes(clean: DataFrame, table: Table, columns: Sequence[str] | None = None) -> tuple[DataFrame, dict]:
+    """The `winning_changes` over these stored `columns`, or all, and how many are `inserted` and `updated`."""
+    latest, size = observed(latest_versions(clean), rows=F.count("*"))
+    candidates = checkpoint(latest)
+    stored = table.read_near(candidates, columns=columns, row_count=size.get["rows"])
+    actions = {"inserted": F.count_if(F.isnull("previous")), "updated": F.count("previous")}
+    changes, counts = observed(winning_changes(candidates, stored), **actions)
+    return checkpoint(changes), counts.get
 
 
 def _signed(changes: DataFrame) -> DataFrame:

@@ -109,17 +109,24 @@ class Table:
         """The rows as of now, none if the table is absent. Later writes do not change the DataFrame."""
         return self._resolved(lambda rows: rows, sparse_join)
 
-    def read_near(self, batch: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    def read_near(
+        self,
+        batch: DataFrame,
+        keys: Sequence[str] | None = None,
+        columns: Sequence[str] | None = None,
+        row_count: int | None = None,
+    ) -> DataFrame:
         """At least the rows that share `keys`, some or all of the table's, with a batch. Few others are shuffled.
 
         If `keys` include `bucketed_by`, the buckets that a small batch does not touch are not even read.
+        Name the `columns` if only some are needed, and give the batch's `row_count` if it is known.
         """
-        keys = keys or self.keys
-        narrow, touched = narrowing(batch, keys), F.lit(True)
+        keys, columns = keys or self.keys, columns or self.schema.names
+        narrow, touched = narrowing(batch, keys, row_count), F.lit(True)
         if self.bucketed_by and set(self.bucketed_by) <= set(keys):
             touched = may_occur_in(batch.withColumns(self._derived()), _KEY_BUCKET)
-        near = self._with_derived()._resolved(lambda rows: narrow(rows.where(touched)), join_on)
-        return near.select(*self.schema.names)
+        near = self._with_only(*keys, *columns)._resolved(lambda rows: narrow(rows.where(touched)), join_on)
+        return near.select(*columns)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows whose keys are new. Returns them as read back."""
@@ -168,6 +175,12 @@ class Table:
     def _with_derived(self) -> Self:
         return replace(self, schema=record(self._scan([], self.schema).withColumns(self._derived()).schema))
 
+    def _with_only(self, *names: str) -> Self:
+        """The keys, the derived columns and `names`. Changes are picked as whole rows, which Spark cannot prune."""
+        wanted = {*self.keys, *self._derived(), *names}
+        columns = [column for column in self._with_derived().schema if column.name in wanted]
+        return replace(self, schema=StructType(columns))
+
     def _version_file(self, number: int) -> Location:
         return self._root / "versions" / f"{number:010d}.json"
 

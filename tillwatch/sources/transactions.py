@@ -47,10 +47,22 @@ class TransactionTable(Table):
             rows = rows.where((day <= F.to_date(wall_clock(end))) & (created < wall_clock(end)))
         return rows.select(*self.schema.names)
 
-    def read_near(self, batch: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-        """As for any table. The keys are searched first, and the other columns are read only on the days found."""
-        near = self._with_derived()._resolved(narrowing(batch, keys or self.keys), join_on)
-        return near.where(may_occur_in(near, "created_on")).select(*self.schema.names)
+    def read_near(
+        self,
+        batch: DataFrame,
+        keys: Sequence[str] | None = None,
+        columns: Sequence[str] | None = None,
+        row_count: int | None = None,
+    ) -> DataFrame:
+        """As for any table. The keys are searched first, and the other columns are read only on the days found.
+
+        A few named `columns` cost little more than that search, so for a large batch one pass reads them with the keys.
+        """
+        keys, wanted = keys or self.keys, columns or self.schema.names
+        row_count = batch.count() if row_count is None else row_count
+        near = self._with_only(*keys, *wanted)._resolved(narrowing(batch, keys, row_count), join_on)
+        on_days_found = may_occur_in(near, "created_on", possible_values=row_count if columns else 0)
+        return near.where(on_days_found).select(*wanted)
 
     def ids_among(self, batch: DataFrame, row_count: int | None = None) -> DataFrame:
         """At least those stored ids that occur in `batch`, which should be cheap to read.

@@ -6,9 +6,10 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support.build import staged, stored
+from tests.support.build import csv_record, frame, staged, stored
 from tests.support.compare import assert_same_rows, column, rows_scanned
 from tillwatch.plans import loading, reports
+from tillwatch.queries.layouts import lookups_after_load
 from tillwatch.sources.layouts import Box, Search, SortedCopies, SpatialCopy, fingerprint
 from tillwatch.sources.transactions import TransactionTable
 
@@ -118,3 +119,40 @@ def test_a_copy_that_is_behind_is_not_used_and_catches_up_with_merges(spark, tmp
         step()
         assert copies.by_agent.has_caught_up_with(table) == (step == copies.refresh)
         assert column(copies.lookup(Search(agent_name="Desk")), "transaction_id") == ["T2"]
+
+
+def test_lookups_after_each_load_read_every_match_once(spark, tmp_path):
+    twice = {"transaction_id": "twice"}
+    rows = stored(spark, twice, twice, {"transaction_id": None, "email": None})
+    rows.write.parquet(str(tmp_path / "stored_transactions.parquet"))
+    lines = [(1, 2, csv_record("first")), (2, 2, csv_record("first")), (2, 3, csv_record("second"))]
+    frame(spark, "file_id long, line_no long, line string", lines).write.parquet(str(tmp_path / "csv_lines.parquet"))
+    answers = lookups_after_load(spark, str(tmp_path), {"agent": Search(agent_name="Desk")})
+    assert rows_scanned(answers) == 5
+    expected = [(run, found) for run in (1, 2) for found in ("twice", "twice", None, "first")] + [(2, "second")]
+    assert_same_rows(answers.select("run", "transaction_id"), expected)
+
+
+def test_a_lookup_after_a_mark_finds_only_later_rows_even_if_its_copy_is_behind(spark, tmp_path):
+    copies, search = SortedCopies(spark, str(tmp_path)), Search(agent_name="Desk", since=datetime(2024, 1, 1))
+    table = copies.by_status_and_time
+    table.append(stored(spark, {}))
+    copies.refresh()
+    mark = table.mark()
+    assert copies.lookup(search, after=mark).isEmpty()
+    table.append(stored(spark))
+    odd = {"transaction_id": "no agent", "agent_name": None}, {"transaction_id": "no time", "created_at": None}
+    table.append(stored(spark, {"transaction_id": "new"}, *odd))
+    for step in (lambda: None, copies.refresh):
+        step()
+        assert column(copies.lookup(search, after=mark), "transaction_id") == ["new"]
+
+
+@pytest.mark.parametrize("write", [TransactionTable.merge, TransactionTable.replace])
+def test_a_mark_is_refused_once_older_rows_may_have_changed(spark, tmp_path, write):
+    table = TransactionTable(spark, str(tmp_path))
+    table.append(stored(spark, {}))
+    mark = table.mark()
+    write(table, stored(spark, {"agent_name": "Other"}))
+    with pytest.raises(ValueError, match="after the mark"):
+        table.appended_after(mark)

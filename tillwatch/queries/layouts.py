@@ -44,10 +44,14 @@ def lookups_after_load(spark: SparkSession, data_dir: str, lookups: Mapping[str,
         copies.refresh()
         names = sorted(name for (name,) in source.names().collect())
         half = (len(names) + 1) // 2
+        answered = None
         for run, batch in enumerate((names[:half], names[half:]), start=1):
             load_lines(source.read_lines(batch), table)
+            # Loads only add rows, so a match is read once and answers its own run and any later one.
+            runs = F.explode(F.sequence(F.lit(run), F.lit(2))).alias("run")
             for name, search in lookups.items():
-                answers.append(copies.lookup(search).select(F.lit(run).alias("run"), F.lit(name).alias("lookup"), "*"))
+                answers.append(copies.lookup(search, after=answered).select(runs, F.lit(name).alias("lookup"), "*"))
+            answered = table.mark()
     return reduce(DataFrame.union, answers)
 
 
